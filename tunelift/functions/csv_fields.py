@@ -1,0 +1,40 @@
+"""Strict reading of CSV lines.
+
+``from_csv`` repairs unclosed quotes and accepts words such as ``NaN`` as numbers, so broken
+records would pass as good ones. These expressions give null for them instead.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tunelift.functions import ColumnOrName
+
+# The quantifiers are possessive, which keeps matching linear in the length of a line.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_BARE = r'(?!")[^,"]*+(?:"[^,"]*+"[^,"]*+)*+'
+_FIELD = rf"({_QUOTED}|{_BARE}),"
+
+_SPELLINGS = {
+    "int": r"\A[+-]?\d+\z",
+    "float": r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d+)?\z",
+    "boolean": r"\A(?i:true|false)\z",
+}
+
+
+def split_fields(line: ColumnOrName, count: int) -> Column:
+    """The unquoted fields of a line that has exactly ``count`` of them; empty fields are null."""
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+    terminated = F.concat(line, F.lit(","))
+    fields = F.transform(F.regexp_extract_all(terminated, F.lit(_FIELD), 1), unquote)
+    return F.when(terminated.rlike(rf"\A(?:{_FIELD}){{{count}}}\z"), fields)
+
+
+def typed_field(field: Column, sql_type: str) -> Column:
+    """The field as a string, int, float or boolean; null if it is not spelled like one."""
+    if sql_type == "string":
+        return field
+    return F.when(field.rlike(_SPELLINGS[sql_type]), field.try_cast(sql_type))

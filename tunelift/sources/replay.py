@@ -1,0 +1,32 @@
+"""Play an archived table back as a stream, to rehearse a restart or to backtest a live job."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tunelift.storage import folders
+from tunelift.storage.workspace import scratch_path
+
+
+class Replay:
+    """Hands the rows of a table to a stream, unchanged and in order of arrival. Moments are epoch microseconds."""
+
+    def __init__(self, archive: DataFrame, arrived_at: str):
+        self._waiting = archive
+        self._arrival = F.unix_micros(arrived_at)
+        self._inbox = scratch_path(archive.sparkSession, "replay")
+        folders.make_folder(archive.sparkSession, self._inbox)
+
+    def stream(self) -> DataFrame:
+        """The stream of delivered rows."""
+        return self._waiting.sparkSession.readStream.schema(self._waiting.schema).parquet(self._inbox)
+
+    def cut_points(self, periods: int) -> list[int]:
+        """The moments that divide the waiting rows into periods with about equally many."""
+        fractions = [period / periods for period in range(1, periods)]
+        return self._waiting.agg(F.percentile_approx(self._arrival, fractions)).first()[0] or [0] * len(fractions)
+
+    def deliver(self, until: int | None = None) -> None:
+        """Let the waiting rows up to a moment arrive, by default all of them."""
+        is_due = F.lit(True) if until is None else self._arrival <= until
+        self._waiting.where(is_due).write.mode("append").parquet(self._inbox)
+        self._waiting = self._waiting.where(~is_due.eqNullSafe(True))

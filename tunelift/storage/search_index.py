@@ -1,0 +1,44 @@
+"""An Elasticsearch index as the destination of scored rows."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+_FORMAT = "org.elasticsearch.spark.sql"
+
+
+@dataclass(frozen=True)
+class SearchIndex:
+    """Takes the place of a ``KeyedTable``. Needs the elasticsearch-spark connector on the class path.
+
+    Documents are identified by ``key`` and versioned by ``newest_by``, so a replayed or older row
+    never replaces a newer one.
+    """
+
+    spark: SparkSession
+    name: str
+    nodes: str
+    port: int = 9200
+    key: str = "video_id"
+    newest_by: str = "event_no"
+
+    def connection_options(self) -> dict[str, str]:
+        """Where the index is."""
+        return {"es.nodes": self.nodes, "es.port": str(self.port), "es.resource": self.name}
+
+    def write_options(self) -> dict[str, str]:
+        """How rows become documents."""
+        return {
+            **self.connection_options(),
+            "es.mapping.id": self.key,
+            "es.mapping.version": self.newest_by,
+            "es.mapping.version.type": "external_gte",
+        }
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Insert or replace one document per row; writing a batch again is harmless."""
+        rows.write.format(_FORMAT).options(**self.write_options()).mode("append").save()
+
+    def read(self) -> DataFrame:
+        """The documents as rows."""
+        return self.spark.read.format(_FORMAT).options(**self.connection_options()).load()

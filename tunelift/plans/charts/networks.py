@@ -1,0 +1,85 @@
+"""Graphs hidden in the chart: ids that are the same song, and artists who share credits."""
+
+from itertools import combinations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tunelift.functions.numbers import or_zero
+from tunelift.functions.text import credited_names, nfc
+from tunelift.operators.components import connected_components
+from tunelift.operators.joins import lookup
+from tunelift.operators.linear_systems import solve_symmetric
+from tunelift.records.charts import first_record_per_song
+from tunelift.sources.tables import read_table
+from tunelift.storage.workspace import materialized
+
+
+def group_reissues(records: DataFrame) -> DataFrame:
+    """Group the ids that agree, directly or through others, in two of name, artists and length.
+
+    Ids that agree in the same two traits are each linked to the lowest of them, not to one another.
+    """
+    songs = materialized(
+        first_record_per_song(records).select(
+            "spotify_id", nfc("name").alias("name"), nfc("artists").alias("artists"), F.col("duration_ms").cast("string")
+        )
+    )
+    trait_pairs = (
+        F.struct(F.lit(kind).alias("kind"), F.col(one).alias("one"), F.col(other).alias("other"))
+        for kind, (one, other) in enumerate(combinations(("name", "artists", "duration_ms"), 2))
+    )
+    likeness = ["kind", "one", "other"]
+    traits = songs.select("spotify_id", F.inline(F.array(*trait_pairs))).dropna()
+    lowest = traits.groupBy(*likeness).agg(F.min("spotify_id").alias("lowest"))
+    roots = connected_components(lookup(traits, lowest, likeness).select("spotify_id", "lowest"))
+
+    members = songs.join(roots.withColumnRenamed("node", "spotify_id"), "spotify_id", "left").select(
+        "spotify_id", F.coalesce("root", "spotify_id").alias("group_id"), "name"
+    )
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), F.count_distinct("name").alias("group_titles")
+    )
+    return lookup(members.drop("name"), groups, ["group_id"])
+
+
+def song_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the ids under which one song is reissued."""
+    return group_reissues(read_table(spark, data_dir, "chart_entries"))
+
+
+def rank_collaborators(records: DataFrame, damping: float = 0.85) -> DataFrame:
+    """Weighted PageRank of artists, where two are linked by the number of songs that credit both.
+
+    With link weights W and D the diagonal of their sums (1 for an artist without partners), the
+    scores are proportional to D u where (D - damping W) u = 1. That system is symmetric, and solving
+    it takes a fraction of the steps of passing scores around. Links come from the names within one
+    credit text, once per distinct text, so a prolific artist is never joined with themself.
+    """
+    credits = first_record_per_song(records).groupBy("artists").agg(F.count("*").alias("n_songs"))
+    line_ups = materialized(credits.select(credited_names("artists").alias("names"), "n_songs"))
+    credited = line_ups.withColumn("node", F.explode("names"))
+    links = (
+        credited.withColumn("neighbour", F.explode("names"))
+        .where("node != neighbour")
+        .groupBy("node", "neighbour")
+        .agg(F.sum("n_songs").alias("n_shared"))
+    )
+    partners = links.groupBy("node").agg(F.count("*").alias("n_partners"), F.sum("n_shared").alias("diagonal"))
+    artists = materialized(
+        credited.groupBy("node")
+        .agg(F.sum("n_songs").alias("n_songs"))
+        .join(partners, "node", "left")
+        .withColumns({"n_partners": or_zero("n_partners"), "diagonal": F.coalesce("diagonal", F.lit(1))})
+    )
+    solved = solve_symmetric(
+        artists.withColumn("target", F.lit(1)), links.withColumn("weight", -damping * F.col("n_shared"))
+    )
+    scored = artists.join(solved, "node").withColumn("mass", F.col("diagonal") * F.col("solution"))
+    score = F.col("mass") / scored.agg(F.sum("mass")).scalar()
+    return scored.select(F.col("node").alias("artist"), "n_songs", "n_partners", score.alias("score"))
+
+
+def artist_collaboration_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank charting artists by how central they are in the network of shared credits."""
+    return rank_collaborators(read_table(spark, data_dir, "chart_entries"))

@@ -1,0 +1,73 @@
+"""The training job: fit and publish the views, likes and comments models."""
+
+import hashlib
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tunelift.models.boosting import TreeSettings
+from tunelift.models.metric_models import MetricModels, ModelStore, predicted_log
+from tunelift.records.history import METRICS, check_history, usable_rows
+from tunelift.sources.tables import read_table, table_path
+from tunelift.storage import folders
+from tunelift.storage.versions import publish_table
+from tunelift.storage.workspace import open_workspace, scratch_path
+
+MODEL_DIR_SETTING = "spark.tunelift.modelDir"
+PREVIEW_ROWS = 20
+
+logger = logging.getLogger(__name__)
+
+
+def train_models(video_history: DataFrame, store: ModelStore, rejects_dir: str, settings: TreeSettings = TreeSettings()) -> int:
+    """Publish the unusable rows with their problem, fit the models to the rest and make them current."""
+    checked = check_history(video_history.withColumn("record", F.struct("*")))
+    publish_table(checked.where("problem IS NOT NULL").select("record.*", "problem"), rejects_dir)
+    return store.save(MetricModels.fit(usable_rows(video_history), settings))
+
+
+def predict_history(video_history: DataFrame, models: MetricModels) -> DataFrame:
+    """The three predictions, not made whole, for every usable row."""
+    predictions = (F.expm1(predicted_log(metric)).alias(f"predicted_{metric}") for metric in METRICS)
+    return models.with_forecast(usable_rows(video_history)).select("line_no", "video_id", *predictions)
+
+
+def log_preview(predictions: DataFrame) -> None:
+    """Show the predictions of all three metrics for the first rows of the file."""
+    first = predictions.orderBy("line_no").limit(PREVIEW_ROWS).toPandas()
+    logger.info("Predictions for the first training rows:\n%s", first.to_string(index=False))
+
+
+def report_model_store(spark: SparkSession, data_dir: str) -> ModelStore:
+    """Where the reports find their models: the folder named in ``spark.tunelift.modelDir``.
+
+    Without that setting it is a folder in the workspace that belongs to this state of the training table.
+    """
+    table = table_path(data_dir, "video_history")
+    state = f"{table} {folders.size_in_bytes(spark, table)} {folders.modified_millis(spark, table)}"
+    default = f"{open_workspace(spark)}/models-{hashlib.sha256(state.encode()).hexdigest()[:16]}"
+    return ModelStore(spark, spark.conf.get(MODEL_DIR_SETTING, default))
+
+
+def trained_model_store(spark: SparkSession, data_dir: str) -> ModelStore:
+    """The reports' store, after running the training job if it holds no models yet."""
+    store = report_model_store(spark, data_dir)
+    if not store.version():
+        train_models(read_table(spark, data_dir, "video_history"), store, scratch_path(spark, "unusable-rows"))
+    return store
+
+
+def saved_models(spark: SparkSession, data_dir: str) -> MetricModels:
+    """Load the current models of ``trained_model_store``."""
+    return trained_model_store(spark, data_dir).load()
+
+
+def train_metric_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save one model each for views, likes and comments, then predict the training rows with the saved ones."""
+    video_history = read_table(spark, data_dir, "video_history")
+    store = report_model_store(spark, data_dir)
+    version = train_models(video_history, store, scratch_path(spark, "unusable-rows"))
+    predictions = predict_history(video_history, store.load(version))
+    log_preview(predictions)
+    return predictions

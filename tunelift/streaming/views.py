@@ -1,0 +1,126 @@
+"""Live results from the stream of view, like and comment totals."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tunelift.functions.times import DAY_MICROS
+from tunelift.operators.grids import each_of
+from tunelift.operators.joins import lookup
+from tunelift.operators.ordered import max_before, sum_before, with_running
+from tunelift.records.events import valid_events
+from tunelift.sources.tables import stream_table
+from tunelift.storage.keyed_table import KeyedTable
+from tunelift.storage.workspace import cached, scratch_path
+from tunelift.streaming.running import RunningJob, start_batches
+
+MILESTONES = (1_000, 10_000, 100_000, 1_000_000)
+
+
+def open_milestones(spark: SparkSession, job_dir: str) -> KeyedTable:
+    """The table that ``start_milestones`` keeps."""
+    return KeyedTable(spark, f"{job_dir}/milestones", ["video_id", "milestone"])
+
+
+def start_milestones(
+    video_stats: DataFrame, job_dir: str, interval: str | None = None, milestones: Sequence[int] = MILESTONES
+) -> RunningJob:
+    """Keep each video's earliest reading at or above each milestone; a late, earlier reading corrects it."""
+    passed = video_stats.withColumn("milestone", each_of(milestones)).where("view_count >= milestone")
+    firsts = passed.groupBy("video_id", "milestone").agg(
+        F.min(F.struct("read_at", "reading_id", "channel_id", "view_count")).alias("first")
+    )
+    records = firsts.selectExpr(
+        "video_id", "bigint(milestone) AS milestone", "first.channel_id", "first.read_at AS reached_at", "first.view_count"
+    )
+    return start_batches(records, open_milestones(video_stats.sparkSession, job_dir).upsert, job_dir, interval)
+
+
+def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record when each video first passes a thousand, ten thousand, a hundred thousand and a million views."""
+    job_dir = scratch_path(spark, "milestones")
+    start_milestones(stream_table(spark, data_dir, "video_stats"), job_dir).wait()
+    return open_milestones(spark, job_dir).read()
+
+
+def summarize_first_day(publications: DataFrame, readings: DataFrame) -> DataFrame:
+    """For each ``video_id`` and ``published_at``, aggregate the video's distinct readings of the next 24 hours.
+
+    Those hours are the rest of the UTC day, read backwards from midnight, and the start of the next,
+    read forwards. Both are running aggregates away from the same midnight, so a video with many
+    publication times and many readings never has them paired up.
+    """
+    midnight_after = "unix_micros({0}) - pmod(unix_micros({0}), {1}) + {1}".format
+    around = f"""stack(2,
+        midnight, false, midnight - unix_micros(read_at),
+        midnight - {DAY_MICROS}, true, unix_micros(read_at) - (midnight - {DAY_MICROS})
+    ) AS (anchor, is_after, distance)"""
+    points = readings.selectExpr("*", f"{midnight_after('read_at', DAY_MICROS)} AS midnight").selectExpr(
+        "video_id", around, "false AS is_end", "reading_id", "read_at", "view_count", "like_count"
+    )
+    both_ends = f"""stack(2,
+        midnight, false, midnight - unix_micros(published_at),
+        midnight, true, unix_micros(published_at) + {DAY_MICROS} - midnight
+    ) AS (anchor, is_after, distance)"""
+    ends = publications.selectExpr("*", f"{midnight_after('published_at', DAY_MICROS)} AS midnight").selectExpr(
+        "video_id", both_ends, "true AS is_end", "published_at"
+    )
+    halves = with_running(
+        points.unionByName(ends, allowMissingColumns=True),
+        ["video_id", "anchor", "is_after"],
+        ["distance", "is_end", "reading_id"],
+        n_readings=sum_before(F.expr("int(NOT is_end)")),
+        max_views=max_before("view_count"),
+        max_likes=max_before("like_count"),
+        last_read_at=max_before("read_at"),
+    )
+    maxima = (F.max(name).alias(name) for name in ("max_views", "max_likes", "last_read_at"))
+    return halves.where("is_end").groupBy("video_id", "published_at").agg(F.sum("n_readings").alias("n_readings"), *maxima)
+
+
+def open_first_days(spark: SparkSession, job_dir: str) -> KeyedTable:
+    """The table that ``start_first_day_metrics`` keeps."""
+    return KeyedTable(spark, f"{job_dir}/first-days", ["video_id", "published_at"])
+
+
+def _within(column: str, first_micros: int | None, last_micros: int | None) -> Column:
+    return F.col(column).between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in (first_micros, last_micros)))
+
+
+def start_first_day_metrics(
+    messages: DataFrame, video_stats: DataFrame, job_dir: str, interval: str | None = None
+) -> RunningJob:
+    """Keep the first 24 hours of each publication, whichever of event and readings arrives first.
+
+    A stream-stream join would have to forget rows or keep both streams in its state. Both are kept
+    in tables instead, and a batch rereads only its own videos within a day of the times it mentions.
+    """
+    results = open_first_days(messages.sparkSession, job_dir)
+    readings = KeyedTable(messages.sparkSession, f"{job_dir}/readings", ["video_id", "read_at", "reading_id"])
+    counted = video_stats.where("view_count >= 0").select(*readings.key, "view_count", "like_count")
+    arrivals = valid_events(messages).select(*results.key).unionByName(counted, allowMissingColumns=True)
+
+    def update_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct()) as arrived:
+            readings.upsert(arrived.where("read_at IS NOT NULL").drop("published_at"), batch_id)
+            published, read = F.unix_micros("published_at"), F.unix_micros("read_at")
+            latest = F.max(F.coalesce(published, read))
+            first, last, last_read = arrived.agg(F.min(F.coalesce(published, read - DAY_MICROS)), latest, latest + DAY_MICROS).first()
+            videos = arrived.select("video_id").distinct()
+            affected = arrived.select(*results.key).dropna()
+            if results.exists():
+                stored = results.read().select(*results.key).where(_within("published_at", first, last))
+                affected = affected.union(lookup(stored, videos, ["video_id"])).distinct()
+            nearby = lookup(readings.read().where(_within("read_at", first, last_read)), videos, ["video_id"])
+            results.upsert(summarize_first_day(affected, nearby), batch_id)
+
+    return start_batches(arrivals, update_batch, job_dir, interval)
+
+
+def stream_first_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the event stream with the live counts to show how each short does in its first 24 hours."""
+    job_dir = scratch_path(spark, "first-day")
+    streams = (stream_table(spark, data_dir, name) for name in ("upload_events", "video_stats"))
+    start_first_day_metrics(*streams, job_dir).wait()
+    return open_first_days(spark, job_dir).read()

@@ -1,17 +1,26 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tunelift.definitions import definition
 from tunelift.sources.schemas import TABLES
 from tunelift.sources.tables import table_path
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame, handed over as Arrow so that no Python worker is needed to read it."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def defined(name: str, data_dir: str) -> pa.Table:
     """The result of an SQL definition over the tables in a folder."""
     with duckdb.connect() as connection:

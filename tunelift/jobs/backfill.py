@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.jobs.training import saved_models
 from tunelift.models.metric_models import MetricModels, predicted_count
 from tunelift.operators.grids import each_of
@@ -26,6 +27,7 @@ def backfill_scores(video_history: DataFrame, models: MetricModels, scores_dir:
     return publish_table(scores, scores_dir)
 
 
+@report
 def backfill_scenario_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict what each past video would have reached under each music scenario."""
     video_history = read_table(spark, data_dir, "video_history")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.text import nfc
 from tunelift.operators.joins import lookup
 from tunelift.operators.ordered import sum_before, with_previous, with_running
@@ -49,6 +50,7 @@ def merge_lookups(channel_responses: DataFrame, table_dir: str) -> DataFrame:
     return versions.read()
 
 
+@report
 def channel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a versioned channel table from repeated lookups, with one validity period per name."""
     return merge_lookups(read_table(spark, data_dir, "channel_responses"), scratch_path(spark, "channel-names"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.operators.ranking import last_per_key
 from tunelift.records.charts import accepted_records, parse_chart_lines, placings, ranked_records, rejected_lines
 from tunelift.sources.tables import read_table, read_tables
@@ -30,6 +31,7 @@ def screen_deliveries(chart_updates: DataFrame, quarantine: KeyedTable) -> DataF
     return parsed
 
 
+@report
 def parse_chart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered chart lines into their 25 typed fields and reject the broken ones."""
     quarantine = open_line_quarantine(spark, scratch_path(spark, "rejected-lines"))
@@ -54,6 +56,7 @@ def merge_deliveries(history: KeyedTable, chart_updates: DataFrame, quarantine:
     history.upsert(changes.withColumn("action", action).select(*stored.columns))
 
 
+@report
 def merge_chart_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the daily deliveries, with their corrections and late charts, into the stored chart history."""
     records, chart_updates = read_tables(spark, data_dir, "chart_entries", "chart_updates")

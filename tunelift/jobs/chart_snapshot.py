@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunelift.catalog import report
 from tunelift.records.charts import Markets, accepted_records, chart_snapshot, parse_chart_lines, rejected_lines
 from tunelift.sources.files import read_chart_lines
 from tunelift.sources.schemas import TABLES
@@ -36,6 +37,7 @@ def refresh_from_csv(
     return publish_snapshot(records, markets, snapshot_dir, today)
 
 
+@report
 def prepare_chart_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the chart to the markets and the last two days, keep one record per song and publish it."""
     return publish_snapshot(*read_tables(spark, data_dir, "chart_entries", "markets"), scratch_path(spark, "snapshot"))

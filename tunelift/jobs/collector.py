@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.times import format_instant
 from tunelift.operators.joins import lookup
 from tunelift.operators.ranking import first_per_key
@@ -94,6 +95,7 @@ def find_unusable(responses: Responses) -> DataFrame:
     return reduce(DataFrame.union, judged).where("reason IS NOT NULL").distinct()
 
 
+@report
 def unusable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the requests whose responses the collector has to set aside, so that they can be sent again."""
     return find_unusable(Responses(*read_tables(spark, data_dir, *Responses._fields)))
@@ -118,6 +120,7 @@ def collect_shorts(responses: Responses, event_dir: str, rejects_dir: str) -> Da
     return run_together(spark, log_shorts, partial(publish_table, find_unusable(responses), rejects_dir))[0]
 
 
+@report
 def collect_new_shorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the landed channel, search, length and music responses into one upload event per new short."""
     responses = Responses(*read_tables(spark, data_dir, *Responses._fields))

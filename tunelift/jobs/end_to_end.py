@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunelift.catalog import report
 from tunelift.jobs.chart_snapshot import publish_snapshot
 from tunelift.jobs.collector import collect_shorts
 from tunelift.jobs.training import train_models
@@ -55,6 +56,7 @@ def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str, settings
     return out.index.read()
 
 
+@report
 def responses_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the landed responses to the index of scored shorts."""
     index = run_all_stages(spark, data_dir, scratch_path(spark, "stages"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunelift.catalog import report
 from tunelift.plans.music.classification import read_classified_uploads
 from tunelift.records.charts import accepted_records, current_titles, parse_chart_lines
 from tunelift.records.events import TRACK
@@ -27,6 +28,7 @@ def reclassify(table: KeyedTable, titles: DataFrame) -> DataFrame:
     return stale.selectExpr("video_id", "title_normalized AS track_title", "old_category", "music_category AS new_category")
 
 
+@report
 def reclassify_after_chart_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and correct the uploads whose music category has gone stale with the newly delivered charts."""
     chart_updates, markets = read_tables(spark, data_dir, "chart_updates", "markets")

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.times import utc_date, week_start
 from tunelift.records.events import TRACK, valid_events, with_tracks
 from tunelift.sources.tables import read_table
@@ -34,6 +35,7 @@ def estimate_reach(sketches: DataFrame, first_week: date = date.min, last_week:
     )
 
 
+@report
 def approx_track_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different channels use each track, per week and overall."""
     events = valid_events(read_table(spark, data_dir, "upload_events"))

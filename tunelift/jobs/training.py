@@ -6,6 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.models.boosting import TreeSettings
 from tunelift.models.metric_models import MetricModels, ModelStore, predicted_log
 from tunelift.records.history import METRICS, check_history, usable_rows
@@ -63,6 +64,7 @@ def saved_models(spark: SparkSession, data_dir: str) -> MetricModels:
     return trained_model_store(spark, data_dir).load()
 
 
+@report
 def train_metric_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save one model each for views, likes and comments, then predict the training rows with the saved ones."""
     video_history = read_table(spark, data_dir, "video_history")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import known
 from tunelift.plans.music.classification import read_classified_uploads
 from tunelift.records.history import METRICS, history_videos, usable_rows
@@ -45,6 +46,7 @@ def merge_measured_uploads(table: KeyedTable, measured: DataFrame) -> None:
     table.upsert(merged.select("video_id", "record.*", *counts, action.alias("action")))
 
 
+@report
 def refresh_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge monitored uploads and their newest counts into the training table, so that the models can be retrained."""
     video_history, video_stats = read_tables(spark, data_dir, "video_history", "video_stats")

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.times import calendar_fields, utc_date, week_start
 from tunelift.jobs.training import saved_models
 from tunelift.models.boosting import TrainingCells, TreeSettings
@@ -65,6 +66,7 @@ def evaluate_holdout(video_history: DataFrame, report_dir: str, settings: TreeSe
     return predictions
 
 
+@report
 def evaluate_models_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the three models on the newest videos, which they were not trained on."""
     return evaluate_holdout(read_table(spark, data_dir, "video_history"), scratch_path(spark, "holdout-report"))
@@ -107,6 +109,7 @@ def search_settings(
     )
 
 
+@report
 def tune_views_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare tree depths and numbers of trees for the views model, and pick the best setting."""
     return search_settings(read_table(spark, data_dir, "video_history"), scratch_path(spark, "tuned-model"))
@@ -135,6 +138,7 @@ def monitor_predictions(classified: DataFrame, video_stats: DataFrame, models: M
     return compared
 
 
+@report
 def prediction_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the views predicted at upload with those measured a week or more later."""
     return monitor_predictions(

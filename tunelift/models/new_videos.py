@@ -7,6 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import known, log_per_subscriber, or_zero
 from tunelift.functions.text import hashtags
 from tunelift.functions.times import clock_fields
@@ -59,6 +60,7 @@ def predict_ranges(training: DataFrame, videos: DataFrame, coverage: float = 0.8
     )
 
 
+@report
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a range in which the views of each of the newest videos will probably fall."""
     return predict_ranges(*hold_out_newest(read_table(spark, data_dir, "video_history")))
@@ -80,6 +82,7 @@ def predict_virality(video_history: DataFrame) -> DataFrame:
     return held_out.select("video_id", "went_viral", fit_probability(training, features, "went_viral").alias("probability"))
 
 
+@report
 def viral_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict before publication the chance that a short gets more views than its channel has subscribers."""
     return predict_virality(read_table(spark, data_dir, "video_history"))

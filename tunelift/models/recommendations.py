@@ -9,6 +9,7 @@ circles plus the track's overall popularity.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.times import DAY_MICROS
 from tunelift.operators.grids import each_of
 from tunelift.operators.joins import lookup
@@ -81,6 +82,7 @@ def _most_popular_unused(used: DataFrame, n: int) -> DataFrame:
     return anchors.selectExpr("channel_id", f"explode(sequence(track_no + 1, track_no + {n})) AS track_no")
 
 
+@report
 def recommend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest five new tracks to each channel. The last week is left out, so the suggestions can be checked against it."""
     videos = with_tracks(uploads(read_table(spark, data_dir, "upload_events")).where("channel_id IS NOT NULL"))

@@ -6,6 +6,7 @@ from math import comb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.times import calendar_fields
 from tunelift.jobs.training import saved_models
 from tunelift.models.metric_models import MetricModels, predicted_count, predicted_log
@@ -34,6 +35,7 @@ def sum_scenarios(videos: DataFrame, models: MetricModels) -> DataFrame:
     return channels.select("channel_id", F.inline("totals")).withColumns(uplifts)
 
 
+@report
 def scenario_uplift_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each channel the gain that the models predict from adding ordinary or chart music."""
     return sum_scenarios(uploads(read_table(spark, data_dir, "upload_events")), saved_models(spark, data_dir))
@@ -51,6 +53,7 @@ def rank_features(training: DataFrame, models: MetricModels) -> DataFrame:
     return known_counts.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS ({columns})")
 
 
+@report
 def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report which of the five features drive each saved model."""
     return rank_features(usable_rows(read_table(spark, data_dir, "video_history")), saved_models(spark, data_dir))
@@ -85,6 +88,7 @@ def attribute_views(videos: DataFrame, models: MetricModels) -> DataFrame:
     )
 
 
+@report
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each video's predicted views into what comes from channel size, from timing and from music."""
     return attribute_views(history_videos(read_table(spark, data_dir, "video_history")), saved_models(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import or_zero, varies
 from tunelift.models.logistic import fit_probability
 from tunelift.operators.joins import lookup
@@ -42,6 +43,7 @@ def cluster_songs(records: DataFrame, k: int = 6, attempts: int = 3) -> DataFram
     return lookup(assigned, centres, ["cluster"]).selectExpr("spotify_id", "name", "cluster", f"sqrt({squares}) AS distance")
 
 
+@report
 def cluster_songs_by_sound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group charted songs into six sound styles, so that creators can look for music of a kind."""
     return cluster_songs(read_table(spark, data_dir, "chart_entries"))
@@ -84,6 +86,7 @@ def forecast_survival(records: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+@report
 def chart_survival_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict whether each charting song will still be in that country's chart a week later."""
     return forecast_survival(read_table(spark, data_dir, "chart_entries"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunelift.catalog import report
 from tunelift.operators.joins import asof_join
 from tunelift.records.events import uploads
 from tunelift.records.responses import channel_lookups
@@ -24,6 +25,7 @@ def attach_channel_facts(videos: DataFrame, channel_responses: DataFrame) -> Dat
     )
 
 
+@report
 def channel_facts_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each upload the channel name and counts last looked up before it was published."""
     messages, channel_responses = read_tables(spark, data_dir, "upload_events", "channel_responses")

@@ -6,6 +6,7 @@ Rows are reduced to one per channel and period before any window over a channel.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import or_zero
 from tunelift.functions.times import utc_date, week_start
 from tunelift.operators.ordered import max_before, with_running
@@ -34,6 +35,7 @@ def summarize_days(videos: DataFrame, video_stats: DataFrame) -> DataFrame:
     return days.withColumn("day_no", F.unix_date("day")).withColumns(totals).drop("day_no")
 
 
+@report
 def channel_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each channel day by day: uploads, use of music, views earned and seven-day totals."""
     messages, video_stats = read_tables(spark, data_dir, "upload_events", "video_stats")
@@ -56,6 +58,7 @@ def attribute_view_gains(video_stats: DataFrame) -> DataFrame:
     )
 
 
+@report
 def channel_daily_view_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn running view totals into the views each channel gained per day, and name the video that drove them."""
     return attribute_view_gains(read_table(spark, data_dir, "video_stats"))
@@ -80,6 +83,7 @@ def summarize_weeks(channel_responses: DataFrame) -> DataFrame:
     )
 
 
+@report
 def channel_growth_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each channel's subscribers and lifetime views from week to week."""
     return summarize_weeks(read_table(spark, data_dir, "channel_responses"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import not_nan
 from tunelift.functions.text import credited_names
 from tunelift.functions.times import week_start
@@ -30,6 +31,7 @@ def trace_spread(records: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
+@report
 def song_spread_across_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace where each song charted first and how many days it took to reach every other country."""
     return trace_spread(*read_tables(spark, data_dir, "chart_entries", "markets"))
@@ -55,6 +57,7 @@ def rank_artists_by_region(records: DataFrame, markets: DataFrame, n: int = 10)
     )
 
 
+@report
 def top_artists_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten artists with the greatest chart presence in each region and week."""
     return rank_artists_by_region(*read_tables(spark, data_dir, "chart_entries", "markets"))
@@ -77,6 +80,7 @@ def compare_countries(records: DataFrame) -> DataFrame:
     )
 
 
+@report
 def country_taste_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare countries by the songs they chart, and see which of two usually has a song first."""
     return compare_countries(read_table(spark, data_dir, "chart_entries"))
@@ -101,6 +105,7 @@ def profile_sound(records: DataFrame, markets: DataFrame) -> DataFrame:
     return profile.select("level", *profile.drop("level").columns).fillna("all", levels)
 
 
+@report
 def audio_profile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe how charting music sounds by month, region and country, with subtotals."""
     return profile_sound(*read_tables(spark, data_dir, "chart_entries", "markets"))

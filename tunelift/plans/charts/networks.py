@@ -5,6 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import or_zero
 from tunelift.functions.text import credited_names, nfc
 from tunelift.operators.components import connected_components
@@ -43,6 +44,7 @@ def group_reissues(records: DataFrame) -> DataFrame:
     return lookup(members.drop("name"), groups, ["group_id"])
 
 
+@report
 def song_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids under which one song is reissued."""
     return group_reissues(read_table(spark, data_dir, "chart_entries"))
@@ -80,6 +82,7 @@ def rank_collaborators(records: DataFrame, damping: float = 0.85) -> DataFrame:
     return scored.select(F.col("node").alias("artist"), "n_songs", "n_partners", score.alias("score"))
 
 
+@report
 def artist_collaboration_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank charting artists by how central they are in the network of shared credits."""
     return rank_collaborators(read_table(spark, data_dir, "chart_entries"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import or_zero
 from tunelift.functions.times import parse_date
 from tunelift.sources.tables import read_table
@@ -34,6 +35,7 @@ def check_charts(records: DataFrame) -> DataFrame:
     return counts.withColumn("is_clean", (F.col("n_rows") > 0) & (F.greatest(*_DEFECTS) == 0))
 
 
+@report
 def chart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the chart download day by day: missing charts and ranks, repeated songs, records without ids."""
     return check_charts(read_table(spark, data_dir, "chart_entries"))

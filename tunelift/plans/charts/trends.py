@@ -6,6 +6,7 @@ The windows here run over one row per day, so the calendar bounds them however p
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import or_zero
 from tunelift.functions.text import nfc
 from tunelift.operators.joins import lookup
@@ -36,6 +37,7 @@ def rank_by_reach(placed: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
+@report
 def trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each day's 20 most widely charting songs and show how their reach moved."""
     return rank_by_reach(market_placings(*read_tables(spark, data_dir, "chart_entries", "markets")))
@@ -67,6 +69,7 @@ def find_streaks(records: DataFrame) -> DataFrame:
     return streaks.select("spotify_id", "country", "streak_no", "first_date", "last_date", "n_days", "peak.*", "is_open")
 
 
+@report
 def chart_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how long songs stay in each country's chart without a break, and their re-entries."""
     return find_streaks(read_table(spark, data_dir, "chart_entries"))
@@ -86,6 +89,7 @@ def find_title_changes(placed: DataFrame) -> DataFrame:
     return changes.where(day <= charted.agg(F.max("day")).scalar()).select("title", "day", "change")
 
 
+@report
 def viral_title_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List when each title started or stopped counting as chart music."""
     return find_title_changes(market_placings(*read_tables(spark, data_dir, "chart_entries", "markets")))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.operators.joins import lookup
 from tunelift.records.responses import MAX_SHORT_SECONDS, latest_responses, lengths, recognitions
 from tunelift.sources.schemas import TRACK_FIELDS
@@ -22,6 +23,7 @@ def sort_recognitions(recognition_responses: DataFrame) -> DataFrame:
     )
 
 
+@report
 def recognition_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort every music recognition response into recognized, nothing found or failed."""
     return sort_recognitions(read_table(spark, data_dir, "recognition_responses"))
@@ -35,6 +37,7 @@ def measure_videos(video_responses: DataFrame, max_seconds: int = MAX_SHORT_SECO
     return asked.join(answered, "video_id", "left").withColumn("is_short", is_short)
 
 
+@report
 def video_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each video's ISO-8601 length to seconds and decide whether it is a short."""
     return measure_videos(read_table(spark, data_dir, "video_responses"))

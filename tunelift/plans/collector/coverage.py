@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.times import SECOND_MICROS, micros_between, parse_instant, utc_date
 from tunelift.operators.joins import lookup
 from tunelift.operators.percentiles import percentile, ranked_histogram
@@ -45,6 +46,7 @@ def find_missed_uploads(search_responses: DataFrame, channel_responses: DataFram
     return listed.join(noticed, "video_id", "left_anti")
 
 
+@report
 def missed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the new videos that were only ever listed behind a newer one, so that they can be fetched again."""
     return find_missed_uploads(*read_tables(spark, data_dir, "search_responses", "channel_responses"))
@@ -75,6 +77,7 @@ def measure_latency(search_responses: DataFrame, channel_responses: DataFrame) -
     )
 
 
+@report
 def detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per channel how long new videos wait before a poll first notices them."""
     return measure_latency(*read_tables(spark, data_dir, "search_responses", "channel_responses"))
@@ -106,6 +109,7 @@ def count_stages(responses: Responses) -> DataFrame:
     )
 
 
+@report
 def collector_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day how many sighted videos survive each stage of the collector."""
     return count_stages(Responses(*read_tables(spark, data_dir, *Responses._fields)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.times import utc_date
 from tunelift.operators.joins import lookup
 from tunelift.operators.ordered import sum_before, with_previous, with_running
@@ -23,6 +24,7 @@ def detect_changes(search_responses: DataFrame, channel_responses: DataFrame) ->
     return lookup(changes, firsts, ["run_id", "video_id"]).selectExpr(*changes.columns, "poll_id != first_id AS is_repeat")
 
 
+@report
 def poll_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the polls at which a collector run sees a different newest video than before."""
     return detect_changes(*read_tables(spark, data_dir, "search_responses", "channel_responses"))
@@ -56,6 +58,7 @@ def find_outages(search_responses: DataFrame, min_failures: int = 3) -> DataFram
     )
 
 
+@report
 def polling_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which a collector run's polls kept failing, and when it recovered."""
     return find_outages(read_table(spark, data_dir, "search_responses"))
@@ -86,6 +89,7 @@ def track_quota(search_responses: DataFrame, channel_responses: DataFrame, quota
     )
 
 
+@report
 def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each channel's daily use of the request quota and the moment it ran out."""
     return track_quota(*read_tables(spark, data_dir, "search_responses", "channel_responses"))

@@ -1,5 +1,10 @@
+-- DuckDB also accepts trailing commas, NaN and Infinity as JSON, so these are looked for outside strings.
 WITH answers AS (
-    SELECT DISTINCT *, CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body::JSON END AS answer
+    SELECT DISTINCT
+        *,
+        CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{')
+            AND NOT regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf')
+            THEN body::JSON END AS answer
     FROM recognition_responses
 )
 SELECT

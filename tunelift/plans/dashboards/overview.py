@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import or_zero
 from tunelift.functions.text import nfc
 from tunelift.functions.times import HOUR_SECONDS, floor_instant
@@ -45,6 +46,7 @@ def cube_metrics(videos: DataFrame) -> DataFrame:
     return cards.fillna("all", list(filters))
 
 
+@report
 def dashboard_metric_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute the metric cards for every combination of the year, music and channel size filters."""
     return cube_metrics(history_videos(read_table(spark, data_dir, "video_history")))
@@ -65,6 +67,7 @@ def bucket_uploads(classified: DataFrame, bucket_seconds: int, where: Column | s
     return axis.toDF(*cell).join(counts, cell, "left").fillna(0).withColumn("running_uploads", F.sum("n_uploads").over(so_far))
 
 
+@report
 def dashboard_date_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the uploads of channels with at least 1,000 subscribers by music category, in six-hour buckets."""
     return bucket_uploads(read_classified_uploads(spark, data_dir), 6 * HOUR_SECONDS, "total_subscribers >= 1000")
@@ -91,6 +94,7 @@ def count_terms(rows: DataFrame, fields: Sequence[str], n: int = 10) -> DataFram
     )
 
 
+@report
 def dashboard_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the top-ten panels for channels, track titles and artists."""
     videos = uploads(read_table(spark, data_dir, "upload_events"))

@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.times import parse_instant, utc_date
 from tunelift.operators.ranking import top_per_key
 from tunelift.plans.dashboards.overview import channel_size
@@ -80,6 +81,7 @@ def fill_panels(index: DataFrame, selection: ViewerFilter = ViewerFilter(), n: i
     return panels.where(~is_ranked).unionByName(leaders, allowMissingColumns=True)
 
 
+@report
 def saved_dashboard_panels(spark: SparkSession, data_dir: str, selection: ViewerFilter = ViewerFilter()) -> DataFrame:
     """Score the event log and serve the panels of the prediction and trend dashboards."""
     return fill_panels(index_event_log(spark, data_dir), selection)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.json_values import json_members, json_type, json_value, with_json_object
 from tunelift.functions.times import calendar_fields, clock_fields
 from tunelift.records.events import valid_events
@@ -25,6 +26,7 @@ def flatten_events(events: DataFrame) -> DataFrame:
     return flat.withColumns({**calendar_fields("published_at"), **clock_fields("published_at")})
 
 
+@report
 def parse_upload_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the raw event messages into a flat, typed table."""
     return flatten_events(valid_events(read_table(spark, data_dir, "upload_events")))
@@ -45,6 +47,7 @@ def count_fields(messages: DataFrame) -> DataFrame:
     )
 
 
+@report
 def event_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and JSON types that the event log really holds, to spot drift from its layout."""
     return count_fields(read_table(spark, data_dir, "upload_events"))

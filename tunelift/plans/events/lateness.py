@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import or_zero
 from tunelift.functions.times import SECOND_MICROS, micros_between
 from tunelift.operators.ordered import max_before, with_running
@@ -38,6 +39,7 @@ def count_late_events(events: DataFrame, allowed_seconds: Sequence[int] = ALLOWE
     return videos.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 
+@report
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a stream would lose under each allowed lateness, to choose how long results should wait."""
     return count_late_events(valid_events(read_table(spark, data_dir, "upload_events")))

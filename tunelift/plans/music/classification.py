@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import or_zero
 from tunelift.functions.text import nfc
 from tunelift.functions.times import utc_date
@@ -18,6 +19,7 @@ def read_classified_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_music_category(uploads(messages), current_titles(records, markets))
 
 
+@report
 def classify_music(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each upload's music by matching its normalized title with the current chart snapshot."""
     return read_classified_uploads(spark, data_dir).select(
@@ -40,6 +42,7 @@ def classify_by_publication_day(videos: DataFrame, placed: DataFrame) -> DataFra
     )
 
 
+@report
 def classify_music_at_publish_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each upload's music by the charts of its publication day, not by today's."""
     messages, records, markets = read_tables(spark, data_dir, "upload_events", "chart_entries", "markets")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import log_per_subscriber, varies
 from tunelift.functions.text import nfc
 from tunelift.operators.grids import grid
@@ -38,6 +39,7 @@ def relate_sound_to_views(videos: DataFrame, video_stats: DataFrame, records: Da
     return grid(videos.sparkSession, feature=AUDIO_FEATURES).join(fits, "feature", "left").fillna(0, ["n_videos"])
 
 
+@report
 def audio_features_vs_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which sound qualities of charted songs go with more views per subscriber."""
     messages, video_stats, records = read_tables(spark, data_dir, "upload_events", "video_stats", "chart_entries")
@@ -68,6 +70,7 @@ def separate_track_effects(
     return tracks.join(effects, "track").select(*TRACK, "n_videos", "n_channels", F.exp("effect").alias("view_multiplier"))
 
 
+@report
 def track_effects_net_of_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much each track multiplies views once the strength of the channels using it is taken out."""
     messages, video_stats = read_tables(spark, data_dir, "upload_events", "video_stats")

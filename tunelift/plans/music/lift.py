@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import log_per_subscriber
 from tunelift.operators.percentiles import percentile, ranked_histogram
 from tunelift.records.history import by_metric, history_videos
@@ -42,6 +43,7 @@ def compare_categories(videos: DataFrame) -> DataFrame:
     return summary.withColumn("lift", F.exp(F.col("mean_log") - _without_music("mean_log", "metric"))).drop("mean_log")
 
 
+@report
 def music_category_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the views, likes and comments reached with no music, other music and chart music."""
     return compare_categories(history_videos(read_table(spark, data_dir, "video_history")))
@@ -61,6 +63,7 @@ def sketch_quantiles(videos: DataFrame, percentiles: Sequence[int] = (25, 50, 75
     return sketches.select("*", named).select("metric", "music_category", "percentile", "n_videos", "approx_value")
 
 
+@report
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and exceptional views, likes and comments for each music category."""
     return sketch_quantiles(history_videos(read_table(spark, data_dir, "video_history")))
@@ -90,6 +93,7 @@ def compare_within_channels(videos: DataFrame, min_videos: int = 3) -> DataFrame
     )
 
 
+@report
 def within_channel_music_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each channel how much more its own videos are viewed with music, and how certain that is."""
     return compare_within_channels(history_videos(read_table(spark, data_dir, "video_history")))
@@ -137,6 +141,7 @@ def bootstrap_lift(videos: DataFrame, draws: int = 2000) -> DataFrame:
     )
 
 
+@report
 def music_lift_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% interval on the lift that music gives, allowing for the likeness of a channel's videos."""
     return bootstrap_lift(history_videos(read_table(spark, data_dir, "video_history")))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import or_zero
 from tunelift.functions.text import credited_names, loose_form, nfc
 from tunelift.operators.edit_distance import edit_distance_join
@@ -42,6 +43,7 @@ def audit_matches(videos: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
+@report
 def title_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find tracks that count as chart music although the charted song of that title is by someone else."""
     messages, records, markets = read_tables(spark, data_dir, "upload_events", "chart_entries", "markets")
@@ -69,6 +71,7 @@ def find_near_misses(videos: DataFrame, titles: DataFrame, max_distance: int = 2
     return lookup(missed, best, ["probe"]).select("track_title", "chart_title", "distance", "n_uploads")
 
 
+@report
 def near_miss_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find recognized titles that miss the chart only by case, spacing or a small typo."""
     messages, records, markets = read_tables(spark, data_dir, "upload_events", "chart_entries", "markets")

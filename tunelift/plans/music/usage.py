@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import interactions, or_zero
 from tunelift.functions.text import nfc
 from tunelift.functions.times import utc_date
@@ -36,6 +37,7 @@ def count_uses_around_entry(videos: DataFrame, placed: DataFrame, days: int = 7)
     )
 
 
+@report
 def chart_entry_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """See whether shorts pick up a title before or after it first charts."""
     messages, records, markets = read_tables(spark, data_dir, "upload_events", "chart_entries", "markets")
@@ -67,6 +69,7 @@ def summarize_tracks(videos: DataFrame, video_stats: DataFrame) -> DataFrame:
     return totals.join(measured, TRACK, "left")
 
 
+@report
 def track_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every recognized track how often it is used and what views and engagement its videos get."""
     messages, video_stats = read_tables(spark, data_dir, "upload_events", "video_stats")

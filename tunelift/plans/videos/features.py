@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import known
 from tunelift.functions.times import calendar_fields, clock_fields
 from tunelift.operators.grids import grid
@@ -22,6 +23,7 @@ def derive_features(video_history: DataFrame) -> DataFrame:
     )
 
 
+@report
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the training file and derive the five model features and three log labels."""
     return derive_features(read_table(spark, data_dir, "video_history"))
@@ -73,6 +75,7 @@ def correlate_features(videos: DataFrame) -> DataFrame:
     return grid(videos.sparkSession, feature=features, metric=METRICS).join(measured, pair, "left").fillna(0, ["n_videos"])
 
 
+@report
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly channel size, timing and music go with each metric, by value and by rank."""
     return correlate_features(history_videos(read_table(spark, data_dir, "video_history")))
@@ -99,6 +102,7 @@ def measure_drift(training: DataFrame, live: DataFrame) -> DataFrame:
     return shares.withColumn("psi", F.sum(term).over(feature))
 
 
+@report
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether live uploads still resemble the training data in each model feature."""
     features = {**calendar_fields("published_at"), "music_track": F.col("music_category")}

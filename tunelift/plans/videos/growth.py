@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import or_zero
 from tunelift.functions.times import HOUR_MICROS, micros_between
 from tunelift.operators.joins import lookup
@@ -50,6 +51,7 @@ def interpolate_views(videos: DataFrame, video_stats: DataFrame, ages: Sequence[
     )
 
 
+@report
 def video_growth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put videos on a common clock: their views 6 hours, 1, 3 and 7 days after publication."""
     messages, video_stats = read_tables(spark, data_dir, "upload_events", "video_stats")

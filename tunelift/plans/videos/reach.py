@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import interactions, log_per_subscriber
 from tunelift.functions.text import hashtags
 from tunelift.functions.times import clock_fields
@@ -35,6 +36,7 @@ def map_posting_times(videos: DataFrame) -> DataFrame:
     return week.join(filled, cell, "left").fillna(0, ["n_videos", "n_chart_music"])
 
 
+@report
 def posting_time_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which weekday and hour of publication give the most reach for a channel's size."""
     return map_posting_times(history_videos(read_table(spark, data_dir, "video_history")))
@@ -57,6 +59,7 @@ def compare_hashtags(video_history: DataFrame, min_videos: int = 5) -> DataFrame
     )
 
 
+@report
 def hashtag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the reach of the hashtags used in titles and descriptions."""
     return compare_hashtags(read_table(spark, data_dir, "video_history"))
@@ -78,6 +81,7 @@ def find_outliers(videos: DataFrame, factor: float = 10, lookback: int = 20, min
     )
 
 
+@report
 def viral_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the videos that went viral: at least ten times their channel's recent typical views."""
     return find_outliers(history_videos(read_table(spark, data_dir, "video_history")))
@@ -100,6 +104,7 @@ def rank_videos(videos: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+@report
 def top_videos_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each channel's five most viewed shorts."""
     return rank_videos(history_videos(read_table(spark, data_dir, "video_history")))

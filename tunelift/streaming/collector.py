@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.operators.joins import salted_lookup
 from tunelift.records.responses import (
     MAX_SHORT_SECONDS,
@@ -55,6 +56,7 @@ def start_collector(responses: Responses, job_dir: str, interval: str | None = f
     return start_batches(shorts, open_shorts(shorts.sparkSession, job_dir).upsert, job_dir, interval)
 
 
+@report
 def collect_shorts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match polls with length and music responses as they arrive, and keep a table of new shorts."""
     streams = {name: stream_table(spark, data_dir, name) for name in Responses._fields if name != "channel_responses"}
@@ -82,6 +84,7 @@ def start_latest_uploads(search_responses: DataFrame, job_dir: str, interval: st
     return start_batches(latest_uploads(search_responses), table.upsert, job_dir, interval)
 
 
+@report
 def stream_latest_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each channel's newest video up to date from the stream of polls."""
     job_dir = scratch_path(spark, "latest-uploads")

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tunelift.catalog import report
 from tunelift.records.events import valid_events
 from tunelift.sources.tables import stream_table
 from tunelift.storage.workspace import scratch_path
@@ -43,6 +44,7 @@ def start_upload_dedup(
     return start_appending(passed.drop("received_at"), job_dir, "uploads", interval)
 
 
+@report
 def stream_dedup_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each video through the event stream exactly once, however often it is replayed."""
     job_dir = scratch_path(spark, "dedup")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.text import nfc
 from tunelift.functions.times import parse_date, utc_date
 from tunelift.operators.joins import asof_join, lookup
@@ -81,6 +82,7 @@ def start_classifying(messages: DataFrame, versions: KeyedTable, job_dir: str, i
     return start_batches(events, classify_batch, job_dir, interval)
 
 
+@report
 def stream_classify_with_fresh_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify streaming events against the newest chart delivered by then."""
     versions = open_title_versions(spark, scratch_path(spark, "title-versions"))

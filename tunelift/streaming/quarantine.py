@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunelift.catalog import report
 from tunelift.records.events import decode_messages, valid_events
 from tunelift.sources.tables import stream_table
 from tunelift.storage.workspace import scratch_path
@@ -19,6 +20,7 @@ def start_screening(messages: DataFrame, job_dir: str, interval: str | None = No
     return passing + start_appending(invalid_messages(decode_messages(messages)), job_dir, "quarantine", interval)
 
 
+@report
 def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert the messages that cannot be scored into a quarantine, so that none of them stops a stream."""
     job_dir = scratch_path(spark, "screening")

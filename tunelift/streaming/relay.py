@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.json_values import json_members, json_text, with_json_object
 from tunelift.sources.tables import stream_table
 from tunelift.sources.topics import FolderTopic, Topic
@@ -50,6 +51,7 @@ def read_relayed(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     return stored.json(topic.path).withColumnRenamed("payload", "relayed")
 
 
+@report
 def relay_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the event log, strip the shipper's envelope fields and forward each event as JSON."""
     topic = FolderTopic(scratch_path(spark, "topic"))

@@ -5,6 +5,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.numbers import known
 from tunelift.functions.times import parse_instant
 from tunelift.jobs.chart_snapshot import publish_snapshot
@@ -97,6 +98,7 @@ def start_retraining(
     return start_batches(video_stats.where("view_count >= 0"), retrain, job_dir, interval)
 
 
+@report
 def retrain_and_swap_models(
     spark: SparkSession, data_dir: str, periods: int = 2, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:

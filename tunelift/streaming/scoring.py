@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.text import nfc
 from tunelift.functions.times import calendar_fields, clock_fields
 from tunelift.jobs.chart_snapshot import publish_snapshot, read_snapshot
@@ -98,6 +99,7 @@ def index_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.read()
 
 
+@report
 def score_upload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each event, classify its music and predict views, likes and comments under every music scenario."""
     return index_event_log(spark, data_dir).drop(*BOOKKEEPING)

@@ -8,6 +8,7 @@ can touch. A late poll can then extend a session or join two, however old they a
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.times import SECOND_MICROS, floor_instant, micros_between
 from tunelift.operators.joins import lookup
 from tunelift.operators.ranking import first_per_key
@@ -80,6 +81,7 @@ def read_sessions(spark: SparkSession, job_dir: str) -> DataFrame:
     return _open_session_runs(spark, job_dir).read().groupBy(*_SESSION).agg(*_poll_totals(), F.count("*").alias("n_runs"))
 
 
+@report
 def stream_monitoring_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show during which periods each channel was being watched, across restarts and overlapping runs."""
     job_dir = scratch_path(spark, "sessions")

@@ -8,6 +8,7 @@ those are counted.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.times import utc_date
 from tunelift.operators.ranking import last_per_key, top_per_key
 from tunelift.records.events import TRACK, valid_events, with_tracks
@@ -49,6 +50,7 @@ def start_channel_trend(messages: DataFrame, job_dir: str, interval: str | None
     return start_batches(days, open_channel_days(messages.sparkSession, job_dir).upsert, job_dir, interval)
 
 
+@report
 def stream_channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor channels live: uploads, use of music and subscribers per day."""
     job_dir = scratch_path(spark, "channel-trend")
@@ -92,6 +94,7 @@ def start_trending_tracks(messages: DataFrame, job_dir: str, interval: str | Non
     return start_batches(counts, update_leaders, job_dir, interval)
 
 
+@report
 def stream_trending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live top ten of the tracks most used in shorts over the last 24 hours."""
     job_dir = scratch_path(spark, "trending-tracks")
@@ -114,6 +117,7 @@ def start_frequent_artists(messages: DataFrame, job_dir: str, interval: str | No
     return start_batches(frequent, lambda batch, _: publish_table(batch, f"{job_dir}/artists"), job_dir, interval)
 
 
+@report
 def approx_frequent_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the artists heard most in the event stream, in memory that does not grow with their number."""
     job_dir = scratch_path(spark, "frequent-artists")

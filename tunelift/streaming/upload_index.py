@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.records.charts import current_titles
 from tunelift.records.events import valid_events
 from tunelift.records.music import with_music_category
@@ -43,6 +44,7 @@ def start_upload_index(messages: DataFrame, titles: DataFrame, job_dir: str, int
     return start_batches(videos, classify_and_store, job_dir, interval)
 
 
+@report
 def resume_index_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the index from the event log in three deliveries, with a stop and a restart before the last."""
     messages, records, markets = read_tables(spark, data_dir, "upload_events", "chart_entries", "markets")

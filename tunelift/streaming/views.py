@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelift.catalog import report
 from tunelift.functions.times import DAY_MICROS
 from tunelift.operators.grids import each_of
 from tunelift.operators.joins import lookup
@@ -37,6 +38,7 @@ def start_milestones(
     return start_batches(records, open_milestones(video_stats.sparkSession, job_dir).upsert, job_dir, interval)
 
 
+@report
 def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record when each video first passes a thousand, ten thousand, a hundred thousand and a million views."""
     job_dir = scratch_path(spark, "milestones")
@@ -118,6 +120,7 @@ def start_first_day_metrics(
     return start_batches(arrivals, update_batch, job_dir, interval)
 
 
+@report
 def stream_first_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the event stream with the live counts to show how each short does in its first 24 hours."""
     job_dir = scratch_path(spark, "first-day")

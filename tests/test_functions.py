@@ -1,12 +1,16 @@
 """Column expressions on hand-picked values. The broken texts are made up for the tests."""
 
+import csv
+import io
+import json
+import random
 from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import frame, records
-from tunelift.functions import csv_fields, json_values, numbers, text, times
+from tunelift.functions import csv_records, json_values, numbers, text, times
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -59,16 +63,60 @@ def test_credits_and_hashtags(spark):
     assert evaluate(spark, text.hashtags("value"), tags) == tags
 
 
+def read_csv_lines(spark, lines, *types: str) -> dict:
+    parsed = csv_records.with_csv_record(frame(spark, "line string", zip(lines)), "line", dict(zip("abc", types)), "record")
+    return {row["line"]: row["record"] and list(row["record"].values()) for row in records(parsed)}
+
+
 def test_csv_fields(spark):
     long = 'a""' * 50_000
     expected = {'a,"b,""c""",\\': ["a", 'b,"c"', "\\"], ',"",NA': [None, None, "NA"], f'"{long}",,': ['a"' * 50_000, None, None]}
     expected |= dict.fromkeys(["a,b", "a,b,c,d", 'a,b,"c', '"a"x,b,c'])
-    assert evaluate(spark, csv_fields.split_fields("value", 3), expected) == expected
+    assert read_csv_lines(spark, expected, "string", "string", "string") == expected
+
+
+def test_typed_csv_fields(spark):
+    expected = {'-7,"1e-3",tRUE': [-7, pytest.approx(0.001), True], '"",,': [None] * 3, "+2,.5,False": [2, 0.5, False]}
+    expected |= dict.fromkeys(["2147483648,1,True", "5.0,1,True", " 4,1,True", "1,NaN,True", "1,1f,True", "1,1,yes"])
+    assert read_csv_lines(spark, expected, "int", "float", "boolean") == expected
+
+
+def test_any_texts_survive_a_round_trip_through_csv(spark):
+    dice, expected = random.Random(0), {}
+    for _ in range(3000):
+        texts = ["".join(dice.choices('a"",\\ \t#é🎵\r', k=dice.randrange(5))) for _ in range(3)]
+        line = io.StringIO()
+        csv.writer(line, quoting=dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(texts)
+        expected[line.getvalue().removesuffix("\r\n")] = [value or None for value in texts]
+    assert read_csv_lines(spark, expected, "string", "string", "string") == expected
+
+
+def read_json_texts(spark, texts) -> list[dict]:
+    """Each text as both readers see it."""
+    parsed = json_values.with_json_object(frame(spark, "value string", zip(texts)), "value", "doc")
+    parsed = json_values.with_json_record(parsed, "value", "a string, b struct<c string>, d variant", "record")
+    loose = {"is_object": F.isnotnull("doc"), "a": json_values.json_text("doc", "a")}
+    return records(parsed.withColumns({**loose, "record": F.col("record").dropFields("d")}).drop("doc"))
 
 
 def test_only_one_whole_json_object_is_accepted(spark):
-    expected = {' {"a": "x"}\n': "x", '{"a": 1, "a": 2}': "2", '{"a": [1, false]}': "[1,false]"}
-    expected |= dict.fromkeys(['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},2]', '[{"a": 1}]', "{'a': 1}", '{"a": NaN}', None])
-    parsed = json_values.with_json_object(frame(spark, "value string", [(value,) for value in expected]), "value", "doc")
-    found = parsed.select("value", json_values.json_text("doc", "a").alias("a"))
-    assert {row["value"]: row["a"] for row in records(found)} == expected
+    expected = {' {"a": "x"}\n': "x", '{"a": 1, "a": 2}': "2", '{"a": [1, false]}': "[1,false]", '{"b": [], "a": 3}': "3"}
+    expected |= dict.fromkeys(['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},2]', '[{"a": 1}]', "{'a': 1}", '{"a": NaN}'])
+    expected |= dict.fromkeys(['{"a": 1},{"_end": 0}]}', '{"a": "x\\q}', None])
+    found = read_json_texts(spark, expected)
+    assert {row["value"]: row["a"] for row in found} == expected
+    assert {row["value"]: row["record"] and row["record"]["a"] for row in found} == expected
+
+
+def test_damaged_json_is_judged_as_python_judges_it(spark):
+    def is_object(candidate: str) -> bool:
+        try:
+            return isinstance(json.loads(candidate), dict)
+        except ValueError:
+            return False
+
+    whole = '{"a": "x", "b": {"c": 10}, "d": {"e": [null]}, "other": {"f": "y"}}'
+    damage = ["", *'{}[]",:\\ \n0x']
+    texts = {whole[:at] + put + whole[at + cut :] for at in range(len(whole) + 1) for cut in range(12) for put in damage}
+    for row in read_json_texts(spark, texts):
+        assert row["is_object"] == (row["record"] is not None) == is_object(row["value"]), row["value"]

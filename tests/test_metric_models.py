@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, defined, frame, records
 from tunelift.jobs.backfill import backfill_scenario_scores
-from tunelift.jobs.training import predict_history, saved_models, train_metric_models, train_models
 from tunelift.models import evaluation, scenarios
 from tunelift.models.boosting import TrainingCells, TreeSettings
 from tunelift.models.metric_models import ModelStore
+from tunelift.models.training import predict_history, saved_models, train_metric_models, train_models
 from tunelift.plans.dashboards.predictions import ViewerFilter, fill_panels
 from tunelift.records.history import FEATURES, METRICS, usable_rows
 from tunelift.records.music import SCENARIOS

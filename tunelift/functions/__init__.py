@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def computed_once(column: Column) -> Column:
+    """The value of a costly expression, for ``withColumn``.
+
+    Spark copies an expression into every filter on its result. It cannot do so across a generator,
+    which this is.
+    """
+    return F.explode(F.array(column))

@@ -1,28 +1,42 @@
-"""Strict JSON parsing and typed access to the values of a parsed document."""
+"""Strict JSON parsing and access to the values of a parsed document.
+
+Spark's parsers stop after the first value and ignore what follows. A text is therefore parsed
+inside an array, followed by its own hash, which comes second only if nothing else does. Of a key
+written twice the last value counts; parsing switches that on for the session.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelift.functions import ColumnOrName
-from tunelift.functions.numbers import parse_count
+from tunelift.functions import ColumnOrName, computed_once
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
+
+
+def _with_document(rows: DataFrame, name: str, framed: Column, document: str) -> DataFrame:
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn("_framed", framed).withColumn(name, computed_once(F.expr(document))).drop("_framed")
 
-def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant column ``name``: the text if it is exactly one JSON object, else null.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed inside an array, followed by its own hash, which comes second only if nothing else does.
-    The result passes through a one-element ``explode`` so that later filters cannot be pushed
-    below it, where each of them would parse the text again.
+def with_json_record(rows: DataFrame, text: str, fields: str, name: str) -> DataFrame:
+    """Add the struct column ``name``: the declared fields if the text is exactly one JSON object, else null.
 
-    Of a key written twice the last value counts; this switches that on for the session.
+    A string field reads any other value as its JSON text, and a struct field is null unless it is an
+    object. ``from_json`` reports such a misfit like a syntax error, so only those texts are checked again.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    end_mark = F.xxhash64(text).cast("string")
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]")))
-    is_one_object = F.col(text).rlike(r"\A\s*\{") & (F.try_variant_get("_framed", "$[1]", "string") == end_mark)
-    document = F.when(is_one_object, F.try_variant_get("_framed", "$[0]", "variant"))
-    return rows.withColumn("_framed", framed).withColumn(name, F.explode(F.array(document))).drop("_framed")
+    framed = F.expr(f"""concat('{{"records":[', {text}, ',{{"_end":', xxhash64({text}), '}}]}}')""")
+    parsed = F.from_json(framed, f"records array<struct<{fields}, _end bigint>>, faulty string", _STRICT)
+    is_whole = f"get(_framed.records, 1)._end = xxhash64({text})"
+    is_well_formed = f"_framed.faulty IS NULL OR try_parse_json({text}) IS NOT NULL"
+    return _with_document(rows, name, parsed, f"IF({is_whole} AND ({is_well_formed}), _framed.records[0], NULL)")
+
+
+def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the variant column ``name``: the text if it is exactly one JSON object, whatever its keys, else null."""
+    parsed = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+    is_whole = f"try_variant_get(_framed, '$[1]', 'bigint') = xxhash64({text})"
+    is_object = rf"startswith(trim(LEADING ' \t\r\n' FROM {text}), '{{')"
+    return _with_document(rows, name, parsed, f"IF({is_whole} AND {is_object}, try_variant_get(_framed, '$[0]'), NULL)")
 
 
 def json_value(document: ColumnOrName, path: str) -> Column:
@@ -35,12 +49,6 @@ def json_text(document: ColumnOrName, path: str) -> Column:
     return F.try_variant_get(document, f"$.{path}", "string")
 
 
-def json_count(document: ColumnOrName, path: str) -> Column:
-    """The count at a dotted path, written in plain digits with or without quotes."""
-    is_plain = F.schema_of_variant(json_value(document, path)).isin("BIGINT", "STRING")
-    return F.when(is_plain, parse_count(json_text(document, path)))
-
-
 def json_members(value: ColumnOrName) -> Column:
     """An object as a map from key to variant; null for anything else."""
     return F.try_variant_get(value, "$", "map<string, variant>")

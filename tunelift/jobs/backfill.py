@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
-from tunelift.jobs.training import saved_models
 from tunelift.models.metric_models import MetricModels, predicted_count
+from tunelift.models.training import saved_models
 from tunelift.operators.grids import each_of
 from tunelift.records.history import METRICS, history_videos
 from tunelift.records.music import SCENARIOS

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tunelift.catalog import report
 from tunelift.jobs.chart_snapshot import publish_snapshot
 from tunelift.jobs.collector import collect_shorts
-from tunelift.jobs.training import train_models
 from tunelift.models.boosting import TreeSettings
 from tunelift.models.metric_models import ModelStore
+from tunelift.models.training import train_models
 from tunelift.records.history import METRICS
 from tunelift.records.responses import Responses
 from tunelift.session import run_together

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelift.catalog import report
-from tunelift.plans.music.classification import read_classified_uploads
 from tunelift.records.charts import accepted_records, current_titles, parse_chart_lines
 from tunelift.records.events import TRACK
-from tunelift.records.music import with_music_category
+from tunelift.records.music import read_classified_uploads, with_music_category
 from tunelift.sources.tables import read_tables
 from tunelift.storage.keyed_table import KeyedTable
 from tunelift.storage.workspace import materialized, scratch_path

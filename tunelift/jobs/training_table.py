@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tunelift.catalog import report
 from tunelift.functions.numbers import known
-from tunelift.plans.music.classification import read_classified_uploads
 from tunelift.records.history import METRICS, history_videos, usable_rows
+from tunelift.records.music import read_classified_uploads
 from tunelift.records.readings import READING_COUNTS, measured_after
 from tunelift.sources.schemas import EVENT_LAYOUT
 from tunelift.sources.tables import read_tables

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tunelift.catalog import report
 from tunelift.functions.times import calendar_fields, utc_date, week_start
-from tunelift.jobs.training import saved_models
 from tunelift.models.boosting import TrainingCells, TreeSettings
 from tunelift.models.metric_models import MetricModels, predicted_count, predicted_log
-from tunelift.plans.music.classification import read_classified_uploads
+from tunelift.models.training import saved_models
 from tunelift.records.history import FEATURES, METRICS, history_videos, split_newest
+from tunelift.records.music import read_classified_uploads
 from tunelift.records.readings import measured_after
 from tunelift.session import run_together
 from tunelift.sources.tables import read_table

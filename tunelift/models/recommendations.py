@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tunelift.catalog import report
 from tunelift.functions.times import DAY_MICROS
-from tunelift.operators.grids import each_of
 from tunelift.operators.joins import lookup
 from tunelift.operators.ordered import with_row_index
 from tunelift.operators.ranking import top_per_key

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tunelift.catalog import report
 from tunelift.functions.times import calendar_fields
-from tunelift.jobs.training import saved_models
 from tunelift.models.metric_models import MetricModels, predicted_count, predicted_log
+from tunelift.models.training import saved_models
 from tunelift.records.events import uploads
 from tunelift.records.history import FEATURES, METRICS, history_videos, usable_rows
 from tunelift.records.music import NO_MUSIC, SCENARIOS

@@ -11,10 +11,9 @@ from tunelift.functions.text import nfc
 from tunelift.functions.times import HOUR_SECONDS, floor_instant
 from tunelift.operators.grids import each_of, grid
 from tunelift.operators.ranking import top_per_key
-from tunelift.plans.music.classification import read_classified_uploads
 from tunelift.records.events import uploads
 from tunelift.records.history import METRICS, history_videos
-from tunelift.records.music import SCENARIOS, scenario_name
+from tunelift.records.music import SCENARIOS, read_classified_uploads, scenario_name
 from tunelift.sources.tables import read_table
 from tunelift.storage.workspace import checkpointed
 

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from tunelift.catalog import report
 from tunelift.functions.times import parse_instant, utc_date
+from tunelift.models.scores import score_uploads
+from tunelift.models.training import saved_models
 from tunelift.operators.ranking import top_per_key
 from tunelift.plans.dashboards.overview import channel_size
+from tunelift.records.charts import current_titles
+from tunelift.records.events import uploads
 from tunelift.records.history import METRICS
 from tunelift.records.music import NO_MUSIC, SCENARIOS, scenario_name
+from tunelift.sources.tables import read_tables
 from tunelift.storage.workspace import checkpointed
-from tunelift.streaming.scoring import index_event_log
 
 _RANKED_PANELS = ("top_channels", "top_tracks")
 
@@ -84,4 +88,6 @@ def fill_panels(index: DataFrame, selection: ViewerFilter = ViewerFilter(), n: i
 @report
 def saved_dashboard_panels(spark: SparkSession, data_dir: str, selection: ViewerFilter = ViewerFilter()) -> DataFrame:
     """Score the event log and serve the panels of the prediction and trend dashboards."""
-    return fill_panels(index_event_log(spark, data_dir), selection)
+    messages, records, markets = read_tables(spark, data_dir, "upload_events", "chart_entries", "markets")
+    scored = score_uploads(uploads(messages), current_titles(records, markets), saved_models(spark, data_dir))
+    return fill_panels(scored, selection)

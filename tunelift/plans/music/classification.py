@@ -7,18 +7,12 @@ from tunelift.catalog import report
 from tunelift.functions.numbers import or_zero
 from tunelift.functions.text import nfc
 from tunelift.functions.times import utc_date
-from tunelift.records.charts import current_titles, market_placings
+from tunelift.records.charts import market_placings
 from tunelift.records.events import uploads
-from tunelift.records.music import with_music_category
+from tunelift.records.music import read_classified_uploads, with_music_category
 from tunelift.sources.tables import read_tables
 
 
-def read_classified_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads with their ``music_category`` under the current chart snapshot."""
-    messages, records, markets = read_tables(spark, data_dir, "upload_events", "chart_entries", "markets")
-    return with_music_category(uploads(messages), current_titles(records, markets))
-
-
 @report
 def classify_music(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each upload's music by matching its normalized title with the current chart snapshot."""

@@ -9,8 +9,8 @@ from tunelift.functions.times import calendar_fields, clock_fields
 from tunelift.operators.grids import grid
 from tunelift.operators.joins import lookup
 from tunelift.operators.percentiles import centred_rank, ranked_histogram
-from tunelift.plans.music.classification import read_classified_uploads
 from tunelift.records.history import FEATURES, METRICS, by_metric, check_history, history_videos, usable_rows
+from tunelift.records.music import read_classified_uploads
 from tunelift.sources.tables import read_table
 from tunelift.storage.workspace import checkpointed
 

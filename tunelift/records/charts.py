@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelift.functions.csv_fields import split_fields, typed_field
+from tunelift.functions.csv_records import with_csv_record
 from tunelift.functions.text import nfc
 from tunelift.functions.times import parse_date
 from tunelift.operators.ranking import first_per_key
@@ -26,19 +26,8 @@ def parse_chart_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("csv_line")
     records = lines.where((line != "") & ~line.rlike(_HEADER))
-    # Each one-element explode keeps later filters from repeating the work before it.
-    split = records.withColumn("_texts", F.explode(F.array(split_fields(line, len(CHART_FIELDS)))))
-    texts = F.col("_texts")
-    typed = (typed_field(texts[at], sql_type).alias(name) for at, (name, sql_type) in enumerate(CHART_FIELDS.items()))
-    fits = " AND ".join(
-        f"(_texts[{at}] IS NULL OR _record.{name} IS NOT NULL)"
-        for at, (name, sql_type) in enumerate(CHART_FIELDS.items())
-        if sql_type != "string"
-    )
-    judged = split.withColumn("_record", F.explode(F.array(F.struct(*typed))))
-    judged = judged.withColumn("is_accepted", F.expr(f"_texts IS NOT NULL AND {fits}"))
-    fields = (f"IF(is_accepted, _record.{name}, NULL) AS {name}" for name in CHART_FIELDS)
-    return judged.selectExpr(*lines.columns, "is_accepted", *fields)
+    parsed = with_csv_record(records, "csv_line", CHART_FIELDS, "record")
+    return parsed.selectExpr(*lines.columns, "record IS NOT NULL AS is_accepted", "record.*")
 
 
 def accepted_records(parsed_lines: DataFrame) -> DataFrame:

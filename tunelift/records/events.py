@@ -3,14 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelift.functions.json_values import json_count, json_text, json_value, with_json_object
+from tunelift.functions import computed_once
+from tunelift.functions.json_values import with_json_record
+from tunelift.functions.numbers import parse_count
 from tunelift.functions.text import nfc
 from tunelift.functions.times import parse_instant
 from tunelift.operators.ranking import last_per_key
-from tunelift.sources.schemas import TRACK_FIELDS
+from tunelift.sources.schemas import EVENT_RECORD, TRACK_FIELDS
 
 TRACK = ["track_title", "track_artist"]
 
+_MUSIC_STATUS = """
+    CASE WHEN try_cast(event.music_track AS struct<>) IS NOT NULL THEN 'recognized'
+         WHEN to_json(event.music_track) = 'false' THEN 'none'
+         ELSE 'error'
+    END
+"""
+_REASON = """
+    CASE WHEN event IS NULL THEN IF(trim(payload) != '', 'malformed', 'empty')
+         WHEN event.video_id IS NULL OR event.video_id = '' THEN 'no_video_id'
+         WHEN published_at IS NULL THEN 'bad_published_at'
+         WHEN total_subscribers IS NULL THEN 'bad_subscribers'
+    END
+"""
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the fields of each message's payload, and ``reason``: why it is no valid event, or null.
@@ -18,28 +34,22 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``published_text`` is the instant as it was written. ``music_status`` tells a recognized track
     from ``false`` (none was found) and from anything else (recognition failed). Works on streams.
     """
-    music = F.to_json(json_value("event", "music_track"))
-    fields = with_json_object(messages, "payload", "event").withColumns(
-        {
-            **{name: json_text("event", name) for name in ("video_id", "title", "description")},
-            "published_text": json_text("event", "published_at"),
-            **{name: json_text("event", f"channel_info.{name}") for name in ("channel_id", "channel_name")},
-            **{name: json_count("event", f"channel_info.{name}") for name in ("total_subscribers", "total_views")},
-            **{f"track_{name}": json_text("event", f"music_track.{name}") for name in TRACK_FIELDS},
-            "music_status": F.when(music.startswith("{"), "recognized").when(music == "false", "none").otherwise("error"),
-        }
+    return (
+        with_json_record(messages, "payload", EVENT_RECORD, "event")
+        .withColumn("published_at", computed_once(parse_instant("event.published_at")))
+        .withColumn("total_subscribers", parse_count("event.channel_info.total_subscribers"))
+        .withColumn("total_views", parse_count("event.channel_info.total_views"))
+        .selectExpr(
+            "* EXCEPT (event)",
+            *(f"event.{name}" for name in ("video_id", "title", "description")),
+            "event.published_at AS published_text",
+            *(f"event.channel_info.{name}" for name in ("channel_id", "channel_name")),
+            *(f"try_variant_get(event.music_track, '$.{name}', 'string') AS track_{name}" for name in TRACK_FIELDS),
+            f"{_MUSIC_STATUS} AS music_status",
+            f"{_REASON} AS reason",
+        )
+        .withColumn("has_track", F.expr("track_title IS NOT NULL AND track_artist IS NOT NULL"))
     )
-    reason = """
-        CASE WHEN payload IS NULL OR trim(payload) = '' THEN 'empty'
-             WHEN event IS NULL THEN 'malformed'
-             WHEN video_id IS NULL OR video_id = '' THEN 'no_video_id'
-             WHEN published_at IS NULL THEN 'bad_published_at'
-             WHEN total_subscribers IS NULL THEN 'bad_subscribers'
-        END AS reason
-    """
-    timed = fields.withColumn("published_at", parse_instant("published_text"))
-    has_track = "track_title IS NOT NULL AND track_artist IS NOT NULL AS has_track"
-    return timed.selectExpr("*", has_track, reason).drop("event")
 
 
 def valid_events(messages: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelift.functions.json_values import json_members, json_text, json_value, with_json_object
+from tunelift.functions.json_values import json_members, json_text, with_json_record
 from tunelift.functions.numbers import parse_count
 from tunelift.functions.times import parse_duration, parse_instant
 from tunelift.operators.joins import lookup
 from tunelift.operators.ranking import last_per_key
-from tunelift.sources.schemas import TRACK_FIELDS
+from tunelift.sources.schemas import RECOGNITION_RECORD, TRACK_FIELDS
 
 MAX_SHORT_SECONDS = 60
 POLL_SECONDS = 30
@@ -104,16 +104,17 @@ def lengths(video_responses: DataFrame) -> DataFrame:
 
 def recognitions(recognition_responses: DataFrame) -> DataFrame:
     """Each response's ``music_status`` (recognized, none or error), the track's fields and any ``error_code``."""
-    has_result = F.size(json_members(json_value("answer", "result"))) > 0
+    has_result = F.size(json_members("answer.result")) > 0
     status = (
         F.when(~succeeded() | F.isnull("answer"), "error")
-        .when((json_text("answer", "status") == "success") & has_result, "recognized")
+        .when((F.col("answer.status") == "success") & has_result, "recognized")
         .otherwise("none")
     )
-    judged = with_json_object(recognition_responses, "body", "answer").withColumn("music_status", status)
-    recognized = F.col("music_status") == "recognized"
-    track = {f"track_{name}": F.when(recognized, json_text("answer", f"result.{name}")) for name in TRACK_FIELDS}
-    return judged.withColumns({**track, "error_code": json_text("answer", "error.error_code")}).drop("answer", "body")
+    answers = with_json_record(recognition_responses, "body", RECOGNITION_RECORD, "answer")
+    result = F.expr("IF(music_status = 'recognized', answer.result, NULL)")
+    fields = {f"track_{name}": json_text(result, name) for name in TRACK_FIELDS}
+    fields["error_code"] = F.col("answer.error.error_code")
+    return answers.withColumn("music_status", status).withColumns(fields).drop("answer", "body")
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:

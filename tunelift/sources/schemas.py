@@ -41,6 +41,15 @@ EVENT_LAYOUT = {
 }
 TRACK_FIELDS = EVENT_LAYOUT["music_track"]
 
+# Counts may be quoted, and music_track is an object, false or null.
+EVENT_RECORD = """
+    video_id string, title string, description string, published_at string,
+    channel_info struct<channel_id string, channel_name string, total_subscribers string, total_views string>,
+    music_track variant
+"""
+
+RECOGNITION_RECORD = "status string, result variant, error struct<error_code string>"
+
 TRAINING_RECORD = """
     video_id string, title string, description string, published_at string,
     channel_info struct<channel_id string, channel_name string, total_subscribers bigint, total_views bigint>,

@@ -9,10 +9,10 @@ from tunelift.catalog import report
 from tunelift.functions.numbers import known
 from tunelift.functions.times import parse_instant
 from tunelift.jobs.chart_snapshot import publish_snapshot
-from tunelift.jobs.training import saved_models
 from tunelift.jobs.training_table import merge_measured_uploads, open_training_table, start_training_table
 from tunelift.models.boosting import TreeSettings
 from tunelift.models.metric_models import MetricModels, ModelStore, predicted_log
+from tunelift.models.training import saved_models
 from tunelift.operators.joins import lookup
 from tunelift.operators.ranking import last_per_key
 from tunelift.records.history import METRICS, split_newest, usable_rows

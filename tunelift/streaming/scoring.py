@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
-from tunelift.functions.text import nfc
-from tunelift.functions.times import calendar_fields, clock_fields
 from tunelift.jobs.chart_snapshot import publish_snapshot, read_snapshot
-from tunelift.jobs.training import trained_model_store
-from tunelift.models.metric_models import MetricModels, ModelStore, predicted_count
+from tunelift.models.metric_models import ModelStore
+from tunelift.models.scores import score_uploads
+from tunelift.models.training import trained_model_store
 from tunelift.records.charts import distinct_titles
 from tunelift.records.events import decode_messages, latest_events
-from tunelift.records.history import METRICS
-from tunelift.records.music import SCENARIOS, with_music_category
 from tunelift.sources.tables import read_tables, stream_table
 from tunelift.storage.keyed_table import KeyedTable
 from tunelift.storage.search_index import SearchIndex
@@ -24,37 +21,6 @@ from tunelift.streaming.running import RunningJob, start_batches
 BOOKKEEPING = ("channel_id", "channel_name", "event_no", "model_version")
 
 
-def score_uploads(videos: DataFrame, titles: DataFrame, models: MetricModels) -> DataFrame:
-    """The 29 scored columns of each upload, then its channel and event_no.
-
-    Each metric is predicted for the three music scenarios; ``chosen`` is the one that the upload really has.
-    """
-    when = {**calendar_fields("published_at"), **clock_fields("published_at")}
-    scenarios = {name: music for music, name in SCENARIOS.items()} | {"chosen": "music_category"}
-    return models.with_forecast(with_music_category(videos, titles).withColumns(when)).select(
-        "video_id",
-        "title",
-        "description",
-        F.col("published_text").alias("published_at"),
-        "total_subscribers",
-        "total_views",
-        F.col("track_title").alias("music_track_title"),
-        F.col("track_artist").alias("music_track_artist"),
-        *when,
-        F.col("title_normalized").alias("music_track_title_normalized"),
-        nfc("track_artist").alias("music_track_artist_normalized"),
-        F.col("music_category").alias("music_track"),
-        *(
-            predicted_count(metric, music).alias(f"predicted_{metric}_{name}")
-            for name, music in scenarios.items()
-            for metric in METRICS
-        ),
-        "channel_id",
-        "channel_name",
-        "event_no",
-    )
-
-
 def open_index(spark: SparkSession, path: str) -> KeyedTable:
     """The table of scored uploads: one row per video, from its highest event_no whenever that arrives."""
     return KeyedTable(spark, path, ["video_id"], newest_by=["event_no"])

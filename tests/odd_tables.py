@@ -33,9 +33,27 @@ TITLES = [*CHART_TITLES, "café  del mar ", "Cafe del mars", "na", "Ночной
 ARTISTS = ["Zoë", unicodedata.normalize("NFD", "Zoë, Bo"), "bo,  Cy , , Cy", "Cy,Di", "Di, Ed, Flo, Bo", "Solo", ""]
 TEXTS = ["#Été #ete #été", unicodedata.normalize("NFD", "x#ÉTÉ#a_1-b"), "# none", 'line\nbreak "q" 🎵 #ключ', "", None]
 BAD_INSTANTS = [None, "", "nope", "2024-02-30T08:15:00Z", "2024-11-01T10:00:00", "2024-11-01 10:00:00Z"]
-BAD_INSTANTS += ["2024-11-01T24:00:00Z", "2024-11-01T10:00:00.1234567Z", "2024-11-01T10:00:00Z\n", "2024-11-1T10:00:00Z"]
+BAD_INSTANTS += [
+    "2024-11-01T24:00:00Z",
+    "2024-11-01T10:00:00.1234567Z",
+    "2024-11-01T10:00:00Z\n",
+    "2024-11-1T10:00:00Z",
+]
 BAD_COUNTS = [None, "", "1.2K", "-5", " 7", "7\n", "٧", "1" * 19]
-BAD_JSON = [None, "", "  ", "\t", "null", "[]", "42", "words", '"text"', "{", "{'video_id': 'x'}", '[{"video_id": "x"}]']
+BAD_JSON = [
+    None,
+    "",
+    "  ",
+    "\t",
+    "null",
+    "[]",
+    "42",
+    "words",
+    '"text"',
+    "{",
+    "{'video_id': 'x'}",
+    '[{"video_id": "x"}]',
+]
 DURATIONS = ["PT45S", "PT1M", "PT60S", "PT61S", "P0D", "P1DT2S", "PT1H2M3S", "P1DT", "P999999999D"]
 DURATIONS += ["P", "PT", "0:45", "pt45s", "PT45S\n", "PT1234567890S", "PT4.5S", None]
 
@@ -73,7 +91,15 @@ class _Dice(random.Random):
 
     def json(self, value) -> str | None:
         text = json.dumps(value, ensure_ascii=self.random() < 0.5, indent=self.mostly(None, 1))
-        broken = [text[:-1], text[: len(text) // 2], text + " x", text + text, text + "]", f"{text},{text}", text[:-1] + ",}"]
+        broken = [
+            text[:-1],
+            text[: len(text) // 2],
+            text + " x",
+            text + text,
+            text + "]",
+            f"{text},{text}",
+            text[:-1] + ",}",
+        ]
         return self.mostly(self.mostly(text, f" \n{text}\n"), *BAD_JSON, *broken, chance=0.12)
 
     def with_copies(self, rows: list) -> list:
@@ -86,9 +112,17 @@ def _responses(dice: _Dice) -> dict[str, list[dict]]:
     lookups = []
     for run in runs[:1] + runs[2:]:
         name = dice.choice(["Zoë", unicodedata.normalize("NFD", "Zoë"), "Zoë", "zoë", None])
-        counts = {key: dice.mostly(str(dice.randrange(10**11)), *BAD_COUNTS, chance=0.3) for key in ("subscriberCount", "viewCount")}
+        counts = {
+            key: dice.mostly(str(dice.randrange(10**11)), *BAD_COUNTS, chance=0.3)
+            for key in ("subscriberCount", "viewCount")
+        }
         item = {"snippet": {"title": name}, "statistics": counts}
-        lookups.append(run | {"http_status": dice.status(), "items": dice.items(item)} if lookups else run | {"http_status": 200, "items": [item]})
+        lookups.append(
+            run | {"http_status": dice.status(), "items": dice.items(item)} if lookups else run | {
+                "http_status": 200,
+                "items": [item],
+            }
+        )
 
     polls = []
     for poll in range(900):
@@ -98,8 +132,14 @@ def _responses(dice: _Dice) -> dict[str, list[dict]]:
         for back in range(dice.choice([1, 1, 2, 3])):
             video_no = step // 25 * 2 - back - dice.mostly(0, 2)
             published = run["started_at"] + timedelta(seconds=1250 * video_no - dice.mostly(0, 30))
-            snippet = {"title": dice.choice(TEXTS), "description": dice.choice(TEXTS), "publishedAt": dice.instant(published)}
-            listed.append({"id": {"videoId": dice.mostly(f"p{run_no % 8 * 11 + video_no}", "", None)}, "snippet": snippet})
+            snippet = {
+                "title": dice.choice(TEXTS),
+                "description": dice.choice(TEXTS),
+                "publishedAt": dice.instant(published),
+            }
+            listed.append(
+                {"id": {"videoId": dice.mostly(f"p{run_no % 8 * 11 + video_no}", "", None)}, "snippet": snippet}
+            )
         polls.append(
             {
                 "poll_id": 2**34 + poll,
@@ -112,14 +152,21 @@ def _responses(dice: _Dice) -> dict[str, list[dict]]:
         )
 
     def request(number: int) -> dict:
-        return {"response_id": 2**35 + number, "video_id": dice.name("p", 90), "fetched_at": dice.moment(), "http_status": dice.status()}
+        return {
+            "response_id": 2**35 + number,
+            "video_id": dice.name("p", 90),
+            "fetched_at": dice.moment(),
+            "http_status": dice.status(),
+        }
 
     def answer() -> dict:
         failure = {"status": "error", "error": {"error_code": dice.choice([900, "x", None])}}
         result = dice.mostly(dice.track(), None, {}, [1], "text", {"timecode": None}, chance=0.3)
         return dice.mostly({"status": dice.mostly("success", "Success", None), "result": result}, failure, {})
 
-    lengths = [request(n) | {"items": dice.items({"contentDetails": {"duration": dice.hot(DURATIONS)}})} for n in range(260)]
+    lengths = [
+        request(n) | {"items": dice.items({"contentDetails": {"duration": dice.hot(DURATIONS)}})} for n in range(260)
+    ]
     return {
         "search_responses": dice.with_copies(polls),
         "channel_responses": lookups,
@@ -140,19 +187,38 @@ def _videos(dice: _Dice) -> dict[str, list[dict]]:
         }
 
     def described(video_id: str, moment: datetime) -> dict:
-        return {"video_id": video_id, "title": dice.choice(TEXTS), "description": dice.choice(TEXTS), "published_at": dice.instant(moment)}
+        return {
+            "video_id": video_id,
+            "title": dice.choice(TEXTS),
+            "description": dice.choice(TEXTS),
+            "published_at": dice.instant(moment),
+        }
 
     events = []
     for number in range(700):
         video_id = dice.name("v", len(published))
         facts = channel()
         facts["total_subscribers"] = dice.mostly(facts["total_subscribers"], "0012", 12.0, -1, True, *BAD_COUNTS)
-        event = described(dice.mostly(video_id, "", None, 17, chance=0.05), dice.mostly(published[video_id], dice.moment(), chance=0.3))
+        event = described(
+            dice.mostly(video_id, "", None, 17, chance=0.05),
+            dice.mostly(published[video_id], dice.moment(), chance=0.3),
+        )
         event["channel_info"] = dice.mostly(facts, None, json.dumps(facts), [facts], chance=0.05)
-        event["music_track"] = dice.mostly(dice.track(), False, None, True, "false", {}, json.dumps(dice.track()), chance=0.3)
-        event |= dice.mostly({}, {"host": {"url": 1}, "@version": "1", "Host": None}, {"labels": [1.5, {"log": None}]}, chance=0.3)
+        event["music_track"] = dice.mostly(
+            dice.track(), False, None, True, "false", {}, json.dumps(dice.track()), chance=0.3
+        )
+        event |= dice.mostly(
+            {}, {"host": {"url": 1}, "@version": "1", "Host": None}, {"labels": [1.5, {"log": None}]}, chance=0.3
+        )
         received = published[video_id] + timedelta(seconds=dice.choice([0, 60, 21_600, 86_400, 900_000]))
-        events.append({"event_no": 2**32 + number, "message_key": facts["channel_id"], "received_at": received, "payload": dice.json(event)})
+        events.append(
+            {
+                "event_no": 2**32 + number,
+                "message_key": facts["channel_id"],
+                "received_at": received,
+                "payload": dice.json(event),
+            }
+        )
 
     stats = []
     for number in range(1500):
@@ -175,17 +241,28 @@ def _videos(dice: _Dice) -> dict[str, list[dict]]:
             {
                 "line_no": 2**32 + number,
                 **described(dice.mostly(dice.name("v", 900), None, ""), dice.moment(600) - timedelta(days=500)),
-                "channel_info": dice.mostly(facts, None, facts | {"total_subscribers": -1}, facts | {"total_subscribers": None}),
+                "channel_info": dice.mostly(
+                    facts, None, facts | {"total_subscribers": -1}, facts | {"total_subscribers": None}
+                ),
                 "music_track": dice.mostly(dice.randrange(3), None, 3, -1),
                 **{f"video_n{metric}": dice.count(20) for metric in ("views", "likes", "comments")},
             }
         )
-    return {"upload_events": dice.sample(events, len(events)), "video_stats": dice.with_copies(stats), "video_history": history}
+    return {
+        "upload_events": dice.sample(events, len(events)),
+        "video_stats": dice.with_copies(stats),
+        "video_history": history,
+    }
 
 
 def _charts(dice: _Dice) -> dict[str, list[dict]]:
     songs = [
-        {"spotify_id": f"s{number}", "name": CHART_TITLES[number // 2], "artists": dice.choice(ARTISTS), "duration_ms": dice.randrange(4)}
+        {
+            "spotify_id": f"s{number}",
+            "name": CHART_TITLES[number // 2],
+            "artists": dice.choice(ARTISTS),
+            "duration_ms": dice.randrange(4),
+        }
         for number in range(2 * len(CHART_TITLES))
     ]
 
@@ -205,9 +282,13 @@ def _charts(dice: _Dice) -> dict[str, list[dict]]:
 
     def csv_line(fields: dict) -> str:
         texts = ["" if value is None else str(value) for value in fields.values()]
-        texts[dice.choice([3, 9, 13])] = dice.mostly("", "7", "2147483648", "5.0", "tRUE", "yes", "1e-3", " 4", "1f", "Infinity", chance=0.6)
+        texts[dice.choice([3, 9, 13])] = dice.mostly(
+            "", "7", "2147483648", "5.0", "tRUE", "yes", "1e-3", " 4", "1f", "Infinity", chance=0.6
+        )
         texts = dice.mostly(["" if value is None else str(value) for value in fields.values()], texts, chance=0.3)
-        line = ",".join('"' + text.replace('"', '""') + '"' if "," in text or dice.random() < 0.2 else text for text in texts)
+        line = ",".join(
+            '"' + text.replace('"', '""') + '"' if "," in text or dice.random() < 0.2 else text for text in texts
+        )
         headers = [",".join(CHART_FIELDS), ",".join(f'"{name}"' for name in CHART_FIELDS), "spotify_id"]
         return dice.mostly(line, "", " ", line + ",", line.rsplit(",", 1)[0], '"' + line, '"a"b' + line, *headers)
 
@@ -217,7 +298,13 @@ def _charts(dice: _Dice) -> dict[str, list[dict]]:
     for number in range(400):
         day = dice.randrange(CHART_DAYS, CHART_DAYS + 3)
         delivered = START + timedelta(days=day, hours=dice.choice([6, 18]))
-        updates.append({"line_no": number, "delivered_at": delivered, "csv_line": csv_line(record(day - dice.choice([0, 0, 1, 3])))})
+        updates.append(
+            {
+                "line_no": number,
+                "delivered_at": delivered,
+                "csv_line": csv_line(record(day - dice.choice([0, 0, 1, 3]))),
+            }
+        )
     regions = {"IT": "Europe", "FR": "Europe", "US": "North America", "BR": "South America", "NZ": "Oceania"}
     markets = [{"country": country, "region_name": region} for country, region in regions.items()]
     return {"chart_entries": dice.sample(entries, len(entries)), "chart_updates": updates, "markets": markets}

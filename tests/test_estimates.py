@@ -64,7 +64,9 @@ def test_lift_interval_agrees_with_resampling_channels(spark, data_dir):
         channels = y.groupby([videos["channel_id"], videos["music_track"]]).agg(["sum", "size"]).unstack(fill_value=0)
         n = len(channels)
         weights = np.vstack([np.ones(n), np.random.default_rng(0).multinomial(n, [1 / n] * n, 10_000)])
-        with_music, silent = (weights @ channels["sum", kind] / (weights @ channels["size", kind]) for kind in (row["music_category"], 0))
+        with_music, silent = (
+            weights @ channels["sum", kind] / (weights @ channels["size", kind]) for kind in (row["music_category"], 0)
+        )
         lift, *resampled = np.exp(with_music - silent)
         assert row["n_videos"] == channels["size", row["music_category"]].sum()
         assert row["lift"] == pytest.approx(lift, rel=1e-9)
@@ -97,7 +99,9 @@ def test_artist_rank_equals_passing_scores_around(spark, data_dir):
 
 def test_track_effects_equal_the_dense_ridge_solution(spark, data_dir):
     latest = defined("readings", data_dir).to_pandas().query("is_latest").drop(columns="channel_id")
-    uses = defined("uploads", data_dir).to_pandas().dropna(subset=["channel_id", *NFC_TRACK]).merge(latest, on="video_id")
+    uses = defined("uploads", data_dir).to_pandas().dropna(subset=["channel_id", *NFC_TRACK]).merge(
+        latest, on="video_id"
+    )
     uses = uses[uses["read_at"] - uses["published_at"] >= pd.Timedelta(hours=72)]
     tracks = uses.groupby(NFC_TRACK)
     design = np.hstack([pd.get_dummies(tracks.ngroup()), pd.get_dummies(uses["channel_id"])]).astype(float)

@@ -24,7 +24,9 @@ def test_instants_need_the_full_form_and_a_real_moment(spark):
     expected = {
         "2025-01-24T23:30:15Z": datetime(2025, 1, 24, 23, 30, 15, tzinfo=UTC),
         "2025-01-24T23:30:15.25+05:30": datetime(2025, 1, 24, 18, 0, 15, 250_000, tzinfo=UTC),
-        **dict.fromkeys(["2025-02-30T00:00:00Z", "2025-01-24T23:30:15", "2025-01-24T23:30:60Z", "0000-01-01T00:00:00Z", None]),
+        **dict.fromkeys(
+            ["2025-02-30T00:00:00Z", "2025-01-24T23:30:15", "2025-01-24T23:30:60Z", "0000-01-01T00:00:00Z", None]
+        ),
     }
     assert evaluate(spark, times.parse_instant("value"), expected) == expected
 
@@ -41,13 +43,22 @@ def test_calendar_fields_are_utc_also_before_the_epoch(spark):
 
 
 def test_durations(spark):
-    expected = {"PT45S": 45, "PT1M": 60, "PT1H2M3S": 3723, "P1DT2S": 86_402, "P0D": 0, "P999999999D": 86_399_999_913_600}
+    expected = {
+        "PT45S": 45,
+        "PT1M": 60,
+        "PT1H2M3S": 3723,
+        "P1DT2S": 86_402,
+        "P0D": 0,
+        "P999999999D": 86_399_999_913_600,
+    }
     expected |= dict.fromkeys(["P", "PT", "P1M", "PT1S1M", "0:45", "PT1234567890S", None])
     assert evaluate(spark, times.parse_duration("value"), expected) == expected
 
 
 def test_counts(spark):
-    expected = {"0": 0, "007": 7, "9" * 18: 10**18 - 1} | dict.fromkeys(["9" * 19, "-1", "+1", "1.0", "1\n", "٣", "", None])
+    expected = {"0": 0, "007": 7, "9" * 18: 10**18 - 1} | dict.fromkeys(
+        ["9" * 19, "-1", "+1", "1.0", "1\n", "٣", "", None]
+    )
     assert evaluate(spark, numbers.parse_count("value"), expected) == expected
 
 
@@ -64,13 +75,19 @@ def test_credits_and_hashtags(spark):
 
 
 def read_csv_lines(spark, lines, *types: str) -> dict:
-    parsed = csv_records.with_csv_record(frame(spark, "line string", zip(lines)), "line", dict(zip("abc", types)), "record")
+    parsed = csv_records.with_csv_record(
+        frame(spark, "line string", zip(lines)), "line", dict(zip("abc", types)), "record"
+    )
     return {row["line"]: row["record"] and list(row["record"].values()) for row in records(parsed)}
 
 
 def test_csv_fields(spark):
     long = 'a""' * 50_000
-    expected = {'a,"b,""c""",\\': ["a", 'b,"c"', "\\"], ',"",NA': [None, None, "NA"], f'"{long}",,': ['a"' * 50_000, None, None]}
+    expected = {
+        'a,"b,""c""",\\': ["a", 'b,"c"', "\\"],
+        ',"",NA': [None, None, "NA"],
+        f'"{long}",,': ['a"' * 50_000, None, None],
+    }
     expected |= dict.fromkeys(["a,b", "a,b,c,d", 'a,b,"c', '"a"x,b,c'])
     assert read_csv_lines(spark, expected, "string", "string", "string") == expected
 
@@ -100,7 +117,12 @@ def read_json_texts(spark, texts) -> list[dict]:
 
 
 def test_only_one_whole_json_object_is_accepted(spark):
-    expected = {' {"a": "x"}\n': "x", '{"a": 1, "a": 2}': "2", '{"a": [1, false]}': "[1,false]", '{"b": [], "a": 3}': "3"}
+    expected = {
+        ' {"a": "x"}\n': "x",
+        '{"a": 1, "a": 2}': "2",
+        '{"a": [1, false]}': "[1,false]",
+        '{"b": [], "a": 3}': "3",
+    }
     expected |= dict.fromkeys(['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},2]', '[{"a": 1}]', "{'a': 1}", '{"a": NaN}'])
     expected |= dict.fromkeys(['{"a": 1},{"_end": 0}]}', '{"a": "x\\q}', None])
     found = read_json_texts(spark, expected)
@@ -117,6 +139,8 @@ def test_damaged_json_is_judged_as_python_judges_it(spark):
 
     whole = '{"a": "x", "b": {"c": 10}, "d": {"e": [null]}, "other": {"f": "y"}}'
     damage = ["", *'{}[]",:\\ \n0x']
-    texts = {whole[:at] + put + whole[at + cut :] for at in range(len(whole) + 1) for cut in range(12) for put in damage}
+    texts = {
+        whole[:at] + put + whole[at + cut :] for at in range(len(whole) + 1) for cut in range(12) for put in damage
+    }
     for row in read_json_texts(spark, texts):
         assert row["is_object"] == (row["record"] is not None) == is_object(row["value"]), row["value"]

@@ -41,7 +41,9 @@ def walk_trees(spark, sample_dir, trained):
     pipelines = saved_models(spark, sample_dir).pipelines
 
     def outputs(metric: str, rows: pd.DataFrame) -> np.ndarray:
-        features = frame(spark, ", ".join(f"{name} bigint" for name in FEATURES), rows[list(FEATURES)].astype("int64").to_numpy())
+        features = frame(
+            spark, ", ".join(f"{name} bigint" for name in FEATURES), rows[list(FEATURES)].astype("int64").to_numpy()
+        )
         return pipelines[metric].transform(features).select("prediction").toArrow()["prediction"].to_numpy()
 
     return outputs
@@ -65,7 +67,9 @@ def by_video(name: str, data_dir: str) -> pd.DataFrame:
 
 
 def test_training_predicts_every_usable_row(spark, sample_dir, trained, walk_trees):
-    usable = defined("checked_history", sample_dir).to_pandas().query("problem.isna()").set_index("line_no").sort_index()
+    usable = defined(
+        "checked_history", sample_dir
+    ).to_pandas().query("problem.isna()").set_index("line_no").sort_index()
     assert list(trained.index) == list(usable.index)
     for metric, model in saved_models(spark, sample_dir).pipelines.items():
         trees = model.stages[-1]
@@ -84,7 +88,9 @@ def test_trees_on_cells_equal_trees_on_rows(spark, sample_dir):
 
 def test_retraining_odd_rows_in_another_order_replaces_the_models_with_equal_ones(spark, odd_dir, tmp_path):
     history, store = read_table(spark, odd_dir, "video_history"), ModelStore(spark, str(tmp_path / "models"))
-    versions = [train_models(rows, store, str(tmp_path / "rejects"), FEW_TREES) for rows in (history, history.repartition(7))]
+    versions = [
+        train_models(rows, store, str(tmp_path / "rejects"), FEW_TREES) for rows in (history, history.repartition(7))
+    ]
     assert versions == [1, 2]
     assert_same_rows(predict_history(history, store.load()), predict_history(history, store.load(1)))
     unusable = defined("checked_history", odd_dir).select(["line_no", "problem"]).drop_null()
@@ -117,7 +123,9 @@ def test_scored_uploads(spark, sample_dir, index, walk_trees):
     for metric in METRICS:
         assert list(found[f"predicted_{metric}_chosen"]) == as_counts(walk_trees(metric, found))
         for music, name in SCENARIOS.items():
-            assert list(found[f"predicted_{metric}_{name}"]) == as_counts(walk_trees(metric, found.assign(music_track=music)))
+            assert list(found[f"predicted_{metric}_{name}"]) == as_counts(
+                walk_trees(metric, found.assign(music_track=music))
+            )
     assert found["predicted_views_chosen"].rank().corr(found["total_subscribers"].rank()) > 0.5
 
 
@@ -127,7 +135,9 @@ def test_backfill(spark, sample_dir, walk_trees):
     assert found.groupby("video_id")["scenario"].agg(sorted).to_dict() == dict.fromkeys(videos.index, [0, 1, 2])
     assert found.eval("is_actual == (scenario == music_track)").all()
     for metric in METRICS:
-        assert list(found[f"predicted_{metric}"]) == as_counts(walk_trees(metric, found.assign(music_track=found["scenario"])))
+        assert list(found[f"predicted_{metric}"]) == as_counts(
+            walk_trees(metric, found.assign(music_track=found["scenario"]))
+        )
 
 
 def test_channel_uplift_adds_up_the_index(spark, sample_dir, index):
@@ -136,7 +146,9 @@ def test_channel_uplift_adds_up_the_index(spark, sample_dir, index):
     for metric in METRICS:
         assert found.loc[metric, "n_uploads"].to_dict() == channels.size().to_dict()
         for name in SCENARIOS.values():
-            assert found.loc[metric, f"predicted_{name}"].to_dict() == channels[f"predicted_{metric}_{name}"].sum().to_dict()
+            assert found.loc[metric, f"predicted_{name}"].to_dict() == channels[
+                f"predicted_{metric}_{name}"
+            ].sum().to_dict()
     assert (found.loc["views", "uplift_top"] > 1).mean() > 2 / 3
 
 
@@ -171,18 +183,24 @@ def test_explanations_equal_the_mean_gain_over_all_orders(spark, sample_dir, wal
 
 
 def test_live_predictions_beat_guessing_the_mean(spark, sample_dir, index):
-    measured = by_video("uploads", sample_dir).join(by_video("readings", sample_dir).query("is_latest")[["read_at", "view_count"]])
+    measured = by_video("uploads", sample_dir).join(
+        by_video("readings", sample_dir).query("is_latest")[["read_at", "view_count"]]
+    )
     settled = measured[measured["read_at"] - measured["published_at"] >= pd.Timedelta(days=7)]
     found = evaluation.prediction_vs_actual(spark, sample_dir).toPandas().set_index("video_id")
     assert found["actual_views"].to_dict() == settled["view_count"].to_dict()
-    assert list(found["predicted_views"]) == list(index.toPandas().set_index("video_id").loc[found.index, "predicted_views_chosen"])
+    assert list(found["predicted_views"]) == list(
+        index.toPandas().set_index("video_id").loc[found.index, "predicted_views_chosen"]
+    )
     assert rms(found["log_error"]) <= 0.85 * np.log1p(found["actual_views"]).std()
 
 
 def test_holdout_and_its_report(spark, sample_dir, tmp_path):
     videos = by_video("history_videos", sample_dir)
     is_new = videos["published_at"] > videos["published_at"].max() - pd.Timedelta(days=90)
-    found = evaluation.evaluate_holdout(read_table(spark, sample_dir, "video_history"), str(tmp_path), FEW_TREES).toPandas()
+    found = evaluation.evaluate_holdout(
+        read_table(spark, sample_dir, "video_history"), str(tmp_path), FEW_TREES
+    ).toPandas()
     report = read_published_table(spark, str(tmp_path)).toPandas().set_index("metric")
     for metric in METRICS:
         rows, labels = found[found["metric"] == metric].set_index("video_id"), np.log1p(videos[metric])
@@ -209,8 +227,12 @@ def test_dashboard_panels_follow_the_viewers_filter(index):
     days = pd.to_datetime(videos["published_at"], format="ISO8601", utc=True).dt.date
     first_day = sorted(days)[len(days) // 2]
     chosen = videos[(days >= first_day) & (videos["music_track"] > 0) & (videos["total_subscribers"] >= 500)]
-    panels = fill_panels(index, ViewerFilter(first_day=first_day, music_categories=[1, 2], min_subscribers=500)).toPandas()
+    panels = fill_panels(
+        index, ViewerFilter(first_day=first_day, music_categories=[1, 2], min_subscribers=500)
+    ).toPandas()
     whole = panels[panels["position"].isna()].groupby("panel")[["n_uploads", "predicted_likes_music_top"]].sum()
     assert whole.to_numpy().tolist() == [[len(chosen), chosen["predicted_likes_music_top"].sum()]] * 5
     leaders = panels[panels["panel"] == "top_channels"].sort_values("position")
-    assert list(leaders["bucket"]) == list(chosen.groupby("channel_id")["predicted_views_chosen"].sum().nlargest(10).index)
+    assert list(leaders["bucket"]) == list(
+        chosen.groupby("channel_id")["predicted_views_chosen"].sum().nlargest(10).index
+    )

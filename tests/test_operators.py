@@ -33,7 +33,11 @@ def skewed(spark):
 def test_running_aggregates_equal_windows(skewed):
     whole = Window.partitionBy("key")
     before = whole.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    folds = {"spent": ordered.sum_before("value"), "peak": ordered.max_before("value"), "total": ordered.sum_overall("value")}
+    folds = {
+        "spent": ordered.sum_before("value"),
+        "peak": ordered.max_before("value"),
+        "total": ordered.sum_overall("value"),
+    }
     windows = {
         "spent": F.coalesce(F.sum("value").over(before), F.lit(0)),
         "peak": F.max("value").over(before),
@@ -66,8 +70,16 @@ def test_percentiles_equal_numpy(skewed):
 
 
 def test_asof_join_takes_the_latest_version_up_to_the_moment(spark):
-    facts = frame(spark, "id int, key string, at int", [(1, "a", 4), (2, "a", 5), (3, "a", 99), (4, None, 9), (5, "b", 9), (6, "a", None)])
-    versions = frame(spark, "key string, since int, turn int, fact string", [("a", 5, 1, "x"), ("a", 5, 2, None), ("a", 7, 0, "y"), (None, 0, 0, "z")])
+    facts = frame(
+        spark,
+        "id int, key string, at int",
+        [(1, "a", 4), (2, "a", 5), (3, "a", 99), (4, None, 9), (5, "b", 9), (6, "a", None)],
+    )
+    versions = frame(
+        spark,
+        "key string, since int, turn int, fact string",
+        [("a", 5, 1, "x"), ("a", 5, 2, None), ("a", 7, 0, "y"), (None, 0, 0, "z")],
+    )
     joined = asof_join(facts, versions, ["key"], at="at", since="since", tie_break=["turn"])
     found = {row["id"]: (row["turn"], row["fact"]) for row in records(joined)}
     assert found == {2: (2, None), 3: (0, "y")} | dict.fromkeys([1, 4, 5, 6], (None, None))
@@ -141,6 +153,11 @@ def test_shared_items_equal_all_pairs(spark):
     days["alone"] = {1000: 0}
     rows = [(item, member, day) for member, items in days.items() for item, day in items.items()]
     found = count_shared_items(frame(spark, "item int, member string, day int", rows), "item", "member", "day")
-    gaps = {(a, b): [days[a][item] - days[b][item] for item in days[a] if item in days[b]] for a, b in combinations(sorted(days), 2)}
-    expected = [(*pair, len(by), sum(gap < 0 for gap in by), sum(gap > 0 for gap in by)) for pair, by in gaps.items() if by]
+    gaps = {
+        (a, b): [days[a][item] - days[b][item] for item in days[a] if item in days[b]]
+        for a, b in combinations(sorted(days), 2)
+    }
+    expected = [
+        (*pair, len(by), sum(gap < 0 for gap in by), sum(gap > 0 for gap in by)) for pair, by in gaps.items() if by
+    ]
     assert sorted(map(tuple, found.collect())) == expected

@@ -89,4 +89,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_search_index_identifies_and_versions_its_documents(spark):
     options = SearchIndex(spark, "shorts", "search.example").write_options()
-    assert (options["es.resource"], options["es.mapping.id"], options["es.mapping.version"]) == ("shorts", "video_id", "event_no")
+    assert (
+        options["es.resource"],
+        options["es.mapping.id"],
+        options["es.mapping.version"],
+    ) == ("shorts", "video_id", "event_no")

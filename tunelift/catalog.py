@@ -27,6 +27,6 @@ def all_reports() -> dict[str, Report]:
     return dict(sorted(_reports.items()))
 
 
-def purpose(function: Report) -> str:
+def purpose(function: Callable) -> str:
     """The first line of its documentation."""
     return inspect.getdoc(function).splitlines()[0]

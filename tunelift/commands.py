@@ -1,0 +1,188 @@
+"""What each command of the command line does. Its parameters are its options; see ``cli.OPTIONS``."""
+
+from datetime import date
+from urllib.parse import urlsplit
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tunelift.catalog import all_reports
+from tunelift.jobs.backfill import backfill_scores
+from tunelift.jobs.chart_history import merge_deliveries, open_chart_history, open_line_quarantine, start_history
+from tunelift.jobs.chart_snapshot import refresh_from_csv
+from tunelift.jobs.collector import collect_shorts
+from tunelift.jobs.end_to_end import run_all_stages
+from tunelift.jobs.training_table import open_training_table, start_training_table
+from tunelift.models.boosting import TreeSettings
+from tunelift.models.metric_models import ModelStore
+from tunelift.models.training import MODEL_DIR_SETTING, log_preview, predict_history, train_models
+from tunelift.records.responses import Responses
+from tunelift.sources.files import read_responses, read_training_lines, stream_responses
+from tunelift.sources.schemas import TABLES
+from tunelift.sources.tables import read_table, stream_table
+from tunelift.sources.topics import FolderTopic, KafkaTopic, Topic, follow_event_log
+from tunelift.storage.keyed_table import KeyedTable
+from tunelift.storage.search_index import SearchIndex
+from tunelift.streaming.collector import start_collector, start_latest_uploads
+from tunelift.streaming.dedup import start_upload_dedup
+from tunelift.streaming.quarantine import start_screening
+from tunelift.streaming.relay import start_relay
+from tunelift.streaming.retraining import start_retraining
+from tunelift.streaming.running import DEFAULT_INTERVAL
+from tunelift.streaming.scoring import open_index, start_scoring
+from tunelift.streaming.sessions import start_sessions
+from tunelift.streaming.trends import start_channel_trend, start_frequent_artists, start_trending_tracks
+from tunelift.streaming.views import start_first_day_metrics, start_milestones
+
+# The live tables: the job that keeps each, and the input tables that it follows.
+MONITORS = {
+    "channel-trend": (start_channel_trend, "upload_events"),
+    "first-day": (start_first_day_metrics, "upload_events", "video_stats"),
+    "frequent-artists": (start_frequent_artists, "upload_events"),
+    "latest-uploads": (start_latest_uploads, "search_responses"),
+    "milestones": (start_milestones, "video_stats"),
+    "quarantine": (start_screening, "upload_events"),
+    "sessions": (start_sessions, "search_responses"),
+    "trending-tracks": (start_trending_tracks, "upload_events"),
+    "unique-uploads": (start_upload_dedup, "upload_events"),
+}
+
+
+def topic_at(address: str) -> Topic:
+    """The topic at ``kafka://servers/name``, or the folder at any other address."""
+    parts = urlsplit(address)
+    return KafkaTopic(parts.netloc, parts.path.strip("/")) if parts.scheme == "kafka" else FolderTopic(address)
+
+
+def index_at(spark: SparkSession, address: str) -> KeyedTable | SearchIndex:
+    """The search index at ``es://host:port/name``, or the table at any other address."""
+    parts = urlsplit(address)
+    if parts.scheme == "es":
+        return SearchIndex(spark, parts.path.strip("/"), parts.hostname, parts.port or SearchIndex.port)
+    return open_index(spark, address)
+
+
+def _read_history(spark: SparkSession, path: str) -> DataFrame:
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(TABLES["video_history"]).parquet(path)
+    return read_training_lines(spark, path)
+
+
+def run_all(spark: SparkSession, data: str, job: str, trees: int = TreeSettings.n_trees) -> None:
+    """Prepare the chart, train, collect, relay and score, from the input tables to <job>/index."""
+    run_all_stages(spark, data, job, TreeSettings(trees))
+
+
+def chart(
+    spark: SparkSession, csv: str, countries: list[str], snapshot: str, rejects: str, today: date | None = None
+) -> None:
+    """Replace the snapshot of charting songs from downloaded CSV files."""
+    refresh_from_csv(spark, csv, countries, snapshot, rejects, today)
+
+
+def merge_charts(spark: SparkSession, data: str, job: str) -> None:
+    """Merge the chart deliveries into <job>/history, which starts as the downloaded chart."""
+    history = open_chart_history(spark, f"{job}/history")
+    if not history.exists():
+        start_history(history, read_table(spark, data, "chart_entries"))
+    merge_deliveries(history, read_table(spark, data, "chart_updates"), open_line_quarantine(spark, f"{job}/rejected"))
+
+
+def train(spark: SparkSession, history: str, models: str, rejects: str, trees: int = TreeSettings.n_trees) -> None:
+    """Fit the views, likes and comments models, make them current and show some predictions."""
+    rows, store = _read_history(spark, history), ModelStore(spark, models)
+    version = train_models(rows, store, rejects, TreeSettings(trees))
+    log_preview(predict_history(rows, store.load(version)))
+
+
+def collect(spark: SparkSession, responses: str, events: str, rejects: str) -> None:
+    """Append an event for each new short in the landed responses."""
+    collect_shorts(Responses(*(read_responses(spark, responses, name) for name in Responses._fields)), events, rejects)
+
+
+def watch(spark: SparkSession, responses: str, job: str, every: str | None = DEFAULT_INTERVAL) -> None:
+    """Keep <job>/shorts up to date as responses land."""
+    readers = dict.fromkeys(Responses._fields, stream_responses) | {"channel_responses": read_responses}
+    start_collector(Responses(*(read(spark, responses, name) for name, read in readers.items())), job, every).wait()
+
+
+def relay(
+    spark: SparkSession, events: str, topic: str, job: str, every: str | None = DEFAULT_INTERVAL, echo: bool = False
+) -> None:
+    """Follow the event folder and forward each event to the topic, without the shipper's envelope."""
+    start_relay(follow_event_log(spark, events), topic_at(topic), job, every, echo).wait()
+
+
+def score(
+    spark: SparkSession,
+    topic: str,
+    snapshot: str,
+    models: str,
+    index: str,
+    job: str,
+    start: str = "earliest",
+    every: str | None = DEFAULT_INTERVAL,
+) -> None:
+    """Classify and score the events of the topic into the index."""
+    messages = topic_at(topic).subscribe(spark, job, start)
+    start_scoring(messages, snapshot, ModelStore(spark, models), index_at(spark, index), job, every).wait()
+
+
+def backfill(spark: SparkSession, history: str, models: str, output: str) -> None:
+    """Replace the table of scenario scores of all past videos."""
+    backfill_scores(_read_history(spark, history), ModelStore(spark, models).load(), output)
+
+
+def retrain(
+    spark: SparkSession,
+    data: str,
+    index: str,
+    models: str,
+    job: str,
+    trees: int = TreeSettings.n_trees,
+    every: str | None = "1 day",
+) -> None:
+    """Retrain as counts arrive in video_stats, and make the models with the least error current."""
+    table = open_training_table(spark, f"{job}/training")
+    if not table.exists():
+        start_training_table(table, read_table(spark, data, "video_history"))
+    counts, store = stream_table(spark, data, "video_stats"), ModelStore(spark, models)
+    start_retraining(counts, index_at(spark, index), table, store, job, every, TreeSettings(trees)).wait()
+
+
+def rollback(spark: SparkSession, models: str, version: int) -> None:
+    """Make an earlier version of the models current again; a running scoring stream follows with its next batch."""
+    ModelStore(spark, models).restore(version)
+
+
+def monitor(spark: SparkSession, table: str, data: str, job: str, every: str | None = DEFAULT_INTERVAL) -> None:
+    """Keep one of the live tables up to date as files are added to the input tables."""
+    start, *inputs = MONITORS[table]
+    start(*(stream_table(spark, data, name) for name in inputs), job, every).wait()
+
+
+def report(spark: SparkSession, name: str, data: str, models: str | None = None, output: str | None = None) -> None:
+    """Run a report over the input tables; write it to a new Parquet folder or show its first rows."""
+    if models:
+        spark.conf.set(MODEL_DIR_SETTING, models)
+    rows = all_reports()[name](spark, data)
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show()
+
+
+COMMANDS = (
+    run_all,
+    chart,
+    merge_charts,
+    train,
+    collect,
+    watch,
+    relay,
+    score,
+    backfill,
+    retrain,
+    rollback,
+    monitor,
+    report,
+)

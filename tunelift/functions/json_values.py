@@ -59,3 +59,19 @@ def json_type(value: ColumnOrName) -> Column:
     sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
     names = F.str_to_map(F.lit("OBJECT:object,ARRAY:array,STRING:string,BOOLEAN:boolean,VOID:null"))
     return F.when(F.isnotnull(value), F.coalesce(F.try_element_at(names, sql_type), F.lit("number")))
+
+
+def object_text(members: ColumnOrName, source: ColumnOrName) -> Column:
+    """Some ``json_members`` of the JSON text ``source``, written as an object again.
+
+    A variant writes 12.0 as 12, which would make a count of it. Values that hold a fraction are
+    therefore taken from the source.
+    """
+
+    def member_text(key: Column, value: Column, spelling: Column) -> Column:
+        is_same = F.to_json(F.try_parse_json(spelling)) == F.to_json(value)
+        written = F.when(spelling.rlike(r"\d\.\d") & is_same, spelling).otherwise(F.to_json(value))
+        return F.concat(F.to_json(key.cast("variant")), F.lit(":"), written)
+
+    texts = F.map_zip_with(members, F.from_json(source, "map<string, string>"), member_text)
+    return F.concat(F.lit("{"), F.array_join(F.map_values(texts), ","), F.lit("}"))

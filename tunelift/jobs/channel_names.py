@@ -21,7 +21,9 @@ def name_versions(names: DataFrame) -> DataFrame:
     flagged = compared.withColumn("opens", F.expr("int(NOT channel_name <=> previous_name)")).drop("previous_name")
     numbered = with_running(flagged, ["channel_id"], _ORDER, opened_before=sum_before("opens"))
     # A lookup that opens a version also visits the version before, to close it.
-    visits = numbered.withColumn("version_no", F.expr("explode(sequence(int(opened_before), int(opened_before + opens)))"))
+    visits = numbered.withColumn(
+        "version_no", F.expr("explode(sequence(int(opened_before), int(opened_before + opens)))")
+    )
     at_home = "version_no = opened_before + opens"
     return (
         visits.where("version_no > 0")

@@ -40,7 +40,9 @@ def parse_chart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_history(history: KeyedTable, records: DataFrame) -> None:
     """Store the placings of the downloaded chart. They count as older than any delivery."""
-    history.upsert(placings(records).withColumns({"delivered_at": F.lit(None).cast("timestamp"), "action": F.lit("kept")}))
+    history.upsert(
+        placings(records).withColumns({"delivered_at": F.lit(None).cast("timestamp"), "action": F.lit("kept")})
+    )
 
 
 def merge_deliveries(history: KeyedTable, chart_updates: DataFrame, quarantine: KeyedTable) -> None:
@@ -51,7 +53,9 @@ def merge_deliveries(history: KeyedTable, chart_updates: DataFrame, quarantine:
     delivered = ranked_records(accepted_records(screen_deliveries(chart_updates, quarantine)))
     touched = F.col("snapshot_date").between(*delivered.agg(F.min("snapshot_date"), F.max("snapshot_date")).first())
     stored = history.read()
-    changes = last_per_key(delivered, _KEY, _NEWEST_BY).join(stored.where(touched).select(*_KEY, "action"), _KEY, "left")
+    changes = last_per_key(delivered, _KEY, _NEWEST_BY).join(
+        stored.where(touched).select(*_KEY, "action"), _KEY, "left"
+    )
     action = F.when(F.col("action").isin("kept", "updated"), "updated").otherwise("inserted")
     history.upsert(changes.withColumn("action", action).select(*stored.columns))
 

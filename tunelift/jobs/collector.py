@@ -32,12 +32,16 @@ from tunelift.storage.workspace import materialized, scratch_path
 VIDEO_URL_PREFIX = "https://video.example/watch?v="
 
 
-def assemble_shorts(responses: Responses, max_seconds: int = MAX_SHORT_SECONDS, url_prefix: str = VIDEO_URL_PREFIX) -> DataFrame:
+def assemble_shorts(
+    responses: Responses, max_seconds: int = MAX_SHORT_SECONDS, url_prefix: str = VIDEO_URL_PREFIX
+) -> DataFrame:
     """One flat row per short published while a run was watching: its first sighting, channel and music.
 
     Most polls repeat the one before, so they are reduced per run before anything is joined.
     """
-    first_in_run = first_per_key(sightings(responses.search_responses), ["run_id", "video_id", "published_at"], ["poll_id"])
+    first_in_run = first_per_key(
+        sightings(responses.search_responses), ["run_id", "video_id", "published_at"], ["poll_id"]
+    )
     channels = channel_lookups(responses.channel_responses).fillna(0, ["total_subscribers", "total_views"])
     new = lookup(first_in_run.drop("channel_id"), channels, ["run_id"]).where("published_at > started_at")
     short = latest_responses(lengths(responses.video_responses)).where(F.col("duration_seconds") <= max_seconds)

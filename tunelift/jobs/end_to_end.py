@@ -34,7 +34,9 @@ class Outputs:
         self.scoring_dir = f"{output_dir}/scoring"
 
 
-def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+def run_all_stages(
+    spark: SparkSession, data_dir: str, output_dir: str, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
     """Prepare the chart, train and collect side by side; then relay and score. Returns the index.
 
     A stage that fails is raised before the relay and the scoring start. Running again with the
@@ -60,5 +62,13 @@ def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str, settings
 def responses_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the landed responses to the index of scored shorts."""
     index = run_all_stages(spark, data_dir, scratch_path(spark, "stages"))
-    described = ["video_id", "channel_id", "title", "published_at", "total_subscribers", "music_track_title", "music_track"]
+    described = [
+        "video_id",
+        "channel_id",
+        "title",
+        "published_at",
+        "total_subscribers",
+        "music_track_title",
+        "music_track",
+    ]
     return index.select(*described, *(f"predicted_{metric}_chosen" for metric in METRICS))

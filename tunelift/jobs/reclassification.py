@@ -24,7 +24,9 @@ def reclassify(table: KeyedTable, titles: DataFrame) -> DataFrame:
     judged = with_music_category(stored.where("has_track").withColumnRenamed("music_category", "old_category"), titles)
     stale = materialized(judged.where("music_category != old_category"))
     table.upsert(stale.select(*stored.columns))
-    return stale.selectExpr("video_id", "title_normalized AS track_title", "old_category", "music_category AS new_category")
+    return stale.selectExpr(
+        "video_id", "title_normalized AS track_title", "old_category", "music_category AS new_category"
+    )
 
 
 @report
@@ -32,5 +34,7 @@ def reclassify_after_chart_update(spark: SparkSession, data_dir: str) -> DataFra
     """Find and correct the uploads whose music category has gone stale with the newly delivered charts."""
     chart_updates, markets = read_tables(spark, data_dir, "chart_updates", "markets")
     table = store_classified(read_classified_uploads(spark, data_dir), scratch_path(spark, "classified-uploads"))
-    delivered = accepted_records(parse_chart_lines(chart_updates)).select("line_no", "spotify_id", "name", "country", "snapshot_date")
+    delivered = accepted_records(parse_chart_lines(chart_updates)).select(
+        "line_no", "spotify_id", "name", "country", "snapshot_date"
+    )
     return reclassify(table, current_titles(materialized(delivered), markets))

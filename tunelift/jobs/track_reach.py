@@ -31,7 +31,10 @@ def estimate_reach(sketches: DataFrame, first_week: date = date.min, last_week:
     return (
         sketches.where(F.col("week_start").between(first_week.isoformat(), last_week.isoformat()))
         .groupBy(*TRACK)
-        .agg(F.sum("n_events").alias("n_events"), F.hll_sketch_estimate(F.hll_union_agg("channels")).alias("approx_channels"))
+        .agg(
+            F.sum("n_events").alias("n_events"),
+            F.hll_sketch_estimate(F.hll_union_agg("channels")).alias("approx_channels"),
+        )
     )
 
 

@@ -41,7 +41,10 @@ def merge_measured_uploads(table: KeyedTable, measured: DataFrame) -> None:
     merged = changes.join(table.read(), "video_id", "left").withColumn(
         "record", F.when(F.isnull("action"), F.col("upload")).otherwise(F.struct(*_DESCRIPTION))
     )
-    counts = (F.coalesce(known(count), f"video_n{metric}").alias(f"video_n{metric}") for metric, count in READING_COUNTS.items())
+    counts = (
+        F.coalesce(known(count), f"video_n{metric}").alias(f"video_n{metric}")
+        for metric, count in READING_COUNTS.items()
+    )
     action = F.when(F.col("action").isin("kept", "updated"), "updated").otherwise("inserted")
     table.upsert(merged.select("video_id", "record.*", *counts, action.alias("action")))
 

@@ -74,7 +74,9 @@ def _fit_bins(rows: DataFrame) -> Bucketizer:
     """Bins of about equal weight. With subscribers cut to three digits, under 30,000 counts are collected."""
     digits = "string(total_subscribers)"
     coarse = rows.selectExpr(f"bigint(rpad(left({digits}, 3), length({digits}), '0')) AS total_subscribers", "year")
-    histogram = sorted(coarse.unpivot([], list(BINNED), "feature", "value").groupBy("feature", "value").count().collect())
+    histogram = sorted(
+        coarse.unpivot([], list(BINNED), "feature", "value").groupBy("feature", "value").count().collect()
+    )
     if not histogram:
         raise ValueError("there are no usable training rows")
     edges = [_edges([(value, n) for feature, value, n in histogram if feature == name]) for name in BINNED]

@@ -26,7 +26,9 @@ from tunelift.storage.workspace import checkpointed, materialized, scratch_path
 
 def hold_out_newest(video_history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Features and counts of the videos to learn from, and of those of the last 90 days."""
-    return split_newest(materialized(history_videos(video_history).select("video_id", "published_at", *FEATURES, *METRICS)))
+    return split_newest(
+        materialized(history_videos(video_history).select("video_id", "published_at", *FEATURES, *METRICS))
+    )
 
 
 def predict_holdout(video_history: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -102,7 +104,15 @@ def search_settings(
     VersionedFolder(spark, model_dir).publish(save_best)
     return spark.createDataFrame(
         [
-            (settings.max_depth, settings.n_trees, cells.n_rows["views"], n_validation, baseline, error, settings == best)
+            (
+                settings.max_depth,
+                settings.n_trees,
+                cells.n_rows["views"],
+                n_validation,
+                baseline,
+                error,
+                settings == best,
+            )
             for settings, error in errors.items()
         ],
         "max_depth int, n_trees int, n_training bigint, n_validation bigint, baseline_rmse double, rmse double, is_best boolean",
@@ -115,7 +125,9 @@ def tune_views_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_settings(read_table(spark, data_dir, "video_history"), scratch_path(spark, "tuned-model"))
 
 
-def monitor_predictions(classified: DataFrame, video_stats: DataFrame, models: MetricModels, report_dir: str) -> DataFrame:
+def monitor_predictions(
+    classified: DataFrame, video_stats: DataFrame, models: MetricModels, report_dir: str
+) -> DataFrame:
     """Predicted and measured views of the uploads measured after a week; publishes the errors per week and category."""
     settled = measured_after(classified, video_stats).withColumns(calendar_fields("published_at"))
     predicted = predicted_count("views", "music_category")

@@ -56,7 +56,9 @@ def predict_ranges(training: DataFrame, videos: DataFrame, coverage: float = 0.8
         return F.expm1(F.least(F.greatest(log_views, F.lit(0.0)), F.lit(math.log(2**63))))
 
     return videos.withColumns(terms).select(
-        "video_id", F.col("views").alias("actual_views"), *(as_views(estimate + by).alias(name) for name, by in offsets.items())
+        "video_id", F.col("views").alias("actual_views"), *(
+            as_views(estimate + by).alias(name) for name, by in offsets.items()
+        )
     )
 
 
@@ -68,7 +70,10 @@ def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_virality(video_history: DataFrame) -> DataFrame:
     """For the videos of the last 90 days, the chance of more views than subscribers, learned from the older ones."""
-    texts = {"n_hashtags": F.size(hashtags("title", "description")), "title_length": F.log1p(or_zero(F.length("title")))}
+    texts = {
+        "n_hashtags": F.size(hashtags("title", "description")),
+        "title_length": F.log1p(or_zero(F.length("title"))),
+    }
     terms = {
         **_linear_terms(),
         **_cycle("hour", clock_fields("published_at")["hour"], 24),
@@ -79,7 +84,9 @@ def predict_virality(video_history: DataFrame) -> DataFrame:
     features = [*texts, *terms]
     examples = videos.selectExpr("video_id", "published_at", "views > total_subscribers AS went_viral", *features)
     training, held_out = split_newest(materialized(examples))
-    return held_out.select("video_id", "went_viral", fit_probability(training, features, "went_viral").alias("probability"))
+    return held_out.select(
+        "video_id", "went_viral", fit_probability(training, features, "went_viral").alias("probability")
+    )
 
 
 @report

@@ -34,8 +34,12 @@ def suggest_tracks(uses: DataFrame, n: int = 5) -> DataFrame:
     published = F.unix_micros("published_at")
     latest, n_channels = uses.agg(F.max(published), F.count_distinct("channel_id")).first()
     half_lives = (F.lit(latest) - F.max(published)) / (HALF_LIFE_DAYS * DAY_MICROS)
-    interests = uses.groupBy("channel_id", *TRACK).agg(F.ceil(_FULL_INTEREST * F.pow(0.5, half_lives)).alias("interest"))
-    totals = interests.groupBy(*TRACK).agg(F.sum("interest").alias("popularity"), (-F.sum("interest")).alias("obscurity"))
+    interests = uses.groupBy("channel_id", *TRACK).agg(
+        F.ceil(_FULL_INTEREST * F.pow(0.5, half_lives)).alias("interest")
+    )
+    totals = interests.groupBy(*TRACK).agg(
+        F.sum("interest").alias("popularity"), (-F.sum("interest")).alias("obscurity")
+    )
     tracks = materialized(with_row_index(totals, [], ["obscurity", *TRACK], "track_no").drop("obscurity"))
     used = materialized(lookup(interests, tracks, TRACK).select("channel_id", "track_no", "interest"))
 
@@ -49,7 +53,9 @@ def suggest_tracks(uses: DataFrame, n: int = 5) -> DataFrame:
     )
     score = (F.col("votes") / CIRCLES_PER_CHANNEL + F.col("popularity") / max(n_channels, 1)) / _FULL_INTEREST
     scored = lookup(candidates, tracks, ["track_no"]).withColumn("score", score)
-    return top_per_key(scored, ["channel_id"], [F.desc("score"), "track_no"], n).select("channel_id", "position", *TRACK, "score")
+    return top_per_key(scored, ["channel_id"], [F.desc("score"), "track_no"], n).select(
+        "channel_id", "position", *TRACK, "score"
+    )
 
 
 def _circle_votes(used: DataFrame) -> DataFrame:

@@ -31,7 +31,9 @@ def sum_scenarios(videos: DataFrame, models: MetricModels) -> DataFrame:
         for metric in METRICS
     )
     channels = models.with_forecast(dated).groupBy("channel_id").agg(F.array(*totals).alias("totals"))
-    uplifts = {f"uplift_{kind}": F.try_divide(f"predicted_music_{kind}", "predicted_no_music") for kind in ("base", "top")}
+    uplifts = {
+        f"uplift_{kind}": F.try_divide(f"predicted_music_{kind}", "predicted_no_music") for kind in ("base", "top")
+    }
     return channels.select("channel_id", F.inline("totals")).withColumns(uplifts)
 
 
@@ -70,7 +72,9 @@ def attribute_views(videos: DataFrame, models: MetricModels) -> DataFrame:
     for team in (team for size in range(len(BASELINE_VIDEO) + 1) for team in combinations(BASELINE_VIDEO, size)):
         forecast = "_".join(("forecast", *team))
         absent = (features for player, features in BASELINE_VIDEO.items() if player not in team)
-        videos = models.with_forecast(videos, forecast, **{name: x for features in absent for name, x in features.items()})
+        videos = models.with_forecast(
+            videos, forecast, **{name: x for features in absent for name, x in features.items()}
+        )
         worth[frozenset(team)] = predicted_log("views", NO_MUSIC, forecast)
         worth[frozenset((*team, "music"))] = predicted_log("views", "music_track", forecast)
 

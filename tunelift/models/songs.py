@@ -28,8 +28,12 @@ def cluster_songs(records: DataFrame, k: int = 6, attempts: int = 3) -> DataFram
     songs = checkpointed(first_record_per_song(records.where(finite)).select("spotify_id", "name", *AUDIO_FEATURES))
     if songs.isEmpty():
         return songs.selectExpr("spotify_id", "name", "0 AS cluster", "0D AS distance")
-    scales = songs.agg(*(F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in AUDIO_FEATURES)).first()
-    scores = ((F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(AUDIO_FEATURES, scales))
+    scales = songs.agg(
+        *(F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in AUDIO_FEATURES)
+    ).first()
+    scores = (
+        (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(AUDIO_FEATURES, scales)
+    )
     sounds = songs.select("spotify_id", "name", F.array(*scores).alias("sound"))
     sounds = sounds.withColumn("features", array_to_vector("sound"))
 
@@ -40,7 +44,9 @@ def cluster_songs(records: DataFrame, k: int = 6, attempts: int = 3) -> DataFram
     axes = range(len(AUDIO_FEATURES))
     centres = assigned.groupBy("cluster").agg(F.array(*(F.expr(f"avg(sound[{at}])") for at in axes)).alias("centre"))
     squares = " + ".join(f"pow(sound[{at}] - centre[{at}], 2)" for at in axes)
-    return lookup(assigned, centres, ["cluster"]).selectExpr("spotify_id", "name", "cluster", f"sqrt({squares}) AS distance")
+    return lookup(assigned, centres, ["cluster"]).selectExpr(
+        "spotify_id", "name", "cluster", f"sqrt({squares}) AS distance"
+    )
 
 
 @report
@@ -75,14 +81,19 @@ def forecast_survival(records: DataFrame, days: int = 7) -> DataFrame:
     }
     with_chart = lookup(placed, charts.withColumn("is_decided", is_charted_later), ["country", "snapshot_date"])
     with_reach = lookup(
-        with_chart, reach.withColumn("countries_before", F.avg("n_countries").over(song_before)), ["spotify_id", "snapshot_date"]
+        with_chart, reach.withColumn("countries_before", F.avg("n_countries").over(song_before)), [
+            "spotify_id",
+            "snapshot_date",
+        ]
     )
     stayed = F.count("*").over(stay.rangeBetween(days, days)) > 0
     examples = materialized(with_reach.withColumn("day_no", by_day).withColumns({**features, "stayed": stayed}))
 
     past = examples.where(F.col("is_decided") & (F.col("snapshot_date") <= forecast_day - timedelta(days)))
     return examples.where(F.col("snapshot_date") == forecast_day).select(
-        "spotify_id", "country", "daily_rank", "stayed", fit_probability(past, list(features), "stayed").alias("probability")
+        "spotify_id", "country", "daily_rank", "stayed", fit_probability(
+            past, list(features), "stayed"
+        ).alias("probability")
     )
 
 

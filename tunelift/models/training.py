@@ -21,7 +21,9 @@ PREVIEW_ROWS = 20
 logger = logging.getLogger(__name__)
 
 
-def train_models(video_history: DataFrame, store: ModelStore, rejects_dir: str, settings: TreeSettings = TreeSettings()) -> int:
+def train_models(
+    video_history: DataFrame, store: ModelStore, rejects_dir: str, settings: TreeSettings = TreeSettings()
+) -> int:
     """Publish the unusable rows with their problem, fit the models to the rest and make them current."""
     checked = check_history(video_history.withColumn("record", F.struct("*")))
     publish_table(checked.where("problem IS NOT NULL").select("record.*", "problem"), rejects_dir)

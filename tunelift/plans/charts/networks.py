@@ -23,7 +23,9 @@ def group_reissues(records: DataFrame) -> DataFrame:
     """
     songs = materialized(
         first_record_per_song(records).select(
-            "spotify_id", nfc("name").alias("name"), nfc("artists").alias("artists"), F.col("duration_ms").cast("string")
+            "spotify_id", nfc("name").alias("name"), nfc("artists").alias("artists"), F.col("duration_ms").cast(
+                "string"
+            )
         )
     )
     trait_pairs = (

@@ -27,7 +27,9 @@ def find_missed_uploads(search_responses: DataFrame, channel_responses: DataFram
     items = F.expr("posexplode(items.id.videoId) AS (place, video_id)")
     behind = (
         search_responses.where(succeeded())
-        .select("poll_id", "run_id", "channel_id", "polled_at", F.col("items.snippet.publishedAt").alias("times"), items)
+        .select(
+            "poll_id", "run_id", "channel_id", "polled_at", F.col("items.snippet.publishedAt").alias("times"), items
+        )
         .where("place > 0 AND video_id != ''")
         .withColumn("published_at", parse_instant(F.get("times", "place")))
     )
@@ -41,7 +43,9 @@ def find_missed_uploads(search_responses: DataFrame, channel_responses: DataFram
             F.count_distinct("poll_id").alias("n_polls"),
         )
     )
-    in_first_place = sightings(search_responses).groupBy("run_id", "video_id").agg(F.max("published_at").alias("published_at"))
+    in_first_place = sightings(search_responses).groupBy("run_id", "video_id").agg(
+        F.max("published_at").alias("published_at")
+    )
     noticed = published_during_run(in_first_place, channel_responses).select("video_id").distinct()
     return listed.join(noticed, "video_id", "left_anti")
 

@@ -21,7 +21,9 @@ def detect_changes(search_responses: DataFrame, channel_responses: DataFrame) ->
     compared = with_previous(polls, ["run_id"], POLL_ORDER, "video_id", "previous_video_id")
     changes = compared.where("NOT video_id <=> previous_video_id")
     firsts = changes.groupBy("run_id", "video_id").agg(F.min_by("poll_id", F.struct(*POLL_ORDER)).alias("first_id"))
-    return lookup(changes, firsts, ["run_id", "video_id"]).selectExpr(*changes.columns, "poll_id != first_id AS is_repeat")
+    return lookup(changes, firsts, ["run_id", "video_id"]).selectExpr(
+        *changes.columns, "poll_id != first_id AS is_repeat"
+    )
 
 
 @report

@@ -29,7 +29,11 @@ def cube_metrics(videos: DataFrame) -> DataFrame:
 
     Videos are summed per channel first, so that the cube multiplies far fewer rows.
     """
-    filters = {"year": F.col("year").cast("string"), "music": scenario_name("music_track"), "channel_size": channel_size()}
+    filters = {
+        "year": F.col("year").cast("string"),
+        "music": scenario_name("music_track"),
+        "channel_size": channel_size(),
+    }
     sums = [or_zero(F.sum(metric)).alias(metric) for metric in METRICS]
     channels = (
         videos.withColumns(filters)
@@ -61,9 +65,13 @@ def bucket_uploads(classified: DataFrame, bucket_seconds: int, where: Column | s
     )
     start = F.unix_seconds("bucket_start")
     first, end = counts.agg(or_zero(F.min(start)), or_zero(F.max(start) + 1)).first()
-    axis = classified.sparkSession.range(first, end, bucket_seconds).select(F.timestamp_seconds("id"), each_of(SCENARIOS))
+    axis = classified.sparkSession.range(first, end, bucket_seconds).select(
+        F.timestamp_seconds("id"), each_of(SCENARIOS)
+    )
     so_far = Window.partitionBy("music_category").orderBy("bucket_start")
-    return axis.toDF(*cell).join(counts, cell, "left").fillna(0).withColumn("running_uploads", F.sum("n_uploads").over(so_far))
+    return axis.toDF(*cell).join(counts, cell, "left").fillna(0).withColumn(
+        "running_uploads", F.sum("n_uploads").over(so_far)
+    )
 
 
 @report
@@ -89,7 +97,9 @@ def count_terms(rows: DataFrame, fields: Sequence[str], n: int = 10) -> DataFram
     )
     rest = shares.groupBy("field", "is_missing").agg(F.sum("n_uploads").alias("n_uploads"))
     return top.selectExpr("field", "position", "'top' AS kind", "term", "n_uploads").union(
-        rest.selectExpr("field", f"{n + 1} + int(is_missing)", "IF(is_missing, 'missing', 'other')", "NULL", "n_uploads")
+        rest.selectExpr(
+            "field", f"{n + 1} + int(is_missing)", "IF(is_missing, 'missing', 'other')", "NULL", "n_uploads"
+        )
     )
 
 

@@ -64,7 +64,9 @@ def fill_panels(index: DataFrame, selection: ViewerFilter = ViewerFilter(), n: i
         "top_channels": F.col("channel_id"),
         "top_tracks": F.when(F.col("music_track") != NO_MUSIC, F.col("music_track_title_normalized")),
     }
-    predictions = [f"predicted_{metric}_{scenario}" for scenario in (*SCENARIOS.values(), "chosen") for metric in METRICS]
+    predictions = [
+        f"predicted_{metric}_{scenario}" for scenario in (*SCENARIOS.values(), "chosen") for metric in METRICS
+    ]
     panels = checkpointed(
         index.withColumn("day", utc_date(parse_instant("published_at")))
         .where(selection.condition())

@@ -34,7 +34,9 @@ def parse_upload_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_fields(messages: DataFrame) -> DataFrame:
     """How many payloads hold each key with each JSON type, at the top and inside the nested objects."""
-    parents = {"": F.col("event")} | {f"{key}.": json_value("event", key) for key, nested in EVENT_LAYOUT.items() if nested}
+    parents = {"": F.col("event")} | {
+        f"{key}.": json_value("event", key) for key, nested in EVENT_LAYOUT.items() if nested
+    }
     objects = (F.struct(F.lit(prefix).alias("prefix"), parent.alias("parent")) for prefix, parent in parents.items())
     declared = [*EVENT_LAYOUT, *(f"{key}.{name}" for key, nested in EVENT_LAYOUT.items() for name in nested)]
     return (

@@ -61,13 +61,17 @@ def separate_track_effects(
         .withColumns({"channel": F.to_json(F.array("channel_id")), "track": F.to_json(F.array(*TRACK))})
     )
     mean = cells.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
-    both_ways = cells.selectExpr("stack(2, channel, track, track, channel) AS (node, neighbour)", "n AS weight", "total")
+    both_ways = cells.selectExpr(
+        "stack(2, channel, track, track, channel) AS (node, neighbour)", "n AS weight", "total"
+    )
     equations = both_ways.groupBy("node").agg(
         (F.sum("weight") + penalty).alias("diagonal"), (F.sum("total") - F.sum("weight") * mean).alias("target")
     )
     effects = solve_symmetric(equations, both_ways).toDF("track", "effect")
     tracks = cells.groupBy("track", *TRACK).agg(F.sum("n").alias("n_videos"), F.count("*").alias("n_channels"))
-    return tracks.join(effects, "track").select(*TRACK, "n_videos", "n_channels", F.exp("effect").alias("view_multiplier"))
+    return tracks.join(effects, "track").select(
+        *TRACK, "n_videos", "n_channels", F.exp("effect").alias("view_multiplier")
+    )
 
 
 @report

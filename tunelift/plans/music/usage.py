@@ -24,7 +24,9 @@ def count_uses_around_entry(videos: DataFrame, placed: DataFrame, days: int = 7)
     )
     covered = spans.agg(F.date_add(F.min("entry_date"), days), F.date_sub(F.max("last_date"), days - 1)).first()
     entries = spans.where(F.isnotnull("title") & F.col("entry_date").between(*covered))
-    uses = with_tracks(videos).groupBy(F.col("track_title").alias("title"), utc_date("published_at").alias("day")).count()
+    uses = with_tracks(videos).groupBy(
+        F.col("track_title").alias("title"), utc_date("published_at").alias("day")
+    ).count()
     lead = F.datediff("entry_date", "day")
     return (
         entries.join(uses, "title", "left")
@@ -49,7 +51,13 @@ def summarize_tracks(videos: DataFrame, video_stats: DataFrame) -> DataFrame:
     uses = checkpointed(
         with_tracks(videos)
         .join(latest_readings(video_stats), "video_id", "left")
-        .select(*TRACK, "channel_id", "published_at", "view_count", interactions("like_count", "comment_count").alias("acts"))
+        .select(
+            *TRACK,
+            "channel_id",
+            "published_at",
+            "view_count",
+            interactions("like_count", "comment_count").alias("acts"),
+        )
     )
     totals = uses.groupBy(*TRACK).agg(
         F.count("*").alias("n_uploads"),

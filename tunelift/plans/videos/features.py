@@ -19,7 +19,9 @@ def derive_features(video_history: DataFrame) -> DataFrame:
     """Each row's features and log labels, or the ``problem`` that keeps it from having any."""
     derived = {name: F.col(name) for name in FEATURES} | {f"log_video_n{name}": F.log1p(name) for name in METRICS}
     return check_history(video_history).select(
-        "line_no", "video_id", "problem", *(F.when(F.isnull("problem"), value).alias(name) for name, value in derived.items())
+        "line_no", "video_id", "problem", *(
+            F.when(F.isnull("problem"), value).alias(name) for name, value in derived.items()
+        )
     )
 
 
@@ -72,7 +74,9 @@ def correlate_features(videos: DataFrame) -> DataFrame:
         F.when(spearman.isNotNull(), _correlation("(x - mean_x)", "(y - mean_y)")).alias("pearson"),
         spearman.alias("spearman"),
     )
-    return grid(videos.sparkSession, feature=features, metric=METRICS).join(measured, pair, "left").fillna(0, ["n_videos"])
+    return grid(
+        videos.sparkSession, feature=features, metric=METRICS
+    ).join(measured, pair, "left").fillna(0, ["n_videos"])
 
 
 @report

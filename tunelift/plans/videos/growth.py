@@ -20,7 +20,9 @@ def interpolate_views(videos: DataFrame, video_stats: DataFrame, ages: Sequence[
     which the higher reading_id wins a moment, so the readings need no pass to remove repeats.
     """
     points = (
-        lookup(video_stats.where("view_count >= 0"), videos.select("video_id", "published_at", "has_track"), ["video_id"])
+        lookup(
+            video_stats.where("view_count >= 0"), videos.select("video_id", "published_at", "has_track"), ["video_id"]
+        )
         .withColumn("age", micros_between("published_at", "read_at"))
         .where("age > 0")
     )

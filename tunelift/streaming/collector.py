@@ -5,19 +5,11 @@ from pyspark.sql import functions as F
 
 from tunelift.catalog import report
 from tunelift.operators.joins import salted_lookup
-from tunelift.records.responses import (
-    MAX_SHORT_SECONDS,
-    POLL_SECONDS,
-    Responses,
-    lengths,
-    recognitions,
-    run_starts,
-    sightings,
-)
+from tunelift.records.responses import MAX_SHORT_SECONDS, Responses, lengths, recognitions, run_starts, sightings
 from tunelift.sources.tables import read_table, stream_table
 from tunelift.storage.keyed_table import DELETED, KeyedTable
 from tunelift.storage.workspace import scratch_path
-from tunelift.streaming.running import RunningJob, start_batches
+from tunelift.streaming.running import DEFAULT_INTERVAL, RunningJob, start_batches
 
 
 def open_shorts(spark: SparkSession, job_dir: str) -> KeyedTable:
@@ -25,16 +17,22 @@ def open_shorts(spark: SparkSession, job_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{job_dir}/shorts", ["video_id"])
 
 
-def start_collector(responses: Responses, job_dir: str, interval: str | None = f"{POLL_SECONDS} seconds") -> RunningJob:
+def start_collector(responses: Responses, job_dir: str, interval: str | None = DEFAULT_INTERVAL) -> RunningJob:
     """Keep a table of new shorts from streams of search, video and recognition responses; lookups are static.
 
     The three streams are not joined but merged into one state row per video, which holds the best
     answer of each kind so far. So they may arrive in any order, and a retry that finds a video too
     long takes it out of the table again.
     """
-    with_start = salted_lookup(sightings(responses.search_responses), run_starts(responses.channel_responses), ["run_id"], "poll_id")
-    seen = with_start.where("published_at > started_at").selectExpr("video_id", "struct(poll_id, channel_id, published_at) AS seen")
-    measured = lengths(responses.video_responses).selectExpr("video_id", "struct(response_id, duration_seconds) AS measured")
+    with_start = salted_lookup(
+        sightings(responses.search_responses), run_starts(responses.channel_responses), ["run_id"], "poll_id"
+    )
+    seen = with_start.where("published_at > started_at").selectExpr(
+        "video_id", "struct(poll_id, channel_id, published_at) AS seen"
+    )
+    measured = lengths(responses.video_responses).selectExpr(
+        "video_id", "struct(response_id, duration_seconds) AS measured"
+    )
     heard = recognitions(responses.recognition_responses).selectExpr(
         "video_id", "struct(response_id, music_status, track_title) AS heard"
     )
@@ -75,7 +73,9 @@ def latest_uploads(search_responses: DataFrame) -> DataFrame:
     """Each channel's most recently published video, and when any of its videos was last seen. Batch or stream."""
     newest = F.max(F.struct("published_at", "poll_id", "video_id", "title")).alias("newest")
     channels = sightings(search_responses).groupBy("channel_id").agg(newest, F.max("polled_at").alias("last_seen_at"))
-    return channels.select("channel_id", "newest.video_id", "newest.title", "newest.published_at", "newest.poll_id", "last_seen_at")
+    return channels.select(
+        "channel_id", "newest.video_id", "newest.title", "newest.published_at", "newest.poll_id", "last_seen_at"
+    )
 
 
 def start_latest_uploads(search_responses: DataFrame, job_dir: str, interval: str | None = None) -> RunningJob:

@@ -24,7 +24,9 @@ def open_title_versions(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["version", "track_title"])
 
 
-def publish_title_versions(versions: KeyedTable, records: DataFrame, chart_updates: DataFrame, markets: Markets) -> None:
+def publish_title_versions(
+    versions: KeyedTable, records: DataFrame, chart_updates: DataFrame, markets: Markets
+) -> None:
     """Add a version for the download and for each delivery that has none yet, all in one commit.
 
     A delivery's titles are those placed in a market on its UTC day or the day before, in the
@@ -37,7 +39,9 @@ def publish_title_versions(versions: KeyedTable, records: DataFrame, chart_updat
 
     fields = ["name", "country", "snapshot_date"]
     delivered = accepted_records(parse_chart_lines(chart_updates)).select(*fields, version.alias("since"))
-    known = in_markets(delivered.union(records.select(*fields, F.lit(_DOWNLOAD_VERSION))), markets).where("name IS NOT NULL")
+    known = in_markets(
+        delivered.union(records.select(*fields, F.lit(_DOWNLOAD_VERSION))), markets
+    ).where("name IS NOT NULL")
     charted_on = parse_date("snapshot_date")
     title_days = (
         known.withColumn("track_title", nfc("name"))
@@ -58,14 +62,18 @@ def open_classified_events(spark: SparkSession, job_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{job_dir}/events", ["event_no", "video_id"])
 
 
-def start_classifying(messages: DataFrame, versions: KeyedTable, job_dir: str, interval: str | None = None) -> RunningJob:
+def start_classifying(
+    messages: DataFrame, versions: KeyedTable, job_dir: str, interval: str | None = None
+) -> RunningJob:
     """Classify each valid event by the last version delivered up to its ``received_at``.
 
     The versions are read anew for every batch, so one that is published while the stream runs is
     picked up. Only the titles of the versions that the batch can need are read.
     """
     table = open_classified_events(messages.sparkSession, job_dir)
-    events = valid_events(messages).selectExpr("event_no", "video_id", "track_title", "has_track", "unix_micros(received_at) AS at")
+    events = valid_events(messages).selectExpr(
+        "event_no", "video_id", "track_title", "has_track", "unix_micros(received_at) AS at"
+    )
 
     def classify_batch(batch: DataFrame, batch_id: int) -> None:
         stored = versions.read()
@@ -77,7 +85,9 @@ def start_classifying(messages: DataFrame, versions: KeyedTable, job_dir: str, i
         titles = stored.where(F.col("version").between(oldest, last))
         delivered_at = F.timestamp_micros(F.nullif("version", F.lit(_DOWNLOAD_VERSION)))
         classified = with_music_category(versioned, titles, also_on=("version",))
-        table.upsert(classified.select("event_no", "video_id", delivered_at.alias("chart_version"), "music_category"), batch_id)
+        table.upsert(
+            classified.select("event_no", "video_id", delivered_at.alias("chart_version"), "music_category"), batch_id
+        )
 
     return start_batches(events, classify_batch, job_dir, interval)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
-from tunelift.functions.json_values import json_members, json_text, with_json_object
+from tunelift.functions.json_values import json_members, json_text, object_text, with_json_object
 from tunelift.sources.tables import stream_table
 from tunelift.sources.topics import FolderTopic, Topic
 from tunelift.storage.workspace import scratch_path
@@ -29,7 +29,7 @@ def strip_envelope(messages: DataFrame, envelope_keys: Collection[str] = ENVELOP
     n_dropped = F.size("members") - F.size("kept")
     stripped = split.withColumns(
         {
-            "payload": F.when(n_dropped > 0, F.to_json("kept")).otherwise(F.col("payload")),
+            "payload": F.when(n_dropped > 0, object_text("kept", "payload")).otherwise(F.col("payload")),
             "video_id": json_text("event", "video_id"),
             "kept_keys": F.array_join(F.sort_array(F.map_keys("kept")), ","),
             "n_dropped": n_dropped,
@@ -38,11 +38,21 @@ def strip_envelope(messages: DataFrame, envelope_keys: Collection[str] = ENVELOP
     return stripped.drop("event", "members", "kept")
 
 
-def start_relay(messages: DataFrame, topic: Topic, job_dir: str, interval: str | None = None) -> RunningJob:
-    """Forward every JSON object to the topic, and set all other messages aside in ``<job_dir>/rejected``."""
+def start_relay(
+    messages: DataFrame, topic: Topic, job_dir: str, interval: str | None = None, echo: bool = False
+) -> RunningJob:
+    """Forward every JSON object to the topic, and set all other messages aside in ``<job_dir>/rejected``.
+
+    With ``echo`` the first events of each batch are printed too.
+    """
+    stripped = strip_envelope(messages)
     rejected = with_json_object(messages, "payload", "event").where("event IS NULL").drop("event")
-    forwarding = start_writer(topic.writer(strip_envelope(messages)), f"{job_dir}/checkpoint-topic", interval)
-    return forwarding + start_appending(rejected, job_dir, "rejected", interval)
+    job = start_writer(topic.writer(stripped), f"{job_dir}/checkpoint-topic", interval)
+    job += start_appending(rejected, job_dir, "rejected", interval)
+    if echo:
+        printer = stripped.select("payload").writeStream.foreachBatch(lambda batch, _: batch.show(truncate=False))
+        job += start_writer(printer, f"{job_dir}/checkpoint-echo", interval)
+    return job
 
 
 def read_relayed(spark: SparkSession, topic: FolderTopic) -> DataFrame:

@@ -86,7 +86,9 @@ def start_retraining(
         if not index.exists():
             return
         indexed = index.read().withColumnRenamed("published_at", "published_text")
-        videos = indexed.withColumns({"published_at": parse_instant("published_text"), "music_category": F.col("music_track")})
+        videos = indexed.withColumns(
+            {"published_at": parse_instant("published_text"), "music_category": F.col("music_track")}
+        )
         with cached(measured_after(videos, totals.read())) as settled:
             if settled.isEmpty():
                 return
@@ -116,7 +118,9 @@ def retrain_and_swap_models(
     store.save(saved_models(spark, data_dir))
     index = open_index(spark, f"{job_dir}/index")
 
-    with start_scoring(events.stream(), f"{job_dir}/snapshot", store, index, f"{job_dir}/scoring", "1 second") as scoring:
+    with start_scoring(
+        events.stream(), f"{job_dir}/snapshot", store, index, f"{job_dir}/scoring", "1 second"
+    ) as scoring:
         for moment in events.cut_points(periods):
             events.deliver(until=moment)
             counts.deliver(until=moment)

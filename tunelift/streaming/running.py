@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+DEFAULT_INTERVAL = "30 seconds"
+
 
 class RunningJob:
     """Streaming queries that live and fail together. As a context manager it stops them on the way out."""
@@ -60,5 +62,7 @@ def start_batches(
     appended to an empty frame of the application's session, where joins can split hot keys.
     """
     empty = stream.sparkSession.createDataFrame([], stream.schema).limit(0)
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, number: handle(empty.union(batch), number))
+    writer = stream.writeStream.outputMode("update").foreachBatch(
+        lambda batch, number: handle(empty.union(batch), number)
+    )
     return start_writer(writer, f"{job_dir}/checkpoint", interval)

@@ -61,7 +61,9 @@ def index_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_snapshot(*read_tables(spark, data_dir, "chart_entries", "markets"), snapshot_dir)
     index = open_index(spark, scratch_path(spark, "index"))
     messages = stream_table(spark, data_dir, "upload_events")
-    start_scoring(messages, snapshot_dir, trained_model_store(spark, data_dir), index, scratch_path(spark, "scoring")).wait()
+    start_scoring(
+        messages, snapshot_dir, trained_model_store(spark, data_dir), index, scratch_path(spark, "scoring")
+    ).wait()
     return index.read()
 
 

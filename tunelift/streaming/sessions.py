@@ -39,7 +39,9 @@ def merge_stretches(stretches: DataFrame) -> DataFrame:
     channel and five minutes at most.
     """
     slotted = stretches.withColumn("slot", floor_instant("session_start", GAP_SECONDS))
-    slots = slotted.groupBy("channel_id", "slot").agg(F.min("session_start").alias("first"), F.max("session_end").alias("last"))
+    slots = slotted.groupBy("channel_id", "slot").agg(
+        F.min("session_start").alias("first"), F.max("session_end").alias("last")
+    )
     by_slot = Window.partitionBy("channel_id").orderBy("slot")
     pause = micros_between(F.max("last").over(by_slot.rowsBetween(Window.unboundedPreceding, -1)), "first")
     bounds = (
@@ -58,7 +60,9 @@ def start_sessions(search_responses: DataFrame, job_dir: str, interval: str | No
     polls = search_responses.select("poll_id", "channel_id", "run_id", "polled_at", succeeded().alias("succeeded"))
 
     def merge_batch(new_polls: DataFrame, batch_id: int) -> None:
-        stretches = new_polls.groupBy("channel_id", "run_id", floor_instant("polled_at", GAP_SECONDS).alias("slot")).agg(
+        stretches = new_polls.groupBy(
+            "channel_id", "run_id", floor_instant("polled_at", GAP_SECONDS).alias("slot")
+        ).agg(
             F.min("polled_at").alias("session_start"),
             F.max("polled_at").alias("session_end"),
             F.count("*").alias("n_polls"),
@@ -78,7 +82,9 @@ def start_sessions(search_responses: DataFrame, job_dir: str, interval: str | No
 
 def read_sessions(spark: SparkSession, job_dir: str) -> DataFrame:
     """One row per session so far, with its polls, failed polls and runs."""
-    return _open_session_runs(spark, job_dir).read().groupBy(*_SESSION).agg(*_poll_totals(), F.count("*").alias("n_runs"))
+    return _open_session_runs(spark, job_dir).read().groupBy(*_SESSION).agg(
+        *_poll_totals(), F.count("*").alias("n_runs")
+    )
 
 
 @report

@@ -87,7 +87,9 @@ def start_trending_tracks(messages: DataFrame, job_dir: str, interval: str | Non
         with cached(leaders(changed)) as contenders:
             if table.exists():
                 holders = table.read().join(contenders, "window_start", "left_semi")
-                latest = last_per_key(contenders.unionByName(holders), ["window_start", *TRACK], ["n_videos", "n_channels"])
+                latest = last_per_key(
+                    contenders.unionByName(holders), ["window_start", *TRACK], ["n_videos", "n_channels"]
+                )
                 contenders = leaders(latest)
             table.upsert(contenders, batch_id)
 
@@ -102,7 +104,9 @@ def stream_trending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_trending_tracks(spark, job_dir).read()
 
 
-def start_frequent_artists(messages: DataFrame, job_dir: str, interval: str | None = None, share: float = 0.01) -> RunningJob:
+def start_frequent_artists(
+    messages: DataFrame, job_dir: str, interval: str | None = None, share: float = 0.01
+) -> RunningJob:
     """Publish in ``<job_dir>/artists`` every artist heard in at least ``share`` of the events with a track.
 
     The only state is one frequent-items sketch, sized so that its counts are off by under a

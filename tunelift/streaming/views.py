@@ -78,7 +78,9 @@ def summarize_first_day(publications: DataFrame, readings: DataFrame) -> DataFra
         last_read_at=max_before("read_at"),
     )
     maxima = (F.max(name).alias(name) for name in ("max_views", "max_likes", "last_read_at"))
-    return halves.where("is_end").groupBy("video_id", "published_at").agg(F.sum("n_readings").alias("n_readings"), *maxima)
+    return halves.where("is_end").groupBy("video_id", "published_at").agg(
+        F.sum("n_readings").alias("n_readings"), *maxima
+    )
 
 
 def open_first_days(spark: SparkSession, job_dir: str) -> KeyedTable:
@@ -87,7 +89,9 @@ def open_first_days(spark: SparkSession, job_dir: str) -> KeyedTable:
 
 
 def _within(column: str, first_micros: int | None, last_micros: int | None) -> Column:
-    return F.col(column).between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in (first_micros, last_micros)))
+    return F.col(column).between(
+        *(F.timestamp_micros(F.lit(end).cast("bigint")) for end in (first_micros, last_micros))
+    )
 
 
 def start_first_day_metrics(
@@ -108,7 +112,9 @@ def start_first_day_metrics(
             readings.upsert(arrived.where("read_at IS NOT NULL").drop("published_at"), batch_id)
             published, read = F.unix_micros("published_at"), F.unix_micros("read_at")
             latest = F.max(F.coalesce(published, read))
-            first, last, last_read = arrived.agg(F.min(F.coalesce(published, read - DAY_MICROS)), latest, latest + DAY_MICROS).first()
+            first, last, last_read = arrived.agg(
+                F.min(F.coalesce(published, read - DAY_MICROS)), latest, latest + DAY_MICROS
+            ).first()
             videos = arrived.select("video_id").distinct()
             affected = arrived.select(*results.key).dropna()
             if results.exists():

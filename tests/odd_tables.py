@@ -32,8 +32,13 @@ CHART_TITLES = [
 TITLES = [*CHART_TITLES, "café  del mar ", "Cafe del mars", "na", "Ночной горох", "🎶 Midnight ru", "Unheard", "a\nb"]
 ARTISTS = ["Zoë", unicodedata.normalize("NFD", "Zoë, Bo"), "bo,  Cy , , Cy", "Cy,Di", "Di, Ed, Flo, Bo", "Solo", ""]
 TEXTS = ["#Été #ete #été", unicodedata.normalize("NFD", "x#ÉTÉ#a_1-b"), "# none", 'line\nbreak "q" 🎵 #ключ', "", None]
-BAD_INSTANTS = [None, "", "nope", "2024-02-30T08:15:00Z", "2024-11-01T10:00:00", "2024-11-01 10:00:00Z"]
-BAD_INSTANTS += [
+BAD_INSTANTS = [
+    None,
+    "",
+    "nope",
+    "2024-02-30T08:15:00Z",
+    "2024-11-01T10:00:00",
+    "2024-11-01 10:00:00Z",
     "2024-11-01T24:00:00Z",
     "2024-11-01T10:00:00.1234567Z",
     "2024-11-01T10:00:00Z\n",
@@ -117,12 +122,10 @@ def _responses(dice: _Dice) -> dict[str, list[dict]]:
             for key in ("subscriberCount", "viewCount")
         }
         item = {"snippet": {"title": name}, "statistics": counts}
-        lookups.append(
-            run | {"http_status": dice.status(), "items": dice.items(item)} if lookups else run | {
-                "http_status": 200,
-                "items": [item],
-            }
-        )
+        response = {"http_status": 200, "items": [item]}
+        if lookups:
+            response = {"http_status": dice.status(), "items": dice.items(item)}
+        lookups.append(run | response)
 
     polls = []
     for poll in range(900):

@@ -10,18 +10,22 @@ import pytest
 from tests.comparison import assert_same_rows, defined, frame, records
 from tunelift.catalog import all_reports
 from tunelift.cli import main
-from tunelift.commands import index_at, topic_at
+from tunelift.commands.addresses import index_at, topic_at
+from tunelift.jobs.channel_names import open_name_versions
+from tunelift.jobs.chart_history import open_chart_history
 from tunelift.jobs.chart_snapshot import read_snapshot
 from tunelift.models.metric_models import ModelStore
 from tunelift.records.responses import Responses
 from tunelift.sources.schemas import CHART_FIELDS, EVENT_LAYOUT
 from tunelift.sources.tables import table_path
 from tunelift.sources.topics import from_kafka_records, to_kafka_records
+from tunelift.storage.index import open_index
+from tunelift.storage.keyed_table import KeyedTable
 from tunelift.storage.versions import read_published_table
 from tunelift.streaming.collector import open_shorts
+from tunelift.streaming.milestones import open_milestones
 from tunelift.streaming.relay import strip_envelope
-from tunelift.streaming.scoring import open_index, open_scoring_quarantine
-from tunelift.streaming.views import open_milestones
+from tunelift.streaming.scoring import open_scoring_quarantine
 
 
 def run(command: str, **options) -> None:
@@ -128,6 +132,36 @@ def test_starting_at_latest_skips_only_what_came_before_the_first_start(spark, s
     assert [row["reason"] for row in quarantined.collect()] == ["bad_published_at"]
 
 
+def test_reclassifying_the_index_equals_scoring_again_with_the_new_snapshot(spark, odd_dir, site, tmp_path):
+    write_lines(tmp_path / "topic" / "messages.json", table_rows(odd_dir, "upload_events"))
+    run("chart", csv=site / "csv", snapshot=tmp_path / "earlier", rejects=tmp_path / "rejects", today="2024-10-23")
+
+    def scored_with(snapshot: Path, name: str) -> KeyedTable:
+        inputs = {"topic": tmp_path / "topic", "snapshot": snapshot, "models": site / "models"}
+        run("score", **inputs, index=tmp_path / name, job=tmp_path / f"{name}-job", every="once")
+        return open_index(spark, str(tmp_path / name))
+
+    stale, fresh = scored_with(tmp_path / "earlier", "stale"), scored_with(site / "snapshot", "fresh")
+    assert not stale.read().exceptAll(fresh.read()).isEmpty()
+    run("reclassify", snapshot=site / "snapshot", index=stale.path)
+    assert_same_rows(stale.read(), fresh.read())
+
+    run("dashboard", index=stale.path, channels="ch0 ch1", music="1 2", output=tmp_path / "panels")
+    totals = spark.read.parquet(str(tmp_path / "panels")).where("panel = 'totals'").first()
+    assert totals["n_uploads"] == fresh.read().where("channel_id IN ('ch0', 'ch1') AND music_track > 0").count()
+
+
+def test_merging_charts_and_channels_twice(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        run("merge-charts", data=odd_dir, job=tmp_path / "charts")
+        run("merge-channels", data=odd_dir, job=tmp_path / "channels")
+    placed = defined("merge_chart_updates", odd_dir)
+    history = open_chart_history(spark, str(tmp_path / "charts" / "history"))
+    assert_same_rows(history.read().select(*placed.column_names), placed)
+    versions = open_name_versions(spark, str(tmp_path / "channels"))
+    assert_same_rows(versions.read(), defined("channel_name_history", odd_dir))
+
+
 def test_watching_landed_responses_and_monitoring_tables(spark, odd_dir, site, tmp_path):
     run("watch", responses=site / "responses", job=tmp_path / "watch", every="once")
     assert_same_rows(open_shorts(spark, str(tmp_path / "watch")).read(), defined("collect_shorts_stream", odd_dir))

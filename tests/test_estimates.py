@@ -10,7 +10,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, defined, records
 from tunelift.jobs.track_reach import approx_track_reach, estimate_reach, publish_weekly_sketches
-from tunelift.plans.charts.networks import artist_collaboration_rank
+from tunelift.plans.charts.collaboration import artist_collaboration_rank
 from tunelift.plans.music.effects import track_effects_net_of_channel
 from tunelift.plans.music.lift import approx_metric_quantiles, music_lift_confidence
 from tunelift.records.events import TRACK
@@ -99,9 +99,8 @@ def test_artist_rank_equals_passing_scores_around(spark, data_dir):
 
 def test_track_effects_equal_the_dense_ridge_solution(spark, data_dir):
     latest = defined("readings", data_dir).to_pandas().query("is_latest").drop(columns="channel_id")
-    uses = defined("uploads", data_dir).to_pandas().dropna(subset=["channel_id", *NFC_TRACK]).merge(
-        latest, on="video_id"
-    )
+    videos = defined("uploads", data_dir).to_pandas().dropna(subset=["channel_id", *NFC_TRACK])
+    uses = videos.merge(latest, on="video_id")
     uses = uses[uses["read_at"] - uses["published_at"] >= pd.Timedelta(hours=72)]
     tracks = uses.groupby(NFC_TRACK)
     design = np.hstack([pd.get_dummies(tracks.ngroup()), pd.get_dummies(uses["channel_id"])]).astype(float)

@@ -37,9 +37,8 @@ def test_view_ranges(spark, data_dir, sample_dir):
 def test_viral_probability(spark, data_dir, sample_dir):
     _, held_out = split_newest(defined("history_videos", data_dir).to_pandas().query("total_subscribers > 0"), 90)
     found = viral_probability(spark, data_dir).toPandas()
-    assert dict(zip(found["video_id"], found["went_viral"])) == dict(
-        zip(held_out["video_id"], held_out.eval("views > total_subscribers"))
-    )
+    went_viral = held_out.set_index("video_id").eval("views > total_subscribers")
+    assert dict(zip(found["video_id"], found["went_viral"])) == went_viral.to_dict()
     assert found["probability"].between(0, 1).all()
     if data_dir == sample_dir:
         assert area_under_curve(found["went_viral"], found["probability"]) >= 0.7
@@ -115,6 +114,5 @@ def test_suggestions_follow_taste_and_run_out_gracefully(spark):
     pop = [(f"pop{fan}", "hit") for fan in range(12)]
     uses = frame(spark, "channel_id string, track_title string", [*jazz, *pop, ("new", "blue"), ("new", "swing")])
     found = suggest_tracks(uses.selectExpr("*", "'' AS track_artist", "timestamp_seconds(0) AS published_at"))
-    assert [
-        row["track_title"] for row in found.where("channel_id = 'new'").orderBy("position").collect()
-    ] == ["bop", "hit"]
+    for_newcomer = found.where("channel_id = 'new'").orderBy("position").collect()
+    assert [row["track_title"] for row in for_newcomer] == ["bop", "hit"]

@@ -56,9 +56,8 @@ def test_durations(spark):
 
 
 def test_counts(spark):
-    expected = {"0": 0, "007": 7, "9" * 18: 10**18 - 1} | dict.fromkeys(
-        ["9" * 19, "-1", "+1", "1.0", "1\n", "٣", "", None]
-    )
+    expected = {"0": 0, "007": 7, "9" * 18: 10**18 - 1}
+    expected |= dict.fromkeys(["9" * 19, "-1", "+1", "1.0", "1\n", "٣", "", None])
     assert evaluate(spark, numbers.parse_count("value"), expected) == expected
 
 

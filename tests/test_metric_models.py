@@ -4,21 +4,24 @@ The full-size models are trained once, on the sample tables. Tests of mechanics
 """
 
 import json
+from datetime import timedelta
 from itertools import permutations
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, defined, frame, records
+from tunelift.cli import main
 from tunelift.jobs.backfill import backfill_scenario_scores
-from tunelift.models import evaluation, scenarios
+from tunelift.models import evaluation, planning, scenarios, tuning
 from tunelift.models.boosting import TrainingCells, TreeSettings
-from tunelift.models.metric_models import ModelStore
+from tunelift.models.metric_models import MetricModels, ModelStore, predicted_log
 from tunelift.models.training import predict_history, saved_models, train_metric_models, train_models
 from tunelift.plans.dashboards.predictions import ViewerFilter, fill_panels
 from tunelift.records.history import FEATURES, METRICS, usable_rows
@@ -66,10 +69,12 @@ def by_video(name: str, data_dir: str) -> pd.DataFrame:
     return defined(name, data_dir).to_pandas().set_index("video_id").sort_index()
 
 
+def usable_history(data_dir: str) -> pd.DataFrame:
+    return defined("checked_history", data_dir).to_pandas().query("problem.isna()").set_index("line_no").sort_index()
+
+
 def test_training_predicts_every_usable_row(spark, sample_dir, trained, walk_trees):
-    usable = defined(
-        "checked_history", sample_dir
-    ).to_pandas().query("problem.isna()").set_index("line_no").sort_index()
+    usable = usable_history(sample_dir)
     assert list(trained.index) == list(usable.index)
     for metric, model in saved_models(spark, sample_dir).pipelines.items():
         trees = model.stages[-1]
@@ -102,6 +107,24 @@ def test_training_without_rows_is_refused(spark, odd_dir):
         TrainingCells(usable_rows(read_table(spark, odd_dir, "video_history").where("music_track = 3")))
 
 
+def test_adopted_pipelines_predict_as_they_do_on_their_own(spark, sample_dir, tmp_path):
+    rows = usable_rows(read_table(spark, sample_dir, "video_history")).select("line_no", *FEATURES, *METRICS)
+    plain = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), GBTRegressor(maxIter=3)])
+    pipelines = {name: plain.fit(rows.select(*FEATURES, F.log1p(name).alias("label")).dropna()) for name in METRICS}
+    for metric, pipeline in pipelines.items():
+        pipeline.save(str(tmp_path / metric))
+    main(["adopt", *(f"--{name}={tmp_path / name}" for name in (*METRICS, "models"))])
+
+    nudged = rows.withColumn("total_subscribers", F.expr("explode(sequence(total_subscribers, total_subscribers + 1))"))
+    scored = ModelStore(spark, str(tmp_path / "models")).load().with_forecast(nudged)
+    for metric, pipeline in pipelines.items():
+        assert pipeline.transform(scored).where(~predicted_log(metric).eqNullSafe(F.col("prediction"))).isEmpty()
+
+    PipelineModel(pipelines["views"].stages[:1]).save(str(tmp_path / "treeless"))
+    with pytest.raises(ValueError, match="not a pipeline of boosted trees"):
+        MetricModels.adopt(spark, dict.fromkeys(METRICS, str(tmp_path / "treeless")))
+
+
 def test_scored_uploads(spark, sample_dir, index, walk_trees):
     scored = score_upload_stream(spark, sample_dir)
     assert len(scored.columns) == 29
@@ -123,9 +146,8 @@ def test_scored_uploads(spark, sample_dir, index, walk_trees):
     for metric in METRICS:
         assert list(found[f"predicted_{metric}_chosen"]) == as_counts(walk_trees(metric, found))
         for music, name in SCENARIOS.items():
-            assert list(found[f"predicted_{metric}_{name}"]) == as_counts(
-                walk_trees(metric, found.assign(music_track=music))
-            )
+            outputs = walk_trees(metric, found.assign(music_track=music))
+            assert list(found[f"predicted_{metric}_{name}"]) == as_counts(outputs)
     assert found["predicted_views_chosen"].rank().corr(found["total_subscribers"].rank()) > 0.5
 
 
@@ -135,9 +157,8 @@ def test_backfill(spark, sample_dir, walk_trees):
     assert found.groupby("video_id")["scenario"].agg(sorted).to_dict() == dict.fromkeys(videos.index, [0, 1, 2])
     assert found.eval("is_actual == (scenario == music_track)").all()
     for metric in METRICS:
-        assert list(found[f"predicted_{metric}"]) == as_counts(
-            walk_trees(metric, found.assign(music_track=found["scenario"]))
-        )
+        outputs = walk_trees(metric, found.assign(music_track=found["scenario"]))
+        assert list(found[f"predicted_{metric}"]) == as_counts(outputs)
 
 
 def test_channel_uplift_adds_up_the_index(spark, sample_dir, index):
@@ -146,14 +167,32 @@ def test_channel_uplift_adds_up_the_index(spark, sample_dir, index):
     for metric in METRICS:
         assert found.loc[metric, "n_uploads"].to_dict() == channels.size().to_dict()
         for name in SCENARIOS.values():
-            assert found.loc[metric, f"predicted_{name}"].to_dict() == channels[
-                f"predicted_{metric}_{name}"
-            ].sum().to_dict()
+            totals = channels[f"predicted_{metric}_{name}"].sum()
+            assert found.loc[metric, f"predicted_{name}"].to_dict() == totals.to_dict()
     assert (found.loc["views", "uplift_top"] > 1).mean() > 2 / 3
 
 
+def test_each_channels_plan_is_the_best_of_all_its_choices(spark, sample_dir, walk_trees):
+    videos = defined("classified_uploads", sample_dir).to_pandas().dropna(subset="channel_id")
+    latest = videos.sort_values(["published_at", "event_no"]).groupby("channel_id").tail(1)
+    choices = pd.concat(
+        latest.assign(ahead=ahead, day=latest["published_on"] + timedelta(ahead), music_track=music)
+        for ahead in range(1, 8)
+        for music in SCENARIOS
+    ).reset_index()
+    days = pd.to_datetime(choices["day"]).dt
+    choices = choices.assign(year=days.year, month=days.month, day_of_week=(days.weekday + 1) % 7 + 1)
+    found = planning.next_upload_plan(spark, sample_dir).toPandas().set_index(["metric", "channel_id"]).sort_index()
+    for metric in METRICS:
+        choices["predicted"] = as_counts(walk_trees(metric, choices))
+        best = choices.loc[choices.groupby("channel_id")["predicted"].idxmax(), ["day", "music_track", "predicted"]]
+        assert (found.loc[metric, ["day", "music_category", "predicted_best"]].to_numpy() == best.to_numpy()).all()
+        as_before = choices.query("ahead == 7 and music_track == music_category").set_index("channel_id")
+        assert found.loc[metric, "predicted_as_before"].to_dict() == as_before["predicted"].to_dict()
+
+
 def test_feature_importance(spark, sample_dir, trained):
-    usable = defined("checked_history", sample_dir).to_pandas().query("problem.isna()")
+    usable = usable_history(sample_dir)
     metrics = scenarios.model_feature_importance(spark, sample_dir).toPandas().sort_values("position").groupby("metric")
     assert set(metrics.groups) == set(METRICS)
     for metric, rows in metrics:
@@ -183,24 +222,21 @@ def test_explanations_equal_the_mean_gain_over_all_orders(spark, sample_dir, wal
 
 
 def test_live_predictions_beat_guessing_the_mean(spark, sample_dir, index):
-    measured = by_video("uploads", sample_dir).join(
-        by_video("readings", sample_dir).query("is_latest")[["read_at", "view_count"]]
-    )
+    latest = by_video("readings", sample_dir).query("is_latest")
+    measured = by_video("uploads", sample_dir).join(latest[["read_at", "view_count"]])
     settled = measured[measured["read_at"] - measured["published_at"] >= pd.Timedelta(days=7)]
     found = evaluation.prediction_vs_actual(spark, sample_dir).toPandas().set_index("video_id")
     assert found["actual_views"].to_dict() == settled["view_count"].to_dict()
-    assert list(found["predicted_views"]) == list(
-        index.toPandas().set_index("video_id").loc[found.index, "predicted_views_chosen"]
-    )
+    indexed = index.toPandas().set_index("video_id").loc[found.index]
+    assert list(found["predicted_views"]) == list(indexed["predicted_views_chosen"])
     assert rms(found["log_error"]) <= 0.85 * np.log1p(found["actual_views"]).std()
 
 
 def test_holdout_and_its_report(spark, sample_dir, tmp_path):
     videos = by_video("history_videos", sample_dir)
     is_new = videos["published_at"] > videos["published_at"].max() - pd.Timedelta(days=90)
-    found = evaluation.evaluate_holdout(
-        read_table(spark, sample_dir, "video_history"), str(tmp_path), FEW_TREES
-    ).toPandas()
+    history = read_table(spark, sample_dir, "video_history")
+    found = evaluation.evaluate_holdout(history, str(tmp_path), FEW_TREES).toPandas()
     report = read_published_table(spark, str(tmp_path)).toPandas().set_index("metric")
     for metric in METRICS:
         rows, labels = found[found["metric"] == metric].set_index("video_id"), np.log1p(videos[metric])
@@ -212,7 +248,7 @@ def test_holdout_and_its_report(spark, sample_dir, tmp_path):
 
 def test_tuning_saves_the_model_whose_error_it_reports(spark, odd_dir, tmp_path):
     history = read_table(spark, odd_dir, "video_history")
-    tried = records(evaluation.search_settings(history, str(tmp_path), depths=(2, 5), sizes=(2, 6)))
+    tried = records(tuning.search_settings(history, str(tmp_path), depths=(2, 5), sizes=(2, 6)))
     (best,) = (row for row in tried if row["is_best"])
     assert len(tried) == 4 and best["rmse"] == min(row["rmse"] for row in tried)
     saved = Path(VersionedFolder(spark, str(tmp_path)).location())
@@ -227,12 +263,10 @@ def test_dashboard_panels_follow_the_viewers_filter(index):
     days = pd.to_datetime(videos["published_at"], format="ISO8601", utc=True).dt.date
     first_day = sorted(days)[len(days) // 2]
     chosen = videos[(days >= first_day) & (videos["music_track"] > 0) & (videos["total_subscribers"] >= 500)]
-    panels = fill_panels(
-        index, ViewerFilter(first_day=first_day, music_categories=[1, 2], min_subscribers=500)
-    ).toPandas()
+    selection = ViewerFilter(first_day=first_day, music_categories=[1, 2], min_subscribers=500)
+    panels = fill_panels(index, selection).toPandas()
     whole = panels[panels["position"].isna()].groupby("panel")[["n_uploads", "predicted_likes_music_top"]].sum()
     assert whole.to_numpy().tolist() == [[len(chosen), chosen["predicted_likes_music_top"].sum()]] * 5
     leaders = panels[panels["panel"] == "top_channels"].sort_values("position")
-    assert list(leaders["bucket"]) == list(
-        chosen.groupby("channel_id")["predicted_views_chosen"].sum().nlargest(10).index
-    )
+    most_viewed = chosen.groupby("channel_id")["predicted_views_chosen"].sum().nlargest(10)
+    assert list(leaders["bucket"]) == list(most_viewed.index)

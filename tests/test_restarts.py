@@ -16,14 +16,16 @@ from tunelift.sources.replay import Replay
 from tunelift.sources.tables import read_table, read_tables
 from tunelift.sources.topics import FolderTopic
 from tunelift.storage.versions import read_published_table
-from tunelift.streaming import collector, dedup, fresh_chart, quarantine, relay, sessions, trends, upload_index, views
+from tunelift.streaming import collector, dedup, fresh_chart, quarantine, relay, sessions, trends, upload_index
+from tunelift.streaming.first_day import open_first_days, start_first_day_metrics
+from tunelift.streaming.milestones import open_milestones, start_milestones
 
 KEYED_JOBS = {
     "stream_latest_upload": (collector.start_latest_uploads, collector.open_latest_uploads, "search_responses"),
     "stream_channel_trend": (trends.start_channel_trend, trends.open_channel_days, "upload_events"),
     "stream_trending_tracks": (trends.start_trending_tracks, trends.open_trending_tracks, "upload_events"),
-    "stream_view_milestones": (views.start_milestones, views.open_milestones, "video_stats"),
-    "stream_first_day_metrics": (views.start_first_day_metrics, views.open_first_days, "upload_events", "video_stats"),
+    "stream_view_milestones": (start_milestones, open_milestones, "video_stats"),
+    "stream_first_day_metrics": (start_first_day_metrics, open_first_days, "upload_events", "video_stats"),
 }
 
 
@@ -73,9 +75,8 @@ def test_each_video_passes_once_from_the_first_batch_that_holds_it(spark, odd_di
     assert_same_rows(passed, events.filter(pc.field("event_no").isin(passed["event_no"])))
     batch_of = {row["event_no"]: at for at in range(PIECES) for row in records(inbox.piece("upload_events", at))}
     arrivals = sorted(((row["video_id"], batch_of[row["event_no"]]) for row in records(events)), reverse=True)
-    assert sorted(
-        (row["video_id"], batch_of[row["event_no"]]) for row in records(passed)
-    ) == sorted(dict(arrivals).items())
+    passed_in = [(row["video_id"], batch_of[row["event_no"]]) for row in records(passed)]
+    assert sorted(passed_in) == sorted(dict(arrivals).items())
 
 
 def test_relay_strips_the_envelope_and_keeps_all_else(spark, odd_dir, inbox, tmp_path):

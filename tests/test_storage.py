@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.comparison import frame
+from tunelift.storage.index import SearchIndex
 from tunelift.storage.keyed_table import KeyedTable
-from tunelift.storage.search_index import SearchIndex
 from tunelift.storage.versions import CommitLog, VersionedFolder, publish_table, read_published_table
 from tunelift.storage.workspace import SHARED_FOLDER_SETTING, materialized, shared_folder
 
@@ -89,8 +89,5 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_search_index_identifies_and_versions_its_documents(spark):
     options = SearchIndex(spark, "shorts", "search.example").write_options()
-    assert (
-        options["es.resource"],
-        options["es.mapping.id"],
-        options["es.mapping.version"],
-    ) == ("shorts", "video_id", "event_no")
+    assert options["es.resource"] == "shorts"
+    assert (options["es.mapping.id"], options["es.mapping.version"]) == ("video_id", "event_no")

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tunelift.functions import ColumnOrName, as_column
 
+# A 95% interval reaches this many standard errors to either side.
+Z_95 = 1.96
+
 
 def parse_count(text: ColumnOrName) -> Column:
     """The count written as 1 to 18 ASCII digits."""
@@ -41,3 +44,8 @@ def interactions(likes: ColumnOrName, comments: ColumnOrName) -> Column:
 def varies(number: ColumnOrName) -> Column:
     """Aggregate: whether a group holds two different values. Exact, unlike a test of the variance."""
     return F.min(number) < F.max(number)
+
+
+def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
+    """Aggregate over rows without nulls: Pearson's correlation, null if a side is constant, where ``corr`` fails."""
+    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))

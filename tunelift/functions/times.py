@@ -54,17 +54,26 @@ def floor_instant(instant: ColumnOrName, seconds: int) -> Column:
     return F.timestamp_seconds(elapsed - F.pmod(elapsed, F.lit(seconds)))
 
 
+def instant_at(micros: int | None) -> Column:
+    """A constant moment, given in microseconds from the epoch so that no local time zone comes into it."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed microseconds, unaffected by daylight saving time."""
     return F.unix_micros(end) - F.unix_micros(start)
 
 
-def calendar_fields(instant: ColumnOrName) -> dict[str, Column]:
-    """UTC ``year``, ``month`` and ``day_of_week`` (1 is Sunday)."""
-    day = utc_date(instant)
+def day_fields(day: ColumnOrName) -> dict[str, Column]:
+    """``year``, ``month`` and ``day_of_week`` (1 is Sunday) of a date."""
     return {"year": F.year(day), "month": F.month(day), "day_of_week": F.dayofweek(day)}
 
 
+def calendar_fields(instant: ColumnOrName) -> dict[str, Column]:
+    """The ``day_fields`` of a moment in UTC."""
+    return day_fields(utc_date(instant))
+
+
 def clock_fields(instant: ColumnOrName) -> dict[str, Column]:
     """UTC ``hour``, ``minute`` and whole ``second``."""
     of_day = F.pmod(F.unix_seconds(instant), F.lit(DAY_SECONDS))

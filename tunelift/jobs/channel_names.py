@@ -37,6 +37,11 @@ def name_versions(names: DataFrame) -> DataFrame:
     )
 
 
+def open_name_versions(spark: SparkSession, table_dir: str) -> KeyedTable:
+    """The table that ``merge_lookups`` keeps."""
+    return KeyedTable(spark, f"{table_dir}/versions", ["channel_id", "version_no"])
+
+
 def merge_lookups(channel_responses: DataFrame, table_dir: str) -> DataFrame:
     """Merge new, late or repeated lookups into the stored versions and return all of them.
 
@@ -45,7 +50,7 @@ def merge_lookups(channel_responses: DataFrame, table_dir: str) -> DataFrame:
     """
     spark = channel_responses.sparkSession
     lookups = KeyedTable(spark, f"{table_dir}/lookups", ["channel_id", "run_id"])
-    versions = KeyedTable(spark, f"{table_dir}/versions", ["channel_id", "version_no"])
+    versions = open_name_versions(spark, table_dir)
     named = channel_lookups(channel_responses).where("channel_name IS NOT NULL")
     lookups.upsert(named.select("channel_id", *_ORDER, nfc("channel_name").alias("channel_name")))
     versions.upsert(name_versions(lookup(lookups.read(), named.select("channel_id").distinct(), ["channel_id"])))

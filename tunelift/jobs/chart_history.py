@@ -10,7 +10,7 @@ from tunelift.sources.tables import read_table, read_tables
 from tunelift.storage.keyed_table import KeyedTable
 from tunelift.storage.workspace import materialized, scratch_path
 
-_KEY = ["spotify_id", "country", "snapshot_date"]
+_KEY = ["snapshot_date", "country", "spotify_id"]
 _NEWEST_BY = ["delivered_at", "line_no"]
 
 
@@ -53,9 +53,8 @@ def merge_deliveries(history: KeyedTable, chart_updates: DataFrame, quarantine:
     delivered = ranked_records(accepted_records(screen_deliveries(chart_updates, quarantine)))
     touched = F.col("snapshot_date").between(*delivered.agg(F.min("snapshot_date"), F.max("snapshot_date")).first())
     stored = history.read()
-    changes = last_per_key(delivered, _KEY, _NEWEST_BY).join(
-        stored.where(touched).select(*_KEY, "action"), _KEY, "left"
-    )
+    earlier = stored.where(touched).select(*_KEY, "action")
+    changes = last_per_key(delivered, _KEY, _NEWEST_BY).join(earlier, _KEY, "left")
     action = F.when(F.col("action").isin("kept", "updated"), "updated").otherwise("inserted")
     history.upsert(changes.withColumn("action", action).select(*stored.columns))
 
@@ -67,4 +66,4 @@ def merge_chart_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     history = open_chart_history(spark, scratch_path(spark, "chart-history"))
     start_history(history, records)
     merge_deliveries(history, chart_updates, open_line_quarantine(spark, scratch_path(spark, "rejected-lines")))
-    return history.read().select(*_KEY, "name", "daily_rank", "popularity", "action")
+    return history.read().select("spotify_id", "country", "snapshot_date", "name", "daily_rank", "popularity", "action")

@@ -15,9 +15,10 @@ from tunelift.records.responses import Responses
 from tunelift.session import run_together
 from tunelift.sources.tables import read_tables
 from tunelift.sources.topics import FolderTopic, follow_event_log
+from tunelift.storage.index import open_index
 from tunelift.storage.workspace import scratch_path
 from tunelift.streaming.relay import start_relay
-from tunelift.streaming.scoring import open_index, start_scoring
+from tunelift.streaming.scoring import start_scoring
 
 
 class Outputs:
@@ -61,8 +62,7 @@ def run_all_stages(
 @report
 def responses_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the landed responses to the index of scored shorts."""
-    index = run_all_stages(spark, data_dir, scratch_path(spark, "stages"))
-    described = [
+    return run_all_stages(spark, data_dir, scratch_path(spark, "stages")).select(
         "video_id",
         "channel_id",
         "title",
@@ -70,5 +70,5 @@ def responses_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_subscribers",
         "music_track_title",
         "music_track",
-    ]
-    return index.select(*described, *(f"predicted_{metric}_chosen" for metric in METRICS))
+        *(f"predicted_{metric}_chosen" for metric in METRICS),
+    )

@@ -1,12 +1,15 @@
 """Keeping the stored music categories in step with the chart."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunelift.catalog import report
 from tunelift.records.charts import accepted_records, current_titles, parse_chart_lines
 from tunelift.records.events import TRACK
-from tunelift.records.music import read_classified_uploads, with_music_category
+from tunelift.records.history import METRICS
+from tunelift.records.music import NO_MUSIC, SCENARIOS, read_classified_uploads, with_music_category
 from tunelift.sources.tables import read_tables
+from tunelift.storage.index import Index
 from tunelift.storage.keyed_table import KeyedTable
 from tunelift.storage.workspace import materialized, scratch_path
 
@@ -18,23 +21,43 @@ def store_classified(classified: DataFrame, path: str) -> KeyedTable:
     return table
 
 
+def _stale(classified: DataFrame, titles: DataFrame) -> DataFrame:
+    """The uploads whose ``music_category`` under the titles differs from the one they had, now ``old_category``."""
+    tracks = classified.where("has_track").withColumnRenamed("music_category", "old_category")
+    return materialized(with_music_category(tracks, titles).where("music_category != old_category"))
+
+
 def reclassify(table: KeyedTable, titles: DataFrame) -> DataFrame:
     """Rewrite only the stored uploads whose category differs under the new titles, and return those changes."""
     stored = table.read()
-    judged = with_music_category(stored.where("has_track").withColumnRenamed("music_category", "old_category"), titles)
-    stale = materialized(judged.where("music_category != old_category"))
+    stale = _stale(stored, titles)
     table.upsert(stale.select(*stored.columns))
     return stale.selectExpr(
         "video_id", "title_normalized AS track_title", "old_category", "music_category AS new_category"
     )
 
 
+def reclassify_scores(index: Index, titles: DataFrame) -> None:
+    """Do the same in the index of scored uploads. It holds every scenario, so nothing is predicted again."""
+    stored = index.read()
+    classified = stored.selectExpr(
+        "*",
+        "music_track_title AS track_title",
+        "music_track AS music_category",
+        f"music_track != {NO_MUSIC} AS has_track",
+    )
+    corrected = {"music_track": F.col("music_category")}
+    for metric in METRICS:
+        scenarios = F.array(*(f"predicted_{metric}_{name}" for name in SCENARIOS.values()))
+        corrected[f"predicted_{metric}_chosen"] = F.get(scenarios, "music_category")
+    index.upsert(_stale(classified, titles).withColumns(corrected).select(*stored.columns))
+
+
 @report
 def reclassify_after_chart_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and correct the uploads whose music category has gone stale with the newly delivered charts."""
     chart_updates, markets = read_tables(spark, data_dir, "chart_updates", "markets")
     table = store_classified(read_classified_uploads(spark, data_dir), scratch_path(spark, "classified-uploads"))
-    delivered = accepted_records(parse_chart_lines(chart_updates)).select(
-        "line_no", "spotify_id", "name", "country", "snapshot_date"
-    )
-    return reclassify(table, current_titles(materialized(delivered), markets))
+    delivered = accepted_records(parse_chart_lines(chart_updates))
+    records = materialized(delivered.select("line_no", "spotify_id", "name", "country", "snapshot_date"))
+    return reclassify(table, current_titles(records, markets))

@@ -1,34 +1,25 @@
 """How well the models predict videos they have not seen."""
 
-import math
-from collections.abc import Sequence
-from dataclasses import asdict
-from functools import partial
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
 from tunelift.functions.times import calendar_fields, utc_date, week_start
-from tunelift.models.boosting import TrainingCells, TreeSettings
+from tunelift.models.boosting import TreeSettings
 from tunelift.models.metric_models import MetricModels, predicted_count, predicted_log
 from tunelift.models.training import saved_models
 from tunelift.records.history import FEATURES, METRICS, history_videos, split_newest
 from tunelift.records.music import read_classified_uploads
 from tunelift.records.readings import measured_after
-from tunelift.session import run_together
 from tunelift.sources.tables import read_table
-from tunelift.storage import folders
-from tunelift.storage.versions import VersionedFolder, publish_table
+from tunelift.storage.versions import publish_table
 from tunelift.storage.workspace import checkpointed, materialized, scratch_path
 
 
 def hold_out_newest(video_history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Features and counts of the videos to learn from, and of those of the last 90 days."""
-    return split_newest(
-        materialized(history_videos(video_history).select("video_id", "published_at", *FEATURES, *METRICS))
-    )
+    videos = history_videos(video_history).select("video_id", "published_at", *FEATURES, *METRICS)
+    return split_newest(materialized(videos))
 
 
 def predict_holdout(video_history: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -74,57 +65,6 @@ def evaluate_models_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_holdout(read_table(spark, data_dir, "video_history"), scratch_path(spark, "holdout-report"))
 
 
-def search_settings(
-    video_history: DataFrame, model_dir: str, depths: Sequence[int] = (3, 5, 7), sizes: Sequence[int] = (25, 50, 100)
-) -> DataFrame:
-    """The held-out error of the views model for each depth and number of trees; the best model is published.
-
-    The first trees of a boosted model are themselves the smaller model, so each depth is fitted once.
-    """
-    spark = video_history.sparkSession
-    training, held_out = hold_out_newest(video_history)
-    cells = TrainingCells(training, ["views"])
-    labelled = held_out.withColumn("label", F.log1p("views")).withColumn("weight", F.lit(1.0))
-    vectors = PipelineModel([cells.binner, cells.assembler]).transform(labelled)
-    mean = training.agg(F.avg(F.log1p("views"))).first()[0]
-    n_validation, baseline = labelled.agg(F.count("*"), F.sqrt(F.avg(F.pow(F.col("label") - mean, 2)))).first()
-
-    largest = [TreeSettings(max(sizes), depth) for depth in depths]
-    fitted = dict(zip(largest, run_together(spark, *(partial(cells.fit, "views", settings) for settings in largest))))
-    errors = {}
-    for settings, model in fitted.items():
-        squared = model.stages[-1].evaluateEachIteration(vectors, "squared")
-        errors |= {TreeSettings(size, settings.max_depth): math.sqrt(squared[size - 1]) for size in sizes}
-    best = min(errors, key=lambda settings: (errors[settings], settings.n_trees, settings.max_depth))
-
-    def save_best(path: str) -> None:
-        (fitted.get(best) or cells.fit("views", best)).save(f"{path}/views")
-        folders.create_note(spark, f"{path}/settings.json", asdict(best))
-
-    VersionedFolder(spark, model_dir).publish(save_best)
-    return spark.createDataFrame(
-        [
-            (
-                settings.max_depth,
-                settings.n_trees,
-                cells.n_rows["views"],
-                n_validation,
-                baseline,
-                error,
-                settings == best,
-            )
-            for settings, error in errors.items()
-        ],
-        "max_depth int, n_trees int, n_training bigint, n_validation bigint, baseline_rmse double, rmse double, is_best boolean",
-    )
-
-
-@report
-def tune_views_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare tree depths and numbers of trees for the views model, and pick the best setting."""
-    return search_settings(read_table(spark, data_dir, "video_history"), scratch_path(spark, "tuned-model"))
-
-
 def monitor_predictions(
     classified: DataFrame, video_stats: DataFrame, models: MetricModels, report_dir: str
 ) -> DataFrame:

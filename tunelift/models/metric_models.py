@@ -1,25 +1,30 @@
 """The views, likes and comments models: fitted, stored and applied together."""
 
+import math
+import re
 from collections.abc import Mapping
 from functools import cached_property, lru_cache, partial
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelift.models.boosting import BINNED, TrainingCells, TreeSettings
 from tunelift.operators.grids import grid
-from tunelift.records.history import METRICS
+from tunelift.records.history import FEATURES, METRICS
 from tunelift.records.music import SCENARIOS
 from tunelift.session import run_together
 from tunelift.storage.versions import VersionedFolder
 from tunelift.storage.workspace import checkpointed
 
 _SITUATION = ("total_subscribers", "year", "month", "day_of_week")
+_MAX_STEPS = 100
 
 
 class MetricModels:
-    """One Spark ML model per metric, all over the same bins."""
+    """One Spark ML model per metric."""
 
     def __init__(self, spark: SparkSession, pipelines: Mapping[str, PipelineModel]):
         self.spark = spark
@@ -38,6 +43,22 @@ class MetricModels:
         loaded = run_together(spark, *(partial(PipelineModel.load, f"{path}/{metric}") for metric in METRICS))
         return cls(spark, dict(zip(METRICS, loaded)))
 
+    @classmethod
+    def adopt(cls, spark: SparkSession, paths: Mapping[str, str]) -> "MetricModels":
+        """Read each metric's model from a Spark ML pipeline that was fitted elsewhere.
+
+        A pipeline must assemble the five features, in their order, for boosted trees that predict ln(count + 1).
+        """
+        pipelines = {metric: PipelineModel.load(paths[metric]) for metric in METRICS}
+        for metric, pipeline in pipelines.items():
+            kinds = [type(stage) for stage in pipeline.stages]
+            if kinds != [VectorAssembler, GBTRegressionModel] or pipeline.stages[0].getInputCols() != list(FEATURES):
+                raise ValueError(f"{paths[metric]} is not a pipeline of boosted trees over {', '.join(FEATURES)}")
+        models = cls(spark, pipelines)
+        if any(len(edges) >= _MAX_STEPS for edges in models._inner_edges.values()):
+            raise ValueError(f"the three models together must split each feature at under {_MAX_STEPS} values")
+        return models
+
     def save(self, path: str) -> None:
         """Write each model to ``<path>/<metric>`` in Spark ML's own format."""
         run_together(self.spark, *(partial(model.save, f"{path}/{metric}") for metric, model in self.pipelines.items()))
@@ -46,20 +67,26 @@ class MetricModels:
         """Add a struct with every prediction under every music scenario; see ``predicted_log`` and ``predicted_count``.
 
         Rows need total_subscribers, year, month and day_of_week, unless ``fixed`` gives a value for
-        all of them. No tree is walked per row: the outputs of the at most 32 * 32 * 12 * 7 binned
-        situations are computed once and broadcast.
+        all of them. No tree is walked per row: the models tell only so many situations apart, at
+        most 32 * 32 * 12 * 7, or 100 * 100 * 12 * 7 if adopted. Their outputs are computed once and broadcast.
         """
-        return rows.withColumn("_situation", self._situation(fixed)).join(
-            F.broadcast(self._forecasts.toDF("_situation", name)), "_situation", "left"
-        ).drop("_situation")
+        forecasts = F.broadcast(self._forecasts.toDF("_situation", name))
+        situated = rows.withColumn("_situation", self._situation(fixed))
+        return situated.join(forecasts, "_situation", "left").drop("_situation")
 
+    @cached_property
     def _inner_edges(self) -> dict[str, list[float]]:
-        binner = next(iter(self.pipelines.values())).stages[0]
-        return {name: list(edges)[1:-1] for name, edges in zip(BINNED, binner.getSplitsArray())}
+        """For subscribers and year, the values at which some model's output may step."""
+        first_stage = next(iter(self.pipelines.values())).stages[0]
+        if isinstance(first_stage, Bucketizer):
+            return {name: list(edges)[1:-1] for name, edges in zip(BINNED, first_stage.getSplitsArray())}
+        trees = "".join(pipeline.stages[-1].toDebugString for pipeline in self.pipelines.values())
+        limits = {name: re.findall(rf"feature {FEATURES.index(name)} <= (\S+)\)", trees) for name in BINNED}
+        return {name: sorted({math.floor(float(limit)) + 1.0 for limit in limits[name]}) for name in BINNED}
 
     def _situation(self, fixed: Mapping[str, int]) -> Column:
         """The bins of the four features other than music, two decimal digits each, as one number."""
-        edges = self._inner_edges()
+        edges = self._inner_edges
         code = "0"
         for name in _SITUATION:
             value = fixed.get(name, name)
@@ -71,7 +98,7 @@ class MetricModels:
 
     @cached_property
     def _forecasts(self) -> DataFrame:
-        one_per_bin = {name: [-1.0, *edges] for name, edges in self._inner_edges().items()}
+        one_per_bin = {name: [-1.0, *edges] for name, edges in self._inner_edges.items()}
         cells = grid(self.spark, **one_per_bin, month=range(1, 13), day_of_week=range(1, 8), music_track=SCENARIOS)
         fields = []
         for metric, model in self.pipelines.items():

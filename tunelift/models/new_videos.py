@@ -55,11 +55,8 @@ def predict_ranges(training: DataFrame, videos: DataFrame, coverage: float = 0.8
     def as_views(log_views: Column) -> Column:
         return F.expm1(F.least(F.greatest(log_views, F.lit(0.0)), F.lit(math.log(2**63))))
 
-    return videos.withColumns(terms).select(
-        "video_id", F.col("views").alias("actual_views"), *(
-            as_views(estimate + by).alias(name) for name, by in offsets.items()
-        )
-    )
+    bounds = (as_views(estimate + offset).alias(name) for name, offset in offsets.items())
+    return videos.withColumns(terms).select("video_id", F.col("views").alias("actual_views"), *bounds)
 
 
 @report
@@ -84,9 +81,8 @@ def predict_virality(video_history: DataFrame) -> DataFrame:
     features = [*texts, *terms]
     examples = videos.selectExpr("video_id", "published_at", "views > total_subscribers AS went_viral", *features)
     training, held_out = split_newest(materialized(examples))
-    return held_out.select(
-        "video_id", "went_viral", fit_probability(training, features, "went_viral").alias("probability")
-    )
+    probability = fit_probability(training, features, "went_viral")
+    return held_out.select("video_id", "went_viral", probability.alias("probability"))
 
 
 @report

@@ -55,6 +55,27 @@ def cluster_songs_by_sound(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_songs(read_table(spark, data_dir, "chart_entries"))
 
 
+def _with_surroundings(placed: DataFrame, days: int) -> DataFrame:
+    """Add the ``depth`` of a placing's chart, the song's reach then and just before, and whether it ``is_decided``.
+
+    It is if the country has a chart ``days`` later.
+    """
+    by_day = F.unix_date("snapshot_date")
+    chart_later = Window.partitionBy("country").orderBy(by_day).rangeBetween(days, days)
+    charts = (
+        placed.groupBy("country", "snapshot_date")
+        .agg(F.max("daily_rank").alias("depth"))
+        .withColumn("is_decided", F.count("*").over(chart_later) > 0)
+    )
+    song_before = Window.partitionBy("spotify_id").orderBy(by_day).rangeBetween(-days, -1)
+    reach = (
+        placed.groupBy("spotify_id", "snapshot_date")
+        .agg(F.count("*").alias("n_countries"))
+        .withColumn("countries_before", F.avg("n_countries").over(song_before))
+    )
+    return lookup(lookup(placed, charts, ["country", "snapshot_date"]), reach, ["spotify_id", "snapshot_date"])
+
+
 def forecast_survival(records: DataFrame, days: int = 7) -> DataFrame:
     """For the placings ``days`` before the latest chart, the chance of still being placed in it, and the outcome.
 
@@ -63,11 +84,6 @@ def forecast_survival(records: DataFrame, days: int = 7) -> DataFrame:
     """
     placed = checkpointed(placings(records).select("spotify_id", "country", "snapshot_date", "daily_rank"))
     forecast_day = (placed.agg(F.max("snapshot_date")).first()[0] or date.max) - timedelta(days)
-    by_day = F.unix_date("snapshot_date")
-    charts = placed.groupBy("country", "snapshot_date").agg(F.max("daily_rank").alias("depth"))
-    is_charted_later = F.count("*").over(Window.partitionBy("country").orderBy(by_day).rangeBetween(days, days)) > 0
-    reach = placed.groupBy("spotify_id", "snapshot_date").agg(F.count("*").alias("n_countries"))
-    song_before = Window.partitionBy("spotify_id").orderBy(by_day).rangeBetween(-days, -1)
 
     stay = Window.partitionBy("spotify_id", "country").orderBy("day_no")
     standing = F.col("daily_rank") / F.col("depth")
@@ -79,22 +95,14 @@ def forecast_survival(records: DataFrame, days: int = 7) -> DataFrame:
         "log_countries": F.log("n_countries"),
         "spreading": or_zero(F.log(F.col("n_countries") / F.col("countries_before"))),
     }
-    with_chart = lookup(placed, charts.withColumn("is_decided", is_charted_later), ["country", "snapshot_date"])
-    with_reach = lookup(
-        with_chart, reach.withColumn("countries_before", F.avg("n_countries").over(song_before)), [
-            "spotify_id",
-            "snapshot_date",
-        ]
-    )
     stayed = F.count("*").over(stay.rangeBetween(days, days)) > 0
-    examples = materialized(with_reach.withColumn("day_no", by_day).withColumns({**features, "stayed": stayed}))
+    described = _with_surroundings(placed, days).withColumn("day_no", F.unix_date("snapshot_date"))
+    examples = materialized(described.withColumns({**features, "stayed": stayed}))
 
     past = examples.where(F.col("is_decided") & (F.col("snapshot_date") <= forecast_day - timedelta(days)))
-    return examples.where(F.col("snapshot_date") == forecast_day).select(
-        "spotify_id", "country", "daily_rank", "stayed", fit_probability(
-            past, list(features), "stayed"
-        ).alias("probability")
-    )
+    probability = fit_probability(past, list(features), "stayed")
+    asked = examples.where(F.col("snapshot_date") == forecast_day)
+    return asked.select("spotify_id", "country", "daily_rank", "stayed", probability.alias("probability"))
 
 
 @report

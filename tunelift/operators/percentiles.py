@@ -1,4 +1,4 @@
-"""Exact percentiles and ranks without gathering a group's values in one place.
+"""Exact percentiles without gathering a group's values in one place.
 
 Spark's ``percentile`` holds every distinct value of a group in one buffer. Here equal values are
 counted and placed by a running count, after which a percentile is an ordinary aggregate.
@@ -12,15 +12,9 @@ from pyspark.sql import functions as F
 from tunelift.operators.ordered import sum_before, sum_overall, with_running
 
 
-def ranked_histogram(
-    rows: DataFrame, keys: Sequence[str], column: str, weight: str | None = None, **aggregates: Column
-) -> DataFrame:
-    """One row per group and non-null value: ``n_equal``, ``n_below``, the group's ``n_all`` and any aggregates.
-
-    ``weight`` names a column that says how many times each row counts.
-    """
-    size = F.sum(weight) if weight else F.count("*")
-    named = (aggregate.alias(name) for name, aggregate in {"n_equal": size, **aggregates}.items())
+def ranked_histogram(rows: DataFrame, keys: Sequence[str], column: str, **aggregates: Column) -> DataFrame:
+    """One row per group and non-null value: ``n_equal``, ``n_below``, the group's ``n_all`` and any aggregates."""
+    named = (aggregate.alias(name) for name, aggregate in {"n_equal": F.count("*"), **aggregates}.items())
     histogram = rows.where(F.isnotnull(column)).groupBy(*keys, column).agg(*named)
     return with_running(histogram, keys, [column], n_below=sum_before("n_equal"), n_all=sum_overall("n_equal"))
 
@@ -34,8 +28,3 @@ def percentile(column: str, fraction: float) -> Column:
     position = (F.col("n_all") - 1) * float(fraction)
     lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
     return lower + (upper - lower) * F.max(position - F.floor(position))
-
-
-def centred_rank() -> Column:
-    """For a row of ``ranked_histogram``: the mean rank of its value, less the mean of all ranks."""
-    return F.expr("n_below + (n_equal - n_all) / 2")

@@ -65,9 +65,8 @@ def top_artists_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_countries(records: DataFrame) -> DataFrame:
     """For every two countries that share a song: how many they share, and how often each had it first."""
-    entries = ranked_records(records).groupBy("spotify_id", "country").agg(
-        F.min(F.unix_date("snapshot_date")).alias("day")
-    )
+    first_day = F.min(F.unix_date("snapshot_date")).alias("day")
+    entries = checkpointed(ranked_records(records).groupBy("spotify_id", "country").agg(first_day))
     sizes = entries.groupBy("country").count()
     pairs = count_shared_items(entries, item="spotify_id", member="country", arrival="day")
     for side in ("a", "b"):

@@ -87,9 +87,8 @@ def find_title_changes(placed: DataFrame) -> DataFrame:
     day, expiry = F.col("day"), F.date_add("day", 2)
     entered = F.when(F.date_add(F.lag("day").over(by_day), 2) >= day, None).otherwise(day)
     left = F.when(F.lead("day").over(by_day) <= expiry, None).otherwise(expiry)
-    changes = charted.select("title", entered.alias("entered"), left.alias("left")).unpivot(
-        "title", None, "change", "day"
-    )
+    borders = charted.select("title", entered.alias("entered"), left.alias("left"))
+    changes = borders.unpivot("title", ["entered", "left"], "change", "day")
     return changes.where(day <= charted.agg(F.max("day")).scalar()).select("title", "day", "change")
 
 

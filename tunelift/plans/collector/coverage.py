@@ -16,7 +16,7 @@ from tunelift.records.responses import (
     published_during_run,
     recognitions,
     run_starts,
-    sightings,
+    sighted_videos,
     succeeded,
 )
 from tunelift.sources.tables import read_tables
@@ -24,12 +24,11 @@ from tunelift.sources.tables import read_tables
 
 def find_missed_uploads(search_responses: DataFrame, channel_responses: DataFrame) -> DataFrame:
     """New videos that polls listed, but never in first place, where the collector looks."""
-    items = F.expr("posexplode(items.id.videoId) AS (place, video_id)")
     behind = (
         search_responses.where(succeeded())
-        .select(
-            "poll_id", "run_id", "channel_id", "polled_at", F.col("items.snippet.publishedAt").alias("times"), items
-        )
+        .withColumns({"ids": F.col("items.id.videoId"), "times": F.col("items.snippet.publishedAt")})
+        .where("size(ids) > 1")
+        .selectExpr("poll_id", "run_id", "channel_id", "polled_at", "times", "posexplode(ids) AS (place, video_id)")
         .where("place > 0 AND video_id != ''")
         .withColumn("published_at", parse_instant(F.get("times", "place")))
     )
@@ -43,11 +42,8 @@ def find_missed_uploads(search_responses: DataFrame, channel_responses: DataFram
             F.count_distinct("poll_id").alias("n_polls"),
         )
     )
-    in_first_place = sightings(search_responses).groupBy("run_id", "video_id").agg(
-        F.max("published_at").alias("published_at")
-    )
-    noticed = published_during_run(in_first_place, channel_responses).select("video_id").distinct()
-    return listed.join(noticed, "video_id", "left_anti")
+    noticed = published_during_run(sighted_videos(search_responses), channel_responses)
+    return listed.join(noticed.select("video_id").distinct(), "video_id", "left_anti")
 
 
 @report
@@ -58,15 +54,10 @@ def missed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_latency(search_responses: DataFrame, channel_responses: DataFrame) -> DataFrame:
     """Per channel, exact percentiles of the seconds between a new video's publication and its first sighting."""
-    first_in_run = (
-        sightings(search_responses)
-        .groupBy("run_id", "channel_id", "video_id", "published_at")
-        .agg(F.min("polled_at").alias("noticed_at"))
-    )
     waits = (
-        published_during_run(first_in_run, channel_responses)
+        published_during_run(sighted_videos(search_responses), channel_responses)
         .groupBy("channel_id", "video_id")
-        .agg((F.min(micros_between("published_at", "noticed_at")) / SECOND_MICROS).alias("seconds"))
+        .agg((F.min(micros_between("published_at", "seen_at")) / SECOND_MICROS).alias("seconds"))
     )
     return (
         ranked_histogram(waits, ["channel_id"], "seconds", n_prompt=F.count_if(F.col("seconds") <= POLL_SECONDS))
@@ -89,13 +80,8 @@ def detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_stages(responses: Responses) -> DataFrame:
     """Per day of first sighting, the videos that were seen, new, measured and short, and what music the shorts have."""
-    in_run = (
-        sightings(responses.search_responses)
-        .groupBy("run_id", "video_id")
-        .agg(F.min("polled_at").alias("seen_at"), F.max("published_at").alias("published_at"))
-    )
     videos = (
-        lookup(in_run, run_starts(responses.channel_responses), ["run_id"], "left")
+        lookup(sighted_videos(responses.search_responses), run_starts(responses.channel_responses), ["run_id"], "left")
         .groupBy("video_id")
         .agg(F.min("seen_at").alias("seen_at"), F.expr("bool_or(published_at > started_at) AS is_new"))
         .join(latest_responses(lengths(responses.video_responses)), "video_id", "left")

@@ -1,29 +1,45 @@
 """The sequence of a collector run's polls: changes, outages and the request quota."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
-from tunelift.functions.times import utc_date
+from tunelift.functions.numbers import varies
+from tunelift.functions.times import HOUR_SECONDS, floor_instant, utc_date
 from tunelift.operators.joins import lookup
 from tunelift.operators.ordered import sum_before, with_previous, with_running
 from tunelift.records.responses import published_during_run, refused, sightings, succeeded
 from tunelift.sources.tables import read_table, read_tables
+from tunelift.storage.workspace import checkpointed, materialized
 
 POLL_ORDER = ["polled_at", "poll_id"]
 DAILY_QUOTA, POLL_COST, LOOKUP_COST = 10_000, 100, 1
 
+_SLOT_SECONDS = 600
+
+
+def _eventful(polls: DataFrame, outcome: Column) -> DataFrame:
+    """The distinct polls that can mark a change of ``outcome``, so that only those have to be put in order.
+
+    Of ten minutes in which all polls of a run have the same outcome, only the earliest stay.
+    """
+    slotted = polls.withColumn("slot", floor_instant("polled_at", _SLOT_SECONDS))
+    slots = slotted.groupBy("run_id", "slot").agg(
+        varies(F.xxhash64(outcome)).alias("is_mixed"), F.min("polled_at").alias("first_at")
+    )
+    kept = lookup(slotted, slots, ["run_id", "slot"]).where("is_mixed OR polled_at = first_at")
+    return kept.select(*polls.columns).distinct()
+
 
 def detect_changes(search_responses: DataFrame, channel_responses: DataFrame) -> DataFrame:
     """The sightings of new videos that differ from their run's previous one: A, A, B, A gives A, B, A."""
     new = published_during_run(sightings(search_responses), channel_responses)
-    polls = new.select("poll_id", "run_id", "polled_at", "video_id").distinct()
+    polls = _eventful(new.select("poll_id", "run_id", "polled_at", "video_id"), F.col("video_id"))
     compared = with_previous(polls, ["run_id"], POLL_ORDER, "video_id", "previous_video_id")
-    changes = compared.where("NOT video_id <=> previous_video_id")
+    changes = checkpointed(compared.where("NOT video_id <=> previous_video_id"))
     firsts = changes.groupBy("run_id", "video_id").agg(F.min_by("poll_id", F.struct(*POLL_ORDER)).alias("first_id"))
-    return lookup(changes, firsts, ["run_id", "video_id"]).selectExpr(
-        *changes.columns, "poll_id != first_id AS is_repeat"
-    )
+    with_first = lookup(changes, firsts, ["run_id", "video_id"])
+    return with_first.selectExpr(*changes.columns, "poll_id != first_id AS is_repeat")
 
 
 @report
@@ -39,8 +55,10 @@ def find_outages(search_responses: DataFrame, min_failures: int = 3) -> DataFram
     """
     polls = search_responses.select(
         "run_id", *POLL_ORDER, "channel_id", succeeded().alias("succeeded"), refused().alias("refused")
-    ).distinct()
-    numbered = with_running(polls, ["run_id"], POLL_ORDER, stretch=sum_before(F.col("succeeded").cast("int")))
+    )
+    # Every failure is counted, so each is an outcome of its own.
+    telling = _eventful(polls, F.when(~F.col("succeeded"), F.col("poll_id")))
+    numbered = with_running(telling, ["run_id"], POLL_ORDER, stretch=sum_before(F.col("succeeded").cast("int")))
     stretches = numbered.groupBy("run_id", "stretch").agg(
         F.min(F.struct(*POLL_ORDER, "channel_id")).alias("opening"),
         F.expr("max(polled_at) FILTER (WHERE NOT succeeded) AS last_failed_at"),
@@ -66,26 +84,48 @@ def polling_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_outages(read_table(spark, data_dir, "search_responses"))
 
 
+def _requests(search_responses: DataFrame, channel_responses: DataFrame) -> DataFrame:
+    """Polls and lookups with their ``cost``. Copies of a row stay."""
+    polls = search_responses.selectExpr(
+        "poll_id AS request_id", "true AS is_poll", "channel_id", "polled_at AS sent_at", "http_status"
+    )
+    lookups = channel_responses.selectExpr("run_id", "false", "channel_id", "started_at", "http_status")
+    cost = F.when(F.col("is_poll"), POLL_COST).otherwise(LOOKUP_COST)
+    return polls.union(lookups).withColumns({"cost": cost, "hour": floor_instant("sent_at", HOUR_SECONDS)})
+
+
 def track_quota(search_responses: DataFrame, channel_responses: DataFrame, quota: int = DAILY_QUOTA) -> DataFrame:
-    """Units spent per channel and UTC day, and when they first exceeded the quota. Failed requests cost the same."""
-    polls = search_responses.select("poll_id", "channel_id", "polled_at", "http_status").distinct()
-    requests = polls.selectExpr("channel_id", "polled_at AS sent_at", "http_status", "true AS is_poll").union(
-        channel_responses.selectExpr("channel_id", "started_at", "http_status", "false")
+    """Units spent per channel and UTC day, and when they first exceeded the quota. Failed requests cost the same.
+
+    Hourly totals show in which hour that happened, and only the requests of that hour are put in order.
+    """
+    requests = _requests(search_responses, channel_responses)
+    channel_day, channel_hour = ["channel_id", "day"], ["channel_id", "hour"]
+    hours = materialized(
+        requests.distinct()
+        .groupBy(*channel_hour, utc_date("hour").alias("day"))
+        .agg(
+            F.expr("count_if(is_poll) AS n_polls"),
+            F.expr("count_if(NOT is_poll) AS n_lookups"),
+            F.sum("cost").alias("units"),
+            F.count_if(refused()).alias("n_refused"),
+        )
+        .withColumn("spent", F.sum("units").over(Window.partitionBy(*channel_day).orderBy("hour")))
+        .withColumn("units_left", quota - (F.col("spent") - F.col("units")))
     )
-    moments = requests.groupBy("channel_id", utc_date("sent_at").alias("day"), "sent_at").agg(
-        F.expr("count_if(is_poll) AS n_polls"),
-        F.expr("count_if(NOT is_poll) AS n_lookups"),
-        F.count_if(refused()).alias("n_refused"),
+    decisive = hours.where("0 <= units_left AND units_left < units").select(*channel_hour, "day", "units_left")
+    in_question = lookup(requests, decisive, channel_hour).distinct()
+    exceeded = (
+        with_running(in_question, channel_day, ["sent_at", "request_id"], spent=sum_before("cost"))
+        .where("spent + cost > units_left")
+        .select(*channel_day, "sent_at")
     )
-    cost = F.col("n_polls") * POLL_COST + F.col("n_lookups") * LOOKUP_COST
     return (
-        with_running(moments, ["channel_id", "day"], ["sent_at"], spent=sum_before(cost))
-        .groupBy("channel_id", "day")
+        hours.unionByName(exceeded, allowMissingColumns=True)
+        .groupBy(*channel_day)
         .agg(
-            F.sum("n_polls").alias("n_polls"),
-            F.sum("n_lookups").alias("n_lookups"),
-            F.sum(cost).alias("units"),
-            F.min(F.when(F.col("spent") + cost > quota, F.col("sent_at"))).alias("exceeded_at"),
+            *(F.sum(name).alias(name) for name in ("n_polls", "n_lookups", "units")),
+            F.min("sent_at").alias("exceeded_at"),
             F.sum("n_refused").alias("n_refused"),
         )
     )

@@ -65,13 +65,10 @@ def bucket_uploads(classified: DataFrame, bucket_seconds: int, where: Column | s
     )
     start = F.unix_seconds("bucket_start")
     first, end = counts.agg(or_zero(F.min(start)), or_zero(F.max(start) + 1)).first()
-    axis = classified.sparkSession.range(first, end, bucket_seconds).select(
-        F.timestamp_seconds("id"), each_of(SCENARIOS)
-    )
+    buckets = classified.sparkSession.range(first, end, bucket_seconds)
+    axis = buckets.select(F.timestamp_seconds("id"), each_of(SCENARIOS)).toDF(*cell)
     so_far = Window.partitionBy("music_category").orderBy("bucket_start")
-    return axis.toDF(*cell).join(counts, cell, "left").fillna(0).withColumn(
-        "running_uploads", F.sum("n_uploads").over(so_far)
-    )
+    return axis.join(counts, cell, "left").fillna(0).withColumn("running_uploads", F.sum("n_uploads").over(so_far))
 
 
 @report

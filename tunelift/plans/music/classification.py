@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
-from tunelift.functions.numbers import or_zero
 from tunelift.functions.text import nfc
 from tunelift.functions.times import utc_date
 from tunelift.records.charts import market_placings
@@ -22,7 +21,10 @@ def classify_music(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_by_publication_day(videos: DataFrame, placed: DataFrame) -> DataFrame:
-    """Match each upload with the placings of its own UTC day and the day before."""
+    """Match each upload with the placings of its UTC day, ``published_on``, and the day before.
+
+    Adds its ``music_category`` and the matches' ``n_countries`` and ``best_rank``.
+    """
     snapshots = (
         placed.where("name IS NOT NULL")
         .withColumn("track_title", nfc("name"))
@@ -31,13 +33,12 @@ def classify_by_publication_day(videos: DataFrame, placed: DataFrame) -> DataFra
         .agg(F.count_distinct("country").alias("n_countries"), F.min("daily_rank").alias("best_rank"))
     )
     dated = videos.withColumn("published_on", utc_date("published_at"))
-    return with_music_category(dated, snapshots, also_on=("published_on",)).select(
-        "video_id", "published_on", "music_category", or_zero("n_countries").alias("n_countries"), "best_rank"
-    )
+    return with_music_category(dated, snapshots, also_on=("published_on",)).fillna(0, ["n_countries"])
 
 
 @report
 def classify_music_at_publish_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each upload's music by the charts of its publication day, not by today's."""
     messages, records, markets = read_tables(spark, data_dir, "upload_events", "chart_entries", "markets")
-    return classify_by_publication_day(uploads(messages), market_placings(records, markets))
+    classified = classify_by_publication_day(uploads(messages), market_placings(records, markets))
+    return classified.select("video_id", "published_on", "music_category", "n_countries", "best_rank")

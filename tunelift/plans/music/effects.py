@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
-from tunelift.functions.numbers import log_per_subscriber, varies
+from tunelift.functions.numbers import correlation, log_per_subscriber, varies
 from tunelift.functions.text import nfc
 from tunelift.operators.grids import grid
 from tunelift.operators.joins import lookup
@@ -30,11 +30,10 @@ def relate_sound_to_views(videos: DataFrame, video_stats: DataFrame, records: Da
         .unpivot("y", AUDIO_FEATURES, "feature", "x")
         .dropna()
     )
-    is_defined = varies("x") & varies("y")
     fits = points.groupBy("feature").agg(
         F.count("*").alias("n_videos"),
-        F.when(is_defined, F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))")).alias("correlation"),
-        F.when(is_defined, F.expr("try_divide(covar_pop(x, y), var_pop(x))")).alias("slope"),
+        correlation("x", "y").alias("correlation"),
+        F.when(varies("x") & varies("y"), F.expr("try_divide(covar_pop(x, y), var_pop(x))")).alias("slope"),
     )
     return grid(videos.sparkSession, feature=AUDIO_FEATURES).join(fits, "feature", "left").fillna(0, ["n_videos"])
 

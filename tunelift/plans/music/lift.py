@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
-from tunelift.functions.numbers import log_per_subscriber
+from tunelift.functions.numbers import Z_95, log_per_subscriber
 from tunelift.operators.percentiles import percentile, ranked_histogram
 from tunelift.records.history import by_metric, history_videos
 from tunelift.records.music import NO_MUSIC, SCENARIOS
 from tunelift.sources.tables import read_table
 
-_Z_95 = 1.96
-
 
 def _without_music(column: str, within: str) -> Column:
     """The column's value in the no-music row among the up to three rows that agree in ``within``."""
@@ -81,7 +79,7 @@ def compare_within_channels(videos: DataFrame, min_videos: int = 3) -> DataFrame
         .withColumn("silent", _without_music("summary", "channel_id"))
     )
     gap = F.expr("mean - silent.mean")
-    margin = _Z_95 * F.expr("sqrt(variance / n + silent.variance / silent.n)")
+    margin = Z_95 * F.expr("sqrt(variance / n + silent.variance / silent.n)")
     return groups.where((F.col("music_category") != NO_MUSIC) & F.isnotnull("silent")).select(
         "channel_id",
         "music_category",

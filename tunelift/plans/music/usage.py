@@ -24,9 +24,8 @@ def count_uses_around_entry(videos: DataFrame, placed: DataFrame, days: int = 7)
     )
     covered = spans.agg(F.date_add(F.min("entry_date"), days), F.date_sub(F.max("last_date"), days - 1)).first()
     entries = spans.where(F.isnotnull("title") & F.col("entry_date").between(*covered))
-    uses = with_tracks(videos).groupBy(
-        F.col("track_title").alias("title"), utc_date("published_at").alias("day")
-    ).count()
+    day = utc_date("published_at").alias("day")
+    uses = with_tracks(videos).groupBy(F.col("track_title").alias("title"), day).count()
     lead = F.datediff("entry_date", "day")
     return (
         entries.join(uses, "title", "left")

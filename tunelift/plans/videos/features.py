@@ -1,28 +1,20 @@
-"""The models' features: their values, how they relate to the metrics, and whether they drift."""
+"""The models' features: their values, and whether they drift."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
-from tunelift.functions.numbers import known
-from tunelift.functions.times import calendar_fields, clock_fields
-from tunelift.operators.grids import grid
-from tunelift.operators.joins import lookup
-from tunelift.operators.percentiles import centred_rank, ranked_histogram
-from tunelift.records.history import FEATURES, METRICS, by_metric, check_history, history_videos, usable_rows
+from tunelift.functions.times import calendar_fields
+from tunelift.records.history import FEATURES, METRICS, check_history, usable_rows
 from tunelift.records.music import read_classified_uploads
 from tunelift.sources.tables import read_table
-from tunelift.storage.workspace import checkpointed
 
 
 def derive_features(video_history: DataFrame) -> DataFrame:
     """Each row's features and log labels, or the ``problem`` that keeps it from having any."""
     derived = {name: F.col(name) for name in FEATURES} | {f"log_video_n{name}": F.log1p(name) for name in METRICS}
-    return check_history(video_history).select(
-        "line_no", "video_id", "problem", *(
-            F.when(F.isnull("problem"), value).alias(name) for name, value in derived.items()
-        )
-    )
+    if_usable = (F.when(F.isnull("problem"), value).alias(name) for name, value in derived.items())
+    return check_history(video_history).select("line_no", "video_id", "problem", *if_usable)
 
 
 @report
@@ -31,60 +23,6 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive_features(read_table(spark, data_dir, "video_history"))
 
 
-def _correlation(x: str, y: str) -> Column:
-    """Aggregate: the correlation of two centred expressions over rows that count ``n`` times."""
-    return F.expr(f"try_divide(sum(n * {x} * {y}), sqrt(sum(n * {x} * {x})) * sqrt(sum(n * {y} * {y})))")
-
-
-def correlate_features(videos: DataFrame) -> DataFrame:
-    """Pearson's and Spearman's correlation of each feature with each metric, over the videos that have both.
-
-    Videos with equal values are counted together before anything is ranked or joined.
-    """
-    features = {
-        "total_subscribers": F.log1p("total_subscribers"),
-        "total_views": F.log1p(known("total_views")),
-        "hour": clock_fields("published_at")["hour"],
-        **{name: F.col(name) for name in ("year", "month", "day_of_week", "music_track")},
-    }
-    pair = ["feature", "metric"]
-    points = checkpointed(
-        by_metric(videos.withColumns(features), *features)
-        .unpivot(["metric", "value"], list(features), "feature", "x")
-        .dropna()
-        .groupBy(*pair, "x", F.log1p("value").alias("y"))
-        .agg(F.count("*").alias("n"))
-    )
-    margins = points.unpivot([*pair, "n"], ["x", "y"], "side", "value")
-    ranks = checkpointed(
-        ranked_histogram(margins, [*pair, "side"], "value", weight="n").select(
-            *pair, "side", "value", centred_rank().alias("rank")
-        )
-    )
-    means = points.groupBy(*pair).agg(*(F.expr(f"sum(n * {side}) / sum(n) AS mean_{side}") for side in "xy"))
-    ranked = lookup(points, means, pair)
-    for side in "xy":
-        of_side = ranks.where(F.col("side") == side).selectExpr(*pair, f"value AS {side}", f"rank AS rank_{side}")
-        ranked = lookup(ranked, of_side, [*pair, side])
-
-    # Ranks are exact, so they tell for both measures whether a side is constant.
-    spearman = _correlation("rank_x", "rank_y")
-    measured = ranked.groupBy(*pair).agg(
-        F.sum("n").alias("n_videos"),
-        F.when(spearman.isNotNull(), _correlation("(x - mean_x)", "(y - mean_y)")).alias("pearson"),
-        spearman.alias("spearman"),
-    )
-    return grid(
-        videos.sparkSession, feature=features, metric=METRICS
-    ).join(measured, pair, "left").fillna(0, ["n_videos"])
-
-
-@report
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly channel size, timing and music go with each metric, by value and by rank."""
-    return correlate_features(history_videos(read_table(spark, data_dir, "video_history")))
-
-
 def measure_drift(training: DataFrame, live: DataFrame) -> DataFrame:
     """Each feature's distribution on both sides and its population stability index ``psi``.
 

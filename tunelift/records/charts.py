@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelift.functions import computed_once
 from tunelift.functions.csv_records import with_csv_record
 from tunelift.functions.text import nfc
 from tunelift.functions.times import parse_date
@@ -15,6 +16,18 @@ from tunelift.sources.schemas import CHART_FIELDS
 # The countries whose charts count: the markets table, or their codes.
 Markets = DataFrame | Collection[str]
 
+# The countries whose charts count unless others are named, by region: North America, the Caribbean,
+# Central America, South America, Europe and Oceania.
+DEFAULT_MARKETS = """
+    CA US MX
+    AG BS BB CU DM GD JM HT DO KN LC VC TT PR
+    BZ CR SV GT HN NI PA
+    AR BR CL CO PE UY VE
+    AL AD AM AT AZ BY BE BA BG HR CY DK EE FI FR GE DE GR IE IS IT XK
+    LV LI LT LU MT MD MC ME NL PL PT GB CZ RO SM RS SK SI ES SE CH UA
+    AU NZ
+""".split()
+
 _HEADER = r'\A(spotify_id|"spotify_id")(,|\z)'
 
 
@@ -50,7 +63,8 @@ def in_markets(records: DataFrame, markets: Markets) -> DataFrame:
 def ranked_records(records: DataFrame) -> DataFrame:
     """The records with a song, a country, a rank and a valid ``snapshot_date``, which becomes a date."""
     ranked = records.where("spotify_id IS NOT NULL AND country IS NOT NULL AND daily_rank >= 1")
-    return ranked.withColumn("snapshot_date", parse_date("snapshot_date")).where("snapshot_date IS NOT NULL")
+    dated = ranked.withColumn("snapshot_date", computed_once(parse_date("snapshot_date")))
+    return dated.where("snapshot_date IS NOT NULL")
 
 
 def placings(records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelift.functions import computed_once
 from tunelift.functions.numbers import known
 from tunelift.functions.times import HOUR_MICROS, calendar_fields, parse_instant
 from tunelift.operators.ranking import last_per_key
@@ -21,8 +22,9 @@ def check_history(video_history: DataFrame) -> DataFrame:
         END
     """
     counts = {metric: known(f"video_n{metric}") for metric in METRICS}
-    flat = video_history.select("*", "channel_info.*").withColumn("published_at", parse_instant("published_at"))
-    checked = flat.withColumns({**counts, **calendar_fields("published_at"), "problem": F.expr(problem)})
+    flat = video_history.select("*", "channel_info.*")
+    dated = flat.withColumn("published_at", computed_once(parse_instant("published_at")))
+    checked = dated.withColumns({**counts, **calendar_fields("published_at"), "problem": F.expr(problem)})
     return checked.drop("channel_info", *(f"video_n{metric}" for metric in METRICS))
 
 

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelift.functions import computed_once
 from tunelift.functions.json_values import json_members, json_text, with_json_record
 from tunelift.functions.numbers import parse_count
 from tunelift.functions.times import parse_duration, parse_instant
@@ -45,18 +46,27 @@ def _answer(path: str) -> Column:
     return F.expr(f"get(items.{path}, 0)")
 
 
-def decode_polls(search_responses: DataFrame) -> DataFrame:
-    """Add the video that each poll lists first, and ``is_sighting``: whether it has an id and a readable instant."""
-    answers = search_responses.withColumns(
+def _with_first_video(search_responses: DataFrame) -> DataFrame:
+    """Add the fields of the video that each poll lists first, as they are written."""
+    return search_responses.withColumns(
         {
             "video_id": _answer("id.videoId"),
             "title": _answer("snippet.title"),
             "description": _answer("snippet.description"),
-            "published_at": parse_instant(_answer("snippet.publishedAt")),
+            "published_at": _answer("snippet.publishedAt"),
         }
     )
+
+
+def _judge_polls(polls: DataFrame) -> DataFrame:
+    dated = polls.withColumn("published_at", computed_once(parse_instant("published_at")))
     readable = F.expr("video_id IS NOT NULL AND video_id != '' AND published_at IS NOT NULL")
-    return answers.withColumn("is_sighting", succeeded() & readable)
+    return dated.withColumn("is_sighting", succeeded() & readable)
+
+
+def decode_polls(search_responses: DataFrame) -> DataFrame:
+    """Add the video that each poll lists first, and ``is_sighting``: whether it has an id and a readable instant."""
+    return _judge_polls(_with_first_video(search_responses))
 
 
 def sightings(search_responses: DataFrame) -> DataFrame:
@@ -64,6 +74,17 @@ def sightings(search_responses: DataFrame) -> DataFrame:
     return decode_polls(search_responses).where("is_sighting").drop("is_sighting", "http_status", "items")
 
 
+def sighted_videos(search_responses: DataFrame) -> DataFrame:
+    """Each distinct ``video_id`` and written ``published_at`` that a run sighted, with the earliest ``seen_at``.
+
+    Most polls repeat the one before, so they are reduced on the map side before any instant is parsed.
+    """
+    answer = ["run_id", "channel_id", "video_id", "published_at"]
+    polls = _with_first_video(search_responses)
+    distinct = polls.groupBy(*answer, "http_status").agg(F.min("polled_at").alias("seen_at"))
+    return _judge_polls(distinct).where("is_sighting").select(*answer, "seen_at")
+
+
 def channel_lookups(channel_responses: DataFrame) -> DataFrame:
     """The good lookups, one per collector run: name and counts of its channel, null where unreadable."""
     return channel_responses.where(is_good()).select(

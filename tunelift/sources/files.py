@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelift.operators.ordered import with_row_index
+from tunelift.operators.joins import lookup
+from tunelift.operators.ordered import sum_before, with_running
 from tunelift.sources.schemas import TABLES, TRAINING_RECORD
 from tunelift.sources.tables import BATCH_BYTES
+from tunelift.storage.workspace import materialized
 
 
 def read_numbered_lines(spark: SparkSession, path: str, file_pattern: str = "*") -> DataFrame:
-    """``line_no``, from 1, and ``line`` of all matching files under a path, taken in order of their names."""
-    lines = spark.read.text(path, pathGlobFilter=file_pattern, recursiveFileLookup=True).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("order_in_block"),
-        F.col("value").alias("line"),
-    )
-    indexed = with_row_index(lines, [], ["file_path", "file_block_start", "order_in_block"], "index")
-    return indexed.select((F.col("index") + 1).alias("line_no"), "line")
+    """``line_no``, from 1, and ``line`` of all matching files under a path, taken in order of their names.
+
+    The lines are not sorted. Each block of a file is read in order, so it only needs to know how many came before it.
+    """
+    block = ["file_path", "file_block_start"]
+    texts = spark.read.text(path, pathGlobFilter=file_pattern, recursiveFileLookup=True)
+    places = (f"_metadata.{name}" for name in block)
+    lines = materialized(texts.selectExpr(*places, "monotonically_increasing_id() AS serial", "value AS line"))
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
+    offsets = with_running(blocks, [], block, n_before=sum_before("n_lines"))
+    return lookup(lines, offsets, block).selectExpr("n_before + (serial - first_serial) + 1 AS line_no", "line")
 
 
 def read_chart_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelift.sources.schemas import TABLES
+from tunelift.storage import folders
 
 # A backlog is worked off in batches of about this size, so that a failure repeats little.
 BATCH_BYTES = 64 * 2**30
@@ -25,6 +26,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """One table as a stream from its beginning, including files that are added to it later."""
+    if not folders.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"there is no table at {table_path(data_dir, name)}")
     # A file stream takes a folder or a pattern; the braces make a pattern that also fits a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

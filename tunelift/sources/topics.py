@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tunelift.sources.growing_file import follow_file
 from tunelift.sources.schemas import TABLES
 from tunelift.sources.tables import BATCH_BYTES
 from tunelift.storage import folders
 
 START_POSITIONS = ("earliest", "latest")
+LOG_FILE_SUFFIXES = (".jsonl", ".ndjson")
 
 
 def _check_start(starting: str) -> None:
@@ -98,17 +100,20 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def follow_event_log(spark: SparkSession, path: str) -> DataFrame:
-    """Stream a folder of bare event lines, such as the collector writes. Files must be complete when they appear.
+    """Stream bare event lines from one growing ``.jsonl`` or ``.ndjson`` file, or from a folder of finished files."""
+    follow = _follow_log_file if path.endswith(LOG_FILE_SUFFIXES) else _follow_log_folder
+    return follow(spark, path).selectExpr("event_no", "string(NULL) AS message_key", "received_at", "payload")
 
-    Lines carry no position, so ``event_no`` is made of the time of the file and a hash of the line:
-    the events of a later file supersede those of an earlier one.
-    """
+
+def _follow_log_file(spark: SparkSession, path: str) -> DataFrame:
+    """Events are numbered by their place in the file and received at the time of their batch."""
+    return follow_file(spark, path).toDF("event_no", "payload").withColumn("received_at", F.current_timestamp())
+
+
+def _follow_log_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Events are numbered by the time of their file and a hash, so those of a later file supersede earlier ones."""
     folders.make_folder(spark, path)
     lines = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(path)
     written_at = F.col("_metadata.file_modification_time")
-    return lines.select(
-        (F.shiftleft(F.unix_millis(written_at), 20) + F.pmod(F.xxhash64("value"), F.lit(2**20))).alias("event_no"),
-        F.lit(None).cast("string").alias("message_key"),
-        written_at.alias("received_at"),
-        F.col("value").alias("payload"),
-    )
+    event_no = F.shiftleft(F.unix_millis(written_at), 20) + F.pmod(F.xxhash64("value"), F.lit(2**20))
+    return lines.select(event_no.alias("event_no"), written_at.alias("received_at"), F.col("value").alias("payload"))

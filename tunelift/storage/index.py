@@ -1,9 +1,11 @@
-"""An Elasticsearch index as the destination of scored rows."""
+"""The index of scored uploads: an Elasticsearch index, or a keyed table standing in for one."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunelift.storage.keyed_table import KeyedTable
+
 _FORMAT = "org.elasticsearch.spark.sql"
 
 
@@ -39,6 +41,18 @@ class SearchIndex:
         """Insert or replace one document per row; writing a batch again is harmless."""
         rows.write.format(_FORMAT).options(**self.write_options()).mode("append").save()
 
+    def exists(self) -> bool:
+        """Whether the index holds any document."""
+        return not self.read().isEmpty()
+
     def read(self) -> DataFrame:
         """The documents as rows."""
         return self.spark.read.format(_FORMAT).options(**self.connection_options()).load()
+
+
+Index = KeyedTable | SearchIndex
+
+
+def open_index(spark: SparkSession, path: str) -> KeyedTable:
+    """The index as a table: one row per video, from its highest event_no whenever that arrives."""
+    return KeyedTable(spark, path, ["video_id"], newest_by=["event_no"])

@@ -21,8 +21,9 @@ class KeyedTable:
 
     An upsert writes only its own rows, as a new part, so its cost does not grow with the table.
     Reading picks the winning row of each key: the highest by ``newest_by``, then the one written
-    last. Filters on key columns reach the Parquet scan. Beyond ``max_parts`` parts, the small
-    recent ones are merged into one.
+    last. Filters on key columns reach the Parquet scan, and files are sorted by key, so a key that
+    starts with a time lets readers skip other periods. Beyond ``max_parts`` parts, the small recent
+    ones are merged into one.
     """
 
     def __init__(
@@ -87,7 +88,7 @@ class KeyedTable:
 
     def _write_part(self, rows: DataFrame) -> dict:
         folder = f"part-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.sortWithinPartitions(*self.key).write.parquet(f"{self.path}/{folder}")
         return {"folder": folder, "bytes": folders.size_in_bytes(self.spark, f"{self.path}/{folder}")}
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
-from tunelift.operators.joins import salted_lookup
+from tunelift.operators.joins import stream_lookup
 from tunelift.records.responses import MAX_SHORT_SECONDS, Responses, lengths, recognitions, run_starts, sightings
 from tunelift.sources.tables import read_table, stream_table
 from tunelift.storage.keyed_table import DELETED, KeyedTable
@@ -24,7 +24,7 @@ def start_collector(responses: Responses, job_dir: str, interval: str | None = D
     answer of each kind so far. So they may arrive in any order, and a retry that finds a video too
     long takes it out of the table again.
     """
-    with_start = salted_lookup(
+    with_start = stream_lookup(
         sightings(responses.search_responses), run_starts(responses.channel_responses), ["run_id"], "poll_id"
     )
     seen = with_start.where("published_at > started_at").selectExpr(

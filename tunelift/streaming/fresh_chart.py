@@ -39,9 +39,8 @@ def publish_title_versions(
 
     fields = ["name", "country", "snapshot_date"]
     delivered = accepted_records(parse_chart_lines(chart_updates)).select(*fields, version.alias("since"))
-    known = in_markets(
-        delivered.union(records.select(*fields, F.lit(_DOWNLOAD_VERSION))), markets
-    ).where("name IS NOT NULL")
+    downloaded = records.select(*fields, F.lit(_DOWNLOAD_VERSION))
+    known = in_markets(delivered.union(downloaded), markets).where("name IS NOT NULL")
     charted_on = parse_date("snapshot_date")
     title_days = (
         known.withColumn("track_title", nfc("name"))
@@ -52,8 +51,8 @@ def publish_title_versions(
     titles = lookup(title_days, deliveries, ["day"]).where("since <= version").select(*versions.key)
     added = titles.union(deliveries.select("version", F.lit(None)))
     if not versions.exists():
-        downloaded = current_titles(records, markets).union(records.sparkSession.range(1).select(F.lit(None)))
-        added = added.union(downloaded.select(F.lit(_DOWNLOAD_VERSION), "track_title"))
+        first_titles = current_titles(records, markets).union(records.sparkSession.range(1).select(F.lit(None)))
+        added = added.union(first_titles.select(F.lit(_DOWNLOAD_VERSION), "track_title"))
     versions.upsert(added)
 
 

@@ -1,5 +1,6 @@
 """Retraining as measured counts arrive, and switching the scoring stream to whichever models do best."""
 
+from functools import partial
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +18,21 @@ from tunelift.operators.joins import lookup
 from tunelift.operators.ranking import last_per_key
 from tunelift.records.history import METRICS, split_newest, usable_rows
 from tunelift.records.readings import READING_COUNTS, measured_after
+from tunelift.session import run_together
 from tunelift.sources.replay import Replay
 from tunelift.sources.tables import read_table, read_tables
+from tunelift.storage.index import Index, open_index
 from tunelift.storage.keyed_table import KeyedTable
 from tunelift.storage.workspace import cached, scratch_path
 from tunelift.streaming.running import RunningJob, start_batches
-from tunelift.streaming.scoring import open_index, start_scoring
+from tunelift.streaming.scoring import start_scoring
 
 VALIDATION_HOURS = 7 * 24
 
-_TRIAL = "trial_no bigint, candidate string, n_validation bigint, is_chosen boolean, model_version int, " + ", ".join(
-    f"rmse_{metric} double" for metric in METRICS
-)
+_TRIAL = """
+    trial_no bigint, candidate string, n_validation bigint, is_chosen boolean, model_version int,
+    rmse_views double, rmse_likes double, rmse_comments double
+"""
 
 
 def _errors(models: MetricModels, validation: DataFrame) -> list[float | None]:
@@ -63,7 +67,7 @@ def open_trials(spark: SparkSession, job_dir: str) -> KeyedTable:
 
 def start_retraining(
     video_stats: DataFrame,
-    index: KeyedTable,
+    index: Index,
     training_table: KeyedTable,
     store: ModelStore,
     job_dir: str,
@@ -111,16 +115,16 @@ def retrain_and_swap_models(
     events = Replay(read_table(spark, data_dir, "upload_events"), "received_at")
     counts = Replay(read_table(spark, data_dir, "video_stats"), "read_at")
     job_dir = scratch_path(spark, "retraining")
-    publish_snapshot(*read_tables(spark, data_dir, "chart_entries", "markets"), f"{job_dir}/snapshot")
-    training_table = open_training_table(spark, f"{job_dir}/training")
-    start_training_table(training_table, read_table(spark, data_dir, "video_history"))
-    store = ModelStore(spark, f"{job_dir}/models")
-    store.save(saved_models(spark, data_dir))
-    index = open_index(spark, f"{job_dir}/index")
-
-    with start_scoring(
-        events.stream(), f"{job_dir}/snapshot", store, index, f"{job_dir}/scoring", "1 second"
-    ) as scoring:
+    snapshot_dir, index = f"{job_dir}/snapshot", open_index(spark, f"{job_dir}/index")
+    store, training_table = ModelStore(spark, f"{job_dir}/models"), open_training_table(spark, f"{job_dir}/training")
+    run_together(
+        spark,
+        partial(publish_snapshot, *read_tables(spark, data_dir, "chart_entries", "markets"), snapshot_dir),
+        partial(start_training_table, training_table, read_table(spark, data_dir, "video_history")),
+        lambda: store.save(saved_models(spark, data_dir)),
+    )
+
+    with start_scoring(events.stream(), snapshot_dir, store, index, f"{job_dir}/scoring", "1 second") as scoring:
         for moment in events.cut_points(periods):
             events.deliver(until=moment)
             counts.deliver(until=moment)

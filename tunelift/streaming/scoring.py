@@ -11,8 +11,8 @@ from tunelift.models.training import trained_model_store
 from tunelift.records.charts import distinct_titles
 from tunelift.records.events import decode_messages, latest_events
 from tunelift.sources.tables import read_tables, stream_table
+from tunelift.storage.index import Index, open_index
 from tunelift.storage.keyed_table import KeyedTable
-from tunelift.storage.search_index import SearchIndex
 from tunelift.storage.workspace import cached, scratch_path
 from tunelift.streaming.quarantine import invalid_messages
 from tunelift.streaming.running import RunningJob, start_batches
@@ -21,11 +21,6 @@ from tunelift.streaming.running import RunningJob, start_batches
 BOOKKEEPING = ("channel_id", "channel_name", "event_no", "model_version")
 
 
-def open_index(spark: SparkSession, path: str) -> KeyedTable:
-    """The table of scored uploads: one row per video, from its highest event_no whenever that arrives."""
-    return KeyedTable(spark, path, ["video_id"], newest_by=["event_no"])
-
-
 def open_scoring_quarantine(spark: SparkSession, job_dir: str) -> KeyedTable:
     """The messages that the scoring stream set aside. Kafka's offsets repeat across partitions, hence the wide key."""
     return KeyedTable(spark, f"{job_dir}/quarantine", ["event_no", "received_at", "payload"])
@@ -35,7 +30,7 @@ def start_scoring(
     messages: DataFrame,
     snapshot_dir: str,
     models: ModelStore,
-    index: KeyedTable | SearchIndex,
+    index: Index,
     job_dir: str,
     interval: str | None = None,
 ) -> RunningJob:
@@ -61,9 +56,8 @@ def index_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_snapshot(*read_tables(spark, data_dir, "chart_entries", "markets"), snapshot_dir)
     index = open_index(spark, scratch_path(spark, "index"))
     messages = stream_table(spark, data_dir, "upload_events")
-    start_scoring(
-        messages, snapshot_dir, trained_model_store(spark, data_dir), index, scratch_path(spark, "scoring")
-    ).wait()
+    models = trained_model_store(spark, data_dir)
+    start_scoring(messages, snapshot_dir, models, index, scratch_path(spark, "scoring")).wait()
     return index.read()
 
 

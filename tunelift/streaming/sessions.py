@@ -5,11 +5,11 @@ Here the sessions are stored, one row per session and run, and each batch is mer
 can touch. A late poll can then extend a session or join two, however old they are.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
-from tunelift.functions.times import SECOND_MICROS, floor_instant, micros_between
+from tunelift.functions.times import SECOND_MICROS, floor_instant, instant_at, micros_between
 from tunelift.operators.joins import lookup
 from tunelift.operators.ranking import first_per_key
 from tunelift.records.responses import succeeded
@@ -25,10 +25,10 @@ _SESSION = ["channel_id", "session_start", "session_end"]
 
 
 def _open_session_runs(spark: SparkSession, job_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{job_dir}/session-runs", ["channel_id", "session_end", "run_id"])
+    return KeyedTable(spark, f"{job_dir}/session-runs", ["session_end", "channel_id", "run_id"])
 
 
-def _poll_totals() -> list:
+def _poll_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("n_polls", "n_failed")]
 
 
@@ -60,9 +60,8 @@ def start_sessions(search_responses: DataFrame, job_dir: str, interval: str | No
     polls = search_responses.select("poll_id", "channel_id", "run_id", "polled_at", succeeded().alias("succeeded"))
 
     def merge_batch(new_polls: DataFrame, batch_id: int) -> None:
-        stretches = new_polls.groupBy(
-            "channel_id", "run_id", floor_instant("polled_at", GAP_SECONDS).alias("slot")
-        ).agg(
+        slot = floor_instant("polled_at", GAP_SECONDS).alias("slot")
+        stretches = new_polls.groupBy("channel_id", "run_id", slot).agg(
             F.min("polled_at").alias("session_start"),
             F.max("polled_at").alias("session_end"),
             F.count("*").alias("n_polls"),
@@ -71,7 +70,7 @@ def start_sessions(search_responses: DataFrame, job_dir: str, interval: str | No
         with cached(stretches.drop("slot")) as fresh:
             reach = fresh.agg(F.min(F.unix_micros("session_start")) - GAP_SECONDS * SECOND_MICROS).first()[0]
             stored = table.read() if table.exists() else fresh.limit(0)
-            recent = stored.where(F.col("session_end") >= F.timestamp_micros(F.lit(reach).cast("bigint")))
+            recent = stored.where(F.col("session_end") >= instant_at(reach))
             touched = lookup(recent, fresh.select("channel_id").distinct(), ["channel_id"])
             merged = merge_stretches(fresh.unionByName(touched)).withColumn(DELETED, F.lit(False))
             replaced = touched.withColumn(DELETED, F.lit(True))
@@ -82,9 +81,8 @@ def start_sessions(search_responses: DataFrame, job_dir: str, interval: str | No
 
 def read_sessions(spark: SparkSession, job_dir: str) -> DataFrame:
     """One row per session so far, with its polls, failed polls and runs."""
-    return _open_session_runs(spark, job_dir).read().groupBy(*_SESSION).agg(
-        *_poll_totals(), F.count("*").alias("n_runs")
-    )
+    runs = _open_session_runs(spark, job_dir).read()
+    return runs.groupBy(*_SESSION).agg(*_poll_totals(), F.count("*").alias("n_runs"))
 
 
 @report

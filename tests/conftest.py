@@ -6,8 +6,15 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.settings import AS_IF_LARGE, session_settings
-from tunelift.session import build_session
+from tunelift.session import build_session, session_settings
+
+# Nothing is broadcast for being small, and groups really are cut into slices.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
 
 
 @pytest.fixture(scope="session")

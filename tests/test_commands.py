@@ -186,6 +186,14 @@ def test_reports_are_listed_and_written(spark, odd_dir, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(str(tmp_path / "lengths")), defined("video_durations", odd_dir))
 
 
+@pytest.mark.parametrize("name", ["refresh_training_table", "quarantine_bad_events", "stream_latest_upload"])
+def test_a_report_carries_on_from_its_job_folder(spark, odd_dir, tmp_path, name):
+    for attempt in ("first", "second"):
+        run("report", name=name, data=odd_dir, job=tmp_path / "job", output=tmp_path / attempt)
+        assert_same_rows(spark.read.parquet(str(tmp_path / attempt)), defined(name, odd_dir))
+    assert len(list((tmp_path / "job").iterdir())) == 1
+
+
 def test_addresses_of_kafka_and_the_search_index(spark):
     options = topic_at("kafka://one.example:9092,two.example:9092/uploads").read_options("latest")
     assert options["kafka.bootstrap.servers"] == "one.example:9092,two.example:9092"

@@ -87,7 +87,9 @@ def test_training_predicts_every_usable_row(spark, sample_dir, trained, walk_tre
 def test_trees_on_cells_equal_trees_on_rows(spark, sample_dir):
     rows = usable_rows(read_table(spark, sample_dir, "video_history")).withColumn("label", F.log1p("likes"))
     on_cells = TrainingCells(rows).fit("likes", FEW_TREES).transform(rows.where("label IS NOT NULL"))
-    on_rows = GBTRegressor(maxIter=FEW_TREES.n_trees, predictionCol="plain").fit(on_cells).transform(on_cells)
+    # The binner marks its output as unordered categories, but subscribers and years are ordered.
+    ordered = on_cells.withMetadata("features", {})
+    on_rows = GBTRegressor(maxIter=FEW_TREES.n_trees, predictionCol="plain").fit(ordered).transform(ordered)
     assert on_rows.agg(F.expr("max(abs(prediction - plain))")).first()[0] < 1e-9
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, frame, records
-from tests.settings import session_settings
 from tunelift.operators import ordered
 from tunelift.operators.components import connected_components
 from tunelift.operators.edit_distance import edit_distance_join
@@ -17,6 +16,7 @@ from tunelift.operators.joins import asof_join, lookup
 from tunelift.operators.linear_systems import solve_symmetric
 from tunelift.operators.percentiles import percentile, ranked_histogram
 from tunelift.operators.shared_items import count_shared_items
+from tunelift.session import session_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, defined, records
 from tests.deliveries import PIECES, Deliveries
-from tests.settings import session_settings
 from tunelift.records.charts import current_titles
 from tunelift.records.responses import Responses
+from tunelift.session import session_settings
 from tunelift.sources.replay import Replay
 from tunelift.sources.tables import read_table, read_tables
 from tunelift.sources.topics import FolderTopic

@@ -8,6 +8,7 @@ from tunelift.models.metric_models import MetricModels, ModelStore
 from tunelift.models.training import MODEL_DIR_SETTING
 from tunelift.records.history import usable_rows
 from tunelift.records.readings import READING_COUNTS
+from tunelift.session import session_settings
 from tunelift.sources.tables import read_table
 from tunelift.streaming.retraining import hold_trial, retrain_and_swap_models
 
@@ -43,11 +44,8 @@ def test_trials_promote_discard_and_roll_back(spark, rows, poor, tmp_path):
 
 def test_the_running_stream_switches_to_the_better_models(spark, sample_dir, poor, tmp_path):
     ModelStore(spark, str(tmp_path)).save(poor)
-    spark.conf.set(MODEL_DIR_SETTING, str(tmp_path))
-    try:
+    with session_settings(spark, {MODEL_DIR_SETTING: str(tmp_path)}):
         trial = records(retrain_and_swap_models(spark, sample_dir, settings=FEW_TREES).orderBy("model_version"))
-    finally:
-        spark.conf.unset(MODEL_DIR_SETTING)
     serving, challenger = trial
     assert challenger["is_chosen"] and challenger["rmse_views"] < serving["rmse_views"]
     assert serving["n_scored"] > 0 and challenger["n_scored"] > 0

@@ -4,11 +4,11 @@ import json
 
 import pytest
 
-from tests.settings import session_settings
 from tunelift.records.charts import DEFAULT_MARKETS
+from tunelift.session import session_settings
 from tunelift.sources.files import read_numbered_lines
 from tunelift.sources.growing_file import follow_file
-from tunelift.sources.tables import read_table, stream_table
+from tunelift.sources.tables import read_table, stream_table, table_path
 from tunelift.sources.topics import FolderTopic, follow_event_log
 from tunelift.streaming.relay import read_relayed, start_relay
 from tunelift.streaming.running import start_appending
@@ -19,6 +19,13 @@ def test_a_stream_over_a_missing_table_is_refused(spark, tmp_path):
         stream_table(spark, str(tmp_path), "upload_events")
 
 
+def test_one_file_of_messages_is_parsed_by_several_tasks(spark, tmp_path):
+    messages = spark.range(20_000, numPartitions=1).selectExpr("id AS event_no", "sha2(string(id), 256) AS payload")
+    messages.write.parquet(table_path(tmp_path, "upload_events"))
+    tasks = read_table(spark, str(tmp_path), "upload_events").selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() >= min(4, spark.sparkContext.defaultParallelism)
+
+
 def test_the_default_markets_are_those_of_the_markets_table(spark, sample_dir):
     listed = [row["country"] for row in read_table(spark, sample_dir, "markets").collect()]
     assert sorted(DEFAULT_MARKETS) == sorted(listed)

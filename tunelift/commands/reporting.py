@@ -9,13 +9,22 @@ from tunelift.catalog import all_reports
 from tunelift.commands.addresses import index_at
 from tunelift.models.training import MODEL_DIR_SETTING
 from tunelift.plans.dashboards.predictions import ViewerFilter, fill_panels
+from tunelift.session import session_settings
+from tunelift.storage.workspace import OUTPUT_FOLDER_SETTING
 
 
-def report(spark: SparkSession, name: str, data: str, models: str | None = None, output: str | None = None) -> None:
+def report(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    models: str | None = None,
+    job: str | None = None,
+    output: str | None = None,
+) -> None:
     """Run a report over the input tables; write it to a new Parquet folder or show its first rows."""
-    if models:
-        spark.conf.set(MODEL_DIR_SETTING, models)
-    _deliver(all_reports()[name](spark, data), output)
+    locations = {MODEL_DIR_SETTING: models, OUTPUT_FOLDER_SETTING: job}
+    with session_settings(spark, {setting: folder for setting, folder in locations.items() if folder}):
+        _deliver(all_reports()[name](spark, data), output)
 
 
 def dashboard(

@@ -1,5 +1,5 @@
 """Batch jobs that keep stored outputs up to date. Each can be run again after a failure.
 
 A job takes its output locations as arguments. The function of ``(spark, data_dir)`` after it runs
-it once over the input tables, writing into the application's workspace.
+it once over the input tables, writing to the locations that ``output_path`` gives.
 """

@@ -11,7 +11,7 @@ from tunelift.records.history import METRICS, history_videos
 from tunelift.records.music import SCENARIOS
 from tunelift.sources.tables import read_table
 from tunelift.storage.versions import publish_table
-from tunelift.storage.workspace import scratch_path
+from tunelift.storage.workspace import output_path
 
 
 def backfill_scores(video_history: DataFrame, models: MetricModels, scores_dir: str) -> DataFrame:
@@ -31,4 +31,4 @@ def backfill_scores(video_history: DataFrame, models: MetricModels, scores_dir:
 def backfill_scenario_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict what each past video would have reached under each music scenario."""
     video_history = read_table(spark, data_dir, "video_history")
-    return backfill_scores(video_history, saved_models(spark, data_dir), scratch_path(spark, "scenario-scores"))
+    return backfill_scores(video_history, saved_models(spark, data_dir), output_path(spark, "scenario-scores"))

@@ -10,7 +10,7 @@ from tunelift.operators.ordered import sum_before, with_previous, with_running
 from tunelift.records.responses import channel_lookups
 from tunelift.sources.tables import read_table
 from tunelift.storage.keyed_table import KeyedTable
-from tunelift.storage.workspace import scratch_path
+from tunelift.storage.workspace import output_path
 
 _ORDER = ["started_at", "run_id"]
 
@@ -60,4 +60,4 @@ def merge_lookups(channel_responses: DataFrame, table_dir: str) -> DataFrame:
 @report
 def channel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a versioned channel table from repeated lookups, with one validity period per name."""
-    return merge_lookups(read_table(spark, data_dir, "channel_responses"), scratch_path(spark, "channel-names"))
+    return merge_lookups(read_table(spark, data_dir, "channel_responses"), output_path(spark, "channel-names"))

@@ -8,7 +8,7 @@ from tunelift.operators.ranking import last_per_key
 from tunelift.records.charts import accepted_records, parse_chart_lines, placings, ranked_records, rejected_lines
 from tunelift.sources.tables import read_table, read_tables
 from tunelift.storage.keyed_table import KeyedTable
-from tunelift.storage.workspace import materialized, scratch_path
+from tunelift.storage.workspace import materialized, output_path
 
 _KEY = ["snapshot_date", "country", "spotify_id"]
 _NEWEST_BY = ["delivered_at", "line_no"]
@@ -34,15 +34,14 @@ def screen_deliveries(chart_updates: DataFrame, quarantine: KeyedTable) -> DataF
 @report
 def parse_chart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered chart lines into their 25 typed fields and reject the broken ones."""
-    quarantine = open_line_quarantine(spark, scratch_path(spark, "rejected-lines"))
+    quarantine = open_line_quarantine(spark, output_path(spark, "rejected-lines"))
     return screen_deliveries(read_table(spark, data_dir, "chart_updates"), quarantine).drop("delivered_at", "csv_line")
 
 
 def start_history(history: KeyedTable, records: DataFrame) -> None:
-    """Store the placings of the downloaded chart. They count as older than any delivery."""
-    history.upsert(
-        placings(records).withColumns({"delivered_at": F.lit(None).cast("timestamp"), "action": F.lit("kept")})
-    )
+    """Store the placings of the downloaded chart, unless the history exists. They count as older than any delivery."""
+    if not history.exists():
+        history.upsert(placings(records).selectExpr("*", "timestamp(NULL) AS delivered_at", "'kept' AS action"))
 
 
 def merge_deliveries(history: KeyedTable, chart_updates: DataFrame, quarantine: KeyedTable) -> None:
@@ -63,7 +62,7 @@ def merge_deliveries(history: KeyedTable, chart_updates: DataFrame, quarantine:
 def merge_chart_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the daily deliveries, with their corrections and late charts, into the stored chart history."""
     records, chart_updates = read_tables(spark, data_dir, "chart_entries", "chart_updates")
-    history = open_chart_history(spark, scratch_path(spark, "chart-history"))
+    history = open_chart_history(spark, output_path(spark, "chart-history"))
     start_history(history, records)
-    merge_deliveries(history, chart_updates, open_line_quarantine(spark, scratch_path(spark, "rejected-lines")))
+    merge_deliveries(history, chart_updates, open_line_quarantine(spark, output_path(spark, "rejected-lines")))
     return history.read().select("spotify_id", "country", "snapshot_date", "name", "daily_rank", "popularity", "action")

@@ -10,7 +10,7 @@ from tunelift.sources.files import read_chart_lines
 from tunelift.sources.schemas import TABLES
 from tunelift.sources.tables import read_tables
 from tunelift.storage.versions import VersionedFolder, publish_table
-from tunelift.storage.workspace import materialized, scratch_path
+from tunelift.storage.workspace import materialized, output_path
 
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -40,4 +40,4 @@ def refresh_from_csv(
 @report
 def prepare_chart_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the chart to the markets and the last two days, keep one record per song and publish it."""
-    return publish_snapshot(*read_tables(spark, data_dir, "chart_entries", "markets"), scratch_path(spark, "snapshot"))
+    return publish_snapshot(*read_tables(spark, data_dir, "chart_entries", "markets"), output_path(spark, "snapshot"))

@@ -27,7 +27,7 @@ from tunelift.sources.schemas import EVENT_LAYOUT, TRACK_FIELDS
 from tunelift.sources.tables import read_tables
 from tunelift.storage import folders
 from tunelift.storage.versions import publish_table
-from tunelift.storage.workspace import materialized, scratch_path
+from tunelift.storage.workspace import materialized, output_path
 
 VIDEO_URL_PREFIX = "https://video.example/watch?v="
 
@@ -63,7 +63,7 @@ def assemble_shorts(
 
 
 def event_json() -> Column:
-    """A row of ``assemble_shorts`` as nested JSON. Its music_track is an object, false (none found) or null (failed)."""
+    """A row of ``assemble_shorts`` as nested JSON. Its music_track is an object, false (none) or null (failed)."""
     track = F.to_variant_object(F.struct(*(F.col(f"track_{name}").alias(name) for name in TRACK_FIELDS)))
     status = F.col("music_status")
     nested = {
@@ -128,4 +128,4 @@ def collect_shorts(responses: Responses, event_dir: str, rejects_dir: str) -> Da
 def collect_new_shorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the landed channel, search, length and music responses into one upload event per new short."""
     responses = Responses(*read_tables(spark, data_dir, *Responses._fields))
-    return collect_shorts(responses, scratch_path(spark, "events"), scratch_path(spark, "unusable-responses"))
+    return collect_shorts(responses, output_path(spark, "events"), output_path(spark, "unusable-responses"))

@@ -16,7 +16,7 @@ from tunelift.session import run_together
 from tunelift.sources.tables import read_tables
 from tunelift.sources.topics import FolderTopic, follow_event_log
 from tunelift.storage.index import open_index
-from tunelift.storage.workspace import scratch_path
+from tunelift.storage.workspace import output_path
 from tunelift.streaming.relay import start_relay
 from tunelift.streaming.scoring import start_scoring
 
@@ -62,7 +62,7 @@ def run_all_stages(
 @report
 def responses_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the landed responses to the index of scored shorts."""
-    return run_all_stages(spark, data_dir, scratch_path(spark, "stages")).select(
+    return run_all_stages(spark, data_dir, output_path(spark, "stages")).select(
         "video_id",
         "channel_id",
         "title",

@@ -1,5 +1,8 @@
 WITH cut AS (
-    SELECT line_no, csv_line, regexp_extract_all(csv_line || ',', '("(?:[^"]|"")*"|[^,"](?:[^,"]|"[^,"]*")*|),', 1) AS parts
+    SELECT
+        line_no,
+        csv_line,
+        regexp_extract_all(csv_line || ',', '("(?:[^"]|"")*"|[^,"](?:[^,"]|"[^,"]*")*|),', 1) AS parts
     FROM chart_updates
     WHERE csv_line <> '' AND split_part(csv_line, ',', 1) NOT IN ('spotify_id', '"spotify_id"')
 ), unquoted AS (

@@ -11,7 +11,7 @@ from tunelift.records.music import NO_MUSIC, SCENARIOS, read_classified_uploads,
 from tunelift.sources.tables import read_tables
 from tunelift.storage.index import Index
 from tunelift.storage.keyed_table import KeyedTable
-from tunelift.storage.workspace import materialized, scratch_path
+from tunelift.storage.workspace import materialized, output_path
 
 
 def store_classified(classified: DataFrame, path: str) -> KeyedTable:
@@ -57,7 +57,7 @@ def reclassify_scores(index: Index, titles: DataFrame) -> None:
 def reclassify_after_chart_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and correct the uploads whose music category has gone stale with the newly delivered charts."""
     chart_updates, markets = read_tables(spark, data_dir, "chart_updates", "markets")
-    table = store_classified(read_classified_uploads(spark, data_dir), scratch_path(spark, "classified-uploads"))
+    table = store_classified(read_classified_uploads(spark, data_dir), output_path(spark, "classified-uploads"))
     delivered = accepted_records(parse_chart_lines(chart_updates))
     records = materialized(delivered.select("line_no", "spotify_id", "name", "country", "snapshot_date"))
     return reclassify(table, current_titles(records, markets))

@@ -10,7 +10,7 @@ from tunelift.functions.times import utc_date, week_start
 from tunelift.records.events import TRACK, valid_events, with_tracks
 from tunelift.sources.tables import read_table
 from tunelift.storage.versions import publish_table
-from tunelift.storage.workspace import scratch_path
+from tunelift.storage.workspace import output_path
 
 # 2**13 registers give a standard error of about 1%; sketches of few channels stay small and nearly exact.
 _SKETCH_BITS = 13
@@ -42,7 +42,7 @@ def estimate_reach(sketches: DataFrame, first_week: date = date.min, last_week:
 def approx_track_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different channels use each track, per week and overall."""
     events = valid_events(read_table(spark, data_dir, "upload_events"))
-    sketches = publish_weekly_sketches(events, scratch_path(spark, "track-sketches"))
+    sketches = publish_weekly_sketches(events, output_path(spark, "track-sketches"))
     weekly = sketches.selectExpr(
         *TRACK, "string(week_start) AS period", "n_events", "hll_sketch_estimate(channels) AS approx_channels"
     )

@@ -11,7 +11,7 @@ from tunelift.records.readings import READING_COUNTS, measured_after
 from tunelift.sources.schemas import EVENT_LAYOUT
 from tunelift.sources.tables import read_tables
 from tunelift.storage.keyed_table import KeyedTable
-from tunelift.storage.workspace import scratch_path
+from tunelift.storage.workspace import output_path
 
 _DESCRIPTION = ["line_no", "title", "description", "published_at", "channel_info", "music_track"]
 
@@ -22,7 +22,9 @@ def open_training_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_training_table(table: KeyedTable, video_history: DataFrame) -> None:
-    """Store the history videos, with unknown counts as null."""
+    """Store the history videos, with unknown counts as null, unless the table exists."""
+    if table.exists():
+        return
     videos = history_videos(video_history.withColumn("record", F.struct(*_DESCRIPTION)))
     counts = (f"{metric} AS video_n{metric}" for metric in METRICS)
     table.upsert(videos.selectExpr("video_id", "record.*", *counts, "'kept' AS action"))
@@ -53,7 +55,7 @@ def merge_measured_uploads(table: KeyedTable, measured: DataFrame) -> None:
 def refresh_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge monitored uploads and their newest counts into the training table, so that the models can be retrained."""
     video_history, video_stats = read_tables(spark, data_dir, "video_history", "video_stats")
-    table = open_training_table(spark, scratch_path(spark, "training-table"))
+    table = open_training_table(spark, output_path(spark, "training-table"))
     start_training_table(table, video_history)
     merge_measured_uploads(table, measured_after(read_classified_uploads(spark, data_dir), video_stats))
     counts = (f"{metric} AS video_n{metric}" for metric in METRICS)

@@ -49,6 +49,7 @@ class TrainingCells:
         n_cells, *n_rows = cells.agg(F.count("*"), *(F.sum(f"n_{name}") for name in metrics)).first()
         self.n_rows = dict(zip(metrics, n_rows))
         arranged = cells.repartition(1 + n_cells // _CELLS_PER_TASK, *CELL).sortWithinPartitions(*CELL)
+        # Without the binner's metadata the trees take the bins as ordered numbers, not as categories.
         self._cells = checkpointed(self.assembler.transform(arranged).withMetadata("features", {}))
 
     def fit(self, metric: str, settings: TreeSettings = TreeSettings()) -> PipelineModel:

@@ -13,7 +13,7 @@ from tunelift.records.music import read_classified_uploads
 from tunelift.records.readings import measured_after
 from tunelift.sources.tables import read_table
 from tunelift.storage.versions import publish_table
-from tunelift.storage.workspace import checkpointed, materialized, scratch_path
+from tunelift.storage.workspace import checkpointed, materialized, output_path
 
 
 def hold_out_newest(video_history: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -62,7 +62,7 @@ def evaluate_holdout(video_history: DataFrame, report_dir: str, settings: TreeSe
 @report
 def evaluate_models_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the three models on the newest videos, which they were not trained on."""
-    return evaluate_holdout(read_table(spark, data_dir, "video_history"), scratch_path(spark, "holdout-report"))
+    return evaluate_holdout(read_table(spark, data_dir, "video_history"), output_path(spark, "holdout-report"))
 
 
 def monitor_predictions(
@@ -97,5 +97,5 @@ def prediction_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
         read_classified_uploads(spark, data_dir),
         read_table(spark, data_dir, "video_stats"),
         saved_models(spark, data_dir),
-        scratch_path(spark, "weekly-errors"),
+        output_path(spark, "weekly-errors"),
     )

@@ -43,6 +43,8 @@ def predict_ranges(training: DataFrame, videos: DataFrame, coverage: float = 0.8
     The estimate is a linear model of log views, and the range adds the quantiles of its residuals.
     Ten coefficients cannot overfit, so the training residuals serve and no rows are set aside for them.
     """
+    if training.isEmpty():
+        raise ValueError("there are no videos to learn from")
     terms = _linear_terms()
     examples = training.withColumns({**terms, "label": F.log1p("views")})
     vectors = VectorAssembler(inputCols=list(terms), outputCol="features").transform(examples)

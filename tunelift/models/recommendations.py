@@ -89,7 +89,7 @@ def _most_popular_unused(used: DataFrame, n: int) -> DataFrame:
 
 @report
 def recommend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest five new tracks to each channel. The last week is left out, so the suggestions can be checked against it."""
+    """Suggest five new tracks to each channel, leaving out the last week so that it can check the suggestions."""
     videos = with_tracks(uploads(read_table(spark, data_dir, "upload_events")).where("channel_id IS NOT NULL"))
     past, _ = split_newest(materialized(videos.select("channel_id", *TRACK, "published_at")), hours=7 * 24)
     return suggest_tracks(past)

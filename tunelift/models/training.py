@@ -13,7 +13,7 @@ from tunelift.records.history import METRICS, check_history, usable_rows
 from tunelift.sources.tables import read_table, table_path
 from tunelift.storage import folders
 from tunelift.storage.versions import publish_table
-from tunelift.storage.workspace import open_workspace, scratch_path
+from tunelift.storage.workspace import open_workspace, output_path
 
 MODEL_DIR_SETTING = "spark.tunelift.modelDir"
 PREVIEW_ROWS = 20
@@ -57,7 +57,7 @@ def trained_model_store(spark: SparkSession, data_dir: str) -> ModelStore:
     """The reports' store, after running the training job if it holds no models yet."""
     store = report_model_store(spark, data_dir)
     if not store.version():
-        train_models(read_table(spark, data_dir, "video_history"), store, scratch_path(spark, "unusable-rows"))
+        train_models(read_table(spark, data_dir, "video_history"), store, output_path(spark, "unusable-rows"))
     return store
 
 
@@ -71,7 +71,7 @@ def train_metric_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save one model each for views, likes and comments, then predict the training rows with the saved ones."""
     video_history = read_table(spark, data_dir, "video_history")
     store = report_model_store(spark, data_dir)
-    version = train_models(video_history, store, scratch_path(spark, "unusable-rows"))
+    version = train_models(video_history, store, output_path(spark, "unusable-rows"))
     predictions = predict_history(video_history, store.load(version))
     log_preview(predictions)
     return predictions

@@ -16,7 +16,7 @@ from tunelift.session import run_together
 from tunelift.sources.tables import read_table
 from tunelift.storage import folders
 from tunelift.storage.versions import VersionedFolder
-from tunelift.storage.workspace import scratch_path
+from tunelift.storage.workspace import output_path
 
 _COMPARISON = """
     max_depth int, n_trees int, n_training bigint, n_validation bigint,
@@ -60,4 +60,4 @@ def search_settings(
 @report
 def tune_views_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare tree depths and numbers of trees for the views model, and pick the best setting."""
-    return search_settings(read_table(spark, data_dir, "video_history"), scratch_path(spark, "tuned-model"))
+    return search_settings(read_table(spark, data_dir, "video_history"), output_path(spark, "tuned-model"))

@@ -56,7 +56,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **f
     """
     group = F.struct(*keys) if keys else F.lit(0)
     ranged = rows.repartitionByRange(*keys, *order)
-    sliced = checkpointed(ranged.withColumns({"_slice": F.spark_partition_id(), "_group": group}))
+    sliced = checkpointed(ranged.withColumn("_slice", F.spark_partition_id())).withColumn("_group", group)
 
     across_slices = Window.partitionBy("_group").orderBy("_slice")
     carried = (

@@ -4,7 +4,9 @@ WITH peaks AS (
 ), gains AS (
     SELECT *, peak - lag(peak, 1, 0) OVER (PARTITION BY video_id ORDER BY read_at) AS gain FROM peaks
 ), videos AS (
-    SELECT channel_id, timezone('UTC', read_at)::DATE AS day, video_id, sum(gain)::BIGINT AS gain FROM gains GROUP BY ALL
+    SELECT channel_id, timezone('UTC', read_at)::DATE AS day, video_id, sum(gain)::BIGINT AS gain
+    FROM gains
+    GROUP BY ALL
 )
 SELECT
     channel_id, day,

@@ -1,6 +1,8 @@
 -- uses: placings
 WITH entries AS (
-    SELECT spotify_id, country, min(day) AS first_date, arg_min(daily_rank, day) AS entry_rank FROM placings GROUP BY ALL
+    SELECT spotify_id, country, min(day) AS first_date, arg_min(daily_rank, day) AS entry_rank
+    FROM placings
+    GROUP BY ALL
 )
 SELECT
     spotify_id, country, region_name, first_date, entry_rank,

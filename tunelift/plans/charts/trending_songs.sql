@@ -6,7 +6,9 @@ WITH daily AS (
 )
 SELECT
     today.day AS snapshot_date,
-    row_number() OVER (PARTITION BY today.day ORDER BY today.n_countries DESC, today.best_rank, today.spotify_id) AS position,
+    row_number() OVER (
+        PARTITION BY today.day ORDER BY today.n_countries DESC, today.best_rank, today.spotify_id
+    ) AS position,
     today.spotify_id, today.name, today.n_countries, today.best_rank,
     today.n_countries - coalesce(yesterday.n_countries, 0) AS country_change,
     yesterday.best_rank - today.best_rank AS rank_change

@@ -3,7 +3,10 @@ WITH requests AS (
     UNION ALL
     SELECT channel_id, started_at, http_status, 1 FROM channel_responses
 ), spending AS (
-    SELECT *, timezone('UTC', sent_at)::DATE AS day, sum(cost) OVER (PARTITION BY channel_id, day ORDER BY sent_at) AS spent
+    SELECT
+        *,
+        timezone('UTC', sent_at)::DATE AS day,
+        sum(cost) OVER (PARTITION BY channel_id, day ORDER BY sent_at) AS spent
     FROM requests
 )
 SELECT

@@ -1,6 +1,9 @@
 -- uses: sightings, new_sightings, video_durations, collect_new_shorts
 WITH seen AS (
-    SELECT video_id, timezone('UTC', min(polled_at))::DATE AS day, video_id IN (SELECT video_id FROM new_sightings) AS is_new
+    SELECT
+        video_id,
+        timezone('UTC', min(polled_at))::DATE AS day,
+        video_id IN (SELECT video_id FROM new_sightings) AS is_new
     FROM sightings
     GROUP BY video_id
 )

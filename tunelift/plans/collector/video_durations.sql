@@ -2,7 +2,8 @@ WITH videos AS (
     SELECT
         video_id,
         count(DISTINCT response_id) AS n_responses,
-        last(items[1].contentDetails.duration ORDER BY response_id) FILTER (http_status = 200 AND len(items) > 0) AS duration
+        last(items[1].contentDetails.duration ORDER BY response_id)
+            FILTER (http_status = 200 AND len(items) > 0) AS duration
     FROM video_responses
     GROUP BY video_id
 )

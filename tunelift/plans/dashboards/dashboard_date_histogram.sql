@@ -1,6 +1,8 @@
 -- uses: classified_uploads
 WITH passing AS (
-    SELECT *, floor(epoch(published_at) / 21600)::BIGINT AS bucket FROM classified_uploads WHERE total_subscribers >= 1000
+    SELECT *, floor(epoch(published_at) / 21600)::BIGINT AS bucket
+    FROM classified_uploads
+    WHERE total_subscribers >= 1000
 ), cells AS (
     SELECT bucket, unnest([0, 1, 2]) AS music_category
     FROM (SELECT unnest(generate_series(min(bucket), max(bucket))) AS bucket FROM passing)

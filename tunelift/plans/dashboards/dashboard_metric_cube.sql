@@ -4,7 +4,11 @@ WITH videos AS (
         *,
         year::VARCHAR AS period,
         ['no_music', 'music_base', 'music_top'][music_track + 1] AS sound,
-        CASE WHEN total_subscribers < 10000 THEN 'small' WHEN total_subscribers < 1000000 THEN 'medium' ELSE 'large' END AS size
+        CASE
+            WHEN total_subscribers < 10000 THEN 'small'
+            WHEN total_subscribers < 1000000 THEN 'medium'
+            ELSE 'large'
+        END AS size
     FROM history_videos
 )
 SELECT

@@ -12,4 +12,6 @@ SELECT field, position, 'top' AS kind, term, n_uploads FROM ranked WHERE positio
 UNION ALL
 SELECT field, 11, 'other', NULL, coalesce(sum(n_uploads) FILTER (position > 10), 0)::BIGINT FROM panels GROUP BY field
 UNION ALL
-SELECT field, 12, 'missing', NULL, (SELECT count(*) FROM uploads) - coalesce(sum(n_uploads), 0)::BIGINT FROM panels GROUP BY field
+SELECT field, 12, 'missing', NULL, (SELECT count(*) FROM uploads) - coalesce(sum(n_uploads), 0)::BIGINT
+FROM panels
+GROUP BY field

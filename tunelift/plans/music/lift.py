@@ -106,20 +106,22 @@ def _poisson_weight(*identity: str) -> Column:
     return F.expr(f"CASE {branches} ELSE 12 END")
 
 
-def bootstrap_lift(videos: DataFrame, draws: int = 2000) -> DataFrame:
+def bootstrap_lift(videos: DataFrame, draws: int = 2000, bundles: int = 8192) -> DataFrame:
     """The lift in each metric per subscriber, with a 95% interval from resampling whole channels.
 
-    This is the Poisson bootstrap: in each draw every channel gets its own random weight, which
-    needs no coordination. Channels are first reduced to sums, and draw 0 weighs all of them once.
+    This is the Poisson bootstrap of Chamandy et al., "Estimating Uncertainty for Massive Data Streams"
+    (2012). Channels are dealt to ``bundles`` at random and reduced to sums, so resampling costs the
+    same for any number of them. Each draw gives every bundle a random weight; draw 0 weighs all once.
     """
     values = by_metric(videos.where("channel_id IS NOT NULL"), "channel_id", "music_track", "total_subscribers")
     y = {kind: F.when(F.col("music_track") == kind, log_per_subscriber("value")) for kind in SCENARIOS}
     sums = {f"n_{kind}": F.count(y[kind]) for kind in SCENARIOS} | {f"y_{kind}": F.sum(y[kind]) for kind in SCENARIOS}
-    channels = values.groupBy("channel_id", "metric").agg(*(total.alias(name) for name, total in sums.items()))
     drawn = (
-        channels.repartition(int(videos.sparkSession.conf.get("spark.sql.shuffle.partitions")), "channel_id")
+        values.groupBy(F.pmod(F.xxhash64("channel_id"), F.lit(bundles)).alias("bundle"), "metric")
+        .agg(*(total.alias(name) for name, total in sums.items()))
+        .repartition(videos.sparkSession.sparkContext.defaultParallelism, "bundle")
         .withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws))))
-        .withColumn("weight", F.when(F.col("draw") == 0, 1).otherwise(_poisson_weight("channel_id", "draw")))
+        .withColumn("weight", F.when(F.col("draw") == 0, 1).otherwise(_poisson_weight("bundle", "draw")))
         .groupBy("metric", "draw")
         .agg(*(F.expr(f"sum(weight * {name}) AS {name}") for name in sums))
     )

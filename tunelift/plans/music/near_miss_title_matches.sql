@@ -1,12 +1,17 @@
 -- DuckDB counts edits in bytes, so each pair's characters are first mapped to one-byte characters.
 -- uses: classified_uploads, prepare_chart_snapshot
 WITH candidates AS (
-    SELECT nfc_title AS track_title, trim(regexp_replace(lower(nfc_title), ' +', ' ', 'g'), ' ') AS a, count(*) AS n_uploads
+    SELECT
+        nfc_title AS track_title,
+        trim(regexp_replace(lower(nfc_title), ' +', ' ', 'g'), ' ') AS a,
+        count(*) AS n_uploads
     FROM classified_uploads
     WHERE music_category = 1
     GROUP BY ALL
 ), titles AS (
-    SELECT DISTINCT nfc_normalize(name) AS chart_title, trim(regexp_replace(lower(chart_title), ' +', ' ', 'g'), ' ') AS b
+    SELECT DISTINCT
+        nfc_normalize(name) AS chart_title,
+        trim(regexp_replace(lower(chart_title), ' +', ' ', 'g'), ' ') AS b
     FROM prepare_chart_snapshot
 ), compared AS (
     SELECT

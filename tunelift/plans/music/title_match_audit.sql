@@ -1,6 +1,9 @@
 -- uses: uploads, prepare_chart_snapshot
 WITH tracks AS (
-    SELECT nfc_title AS track_title, nfc_artist AS track_artist, count(*) AS n_uploads FROM uploads WHERE has_track GROUP BY ALL
+    SELECT nfc_title AS track_title, nfc_artist AS track_artist, count(*) AS n_uploads
+    FROM uploads
+    WHERE has_track
+    GROUP BY ALL
 )
 SELECT
     track_title, track_artist, n_uploads,

@@ -9,14 +9,17 @@ WITH videos AS (
 ), ranked AS (
     SELECT
         *,
-        rank() OVER (PARTITION BY feature, metric ORDER BY x) + count(*) OVER (PARTITION BY feature, metric, x) / 2 AS rank_x,
-        rank() OVER (PARTITION BY feature, metric ORDER BY y) + count(*) OVER (PARTITION BY feature, metric, y) / 2 AS rank_y
+        rank() OVER (PARTITION BY feature, metric ORDER BY x)
+            + count(*) OVER (PARTITION BY feature, metric, x) / 2 AS rank_x,
+        rank() OVER (PARTITION BY feature, metric ORDER BY y)
+            + count(*) OVER (PARTITION BY feature, metric, y) / 2 AS rank_y
     FROM videos
     UNPIVOT (y FOR metric IN (views, likes, comments))
     UNPIVOT (x FOR feature IN (total_subscribers, total_views, year, month, day_of_week, hour, music_track))
 ), pairs AS (
     SELECT feature, unnest(['views', 'likes', 'comments']) AS metric
-    FROM unnest(['total_subscribers', 'total_views', 'year', 'month', 'day_of_week', 'hour', 'music_track']) AS features (feature)
+    FROM unnest(['total_subscribers', 'total_views', 'year', 'month', 'day_of_week', 'hour', 'music_track'])
+        AS features (feature)
 )
 SELECT
     feature, metric,

@@ -2,7 +2,8 @@
 WITH texts AS (
     SELECT video_id, nfc_normalize(unnest([title, description])) AS text FROM history_videos
 ), tags AS (
-    SELECT DISTINCT video_id, lower(unnest(regexp_extract_all(text, '#([\p{L}\p{M}\p{Nd}_]+)', 1))) AS hashtag FROM texts
+    SELECT DISTINCT video_id, lower(unnest(regexp_extract_all(text, '#([\p{L}\p{M}\p{Nd}_]+)', 1))) AS hashtag
+    FROM texts
 )
 SELECT
     hashtag,

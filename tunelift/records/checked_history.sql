@@ -2,8 +2,9 @@
 WITH flat AS (
     SELECT
         line_no, video_id, title, description, music_track, unnest(channel_info),
-        CASE WHEN regexp_full_match(published_at, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)')
-            THEN try_cast(published_at AS TIMESTAMPTZ) END AS published_at,
+        CASE WHEN regexp_full_match(
+            published_at, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)'
+        ) THEN try_cast(published_at AS TIMESTAMPTZ) END AS published_at,
         CASE WHEN video_nviews >= 0 THEN video_nviews END AS views,
         CASE WHEN video_nlikes >= 0 THEN video_nlikes END AS likes,
         CASE WHEN video_ncomments >= 0 THEN video_ncomments END AS comments

@@ -19,8 +19,9 @@ WITH texts AS (
 )
 SELECT
     *,
-    CASE WHEN regexp_full_match(published_text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)')
-        THEN try_cast(published_text AS TIMESTAMPTZ) END AS published_at,
+    CASE WHEN regexp_full_match(
+        published_text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)'
+    ) THEN try_cast(published_text AS TIMESTAMPTZ) END AS published_at,
     CASE WHEN regexp_full_match(subscribers_text, '\d{1,18}') THEN subscribers_text::BIGINT END AS total_subscribers,
     CASE WHEN regexp_full_match(views_text, '\d{1,18}') THEN views_text::BIGINT END AS total_views,
     track_title IS NOT NULL AND track_artist IS NOT NULL AS has_track,

@@ -11,4 +11,6 @@ SELECT
     try_cast(item.snippet.publishedAt AS TIMESTAMPTZ) AS published_at
 FROM items
 WHERE video_id <> '' AND published_at IS NOT NULL
-    AND regexp_full_match(item.snippet.publishedAt, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)')
+    AND regexp_full_match(
+        item.snippet.publishedAt, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)'
+    )

@@ -1,5 +1,7 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelift.sources.schemas import TABLES
@@ -8,6 +10,10 @@ from tunelift.storage import folders
 # A backlog is worked off in batches of about this size, so that a failure repeats little.
 BATCH_BYTES = 64 * 2**30
 
+# The tables of raw JSON or CSV lines with their unique ids, and how many of their bytes are worth a task.
+_RAW_TEXT_IDS = {"upload_events": "event_no", "chart_updates": "line_no"}
+_LEAST_TASK_BYTES, _AMPLE_TASK_BYTES = 2**17, 2**22
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -16,7 +22,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return _spread_if_small(spark.read.schema(TABLES[name]).parquet(path), path, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -24,10 +31,26 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table as a stream from its beginning, including files that are added to it later."""
-    if not folders.exists(spark, table_path(data_dir, name)):
-        raise FileNotFoundError(f"there is no table at {table_path(data_dir, name)}")
-    # A file stream takes a folder or a pattern; the braces make a pattern that also fits a single file.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return stream_parquet(spark, table_path(data_dir, name), name)
+
+
+def stream_parquet(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """Like ``stream_table``, for any Parquet file or folder with the columns of the table named ``layout``."""
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(f"there is no table at {path}")
+    # A file stream takes a folder or a pattern, so the name of a single file is put in braces.
+    parent, name = posixpath.split(path)
+    source = path if folders.is_folder(spark, path) else posixpath.join(parent, f"{{{name}}}")
+    reader = spark.readStream.schema(TABLES[layout]).option("maxBytesPerTrigger", BATCH_BYTES)
+    return _spread_if_small(reader.parquet(source), path, layout)
+
+
+def _spread_if_small(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Deal out raw text that is too little to give each core a split. Parsing it costs far more than moving it."""
+    if name not in _RAW_TEXT_IDS:
+        return rows
+    size, cores = folders.size_in_bytes(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks, _RAW_TEXT_IDS[name]) if tasks > 1 and size < cores * _AMPLE_TASK_BYTES else rows

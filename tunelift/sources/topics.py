@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tunelift.sources.growing_file import follow_file
 from tunelift.sources.schemas import TABLES
-from tunelift.sources.tables import BATCH_BYTES
+from tunelift.sources.tables import BATCH_BYTES, stream_parquet
 from tunelift.storage import folders
 
 START_POSITIONS = ("earliest", "latest")
@@ -25,19 +25,22 @@ def _check_start(starting: str) -> None:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of JSON lines, one message each."""
+    """A folder of messages: a table if its name ends in ``.parquet``, otherwise JSON lines."""
 
     path: str
 
+    @property
+    def file_format(self) -> str:
+        """``parquet`` or ``json``."""
+        return "parquet" if self.path.rstrip("/").endswith(".parquet") else "json"
+
     def subscribe(self, spark: SparkSession, consumer_dir: str, starting: str = "earliest") -> DataFrame:
         """Stream the messages; ``latest`` skips the files that were there when the consumer first started.
 
         That moment is kept in ``consumer_dir``, so a restart does not skip what arrived in between.
         """
         _check_start(starting)
-        folders.make_folder(spark, self.path)
-        reader = spark.readStream.schema(TABLES["upload_events"]).option("maxBytesPerTrigger", BATCH_BYTES)
-        messages = reader.json(self.path)
+        messages = self._all_messages(spark)
         if starting == "earliest":
             return messages
         first_start = f"{consumer_dir}/first-start.json"
@@ -49,7 +52,14 @@ class FolderTopic:
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that adds each message exactly once."""
         options = {"path": self.path, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-        return messages.writeStream.format("json").options(**options)
+        return messages.writeStream.format(self.file_format).options(**options)
+
+    def _all_messages(self, spark: SparkSession) -> DataFrame:
+        if self.file_format == "parquet":
+            return stream_parquet(spark, self.path, "upload_events")
+        folders.make_folder(spark, self.path)
+        reader = spark.readStream.schema(TABLES["upload_events"]).option("maxBytesPerTrigger", BATCH_BYTES)
+        return reader.json(self.path)
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunelift.storage import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_FOLDER_SETTING = "spark.tunelift.outputDir"
 
 _workspaces: dict[str, str] = {}
 _lock = threading.Lock()
@@ -44,6 +45,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{open_workspace(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, label: str) -> str:
+    """Where a report keeps what it stores on the side, such as a quarantine or a stream's progress.
+
+    That is in the folder named by ``spark.tunelift.outputDir``, where the next run carries on, or else a scratch path.
+    """
+    folder = spark.conf.get(OUTPUT_FOLDER_SETTING, None)
+    return f"{folder}/{label}" if folder else scratch_path(spark, label)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Their lineage stays, so a lost part is recomputed."""

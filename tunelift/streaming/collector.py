@@ -8,7 +8,7 @@ from tunelift.operators.joins import stream_lookup
 from tunelift.records.responses import MAX_SHORT_SECONDS, Responses, lengths, recognitions, run_starts, sightings
 from tunelift.sources.tables import read_table, stream_table
 from tunelift.storage.keyed_table import DELETED, KeyedTable
-from tunelift.storage.workspace import scratch_path
+from tunelift.storage.workspace import output_path
 from tunelift.streaming.running import DEFAULT_INTERVAL, RunningJob, start_batches
 
 
@@ -59,7 +59,7 @@ def collect_shorts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match polls with length and music responses as they arrive, and keep a table of new shorts."""
     streams = {name: stream_table(spark, data_dir, name) for name in Responses._fields if name != "channel_responses"}
     responses = Responses(channel_responses=read_table(spark, data_dir, "channel_responses"), **streams)
-    job_dir = scratch_path(spark, "collector")
+    job_dir = output_path(spark, "collector")
     start_collector(responses, job_dir, interval=None).wait()
     return open_shorts(spark, job_dir).read()
 
@@ -87,6 +87,6 @@ def start_latest_uploads(search_responses: DataFrame, job_dir: str, interval: st
 @report
 def stream_latest_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each channel's newest video up to date from the stream of polls."""
-    job_dir = scratch_path(spark, "latest-uploads")
+    job_dir = output_path(spark, "latest-uploads")
     start_latest_uploads(stream_table(spark, data_dir, "search_responses"), job_dir).wait()
     return open_latest_uploads(spark, job_dir).read()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunelift.catalog import report
 from tunelift.records.events import valid_events
 from tunelift.sources.tables import stream_table
-from tunelift.storage.workspace import scratch_path
+from tunelift.storage.workspace import output_path
 from tunelift.streaming.running import RunningJob, start_appending
 
 
@@ -47,6 +47,6 @@ def start_upload_dedup(
 @report
 def stream_dedup_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each video through the event stream exactly once, however often it is replayed."""
-    job_dir = scratch_path(spark, "dedup")
+    job_dir = output_path(spark, "dedup")
     start_upload_dedup(stream_table(spark, data_dir, "upload_events"), job_dir).wait()
     return spark.read.parquet(f"{job_dir}/uploads")

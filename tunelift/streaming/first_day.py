@@ -10,7 +10,7 @@ from tunelift.operators.ordered import max_before, sum_before, with_running
 from tunelift.records.events import valid_events
 from tunelift.sources.tables import stream_table
 from tunelift.storage.keyed_table import KeyedTable
-from tunelift.storage.workspace import cached, scratch_path
+from tunelift.storage.workspace import cached, output_path
 from tunelift.streaming.running import RunningJob, start_batches
 
 _PUBLICATION = ["video_id", "published_at"]
@@ -112,7 +112,7 @@ def start_first_day_metrics(
 @report
 def stream_first_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the event stream with the live counts to show how each short does in its first 24 hours."""
-    job_dir = scratch_path(spark, "first-day")
+    job_dir = output_path(spark, "first-day")
     streams = (stream_table(spark, data_dir, name) for name in ("upload_events", "video_stats"))
     start_first_day_metrics(*streams, job_dir).wait()
     return open_first_days(spark, job_dir).read()

@@ -12,7 +12,7 @@ from tunelift.records.events import valid_events
 from tunelift.records.music import with_music_category
 from tunelift.sources.tables import read_tables, stream_table
 from tunelift.storage.keyed_table import KeyedTable
-from tunelift.storage.workspace import cached, scratch_path
+from tunelift.storage.workspace import cached, output_path
 from tunelift.streaming.running import RunningJob, start_batches
 
 # A version is the time of its delivery in epoch microseconds. The downloaded chart comes before all of them.
@@ -94,8 +94,8 @@ def start_classifying(
 @report
 def stream_classify_with_fresh_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify streaming events against the newest chart delivered by then."""
-    versions = open_title_versions(spark, scratch_path(spark, "title-versions"))
+    versions = open_title_versions(spark, output_path(spark, "title-versions"))
     publish_title_versions(versions, *read_tables(spark, data_dir, "chart_entries", "chart_updates", "markets"))
-    job_dir = scratch_path(spark, "classifying")
+    job_dir = output_path(spark, "classifying")
     start_classifying(stream_table(spark, data_dir, "upload_events"), versions, job_dir).wait()
     return open_classified_events(spark, job_dir).read()

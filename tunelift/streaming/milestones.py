@@ -9,7 +9,7 @@ from tunelift.catalog import report
 from tunelift.operators.grids import each_of
 from tunelift.sources.tables import stream_table
 from tunelift.storage.keyed_table import KeyedTable
-from tunelift.storage.workspace import scratch_path
+from tunelift.storage.workspace import output_path
 from tunelift.streaming.running import RunningJob, start_batches
 
 MILESTONES = (1_000, 10_000, 100_000, 1_000_000)
@@ -41,6 +41,6 @@ def start_milestones(
 @report
 def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record when each video first passes a thousand, ten thousand, a hundred thousand and a million views."""
-    job_dir = scratch_path(spark, "milestones")
+    job_dir = output_path(spark, "milestones")
     start_milestones(stream_table(spark, data_dir, "video_stats"), job_dir).wait()
     return open_milestones(spark, job_dir).read()

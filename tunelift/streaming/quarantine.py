@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunelift.catalog import report
 from tunelift.records.events import decode_messages, valid_events
 from tunelift.sources.tables import stream_table
-from tunelift.storage.workspace import scratch_path
+from tunelift.storage.workspace import output_path
 from tunelift.streaming.running import RunningJob, start_appending
 
 
@@ -23,6 +23,6 @@ def start_screening(messages: DataFrame, job_dir: str, interval: str | None = No
 @report
 def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert the messages that cannot be scored into a quarantine, so that none of them stops a stream."""
-    job_dir = scratch_path(spark, "screening")
+    job_dir = output_path(spark, "screening")
     start_screening(stream_table(spark, data_dir, "upload_events"), job_dir).wait()
     return spark.read.parquet(f"{job_dir}/quarantine")

@@ -9,7 +9,7 @@ from tunelift.catalog import report
 from tunelift.functions.json_values import json_members, json_text, object_text, with_json_object
 from tunelift.sources.tables import stream_table
 from tunelift.sources.topics import FolderTopic, Topic
-from tunelift.storage.workspace import scratch_path
+from tunelift.storage.workspace import output_path
 from tunelift.streaming.running import RunningJob, start_appending, start_writer
 
 # Top-level keys that log shippers add to an event.
@@ -58,12 +58,12 @@ def start_relay(
 def read_relayed(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     """What the relay has written to a folder."""
     stored = spark.read.schema("event_no bigint, video_id string, kept_keys string, n_dropped int, payload string")
-    return stored.json(topic.path).withColumnRenamed("payload", "relayed")
+    return stored.load(topic.path, topic.file_format).withColumnRenamed("payload", "relayed")
 
 
 @report
 def relay_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the event log, strip the shipper's envelope fields and forward each event as JSON."""
-    topic = FolderTopic(scratch_path(spark, "topic"))
-    start_relay(stream_table(spark, data_dir, "upload_events"), topic, scratch_path(spark, "relay")).wait()
+    topic = FolderTopic(output_path(spark, "topic"))
+    start_relay(stream_table(spark, data_dir, "upload_events"), topic, output_path(spark, "relay")).wait()
     return read_relayed(spark, topic)

@@ -16,7 +16,7 @@ from tunelift.models.metric_models import MetricModels, ModelStore, predicted_lo
 from tunelift.models.training import saved_models
 from tunelift.operators.joins import lookup
 from tunelift.operators.ranking import last_per_key
-from tunelift.records.history import METRICS, split_newest, usable_rows
+from tunelift.records.history import split_newest, usable_rows
 from tunelift.records.readings import READING_COUNTS, measured_after
 from tunelift.session import run_together
 from tunelift.sources.replay import Replay

@@ -10,10 +10,11 @@ from tunelift.models.scores import score_uploads
 from tunelift.models.training import trained_model_store
 from tunelift.records.charts import distinct_titles
 from tunelift.records.events import decode_messages, latest_events
-from tunelift.sources.tables import read_tables, stream_table
+from tunelift.sources.tables import read_tables, table_path
+from tunelift.sources.topics import FolderTopic
 from tunelift.storage.index import Index, open_index
 from tunelift.storage.keyed_table import KeyedTable
-from tunelift.storage.workspace import cached, scratch_path
+from tunelift.storage.workspace import cached, output_path
 from tunelift.streaming.quarantine import invalid_messages
 from tunelift.streaming.running import RunningJob, start_batches
 
@@ -51,13 +52,12 @@ def start_scoring(
 
 
 def index_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the whole event log into a new index, with the current chart and the saved models."""
-    snapshot_dir = scratch_path(spark, "snapshot")
+    """Stream the whole event log, as a topic, into an index, with the current chart and the saved models."""
+    snapshot_dir, job_dir = output_path(spark, "snapshot"), output_path(spark, "scoring")
     publish_snapshot(*read_tables(spark, data_dir, "chart_entries", "markets"), snapshot_dir)
-    index = open_index(spark, scratch_path(spark, "index"))
-    messages = stream_table(spark, data_dir, "upload_events")
-    models = trained_model_store(spark, data_dir)
-    start_scoring(messages, snapshot_dir, models, index, scratch_path(spark, "scoring")).wait()
+    index = open_index(spark, output_path(spark, "index"))
+    messages = FolderTopic(table_path(data_dir, "upload_events")).subscribe(spark, job_dir, "earliest")
+    start_scoring(messages, snapshot_dir, trained_model_store(spark, data_dir), index, job_dir).wait()
     return index.read()
 
 

@@ -15,7 +15,7 @@ from tunelift.operators.ranking import first_per_key
 from tunelift.records.responses import succeeded
 from tunelift.sources.tables import stream_table
 from tunelift.storage.keyed_table import DELETED, KeyedTable
-from tunelift.storage.workspace import cached, scratch_path
+from tunelift.storage.workspace import cached, output_path
 from tunelift.streaming.dedup import first_arrivals
 from tunelift.streaming.running import RunningJob, start_batches
 
@@ -88,6 +88,6 @@ def read_sessions(spark: SparkSession, job_dir: str) -> DataFrame:
 @report
 def stream_monitoring_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show during which periods each channel was being watched, across restarts and overlapping runs."""
-    job_dir = scratch_path(spark, "sessions")
+    job_dir = output_path(spark, "sessions")
     start_sessions(stream_table(spark, data_dir, "search_responses"), job_dir).wait()
     return read_sessions(spark, job_dir)

@@ -1,5 +1,7 @@
 WITH polls AS (
-    SELECT *, polled_at > lag(polled_at) OVER (PARTITION BY channel_id ORDER BY polled_at) + INTERVAL 300 SECONDS AS after_gap
+    SELECT
+        *,
+        polled_at > lag(polled_at) OVER (PARTITION BY channel_id ORDER BY polled_at) + INTERVAL 300 SECONDS AS after_gap
     FROM (SELECT DISTINCT * FROM search_responses)
 ), numbered AS (
     SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY channel_id ORDER BY polled_at) AS session_no FROM polls

@@ -1,7 +1,9 @@
 -- uses: valid_events
 SELECT
     window_start,
-    row_number() OVER (PARTITION BY window_start ORDER BY count(DISTINCT video_id) DESC, nfc_title, nfc_artist) AS position,
+    row_number() OVER (
+        PARTITION BY window_start ORDER BY count(DISTINCT video_id) DESC, nfc_title, nfc_artist
+    ) AS position,
     nfc_title AS track_title,
     nfc_artist AS track_artist,
     count(DISTINCT video_id) AS n_videos,

@@ -15,7 +15,7 @@ from tunelift.records.events import TRACK, valid_events, with_tracks
 from tunelift.sources.tables import stream_table
 from tunelift.storage.keyed_table import KeyedTable
 from tunelift.storage.versions import publish_table, read_published_table
-from tunelift.storage.workspace import cached, scratch_path
+from tunelift.storage.workspace import cached, output_path
 from tunelift.streaming.dedup import first_arrivals
 from tunelift.streaming.running import RunningJob, start_batches
 
@@ -53,7 +53,7 @@ def start_channel_trend(messages: DataFrame, job_dir: str, interval: str | None
 @report
 def stream_channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor channels live: uploads, use of music and subscribers per day."""
-    job_dir = scratch_path(spark, "channel-trend")
+    job_dir = output_path(spark, "channel-trend")
     start_channel_trend(stream_table(spark, data_dir, "upload_events"), job_dir).wait()
     return open_channel_days(spark, job_dir).read()
 
@@ -99,7 +99,7 @@ def start_trending_tracks(messages: DataFrame, job_dir: str, interval: str | Non
 @report
 def stream_trending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live top ten of the tracks most used in shorts over the last 24 hours."""
-    job_dir = scratch_path(spark, "trending-tracks")
+    job_dir = output_path(spark, "trending-tracks")
     start_trending_tracks(stream_table(spark, data_dir, "upload_events"), job_dir).wait()
     return open_trending_tracks(spark, job_dir).read()
 
@@ -124,6 +124,6 @@ def start_frequent_artists(
 @report
 def approx_frequent_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the artists heard most in the event stream, in memory that does not grow with their number."""
-    job_dir = scratch_path(spark, "frequent-artists")
+    job_dir = output_path(spark, "frequent-artists")
     start_frequent_artists(stream_table(spark, data_dir, "upload_events"), job_dir).wait()
     return read_published_table(spark, f"{job_dir}/artists")

@@ -144,6 +144,7 @@ def test_reclassifying_the_index_equals_scoring_again_with_the_new_snapshot(spar
     stale, fresh = scored_with(tmp_path / "earlier", "stale"), scored_with(site / "snapshot", "fresh")
     assert not stale.read().exceptAll(fresh.read()).isEmpty()
     run("reclassify", snapshot=site / "snapshot", index=stale.path)
+    run("compact", index=stale.path)
     assert_same_rows(stale.read(), fresh.read())
 
     run("dashboard", index=stale.path, channels="ch0 ch1", music="1 2", output=tmp_path / "panels")

@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, defined, frame
 from tunelift.operators.joins import stream_lookup
+from tunelift.plans.channels.gains import attribute_view_gains
 from tunelift.plans.charts.collaboration import rank_collaborators
 from tunelift.plans.collector.polling import track_quota
 from tunelift.sources.tables import read_table, read_tables
@@ -29,6 +30,11 @@ def test_first_days_are_the_same_joined_or_accumulated(spark, odd_dir, as_if_lar
     assert_same_rows(summarize_first_day(publications, readings, crowd), expected)
 
 
+def test_view_gains_are_the_same_with_the_hot_video_cut_into_slices(spark, odd_dir, as_if_large):
+    gains = attribute_view_gains(read_table(spark, odd_dir, "video_stats"), crowd=20)
+    assert_same_rows(gains, defined("channel_daily_view_gains", odd_dir))
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_a_streams_lookup_is_the_same_salted_or_broadcast(spark, odd_dir, broadcast_rows):
     polls = read_table(spark, odd_dir, "search_responses").select("run_id", "poll_id")

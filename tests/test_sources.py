@@ -19,13 +19,26 @@ def test_a_stream_over_a_missing_table_is_refused(spark, tmp_path):
         stream_table(spark, str(tmp_path), "upload_events")
 
 
+def append_messages(spark, path: str, start: int, end: int) -> None:
+    messages = spark.range(start, end, numPartitions=1).selectExpr("id AS event_no", "sha2(string(id), 256) AS payload")
+    messages.write.mode("append").parquet(path)
+
+
 def test_one_file_of_messages_is_parsed_by_several_tasks(spark, tmp_path):
-    messages = spark.range(20_000, numPartitions=1).selectExpr("id AS event_no", "sha2(string(id), 256) AS payload")
-    messages.write.parquet(table_path(tmp_path, "upload_events"))
+    append_messages(spark, table_path(tmp_path, "upload_events"), 0, 20_000)
     tasks = read_table(spark, str(tmp_path), "upload_events").selectExpr("spark_partition_id()").distinct()
     assert tasks.count() >= min(4, spark.sparkContext.defaultParallelism)
 
 
+def test_a_table_stands_in_for_a_topic_from_its_latest_message_on(spark, tmp_path):
+    topic, job_dir = FolderTopic(table_path(tmp_path, "upload_events")), str(tmp_path / "job")
+    append_messages(spark, topic.path, 0, 20_000)
+    messages = topic.subscribe(spark, job_dir, "latest")
+    append_messages(spark, topic.path, 20_000, 20_002)
+    start_appending(messages, job_dir, "seen", None).wait()
+    assert sorted(row["event_no"] for row in spark.read.parquet(f"{job_dir}/seen").collect()) == [20_000, 20_001]
+
+
 def test_the_default_markets_are_those_of_the_markets_table(spark, sample_dir):
     listed = [row["country"] for row in read_table(spark, sample_dir, "markets").collect()]
     assert sorted(DEFAULT_MARKETS) == sorted(listed)

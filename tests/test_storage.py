@@ -11,6 +11,7 @@ from tunelift.storage.index import SearchIndex
 from tunelift.storage.keyed_table import KeyedTable
 from tunelift.storage.versions import CommitLog, VersionedFolder, publish_table, read_published_table
 from tunelift.storage.workspace import SHARED_FOLDER_SETTING, materialized, shared_folder
+from tunelift.streaming.running import start_batches
 
 CHANGE = "key string, value int, _deleted boolean"
 
@@ -55,6 +56,15 @@ def test_a_redelivered_batch_and_a_failed_write_change_nothing(spark, tmp_path):
     assert contents(table) == {"a": 1}
 
 
+def test_a_new_streams_first_batch_is_not_taken_for_a_redelivered_one(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["key"])
+    for key in "ab":
+        frame(spark, CHANGE, [(key, 1, False)]).write.parquet(str(tmp_path / key))
+        changes = spark.readStream.schema(CHANGE).parquet(str(tmp_path / key))
+        start_batches(changes, table.upsert, str(tmp_path / f"job-{key}"), interval=None).wait()
+    assert contents(table) == {"a": 1, "b": 1}
+
+
 def test_commit_log_finds_its_end_and_refuses_a_second_writer(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
     for number in range(1, 20):

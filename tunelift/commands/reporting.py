@@ -39,7 +39,8 @@ def dashboard(
 ) -> None:
     """Fill the prediction and trend panels from the indexed uploads that pass the filters."""
     selection = ViewerFilter(since, until, channels, music, subscribers)
-    _deliver(fill_panels(index_at(spark, index).read(), selection), output)
+    panels = fill_panels(index_at(spark, index).read(), selection)
+    _deliver(panels.orderBy("panel", "position", "bucket"), output)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

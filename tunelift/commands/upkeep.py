@@ -11,6 +11,7 @@ from tunelift.records.charts import distinct_titles
 from tunelift.records.responses import Responses
 from tunelift.sources.files import read_responses, stream_responses
 from tunelift.sources.tables import read_table, stream_table
+from tunelift.storage.index import open_index
 from tunelift.streaming.collector import start_collector, start_latest_uploads
 from tunelift.streaming.dedup import start_upload_dedup
 from tunelift.streaming.first_day import start_first_day_metrics
@@ -51,8 +52,16 @@ def reclassify(spark: SparkSession, snapshot: str, index: str) -> None:
     reclassify_scores(index_at(spark, index), distinct_titles(read_snapshot(spark, snapshot)))
 
 
+def compact(spark: SparkSession, index: str) -> None:
+    """Merge the parts of an index table, which makes reading it a plain scan, and print the folders it left behind."""
+    table = open_index(spark, index)
+    table.compact()
+    for folder in table.unused_folders():
+        print(folder)
+
+
 def watch(spark: SparkSession, responses: str, job: str, every: str | None = DEFAULT_INTERVAL) -> None:
-    """Keep <job>/shorts up to date as responses land."""
+    """Keep <job>/shorts up to date as responses land, for the runs whose lookups have landed at the start."""
     readers = dict.fromkeys(Responses._fields, stream_responses) | {"channel_responses": read_responses}
     start_collector(Responses(*(read(spark, responses, name) for name, read in readers.items())), job, every).wait()
 
@@ -63,4 +72,4 @@ def monitor(spark: SparkSession, table: str, data: str, job: str, every: str | N
     start(*(stream_table(spark, data, name) for name in inputs), job, every).wait()
 
 
-COMMANDS = (merge_charts, merge_channels, reclassify, watch, monitor)
+COMMANDS = (merge_charts, merge_channels, reclassify, compact, watch, monitor)

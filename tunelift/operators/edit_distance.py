@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelift.operators.grids import each_of
-from tunelift.operators.joins import lookup
+from tunelift.operators.joins import crowded_keys, lookup
 from tunelift.storage.workspace import materialized
 
 
@@ -29,7 +29,8 @@ def edit_distance_join(probes: DataFrame, targets: DataFrame, max_distance: int,
         reached = lookup(_probe_blocks(probes, max_distance), targets.select("block").distinct(), ["block"])
         probes = materialized(reached.distinct())
         divisible = targets.where(F.length("rest") > max_distance)
-        crowded = materialized(_blocks_above(divisible, crowd).join(_blocks_above(probes, crowd), "block"))
+        crowded_targets, crowded_probes = (crowded_keys(side, ["block"], crowd) for side in (divisible, probes))
+        crowded = materialized(crowded_targets.join(crowded_probes, "block"))
 
         settled = lookup(targets, crowded, ["block"], "left_anti").select("block", "target")
         pairs = lookup(probes, settled, ["block"]).select("probe", "target")
@@ -42,10 +43,6 @@ def edit_distance_join(probes: DataFrame, targets: DataFrame, max_distance: int,
     return measured.where("distance >= 0").distinct()
 
 
-def _blocks_above(texts: DataFrame, size: int) -> DataFrame:
-    return texts.groupBy("block").count().where(F.col("count") > size).select("block")
-
-
 def _target_blocks(targets: DataFrame, max_distance: int) -> DataFrame:
     pieces = targets.withColumn("piece", each_of(range(max_distance + 1)))
     return _cut_piece(pieces, "target", F.length("rest"), F.lit(0), max_distance)

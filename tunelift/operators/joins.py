@@ -24,6 +24,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return facts.join(renamed, same_key, how).drop(*(f"_{key}" for key in keys))
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys of more than ``limit`` rows, for a ``lookup`` that sends their rows another way."""
+    return rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+
+
 def stream_lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str, broadcast_rows: int = 250_000
 ) -> DataFrame:

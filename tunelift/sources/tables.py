@@ -1,6 +1,7 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
 import posixpath
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,9 @@ def _spread_if_small(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Deal out raw text that is too little to give each core a split. Parsing it costs far more than moving it."""
     if name not in _RAW_TEXT_IDS:
         return rows
-    size, cores = folders.size_in_bytes(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks, _RAW_TEXT_IDS[name]) if tasks > 1 and size < cores * _AMPLE_TASK_BYTES else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = list(islice(folders.file_sizes(rows.sparkSession, path), cores))
+    if len(sizes) == cores or sum(sizes) >= cores * _AMPLE_TASK_BYTES:
+        return rows
+    tasks = min(cores, sum(sizes) // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks, _RAW_TEXT_IDS[name]) if tasks > len(sizes) else rows

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The size of each file under a path that is not empty. Files are listed only as far as the caller reads."""
+    file_system, location = _locate(spark, path)
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        if size := files.next().getLen():
+            yield size
+
+
 def modified_millis(spark: SparkSession, path: str) -> int:
     """When a file was last written, by the file system's own clock."""
     file_system, location = _locate(spark, path)

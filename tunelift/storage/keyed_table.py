@@ -14,6 +14,8 @@ from tunelift.storage.versions import CommitLog
 
 DELETED = "_deleted"
 _COMMIT = "_commit"
+# Set by Spark while a stream handles a batch. The id stays the same when the stream restarts from its checkpoint.
+_STREAM_ID = "sql.streaming.queryId"
 
 
 class KeyedTable:
@@ -51,8 +53,9 @@ class KeyedTable:
         The stream that feeds the table passes its ``batch_id``; a batch that comes again changes nothing.
         """
         number = self._log.last_number()
-        state = self._log.read(number) if number else {"parts": [], "batch_id": None}
-        if batch_id is not None and batch_id == state["batch_id"]:
+        state = self._log.read(number) if number else {"parts": [], "last_batch": None}
+        batch = None if batch_id is None else f"{self.spark.sparkContext.getLocalProperty(_STREAM_ID)}/{batch_id}"
+        if batch and batch == state["last_batch"]:
             # A stateful stream saves its state only while the batch is being read.
             rows.write.format("noop").mode("append").save()
             return
@@ -62,8 +65,7 @@ class KeyedTable:
         parts = [*state["parts"], self._write_part(rows)]
         if len(parts) > self.max_parts:
             parts = self._merge_from(_first_small_part(parts), schema, parts)
-        last_batch = state["batch_id"] if batch_id is None else batch_id
-        self._log.write(number + 1, {"schema": schema, "parts": parts, "batch_id": last_batch})
+        self._log.write(number + 1, {"schema": schema, "parts": parts, "last_batch": batch or state["last_batch"]})
 
     def compact(self) -> None:
         """Merge all parts, after which reading is a plain scan."""

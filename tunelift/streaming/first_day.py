@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tunelift.catalog import report
 from tunelift.functions.times import DAY_MICROS, DAY_SECONDS, floor_instant, instant_at, micros_between
-from tunelift.operators.joins import lookup
+from tunelift.operators.joins import crowded_keys, lookup
 from tunelift.operators.ordered import max_before, sum_before, with_running
 from tunelift.records.events import valid_events
 from tunelift.sources.tables import stream_table
@@ -27,7 +27,7 @@ def summarize_first_day(publications: DataFrame, readings: DataFrame, crowd: int
         "video_id", "reading_id", "1L AS n_readings", *(f"{source} AS {name}" for name, source in _MAXIMA.items())
     )
     parts = publications.withColumn("n_readings", F.lit(0))
-    crowded = publications.groupBy("video_id").count().where(F.col("count") > crowd).select("video_id")
+    crowded = crowded_keys(publications, ["video_id"], crowd)
     if not crowded.isEmpty():
         halves = _accumulate_halves(*(lookup(rows, crowded, ["video_id"]) for rows in (publications, totals)))
         parts = parts.unionByName(halves, allowMissingColumns=True)

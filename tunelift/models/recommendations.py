@@ -3,7 +3,7 @@
 Neither channels nor tracks are compared in pairs. MinHash puts every channel into several circles,
 where two channels meet with a probability equal to the Jaccard similarity of their tracks. Each
 circle votes for its favourites. A track's score for a channel is the mean vote of the channel's
-circles plus the track's overall popularity.
+circles plus the track's overall popularity, and the suggestions are the exact best of all tracks by it.
 """
 
 from pyspark.sql import DataFrame, SparkSession

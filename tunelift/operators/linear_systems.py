@@ -15,13 +15,25 @@ def solve_symmetric(
     """Solve ``A x = b`` and return ``node`` and ``solution``.
 
     ``equations`` has ``node``, ``diagonal`` and ``target`` (its entry of b). ``couplings`` has the
-    other entries of A as ``node``, ``neighbour`` and ``weight``, in both directions.
+    other entries of A as ``node``, ``neighbour`` and ``weight``, in both directions. The solution
+    is accepted once the residual has shrunk by the factor ``tolerance``.
+    """
+    # Nodes may be long texts, so the steps work on numbers that stand for them.
+    numbered = materialized(equations.withColumn("number", F.monotonically_increasing_id()))
+    entries = couplings.select("node", "neighbour", "weight")
+    for end in ("node", "neighbour"):
+        numbers = numbered.selectExpr(f"node AS {end}", "number")
+        entries = lookup(entries, numbers, [end]).drop(end).withColumnRenamed("number", end)
+    unknowns = numbered.selectExpr("number AS node", "diagonal", "target")
+    solved = _conjugate_gradients(unknowns, materialized(entries), tolerance, max_steps)
+    return numbered.join(solved.toDF("number", "solution"), "number").select("node", "solution")
+
+
+def _conjugate_gradients(equations: DataFrame, couplings: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
+    """Conjugate gradients, preconditioned by the diagonal, in the form of Chronopoulos and Gear (1989).
 
-    The method is conjugate gradients, preconditioned by the diagonal, in the form of Chronopoulos
-    and Gear (1989): a step is one join and one aggregation, and its inner products are observed
-    while its result is written. It ends when the residual has shrunk by the factor ``tolerance``.
+    A step is one join and one aggregation, and its inner products are observed while its result is written.
     """
-    couplings = materialized(couplings.select("node", "neighbour", "weight"))
     state = equations.selectExpr(
         "node",
         "double(diagonal) AS diagonal",
@@ -30,7 +42,7 @@ def solve_symmetric(
         "0D AS direction",
         "0D AS direction_image",
     )
-    state, size, curvature = _multiply(materialized(state), couplings)
+    state, size, curvature = _multiply(state, couplings)
     goal = size * tolerance**2
     momentum, stride = 0.0, 1.0
     for _ in range(max_steps):

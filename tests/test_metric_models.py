@@ -268,7 +268,8 @@ def test_dashboard_panels_follow_the_viewers_filter(index):
     selection = ViewerFilter(first_day=first_day, music_categories=[1, 2], min_subscribers=500)
     panels = fill_panels(index, selection).toPandas()
     whole = panels[panels["position"].isna()].groupby("panel")[["n_uploads", "predicted_likes_music_top"]].sum()
-    assert whole.to_numpy().tolist() == [[len(chosen), chosen["predicted_likes_music_top"].sum()]] * 5
-    leaders = panels[panels["panel"] == "top_channels"].sort_values("position")
-    most_viewed = chosen.groupby("channel_id")["predicted_views_chosen"].sum().nlargest(10)
-    assert list(leaders["bucket"]) == list(most_viewed.index)
+    assert whole.to_numpy().tolist() == [[len(chosen), chosen["predicted_likes_music_top"].sum()]] * 6
+    for panel, column in {"top_channels": "channel_id", "top_videos": "video_id"}.items():
+        leaders = panels[panels["panel"] == panel].sort_values("position")
+        most_viewed = chosen.groupby(column)["predicted_views_chosen"].sum().nlargest(10)
+        assert list(leaders["bucket"]) == list(most_viewed.index)

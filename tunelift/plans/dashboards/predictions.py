@@ -20,9 +20,8 @@ from tunelift.records.events import uploads
 from tunelift.records.history import METRICS
 from tunelift.records.music import NO_MUSIC, SCENARIOS, scenario_name
 from tunelift.sources.tables import read_tables
-from tunelift.storage.workspace import checkpointed
 
-_RANKED_PANELS = ("top_channels", "top_tracks")
+_RANKED_PANELS = ("top_channels", "top_tracks", "top_videos")
 
 
 @dataclass(frozen=True)
@@ -60,14 +59,16 @@ def fill_panels(index: DataFrame, selection: ViewerFilter = ViewerFilter(), n: i
         "by_music": scenario_name("music_track"),
         "by_channel_size": channel_size(),
         "by_day": F.col("day").cast("string"),
+        "by_day_of_week": F.col("day_of_week").cast("string"),
         "by_hour": F.format_string("%02d", "hour"),
         "top_channels": F.col("channel_id"),
         "top_tracks": F.when(F.col("music_track") != NO_MUSIC, F.col("music_track_title_normalized")),
+        "top_videos": F.col("video_id"),
     }
     predictions = [
         f"predicted_{metric}_{scenario}" for scenario in (*SCENARIOS.values(), "chosen") for metric in METRICS
     ]
-    panels = checkpointed(
+    panels = (
         index.withColumn("day", utc_date(parse_instant("published_at")))
         .where(selection.condition())
         .withColumns(buckets)
@@ -82,9 +83,11 @@ def fill_panels(index: DataFrame, selection: ViewerFilter = ViewerFilter(), n: i
         )
         .withColumn("chart_music_uplift", F.try_divide("predicted_views_music_top", "predicted_views_no_music"))
     )
+    # A bucket of any other panel competes only with itself, so all of them stay.
     is_ranked = F.col("panel").isin(*_RANKED_PANELS)
-    leaders = top_per_key(panels.where(is_ranked), ["panel"], [F.desc("predicted_views_chosen"), "bucket"], n)
-    return panels.where(~is_ranked).unionByName(leaders, allowMissingColumns=True)
+    contests = panels.withColumn("contest", F.when(~is_ranked, F.col("bucket")))
+    shown = top_per_key(contests, ["panel", "contest"], [F.desc("predicted_views_chosen"), "bucket"], n)
+    return shown.withColumn("position", F.when(is_ranked, F.col("position"))).drop("contest")
 
 
 @report

@@ -23,19 +23,19 @@ def strip_envelope(messages: DataFrame, envelope_keys: Collection[str] = ENVELOP
     envelope is forwarded as it came.
     """
     objects = with_json_object(messages, "payload", "event").where("event IS NOT NULL")
-    split = objects.withColumn("members", json_members("event")).withColumn(
-        "kept", F.map_filter("members", lambda key, _: ~key.isin(*envelope_keys))
-    )
-    n_dropped = F.size("members") - F.size("kept")
-    stripped = split.withColumns(
+    listed = objects.withColumn("keys", F.array_distinct(F.json_object_keys("payload")))
+    kept_keys = F.array_except("keys", F.lit(list(envelope_keys)))
+    n_dropped = F.size("keys") - F.size(kept_keys)
+    kept = F.map_filter(json_members("event"), lambda key, _: ~key.isin(*envelope_keys))
+    stripped = listed.withColumns(
         {
-            "payload": F.when(n_dropped > 0, object_text("kept", "payload")).otherwise(F.col("payload")),
+            "payload": F.when(n_dropped > 0, object_text(kept, "payload")).otherwise(F.col("payload")),
             "video_id": json_text("event", "video_id"),
-            "kept_keys": F.array_join(F.sort_array(F.map_keys("kept")), ","),
+            "kept_keys": F.array_join(F.sort_array(kept_keys), ","),
             "n_dropped": n_dropped,
         }
     )
-    return stripped.drop("event", "members", "kept")
+    return stripped.drop("event", "keys")
 
 
 def start_relay(

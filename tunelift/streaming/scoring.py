@@ -47,8 +47,10 @@ def start_scoring(
             scored = score_uploads(latest_events(batch.where("reason IS NULL")), titles, models.load(version))
             index.upsert(scored.withColumn("model_version", F.lit(version)), batch_id)
 
-    decoded = decode_messages(messages).withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
-    return start_batches(decoded, score_batch, job_dir, interval)
+    # Each batch is cached, so it carries only what is used: the payload is needed for the quarantine alone.
+    decoded = decode_messages(messages).drop("message_key", "music_status", "track_album", "track_release_date")
+    slim = decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+    return start_batches(slim, score_batch, job_dir, interval)
 
 
 def index_event_log(spark: SparkSession, data_dir: str) -> DataFrame:

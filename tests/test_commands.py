@@ -25,6 +25,7 @@ from tunelift.storage.versions import read_published_table
 from tunelift.streaming.collector import open_shorts
 from tunelift.streaming.milestones import open_milestones
 from tunelift.streaming.relay import strip_envelope
+from tunelift.streaming.retraining import open_trials
 from tunelift.streaming.scoring import open_scoring_quarantine
 
 
@@ -180,6 +181,23 @@ def test_backfill_after_a_rollback(spark, odd_dir, site, tmp_path):
     assert scores.count() == 3 * defined("history_videos", odd_dir).num_rows
 
 
+def test_evaluating_and_tuning_show_their_errors(spark, site, tmp_path, capsys):
+    run("evaluate", history=site / "history.json", output=tmp_path / "errors", trees=1)
+    run("tune", history=site / "history.json", output=tmp_path / "tuned", depths="2", sizes="1 2")
+    assert capsys.readouterr().out.count("baseline_rmse") == 2
+    assert read_published_table(spark, str(tmp_path / "errors")).count() == 3
+
+
+def test_retraining_holds_one_trial_for_the_counts_that_have_arrived(spark, odd_dir, site, tmp_path):
+    ModelStore(spark, str(tmp_path / "models")).save(ModelStore(spark, str(site / "models")).load())
+    shared = {"models": tmp_path / "models", "index": tmp_path / "index", "every": "once"}
+    run("score", topic=table_path(odd_dir, "upload_events"), snapshot=site / "snapshot", job=tmp_path / "a", **shared)
+    for _ in range(2):
+        run("retrain", data=odd_dir, job=tmp_path / "b", trees=1, **shared)
+    candidates = open_trials(spark, str(tmp_path / "b")).read().collect()
+    assert sorted(row["candidate"] for row in candidates) == ["challenger", "serving"]
+
+
 def test_reports_are_listed_and_written(spark, odd_dir, tmp_path, capsys):
     main(["list"])
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(all_reports())

@@ -5,7 +5,6 @@ import random
 import pytest
 
 from tests.comparison import assert_same_rows, defined, frame
-from tunelift.operators.joins import stream_lookup
 from tunelift.plans.channels.gains import attribute_view_gains
 from tunelift.plans.charts.collaboration import rank_collaborators
 from tunelift.plans.collector.polling import track_quota
@@ -35,13 +34,6 @@ def test_view_gains_are_the_same_with_the_hot_video_cut_into_slices(spark, odd_d
     assert_same_rows(gains, defined("channel_daily_view_gains", odd_dir))
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_a_streams_lookup_is_the_same_salted_or_broadcast(spark, odd_dir, broadcast_rows):
-    polls = read_table(spark, odd_dir, "search_responses").select("run_id", "poll_id")
-    runs = read_table(spark, odd_dir, "channel_responses").select("run_id", "started_at")
-    assert_same_rows(stream_lookup(polls, runs, ["run_id"], "poll_id", broadcast_rows), polls.join(runs, "run_id"))
-
-
 @pytest.mark.parametrize("quota", [0, 1, 301])
 def test_the_quota_runs_out_at_the_same_request_as_when_all_are_put_in_order(spark, odd_dir, quota):
     polls, lookups = read_tables(spark, odd_dir, "search_responses", "channel_responses")

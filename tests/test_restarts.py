@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from functools import partial
 
 import pyarrow.compute as pc
 import pytest
@@ -10,10 +11,9 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, defined, records
 from tests.deliveries import PIECES, Deliveries
 from tunelift.records.charts import current_titles
-from tunelift.records.responses import Responses
 from tunelift.session import session_settings
 from tunelift.sources.replay import Replay
-from tunelift.sources.tables import read_table, read_tables
+from tunelift.sources.tables import read_table, read_tables, table_path
 from tunelift.sources.topics import FolderTopic
 from tunelift.storage.versions import read_published_table
 from tunelift.streaming import collector, dedup, fresh_chart, quarantine, relay, sessions, trends, upload_index
@@ -43,9 +43,21 @@ def test_keyed_tables(spark, odd_dir, inbox, name):
 
 
 def test_collector_keeps_videos_that_wait_for_a_response(spark, odd_dir, inbox):
-    streams = {name: inbox.stream(name) for name in Responses._fields if name != "channel_responses"}
-    responses = Responses(channel_responses=read_table(spark, odd_dir, "channel_responses"), **streams)
-    inbox.run_with_restarts(collector.start_collector, responses)
+    streams = map(inbox.stream, collector.STREAMED_RESPONSES)
+    read_lookups = partial(read_table, spark, odd_dir, "channel_responses")
+    inbox.run_with_restarts(collector.start_collector, *streams, read_lookups)
+    assert_same_rows(collector.open_shorts(spark, inbox.job_dir).read(), defined("collect_shorts_stream", odd_dir))
+
+
+def test_the_running_collector_follows_runs_that_start_after_it(spark, odd_dir, inbox):
+    lookups, landed = read_table(spark, odd_dir, "channel_responses"), table_path(inbox.data_dir, "channel_responses")
+    lookups.limit(0).write.parquet(landed)
+    streams = map(inbox.stream, collector.STREAMED_RESPONSES)
+    with collector.start_collector(*streams, lambda: spark.read.parquet(landed), inbox.job_dir, "0 seconds") as job:
+        lookups.write.mode("append").parquet(landed)
+        for number in range(PIECES):
+            inbox.deliver(number)
+        job.catch_up()
     assert_same_rows(collector.open_shorts(spark, inbox.job_dir).read(), defined("collect_shorts_stream", odd_dir))
 
 

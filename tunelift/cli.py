@@ -25,6 +25,7 @@ OPTIONS = {
     "countries": {"help": "codes of the countries whose charts count", "nargs": "+"},
     "csv": {"help": "folder under which the chart's CSV files lie"},
     "data": {"help": "folder of the input tables"},
+    "depths": {"help": "tree depths to try", "nargs": "+", "type": int},
     "echo": {"help": "also print the first events of each batch", "action": "store_true"},
     "events": {"help": "folder of upload events, one JSON line each; relay also follows a .jsonl or .ndjson file"},
     "every": {"help": "time between batches, or 'once' to stop when the input is used up", "type": _interval},
@@ -33,18 +34,19 @@ OPTIONS = {
     "job": {"help": "folder for this job's progress and results; give it again to resume"},
     "likes": {"help": "folder of a saved pipeline that predicts likes"},
     "models": {"help": "folder of the saved models"},
-    "music": {"help": "categories to show: none, other, chart", "nargs": "+", "type": int, "choices": SCENARIOS},
+    "music": {"help": "show no, other or chart music", "nargs": "+", "type": int, "choices": SCENARIOS},
     "name": {"help": "a report named by 'tunelift list'", "choices": all_reports(), "metavar": "NAME"},
     "output": {"help": "folder for the result"},
     "rejects": {"help": "folder for the input that is set aside"},
     "responses": {"help": "folder with one folder of JSON lines per kind of response"},
     "since": {"help": "the first UTC day of publication to show", "type": date.fromisoformat},
+    "sizes": {"help": "numbers of trees to try", "nargs": "+", "type": int},
     "snapshot": {"help": "folder of the chart snapshot"},
     "start": {"help": "where a new job starts reading", "choices": START_POSITIONS},
     "subscribers": {"help": "the fewest subscribers of the channels to show", "type": int},
     "table": {"help": "the live table to keep", "choices": upkeep.MONITORS},
     "today": {"help": "the last day of the snapshot; without it, the latest in the chart", "type": date.fromisoformat},
-    "topic": {"help": "kafka://servers/name, or a folder"},
+    "topic": {"help": "kafka://servers/name, a folder of JSON lines, or a table whose name ends in .parquet"},
     "trees": {"help": "trees per model", "type": int},
     "until": {"help": "the last UTC day of publication to show", "type": date.fromisoformat},
     "version": {"help": "number of the version", "type": int},

@@ -1,4 +1,6 @@
-"""Judging, replacing and applying the saved models."""
+"""Testing, replacing and applying the saved models."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -8,7 +10,7 @@ from tunelift.jobs.training_table import open_training_table, start_training_tab
 from tunelift.models.boosting import TreeSettings
 from tunelift.models.evaluation import evaluate_holdout
 from tunelift.models.metric_models import MetricModels, ModelStore
-from tunelift.models.tuning import search_settings
+from tunelift.models.tuning import DEPTHS, SIZES, search_settings
 from tunelift.sources.tables import read_table, stream_table
 from tunelift.storage.versions import read_published_table
 from tunelift.streaming.retraining import start_retraining
@@ -25,9 +27,11 @@ def evaluate(spark: SparkSession, history: str, output: str, trees: int = TreeSe
     read_published_table(spark, output).show()
 
 
-def tune(spark: SparkSession, history: str, output: str) -> None:
+def tune(
+    spark: SparkSession, history: str, output: str, depths: Sequence[int] = DEPTHS, sizes: Sequence[int] = SIZES
+) -> None:
     """Show the held-out error of several sizes of the views model, and publish the best with its settings."""
-    search_settings(history_at(spark, history), output).show()
+    search_settings(history_at(spark, history), output, depths, sizes).show()
 
 
 def backfill(spark: SparkSession, history: str, models: str, output: str) -> None:

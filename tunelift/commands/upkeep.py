@@ -1,5 +1,7 @@
 """Keeping stored tables up to date, in batch or live."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from tunelift.commands.addresses import index_at
@@ -8,11 +10,10 @@ from tunelift.jobs.chart_history import merge_deliveries, open_chart_history, op
 from tunelift.jobs.chart_snapshot import read_snapshot
 from tunelift.jobs.reclassification import reclassify_scores
 from tunelift.records.charts import distinct_titles
-from tunelift.records.responses import Responses
 from tunelift.sources.files import read_responses, stream_responses
 from tunelift.sources.tables import read_table, stream_table
 from tunelift.storage.index import open_index
-from tunelift.streaming.collector import start_collector, start_latest_uploads
+from tunelift.streaming.collector import STREAMED_RESPONSES, start_collector, start_latest_uploads
 from tunelift.streaming.dedup import start_upload_dedup
 from tunelift.streaming.first_day import start_first_day_metrics
 from tunelift.streaming.milestones import start_milestones
@@ -61,9 +62,9 @@ def compact(spark: SparkSession, index: str) -> None:
 
 
 def watch(spark: SparkSession, responses: str, job: str, every: str | None = DEFAULT_INTERVAL) -> None:
-    """Keep <job>/shorts up to date as responses land, for the runs whose lookups have landed at the start."""
-    readers = dict.fromkeys(Responses._fields, stream_responses) | {"channel_responses": read_responses}
-    start_collector(Responses(*(read(spark, responses, name) for name, read in readers.items())), job, every).wait()
+    """Keep <job>/shorts up to date as responses land."""
+    streams = (stream_responses(spark, responses, name) for name in STREAMED_RESPONSES)
+    start_collector(*streams, partial(read_responses, spark, responses, "channel_responses"), job, every).wait()
 
 
 def monitor(spark: SparkSession, table: str, data: str, job: str, every: str | None = DEFAULT_INTERVAL) -> None:

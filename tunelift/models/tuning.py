@@ -18,6 +18,8 @@ from tunelift.storage import folders
 from tunelift.storage.versions import VersionedFolder
 from tunelift.storage.workspace import output_path
 
+DEPTHS, SIZES = (3, 5, 7), (25, 50, 100)
+
 _COMPARISON = """
     max_depth int, n_trees int, n_training bigint, n_validation bigint,
     baseline_rmse double, rmse double, is_best boolean
@@ -25,7 +27,7 @@ _COMPARISON = """
 
 
 def search_settings(
-    video_history: DataFrame, model_dir: str, depths: Sequence[int] = (3, 5, 7), sizes: Sequence[int] = (25, 50, 100)
+    video_history: DataFrame, model_dir: str, depths: Sequence[int] = DEPTHS, sizes: Sequence[int] = SIZES
 ) -> DataFrame:
     """The held-out error of the views model for each depth and number of trees; the best model is published.
 

@@ -5,11 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelift.operators.grids import each_of
 from tunelift.operators.ordered import max_before, with_running
 
-_SALTS = 16
-
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts to a dimension that has one row, or a few, per key. Null keys match nothing.
@@ -29,23 +26,6 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
 
 
-def stream_lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str, broadcast_rows: int = 250_000
-) -> DataFrame:
-    """An inner ``lookup`` for stateful streams, which run without adaptive execution.
-
-    The static dimension is counted when the stream is set up. Its columns must be of fixed width,
-    so that up to ``broadcast_rows`` rows are safe to broadcast. Beyond that, the facts of a key are
-    dealt to several copies of its dimension row by the hash of ``spread_by``.
-    """
-    if dimension.count() <= broadcast_rows:
-        return facts.join(F.broadcast(dimension), list(keys))
-    copies = dimension.withColumn("_salt", each_of(range(_SALTS)))
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    # Spark's size estimate overlooks the copies, so it has to be told not to broadcast them.
-    return dealt.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
-
-
 def asof_join(
     facts: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str, tie_break: Sequence[str] = ()
 ) -> DataFrame:

@@ -46,7 +46,7 @@ def _answer(path: str) -> Column:
     return F.expr(f"get(items.{path}, 0)")
 
 
-def _with_first_video(search_responses: DataFrame) -> DataFrame:
+def first_listed(search_responses: DataFrame) -> DataFrame:
     """Add the fields of the video that each poll lists first, as they are written."""
     return search_responses.withColumns(
         {
@@ -58,7 +58,7 @@ def _with_first_video(search_responses: DataFrame) -> DataFrame:
     )
 
 
-def _judge_polls(polls: DataFrame) -> DataFrame:
+def _mark_sightings(polls: DataFrame) -> DataFrame:
     dated = polls.withColumn("published_at", computed_once(parse_instant("published_at")))
     readable = F.expr("video_id IS NOT NULL AND video_id != '' AND published_at IS NOT NULL")
     return dated.withColumn("is_sighting", succeeded() & readable)
@@ -66,7 +66,7 @@ def _judge_polls(polls: DataFrame) -> DataFrame:
 
 def decode_polls(search_responses: DataFrame) -> DataFrame:
     """Add the video that each poll lists first, and ``is_sighting``: whether it has an id and a readable instant."""
-    return _judge_polls(_with_first_video(search_responses))
+    return _mark_sightings(first_listed(search_responses))
 
 
 def sightings(search_responses: DataFrame) -> DataFrame:
@@ -74,15 +74,21 @@ def sightings(search_responses: DataFrame) -> DataFrame:
     return decode_polls(search_responses).where("is_sighting").drop("is_sighting", "http_status", "items")
 
 
-def sighted_videos(search_responses: DataFrame) -> DataFrame:
-    """Each distinct ``video_id`` and written ``published_at`` that a run sighted, with the earliest ``seen_at``.
+def distinct_sightings(polls: DataFrame) -> DataFrame:
+    """From rows of ``first_listed``: each video and instant that a run sighted, its least ``poll_id`` and ``seen_at``.
 
     Most polls repeat the one before, so they are reduced on the map side before any instant is parsed.
     """
     answer = ["run_id", "channel_id", "video_id", "published_at"]
-    polls = _with_first_video(search_responses)
-    distinct = polls.groupBy(*answer, "http_status").agg(F.min("polled_at").alias("seen_at"))
-    return _judge_polls(distinct).where("is_sighting").select(*answer, "seen_at")
+    firsts = polls.groupBy(*answer, "http_status").agg(
+        F.min("poll_id").alias("poll_id"), F.min("polled_at").alias("seen_at")
+    )
+    return _mark_sightings(firsts).where("is_sighting").select(*answer, "poll_id", "seen_at")
+
+
+def sighted_videos(search_responses: DataFrame) -> DataFrame:
+    """The ``distinct_sightings`` of the polls."""
+    return distinct_sightings(first_listed(search_responses))
 
 
 def channel_lookups(channel_responses: DataFrame) -> DataFrame:

@@ -30,9 +30,9 @@ def read_chart_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_training_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Nested JSON lines in the layout of ``video_history``. A broken line gives a row of nulls."""
+    """Nested JSON lines in the layout of ``video_history``, parsed once. A broken line gives a row of nulls."""
     lines = read_numbered_lines(spark, path).where(F.trim("line") != "")
-    return lines.select("line_no", F.inline(F.array(F.from_json("line", TRAINING_RECORD))))
+    return materialized(lines.select("line_no", F.inline(F.array(F.from_json("line", TRAINING_RECORD)))))
 
 
 def read_responses(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:

@@ -46,8 +46,9 @@ class SearchIndex:
         return not self.read().isEmpty()
 
     def read(self) -> DataFrame:
-        """The documents as rows."""
-        return self.spark.read.format(_FORMAT).options(**self.connection_options()).load()
+        """The documents as rows; none before the first is written."""
+        options = {**self.connection_options(), "es.index.read.missing.as.empty": "true"}
+        return self.spark.read.format(_FORMAT).options(**options).load()
 
 
 Index = KeyedTable | SearchIndex

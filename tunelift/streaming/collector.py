@@ -1,39 +1,79 @@
 """The collector as a stream, and each channel's newest video."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
-from tunelift.operators.joins import stream_lookup
-from tunelift.records.responses import MAX_SHORT_SECONDS, Responses, lengths, recognitions, run_starts, sightings
+from tunelift.records.responses import (
+    MAX_SHORT_SECONDS,
+    distinct_sightings,
+    first_listed,
+    lengths,
+    published_during_run,
+    recognitions,
+    sightings,
+)
 from tunelift.sources.tables import read_table, stream_table
+from tunelift.storage import folders
 from tunelift.storage.keyed_table import DELETED, KeyedTable
-from tunelift.storage.workspace import output_path
+from tunelift.storage.workspace import cached, output_path
 from tunelift.streaming.running import DEFAULT_INTERVAL, RunningJob, start_batches
 
+STREAMED_RESPONSES = ("search_responses", "video_responses", "recognition_responses")
+
+_NEW_SIGHTING = "video_id string, seen struct<poll_id bigint, channel_id string, published_at timestamp>"
+
 
 def open_shorts(spark: SparkSession, job_dir: str) -> KeyedTable:
     """The table that ``start_collector`` keeps."""
     return KeyedTable(spark, f"{job_dir}/shorts", ["video_id"])
 
 
-def start_collector(responses: Responses, job_dir: str, interval: str | None = DEFAULT_INTERVAL) -> RunningJob:
-    """Keep a table of new shorts from streams of search, video and recognition responses; lookups are static.
+def start_collector(
+    search_responses: DataFrame,
+    video_responses: DataFrame,
+    recognition_responses: DataFrame,
+    read_lookups: Callable[[], DataFrame],
+    job_dir: str,
+    interval: str | None = DEFAULT_INTERVAL,
+) -> RunningJob:
+    """Keep a table of new shorts from three streams of responses and the stored channel lookups.
+
+    A first query sifts the new videos out of the polls. It reads the lookups anew for every batch,
+    and only for the batch's span of runs, so a run counts as long as its lookup lands before its
+    polls. A second query completes those videos; getting one of them twice does it no harm.
+    """
+    spark, sightings_dir = search_responses.sparkSession, f"{job_dir}/sightings"
+
+    def keep_new_sightings(polls: DataFrame, _: int) -> None:
+        with cached(distinct_sightings(polls)) as sighted:
+            in_span = F.col("run_id").between(*sighted.agg(F.min("run_id"), F.max("run_id")).first())
+            new = published_during_run(sighted, read_lookups().where(in_span))
+            rows = new.selectExpr("video_id", "struct(poll_id, channel_id, published_at) AS seen")
+            rows.write.mode("append").parquet(sightings_dir)
+
+    folders.make_folder(spark, sightings_dir)
+    listed = first_listed(search_responses).drop("items", "title", "description")
+    sifting = start_batches(listed, keep_new_sightings, job_dir, interval, checkpoint="checkpoint-sightings")
+    if interval is None:
+        sifting.wait()
+    seen = spark.readStream.schema(_NEW_SIGHTING).parquet(sightings_dir)
+    shorts = _complete_videos(seen, video_responses, recognition_responses)
+    return sifting + start_batches(shorts, open_shorts(spark, job_dir).upsert, job_dir, interval)
+
+
+def _complete_videos(seen: DataFrame, video_responses: DataFrame, recognition_responses: DataFrame) -> DataFrame:
+    """The changes to the table of shorts.
 
     The three streams are not joined but merged into one state row per video, which holds the best
     answer of each kind so far. So they may arrive in any order, and a retry that finds a video too
     long takes it out of the table again.
     """
-    with_start = stream_lookup(
-        sightings(responses.search_responses), run_starts(responses.channel_responses), ["run_id"], "poll_id"
-    )
-    seen = with_start.where("published_at > started_at").selectExpr(
-        "video_id", "struct(poll_id, channel_id, published_at) AS seen"
-    )
-    measured = lengths(responses.video_responses).selectExpr(
-        "video_id", "struct(response_id, duration_seconds) AS measured"
-    )
-    heard = recognitions(responses.recognition_responses).selectExpr(
+    measured = lengths(video_responses).selectExpr("video_id", "struct(response_id, duration_seconds) AS measured")
+    heard = recognitions(recognition_responses).selectExpr(
         "video_id", "struct(response_id, music_status, track_title) AS heard"
     )
     videos = (
@@ -42,7 +82,7 @@ def start_collector(responses: Responses, job_dir: str, interval: str | None = D
         .groupBy("video_id")
         .agg(F.min("seen").alias("seen"), F.max("measured").alias("measured"), F.max("heard").alias("heard"))
     )
-    shorts = videos.where("seen IS NOT NULL AND measured IS NOT NULL").selectExpr(
+    return videos.where("seen IS NOT NULL AND measured IS NOT NULL").selectExpr(
         "video_id",
         "seen.channel_id AS channel_id",
         "seen.published_at AS published_at",
@@ -51,16 +91,14 @@ def start_collector(responses: Responses, job_dir: str, interval: str | None = D
         "heard.track_title AS track_title",
         f"coalesce(measured.duration_seconds > {MAX_SHORT_SECONDS}, true) AS {DELETED}",
     )
-    return start_batches(shorts, open_shorts(shorts.sparkSession, job_dir).upsert, job_dir, interval)
 
 
 @report
 def collect_shorts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match polls with length and music responses as they arrive, and keep a table of new shorts."""
-    streams = {name: stream_table(spark, data_dir, name) for name in Responses._fields if name != "channel_responses"}
-    responses = Responses(channel_responses=read_table(spark, data_dir, "channel_responses"), **streams)
+    streams = (stream_table(spark, data_dir, name) for name in STREAMED_RESPONSES)
     job_dir = output_path(spark, "collector")
-    start_collector(responses, job_dir, interval=None).wait()
+    start_collector(*streams, partial(read_table, spark, data_dir, "channel_responses"), job_dir, interval=None).wait()
     return open_shorts(spark, job_dir).read()
 
 

@@ -30,7 +30,7 @@ def publish_title_versions(
     """Add a version for the download and for each delivery that has none yet, all in one commit.
 
     A delivery's titles are those placed in a market on its UTC day or the day before, in the
-    download or in any line delivered up to then.
+    download or in any line delivered up to then. Of the download, only those days are read.
     """
     version = F.unix_micros("delivered_at")
     deliveries = chart_updates.select(version.alias("version"), utc_date("delivered_at").alias("day")).distinct()
@@ -40,7 +40,9 @@ def publish_title_versions(
     fields = ["name", "country", "snapshot_date"]
     delivered = accepted_records(parse_chart_lines(chart_updates)).select(*fields, version.alias("since"))
     downloaded = records.select(*fields, F.lit(_DOWNLOAD_VERSION))
-    known = in_markets(delivered.union(downloaded), markets).where("name IS NOT NULL")
+    first_day, last_day = deliveries.selectExpr("string(date_sub(min(day), 1))", "string(max(day))").first()
+    is_relevant = F.isnotnull("name") & F.col("snapshot_date").between(first_day, last_day)
+    known = in_markets(delivered.union(downloaded), markets).where(is_relevant)
     charted_on = parse_date("snapshot_date")
     title_days = (
         known.withColumn("track_title", nfc("name"))

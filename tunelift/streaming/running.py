@@ -54,7 +54,11 @@ def start_appending(stream: DataFrame, job_dir: str, table: str, interval: str |
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], job_dir: str, interval: str | None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    job_dir: str,
+    interval: str | None,
+    checkpoint: str = "checkpoint",
 ) -> RunningJob:
     """Call ``handle`` with the new or changed rows of each batch and the batch's number.
 
@@ -65,4 +69,4 @@ def start_batches(
     writer = stream.writeStream.outputMode("update").foreachBatch(
         lambda batch, number: handle(empty.union(batch), number)
     )
-    return start_writer(writer, f"{job_dir}/checkpoint", interval)
+    return start_writer(writer, f"{job_dir}/{checkpoint}", interval)

@@ -30,6 +30,13 @@ def test_one_file_of_messages_is_parsed_by_several_tasks(spark, tmp_path):
     assert tasks.count() >= min(4, spark.sparkContext.defaultParallelism)
 
 
+def test_a_stream_that_starts_on_a_small_table_is_not_held_to_few_tasks(spark, tmp_path):
+    append_messages(spark, table_path(tmp_path, "upload_events"), 0, 5_000)
+    tasks = stream_table(spark, str(tmp_path), "upload_events").selectExpr("spark_partition_id() AS task")
+    start_appending(tasks, str(tmp_path), "tasks", None).wait()
+    assert spark.read.parquet(str(tmp_path / "tasks")).distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def test_a_table_stands_in_for_a_topic_from_its_latest_message_on(spark, tmp_path):
     topic, job_dir = FolderTopic(table_path(tmp_path, "upload_events")), str(tmp_path / "job")
     append_messages(spark, topic.path, 0, 20_000)

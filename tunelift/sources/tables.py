@@ -57,4 +57,7 @@ def _spread_if_small(rows: DataFrame, path: str, name: str) -> DataFrame:
     if len(sizes) == cores or sum(sizes) >= cores * _AMPLE_TASK_BYTES:
         return rows
     tasks = min(cores, sum(sizes) // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks, _RAW_TEXT_IDS[name]) if tasks > len(sizes) else rows
+    if tasks <= len(sizes):
+        return rows
+    # A stream's table may grow after it has started, so a stream gets every core.
+    return rows.repartition(cores if rows.isStreaming else tasks, _RAW_TEXT_IDS[name])

@@ -53,7 +53,7 @@ def start_collector(
             in_span = F.col("run_id").between(*sighted.agg(F.min("run_id"), F.max("run_id")).first())
             new = published_during_run(sighted, read_lookups().where(in_span))
             rows = new.selectExpr("video_id", "struct(poll_id, channel_id, published_at) AS seen")
-            rows.write.mode("append").parquet(sightings_dir)
+            rows.hint("rebalance").write.mode("append").parquet(sightings_dir)
 
     folders.make_folder(spark, sightings_dir)
     listed = first_listed(search_responses).drop("items", "title", "description")

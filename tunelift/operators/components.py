@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelift.operators.joins import lookup
-from tunelift.storage.workspace import materialized
+from tunelift.storage.workspace import Steps, materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,10 +18,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     downward = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = materialized(downward.where("node != root").distinct())
-    while not _all_stars(links):
-        links = materialized(_small_star(materialized(_large_star(links))))
-    return links
+    with Steps(keep=1) as steps:
+        links = steps.write(downward.where("node != root").distinct())
+        while not _all_stars(links):
+            links = steps.write(_small_star(steps.write(_large_star(links))))
+        return materialized(links)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name under ``parent``, and remove it at the end of the block."""
+    path = make_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder."""
     file_system, location = _locate(spark, path)
@@ -66,19 +79,24 @@ def modified_millis(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getModificationTime()
 
 
-def create_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Create a JSON file that appears whole or not at all. An existing file is an error."""
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. An existing file is an error."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} was written by someone else")
 
 
+def create_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Create a JSON file in the manner of ``create_file``."""
+    create_file(spark, path, json.dumps(note).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> dict:
     """Read a file written by ``create_note``."""
     file_system, location = _locate(spark, path)

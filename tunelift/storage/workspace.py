@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
+from collections import deque
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,6 +77,40 @@ def materialized(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table has a true size, so Spark broadcasts it exactly when it is small
     enough. Loops need this: their size estimates would otherwise multiply with every step.
     """
-    path = scratch_path(rows.sparkSession, "table")
+    return _written(rows, open_workspace(rows.sparkSession))
+
+
+class Steps:
+    """The intermediate tables of a loop or a batch. Leaving the ``with`` block removes those that are left.
+
+    With ``keep``, only that many of the latest tables stay, for a loop whose steps read no older ones.
+    """
+
+    def __init__(self, keep: int | None = None):
+        self._keep = keep
+        self._folders: deque[ExitStack] = deque()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._shrink_to(0)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialized``, for rows that are not needed after the block."""
+        spark = rows.sparkSession
+        self._folders.append(owner := ExitStack())
+        table = _written(rows, owner.enter_context(folders.temporary_folder(spark, open_workspace(spark))))
+        if self._keep is not None:
+            self._shrink_to(self._keep)
+        return table
+
+    def _shrink_to(self, size: int) -> None:
+        while len(self._folders) > size:
+            self._folders.popleft().close()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/table-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,16 +7,17 @@ second reduces the rows to such cells, and the trees are fitted to the cells. Th
 32 * 32 * 12 * 7 * 3 of them, however many videos there are.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelift.operators.ordered import sum_before, sum_overall, with_running
 from tunelift.records.history import FEATURES, METRICS
 from tunelift.storage.workspace import checkpointed
 
@@ -72,22 +73,15 @@ class TrainingCells:
 
 
 def _fit_bins(rows: DataFrame) -> Bucketizer:
-    """Bins of about equal weight. With subscribers cut to three digits, under 30,000 counts are collected."""
-    digits = "string(total_subscribers)"
-    coarse = rows.selectExpr(f"bigint(rpad(left({digits}, 3), length({digits}), '0')) AS total_subscribers", "year")
-    histogram = sorted(
-        coarse.unpivot([], list(BINNED), "feature", "value").groupBy("feature", "value").count().collect()
-    )
-    if not histogram:
+    """Bins of about equal weight, or one per value if there are few. Only each bin's least value is collected."""
+    histogram = rows.unpivot([], list(BINNED), "feature", "value").groupBy("feature", "value").count()
+    by_rows = {"n_below": sum_before("count"), "n_all": sum_overall("count")}
+    by_values = {"place": sum_before(F.lit(1)), "n_values": sum_overall(F.lit(1))}
+    ranked = with_running(histogram, ["feature"], ["value"], **by_rows, **by_values)
+    bin_no = F.expr(f"IF(n_values <= {MAX_BINS}, place, n_below * {MAX_BINS} DIV n_all)")
+    firsts = ranked.groupBy("feature", bin_no).min("value").collect()
+    if not firsts:
         raise ValueError("there are no usable training rows")
-    edges = [_edges([(value, n) for feature, value, n in histogram if feature == name]) for name in BINNED]
+    starts = (sorted({float(value) for feature, _, value in firsts if feature == name}) for name in BINNED)
+    edges = [[-math.inf, *(values[1:] or values), math.inf] for values in starts]
     return Bucketizer(inputCols=list(BINNED), outputCols=list(BINNED.values()), splitsArray=edges)
-
-
-def _edges(histogram: list[tuple[int, int]]) -> list[float]:
-    values, counts = np.array(histogram, dtype=float).T
-    if len(values) > MAX_BINS:
-        quantile = np.floor((np.cumsum(counts) - counts) * MAX_BINS / counts.sum())
-        values = values[np.unique(quantile, return_index=True)[1]]
-    inner = values[1:] if len(values) > 1 else values
-    return [-np.inf, *inner.tolist(), np.inf]

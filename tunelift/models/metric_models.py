@@ -1,9 +1,8 @@
 """The views, likes and comments models: fitted, stored and applied together."""
 
-import math
-import re
 from collections.abc import Mapping
 from functools import cached_property, lru_cache, partial
+from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
@@ -20,7 +19,6 @@ from tunelift.storage.versions import VersionedFolder
 from tunelift.storage.workspace import checkpointed
 
 _SITUATION = ("total_subscribers", "year", "month", "day_of_week")
-_MAX_STEPS = 100
 
 
 class MetricModels:
@@ -54,10 +52,7 @@ class MetricModels:
             kinds = [type(stage) for stage in pipeline.stages]
             if kinds != [VectorAssembler, GBTRegressionModel] or pipeline.stages[0].getInputCols() != list(FEATURES):
                 raise ValueError(f"{paths[metric]} is not a pipeline of boosted trees over {', '.join(FEATURES)}")
-        models = cls(spark, pipelines)
-        if any(len(edges) >= _MAX_STEPS for edges in models._inner_edges.values()):
-            raise ValueError(f"the three models together must split each feature at under {_MAX_STEPS} values")
-        return models
+        return cls(spark, pipelines)
 
     def save(self, path: str) -> None:
         """Write each model to ``<path>/<metric>`` in Spark ML's own format."""
@@ -67,22 +62,33 @@ class MetricModels:
         """Add a struct with every prediction under every music scenario; see ``predicted_log`` and ``predicted_count``.
 
         Rows need total_subscribers, year, month and day_of_week, unless ``fixed`` gives a value for
-        all of them. No tree is walked per row: the models tell only so many situations apart, at
-        most 32 * 32 * 12 * 7, or 100 * 100 * 12 * 7 if adopted. Their outputs are computed once and broadcast.
+        all of them. Models fitted here walk no tree per row: their bins tell at most 32 * 32 * 12 * 7
+        situations apart, whose outputs are computed once and broadcast. Adopted ones are applied row by row.
         """
+        if not isinstance(self._first_stage, Bucketizer):
+            return self._with_walked_trees(rows, name, fixed)
         forecasts = F.broadcast(self._forecasts.toDF("_situation", name))
         situated = rows.withColumn("_situation", self._situation(fixed))
         return situated.join(forecasts, "_situation", "left").drop("_situation")
 
+    def _with_walked_trees(self, rows: DataFrame, name: str, fixed: Mapping[str, int]) -> DataFrame:
+        values = {feature: fixed.get(feature, feature) for feature in _SITUATION}
+        is_complete = " AND ".join(f"{value} IS NOT NULL" for value in values.values())
+        features = (f"coalesce({value}, 0) AS {feature}" for feature, value in values.items())
+        walked = rows.selectExpr("struct(*) AS original", f"{is_complete} AS is_complete", *features)
+        for (metric, model), music in product(self.pipelines.items(), SCENARIOS):
+            output = F.col(model.stages[-1].getPredictionCol()).alias(f"{metric}_{music}")
+            walked = model.transform(walked.withColumn("music_track", F.lit(music))).select(*walked.columns, output)
+        return walked.select("original.*", F.when(F.col("is_complete"), self._forecast("{metric}_{music}")).alias(name))
+
+    @property
+    def _first_stage(self) -> Bucketizer | VectorAssembler:
+        return next(iter(self.pipelines.values())).stages[0]
+
     @cached_property
     def _inner_edges(self) -> dict[str, list[float]]:
-        """For subscribers and year, the values at which some model's output may step."""
-        first_stage = next(iter(self.pipelines.values())).stages[0]
-        if isinstance(first_stage, Bucketizer):
-            return {name: list(edges)[1:-1] for name, edges in zip(BINNED, first_stage.getSplitsArray())}
-        trees = "".join(pipeline.stages[-1].toDebugString for pipeline in self.pipelines.values())
-        limits = {name: re.findall(rf"feature {FEATURES.index(name)} <= (\S+)\)", trees) for name in BINNED}
-        return {name: sorted({math.floor(float(limit)) + 1.0 for limit in limits[name]}) for name in BINNED}
+        """For subscribers and year, the values at which the models' outputs may step."""
+        return {name: list(edges)[1:-1] for name, edges in zip(BINNED, self._first_stage.getSplitsArray())}
 
     def _situation(self, fixed: Mapping[str, int]) -> Column:
         """The bins of the four features other than music, two decimal digits each, as one number."""
@@ -100,15 +106,21 @@ class MetricModels:
     def _forecasts(self) -> DataFrame:
         one_per_bin = {name: [-1.0, *edges] for name, edges in self._inner_edges.items()}
         cells = grid(self.spark, **one_per_bin, month=range(1, 13), day_of_week=range(1, 8), music_track=SCENARIOS)
-        fields = []
         for metric, model in self.pipelines.items():
             cells = model.transform(cells).select(*cells.columns, F.col("prediction").alias(metric))
-            logs = f"array({', '.join(f'max({metric}) FILTER (WHERE music_track = {music})' for music in SCENARIOS)})"
+        forecast = self._forecast("max({metric}) FILTER (WHERE music_track = {music})")
+        return checkpointed(cells.groupBy(self._situation({})).agg(forecast))
+
+    def _forecast(self, output: str) -> Column:
+        """The struct of all predictions, from the SQL for the output of one ``{metric}`` under one ``{music}``."""
+        fields = []
+        for metric in self.pipelines:
+            logs = f"array({', '.join(output.format(metric=metric, music=music) for music in SCENARIOS)})"
             fields += [
                 f"{logs} AS log_{metric}",
                 f"transform({logs}, output -> bigint(round(least(greatest(expm1(output), 0), 9e18)))) AS {metric}",
             ]
-        return checkpointed(cells.groupBy(self._situation({})).agg(F.expr(f"struct({', '.join(fields)})")))
+        return F.expr(f"struct({', '.join(fields)})")
 
 
 def predicted_log(metric: str, music: int | str = "music_track", forecast: str = "forecast") -> Column:

@@ -1,7 +1,7 @@
 """The training job: fit and publish the views, likes and comments models."""
 
 import hashlib
-import logging
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,6 @@ from tunelift.storage.workspace import open_workspace, output_path
 MODEL_DIR_SETTING = "spark.tunelift.modelDir"
 PREVIEW_ROWS = 20
 
-logger = logging.getLogger(__name__)
-
 
 def train_models(
     video_history: DataFrame, store: ModelStore, rejects_dir: str, settings: TreeSettings = TreeSettings()
@@ -32,14 +30,18 @@ def train_models(
 
 def predict_history(video_history: DataFrame, models: MetricModels) -> DataFrame:
     """The three predictions, not made whole, for every usable row."""
-    predictions = (F.expm1(predicted_log(metric)).alias(f"predicted_{metric}") for metric in METRICS)
-    return models.with_forecast(usable_rows(video_history)).select("line_no", "video_id", *predictions)
+    return _predictions(usable_rows(video_history), models)
+
 
+def show_preview(video_history: DataFrame, models: MetricModels) -> None:
+    """Print the predictions of all three metrics for the first usable rows to the error stream."""
+    first = usable_rows(video_history).orderBy("line_no").limit(PREVIEW_ROWS)
+    print(_predictions(first, models).toPandas().sort_values("line_no").to_string(index=False), file=sys.stderr)
 
-def log_preview(predictions: DataFrame) -> None:
-    """Show the predictions of all three metrics for the first rows of the file."""
-    first = predictions.orderBy("line_no").limit(PREVIEW_ROWS).toPandas()
-    logger.info("Predictions for the first training rows:\n%s", first.to_string(index=False))
+
+def _predictions(rows: DataFrame, models: MetricModels) -> DataFrame:
+    predictions = (F.expm1(predicted_log(metric)).alias(f"predicted_{metric}") for metric in METRICS)
+    return models.with_forecast(rows).select("line_no", "video_id", *predictions)
 
 
 def report_model_store(spark: SparkSession, data_dir: str) -> ModelStore:
@@ -71,7 +73,6 @@ def train_metric_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save one model each for views, likes and comments, then predict the training rows with the saved ones."""
     video_history = read_table(spark, data_dir, "video_history")
     store = report_model_store(spark, data_dir)
-    version = train_models(video_history, store, output_path(spark, "unusable-rows"))
-    predictions = predict_history(video_history, store.load(version))
-    log_preview(predictions)
-    return predictions
+    models = store.load(train_models(video_history, store, output_path(spark, "unusable-rows")))
+    show_preview(video_history, models)
+    return predict_history(video_history, models)

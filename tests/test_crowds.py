@@ -5,8 +5,10 @@ import random
 import pytest
 
 from tests.comparison import assert_same_rows, defined, frame
+from tunelift.operators.joins import lookup
 from tunelift.plans.channels.gains import attribute_view_gains
-from tunelift.plans.charts.collaboration import rank_collaborators
+from tunelift.plans.charts import collaboration
+from tunelift.plans.charts.collaboration import count_partners, rank_collaborators
 from tunelift.plans.collector.polling import track_quota
 from tunelift.sources.tables import read_table, read_tables
 from tunelift.streaming.first_day import summarize_first_day
@@ -21,6 +23,17 @@ def test_hubs_stand_in_exactly_for_the_links_of_crowded_line_ups(spark):
     assert_same_rows(rank_collaborators(chart, crowd=3), rank_collaborators(chart, crowd=25))
 
 
+def test_a_huge_credit_is_counted_without_pairing_its_artists(spark, monkeypatch):
+    rows = [(f"a{number}", hub) for number in range(5000) for hub in ("huge", f"own{number}")]
+    rows += [(f"guest{number}-{guest}", f"own{number}") for number in range(5000) for guest in range(9)]
+    links = frame(spark, "artist string, partner string", [("a0", "a1"), ("a0", "guest0-0"), ("a0", "guest1-0")])
+    joined = []
+    monkeypatch.setattr(collaboration, "lookup", lambda *sides: joined.append(lookup(*sides)) or joined[-1])
+    counts = dict(count_partners(links, frame(spark, "artist string, hub string", rows)).collect())
+    assert counts == {artist: 5008 if artist[0] == "a" else 9 for artist, _ in rows} | {"a0": 5009}
+    assert max(result.count() for result in joined) <= len(rows)
+
+
 @pytest.mark.parametrize("crowd", [0, 1000])
 def test_first_days_are_the_same_joined_or_accumulated(spark, odd_dir, as_if_large, crowd):
     expected = defined("stream_first_day_metrics", odd_dir)

@@ -2,14 +2,21 @@
 
 Neither channels nor tracks are compared in pairs. MinHash puts every channel into several circles,
 where two channels meet with a probability equal to the Jaccard similarity of their tracks. Each
-circle votes for its favourites. A track's score for a channel is the mean vote of the channel's
-circles plus the track's overall popularity, and the suggestions are the exact best of all tracks by it.
+circle votes for all the tracks that its members use. A track's score for a channel is the mean vote of
+the channel's circles plus the track's overall popularity.
+
+The suggestions are the exact best of all tracks by that score, yet only the heads of the circles' lists
+are read (Fagin's threshold algorithm). A channel reads deeper only while an unread track could still win.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
+from tunelift.functions.numbers import or_zero
 from tunelift.functions.times import DAY_MICROS
 from tunelift.operators.joins import lookup
 from tunelift.operators.ordered import with_row_index
@@ -17,20 +24,23 @@ from tunelift.operators.ranking import top_per_key
 from tunelift.records.events import TRACK, uploads, with_tracks
 from tunelift.records.history import split_newest
 from tunelift.sources.tables import read_table
-from tunelift.storage.workspace import materialized
+from tunelift.storage.workspace import Steps, materialized
 
 CIRCLES_PER_CHANNEL = 16
-FAVOURITES_PER_CIRCLE = 20
 HALF_LIFE_DAYS = 10
 
 # Interest is counted in whole millionths, so that sums, and with them ties, are the same in every run.
 _FULL_INTEREST = 1_000_000
 # A circle counts as if it had this many more members who use nothing, which damps the votes of small ones.
 _SILENT_MEMBERS = 5
+_CIRCLE = ["hash_no", "emblem"]
+
 
+def suggest_tracks(uses: DataFrame, n: int = 5, first_depth: int = 24) -> DataFrame:
+    """The ``n`` best-scoring tracks that each channel has not used, from rows of channel_id, track and published_at.
 
-def suggest_tracks(uses: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` best-scoring tracks that each channel has not used, from rows of channel_id, track and published_at."""
+    ``first_depth`` is how much of each list is read at first. It affects only the cost.
+    """
     published = F.unix_micros("published_at")
     latest, n_channels = uses.agg(F.max(published), F.count_distinct("channel_id")).first()
     half_lives = (F.lit(latest) - F.max(published)) / (HALF_LIFE_DAYS * DAY_MICROS)
@@ -40,42 +50,77 @@ def suggest_tracks(uses: DataFrame, n: int = 5) -> DataFrame:
     totals = interests.groupBy(*TRACK).agg(
         F.sum("interest").alias("popularity"), (-F.sum("interest")).alias("obscurity")
     )
-    tracks = materialized(with_row_index(totals, [], ["obscurity", *TRACK], "track_no").drop("obscurity"))
-    used = materialized(lookup(interests, tracks, TRACK).select("channel_id", "track_no", "interest"))
 
-    candidates = (
-        _circle_votes(used)
-        .unionByName(_most_popular_unused(used, n), allowMissingColumns=True)
-        .unionByName(used, allowMissingColumns=True)
-        .groupBy("channel_id", "track_no")
-        .agg(F.expr("coalesce(sum(vote), 0) AS votes"), F.count("interest").alias("times_used"))
-        .where("times_used = 0")
-    )
-    score = (F.col("votes") / CIRCLES_PER_CHANNEL + F.col("popularity") / max(n_channels, 1)) / _FULL_INTEREST
-    scored = lookup(candidates, tracks, ["track_no"]).withColumn("score", score)
-    return top_per_key(scored, ["channel_id"], [F.desc("score"), "track_no"], n).select(
-        "channel_id", "position", *TRACK, "score"
-    )
+    def score(votes: Column, popularity: Column | int) -> Column:
+        return (votes / CIRCLES_PER_CHANNEL + F.lit(popularity) / max(n_channels, 1)) / _FULL_INTEREST
+
+    with Steps() as steps:
+        tracks = steps.write(with_row_index(totals, [], ["obscurity", *TRACK], "track_no").drop("obscurity"))
+        used = steps.write(lookup(interests, tracks, TRACK).select("channel_id", "track_no", "interest"))
+        emblems = (F.min(F.xxhash64(F.lit(hash_no), "track_no")) for hash_no in range(CIRCLES_PER_CHANNEL))
+        unsure = steps.write(used.groupBy("channel_id").agg(F.array(*emblems).alias("emblems")))
+        votes = steps.write(_circle_votes(used, unsure))
+
+        settled, depth = [], first_depth
+        while not settled or not unsure.isEmpty():
+            settled.append(steps.write(_sure_suggestions(unsure, used, votes, tracks, score, depth, n)))
+            unsure, depth = unsure.join(settled[-1], "channel_id", "left_anti"), 8 * depth
+        named = lookup(reduce(DataFrame.union, settled), tracks, ["track_no"])
+        return materialized(named.select("channel_id", "position", *TRACK, "score"))
 
 
-def _circle_votes(used: DataFrame) -> DataFrame:
-    """``channel_id``, ``track_no`` and the ``vote`` of one of the channel's circles: its mean interest in the track."""
-    circle = ["hash_no", "emblem"]
-    emblems = (F.min(F.xxhash64(F.lit(hash_no), "track_no")) for hash_no in range(CIRCLES_PER_CHANNEL))
-    signatures = materialized(used.groupBy("channel_id").agg(F.array(*emblems).alias("emblems")))
-    each_circle = F.posexplode("emblems").alias(*circle)
-    members = signatures.select("channel_id", each_circle)
-    pooled = (
-        lookup(used, signatures, ["channel_id"])
-        .select("track_no", "interest", each_circle)
-        .groupBy(*circle, "track_no")
-        .agg(F.sum("interest").alias("pooled"))
+def _in_circles(rows: DataFrame) -> DataFrame:
+    return rows.select("*", F.posexplode("emblems").alias(*_CIRCLE)).drop("emblems")
+
+
+def _circle_votes(used: DataFrame, channels: DataFrame) -> DataFrame:
+    """Each circle's ``vote`` for each of its tracks, its mean interest, with the track's ``place`` in its list."""
+    interests = _in_circles(lookup(used, channels, ["channel_id"]))
+    pooled = interests.groupBy(*_CIRCLE, "track_no").agg(F.sum("interest").alias("pooled"))
+    votes = lookup(pooled, _in_circles(channels).groupBy(*_CIRCLE).count(), _CIRCLE).selectExpr(
+        *_CIRCLE, "track_no", f"pooled DIV (count + {_SILENT_MEMBERS}) AS vote", "-pooled AS obscurity"
     )
-    favourites = top_per_key(pooled, circle, [F.desc("pooled"), "track_no"], FAVOURITES_PER_CIRCLE)
-    votes = favourites.join(members.groupBy(*circle).count(), circle).selectExpr(
-        *circle, "track_no", f"pooled DIV (count + {_SILENT_MEMBERS}) AS vote"
+    return with_row_index(votes, _CIRCLE, ["obscurity", "track_no"], "place").drop("obscurity")
+
+
+def _sure_suggestions(
+    channels: DataFrame, used: DataFrame, votes: DataFrame, tracks: DataFrame, score: Callable, depth: int, n: int
+) -> DataFrame:
+    """The suggestions of those channels for which the first ``depth`` places of each list leave no doubt."""
+    # No track further down a list has more than the vote at which reading stopped.
+    stops = votes.where(F.col("place") == depth).select(*_CIRCLE, F.col("vote").alias("stop"))
+    members = lookup(_in_circles(channels), stops, _CIRCLE, "left")
+    slack = members.groupBy("channel_id").agg(or_zero(F.sum("stop")).alias("slack"))
+    next_popularity = tracks.where(F.col("track_no") == depth).agg(or_zero(F.max("popularity"))).first()[0]
+
+    own = used.join(channels, "channel_id", "left_semi")
+    popular = channels.select("channel_id", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("track_no"))
+    read = (
+        lookup(members, votes.where(F.col("place") < depth), _CIRCLE)
+        .unionByName(popular.union(_most_popular_unused(own, n)), allowMissingColumns=True)
+        .unionByName(own, allowMissingColumns=True)
+        .groupBy("channel_id", "track_no")
+        .agg(F.sum("vote").alias("seen"), F.sum("stop").alias("known"), F.max("interest").alias("own"))
+        .fillna(0, ["seen", "known"])
+        .where("own IS NULL")
     )
-    return lookup(members, votes, circle).drop(*circle)
+    read = lookup(lookup(read, tracks.drop(*TRACK), ["track_no"]), channels.join(slack, "channel_id"), ["channel_id"])
+    at_least, at_most = (score(F.expr(bound), F.col("popularity")) for bound in ("seen", "seen + slack - known"))
+    contenders = _with_nth(read.withColumn("score", at_least), n).where(F.isnull("nth") | (at_most >= F.col("nth")))
+
+    counted = lookup(_in_circles(contenders), votes, [*_CIRCLE, "track_no"], "left")
+    exact = counted.groupBy("channel_id", "track_no", "popularity", "slack").agg(F.sum("vote").alias("votes"))
+    exact = exact.withColumn("score", score(or_zero("votes"), F.col("popularity")))
+    best = _with_nth(top_per_key(exact, ["channel_id"], [F.desc("score"), "track_no"], n), n)
+    is_sure = (F.col("slack") == 0) | (F.col("nth") > score(F.col("slack"), next_popularity))
+    return best.where(is_sure).select("channel_id", "position", "track_no", "score")
+
+
+def _with_nth(rows: DataFrame, n: int) -> DataFrame:
+    """Add ``nth``: the channel's n-th highest score, null if it has fewer."""
+    by_score = Window.partitionBy("channel_id").orderBy(F.desc("score"))
+    whole = by_score.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumn("nth", F.nth_value("score", n).over(whole))
 
 
 def _most_popular_unused(used: DataFrame, n: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tunelift.operators.joins import lookup
-from tunelift.storage.workspace import materialized
+from tunelift.storage.workspace import Steps, materialized
 
 _VECTORS = ("diagonal", "solution", "residual", "direction", "direction_image", "image")
 
@@ -18,18 +18,21 @@ def solve_symmetric(
     other entries of A as ``node``, ``neighbour`` and ``weight``, in both directions. The solution
     is accepted once the residual has shrunk by the factor ``tolerance``.
     """
-    # Nodes may be long texts, so the steps work on numbers that stand for them.
-    numbered = materialized(equations.withColumn("number", F.monotonically_increasing_id()))
-    entries = couplings.select("node", "neighbour", "weight")
-    for end in ("node", "neighbour"):
-        numbers = numbered.selectExpr(f"node AS {end}", "number")
-        entries = lookup(entries, numbers, [end]).drop(end).withColumnRenamed("number", end)
-    unknowns = numbered.selectExpr("number AS node", "diagonal", "target")
-    solved = _conjugate_gradients(unknowns, materialized(entries), tolerance, max_steps)
-    return numbered.join(solved.toDF("number", "solution"), "number").select("node", "solution")
+    with Steps() as inputs, Steps(keep=1) as steps:
+        # Nodes may be long texts, so the steps work on numbers that stand for them.
+        numbered = inputs.write(equations.withColumn("number", F.monotonically_increasing_id()))
+        entries = couplings.select("node", "neighbour", "weight")
+        for end in ("node", "neighbour"):
+            numbers = numbered.selectExpr(f"node AS {end}", "number")
+            entries = lookup(entries, numbers, [end]).drop(end).withColumnRenamed("number", end)
+        unknowns = numbered.selectExpr("number AS node", "diagonal", "target")
+        solved = _conjugate_gradients(unknowns, inputs.write(entries), tolerance, max_steps, steps)
+        return materialized(numbered.join(solved.toDF("number", "solution"), "number").select("node", "solution"))
 
 
-def _conjugate_gradients(equations: DataFrame, couplings: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
+def _conjugate_gradients(
+    equations: DataFrame, couplings: DataFrame, tolerance: float, max_steps: int, steps: Steps
+) -> DataFrame:
     """Conjugate gradients, preconditioned by the diagonal, in the form of Chronopoulos and Gear (1989).
 
     A step is one join and one aggregation, and its inner products are observed while its result is written.
@@ -42,14 +45,14 @@ def _conjugate_gradients(equations: DataFrame, couplings: DataFrame, tolerance:
         "0D AS direction",
         "0D AS direction_image",
     )
-    state, size, curvature = _multiply(state, couplings)
+    state, size, curvature = _multiply(state, couplings, steps)
     goal = size * tolerance**2
     momentum, stride = 0.0, 1.0
     for _ in range(max_steps):
         if size <= goal:
             return state.select("node", "solution")
         stride = size / (curvature - momentum * size / stride)
-        state, next_size, curvature = _multiply(_advance(state, momentum, stride), couplings)
+        state, next_size, curvature = _multiply(_advance(state, momentum, stride), couplings, steps)
         momentum, size = next_size / size, next_size
     raise ArithmeticError(f"no solution within {max_steps} steps")
 
@@ -68,14 +71,14 @@ def _advance(state: DataFrame, momentum: float, stride: float) -> DataFrame:
     )
 
 
-def _multiply(state: DataFrame, couplings: DataFrame) -> tuple[DataFrame, float, float]:
+def _multiply(state: DataFrame, couplings: DataFrame, steps: Steps) -> tuple[DataFrame, float, float]:
     """With u = residual / diagonal, store ``image`` = A u and return u.residual and u.image too."""
     scaled = state.selectExpr("node AS neighbour", "residual / diagonal AS scaled")
     received = lookup(couplings, scaled, ["neighbour"]).selectExpr("node", "weight * scaled AS image")
     terms = state.selectExpr("*", "residual AS image").unionByName(received, allowMissingColumns=True)
     summed = terms.groupBy("node").agg(*(F.expr(f"sum({name}) AS {name}") for name in _VECTORS))
     products = Observation()
-    stored = materialized(
+    stored = steps.write(
         summed.observe(
             products,
             F.expr("coalesce(sum(residual * residual / diagonal), 0D) AS size"),

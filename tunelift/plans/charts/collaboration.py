@@ -41,7 +41,7 @@ def rank_collaborators(records: DataFrame, damping: float = 0.85, crowd: int = 8
     )
     weighed = materialized(
         artists.join(_masses(artists, links, spokes, damping), "artist")
-        .join(_count_partners(links, spokes), "artist", "left")
+        .join(count_partners(links, spokes), "artist", "left")
         .fillna(0, ["n_partners"])
     )
     score = F.col("mass") / weighed.agg(F.sum("mass")).scalar()
@@ -69,21 +69,29 @@ def _masses(artists: DataFrame, links: DataFrame, spokes: DataFrame, damping: fl
     return artists.join(solved, "artist").selectExpr("artist", "degree * solution AS mass")
 
 
-def _count_partners(links: DataFrame, spokes: DataFrame) -> DataFrame:
-    """``n_partners`` of the artists who have any.
+def count_partners(links: DataFrame, spokes: DataFrame) -> DataFrame:
+    """``n_partners`` of the artists who have any, from their direct links and the spokes to their hubs.
 
-    Artists with the same hubs form a troupe, and whole troupes meet in their place. A direct link
-    adds a partner only if the troupes at its ends have not met.
+    Artists with the same hubs form a troupe. Its largest hub counts by its size alone, and of its other
+    hubs only the troupes outside that one are added. A direct link counts if its ends share no hub.
     """
-    troupes = spokes.groupBy("artist").agg(F.bit_xor(F.xxhash64("hub")).alias("troupe"))
-    casts = lookup(spokes, troupes, ["artist"]).groupBy("hub", "troupe").count()
-    met = lookup(casts.drop("count"), casts.toDF("hub", "other", "n_met"), ["hub"]).drop("hub").distinct()
-    through_hubs = lookup(troupes, met.groupBy("troupe").agg(F.expr("sum(n_met) - 1 AS n")), ["troupe"])
-
-    placed = lookup(lookup(links, troupes, ["artist"], "left"), troupes.toDF("partner", "other"), ["partner"], "left")
-    direct = lookup(placed, met, ["troupe", "other"], "left_anti")
-    partners = through_hubs.select("artist", "n").union(direct.select("artist", F.lit(1)))
-    return partners.groupBy("artist").agg(F.sum("n").alias("n_partners"))
+    sized = lookup(spokes, spokes.groupBy("hub").agg(F.count("*").alias("size")), ["hub"])
+    largest = F.max(F.struct("size", F.col("hub").alias("main"))).alias("largest")
+    troupes = sized.groupBy("artist").agg(F.bit_xor(F.xxhash64("hub")).alias("troupe"), largest)
+    troupes = materialized(troupes.select("artist", "troupe", "largest.*"))
+    casts = lookup(spokes, troupes, ["artist"]).groupBy("hub", "troupe", "main").count()
+    in_main = casts.selectExpr("hub AS main", "troupe AS other")
+
+    elsewhere = casts.where("hub != main").drop("count")
+    listed = lookup(elsewhere, casts.selectExpr("hub", "troupe AS other", "count AS n_met"), ["hub"]).drop("hub")
+    met = lookup(listed, in_main, ["main", "other"], "left_anti").distinct()
+    outside = lookup(troupes, met.groupBy("troupe").agg(F.sum("n_met").alias("n")), ["troupe"])
+
+    of_partner = troupes.selectExpr("artist AS partner", "troupe AS other")
+    placed = lookup(lookup(links, troupes, ["artist"], "left"), of_partner, ["partner"], "left")
+    direct = lookup(lookup(placed, in_main, ["main", "other"], "left_anti"), met, ["troupe", "other"], "left_anti")
+    partners = outside.select("artist", "n").union(troupes.selectExpr("artist", "size - 1"))
+    return partners.union(direct.select("artist", F.lit(1))).groupBy("artist").agg(F.sum("n").alias("n_partners"))
 
 
 @report

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tunelift.catalog import report
 from tunelift.functions.numbers import Z_95, log_per_subscriber
 from tunelift.operators.percentiles import percentile, ranked_histogram
-from tunelift.records.history import by_metric, history_videos
+from tunelift.records.history import METRICS, by_metric, history_videos
 from tunelift.records.music import NO_MUSIC, SCENARIOS
 from tunelift.sources.tables import read_table
 
@@ -106,31 +106,38 @@ def _poisson_weight(*identity: str) -> Column:
     return F.expr(f"CASE {branches} ELSE 12 END")
 
 
-def bootstrap_lift(videos: DataFrame, draws: int = 2000, bundles: int = 8192) -> DataFrame:
+def bootstrap_lift(videos: DataFrame, draws: int = 2000) -> DataFrame:
     """The lift in each metric per subscriber, with a 95% interval from resampling whole channels.
 
     This is the Poisson bootstrap of Chamandy et al., "Estimating Uncertainty for Massive Data Streams"
-    (2012). Channels are dealt to ``bundles`` at random and reduced to sums, so resampling costs the
-    same for any number of them. Each draw gives every bundle a random weight; draw 0 weighs all once.
+    (2012). Each channel is reduced to one row of sums, to which every draw gives a random weight; draw 0
+    weighs all once. A task adds up its channels per draw, so only those totals are shuffled.
     """
-    values = by_metric(videos.where("channel_id IS NOT NULL"), "channel_id", "music_track", "total_subscribers")
-    y = {kind: F.when(F.col("music_track") == kind, log_per_subscriber("value")) for kind in SCENARIOS}
-    sums = {f"n_{kind}": F.count(y[kind]) for kind in SCENARIOS} | {f"y_{kind}": F.sum(y[kind]) for kind in SCENARIOS}
+    sums = {}
+    for metric, kind in product(METRICS, SCENARIOS):
+        y = F.when(F.col("music_track") == kind, log_per_subscriber(metric))
+        sums |= {f"n_{metric}_{kind}": F.count(y), f"y_{metric}_{kind}": F.sum(y)}
     drawn = (
-        values.groupBy(F.pmod(F.xxhash64("channel_id"), F.lit(bundles)).alias("bundle"), "metric")
+        videos.where("channel_id IS NOT NULL")
+        .groupBy("channel_id")
         .agg(*(total.alias(name) for name, total in sums.items()))
-        .repartition(videos.sparkSession.sparkContext.defaultParallelism, "bundle")
+        .repartition(videos.sparkSession.sparkContext.defaultParallelism)
         .withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws))))
-        .withColumn("weight", F.when(F.col("draw") == 0, 1).otherwise(_poisson_weight("bundle", "draw")))
-        .groupBy("metric", "draw")
+        .withColumn("weight", F.when(F.col("draw") == 0, 1).otherwise(_poisson_weight("channel_id", "draw")))
+        .groupBy("draw")
         .agg(*(F.expr(f"sum(weight * {name}) AS {name}") for name in sums))
     )
-    contrasts = ", ".join(
-        f"{kind}, n_{kind}, try_divide(y_{kind}, n_{kind}) - try_divide(y_{NO_MUSIC}, n_{NO_MUSIC})"
-        for kind in SCENARIOS
+
+    def mean(metric: str, kind: int) -> str:
+        return f"try_divide(y_{metric}_{kind}, n_{metric}_{kind})"
+
+    contrasts = [
+        f"'{metric}', {kind}, n_{metric}_{kind}, {mean(metric, kind)} - {mean(metric, NO_MUSIC)}"
+        for metric, kind in product(METRICS, SCENARIOS)
         if kind != NO_MUSIC
-    )
-    gaps = drawn.selectExpr("metric", "draw", f"stack(2, {contrasts}) AS (music_category, n, gap)").dropna()
+    ]
+    stacked = f"stack({len(contrasts)}, {', '.join(contrasts)}) AS (metric, music_category, n, gap)"
+    gaps = drawn.selectExpr("draw", stacked).dropna()
     # Nine decimals hide the order in which the sums were added.
     resampled = F.when(F.col("draw") > 0, F.round("gap", 9))
     return gaps.groupBy("metric", "music_category").agg(

@@ -23,6 +23,8 @@ from tunelift.storage.workspace import materialized
 TRAITS = ("total_subscribers", "total_views", "year", "month", "day_of_week", "hour", "music_track")
 
 _ALWAYS_KNOWN, _MAYBE_UNKNOWN = "total_subscribers", "total_views"
+# These have at most 10,000 values, so their ranks are broadcast.
+_FEW_VALUED = ("year", "month", "day_of_week", "hour", "music_track")
 _SAMPLES = list(product((_ALWAYS_KNOWN, _MAYBE_UNKNOWN), METRICS))
 
 
@@ -64,7 +66,7 @@ def correlate_features(videos: DataFrame) -> DataFrame:
     ranks = materialized(_rank_values(variables))
     for name in variables.columns:
         own = ranks.where(F.col("variable") == name).selectExpr(f"value AS {name}", f"ranks AS {name}_ranks")
-        ranked = lookup(ranked, own, [name], "left")
+        ranked = lookup(ranked, F.broadcast(own) if name in _FEW_VALUED else own, [name], "left")
     measured = (
         ranked.select(F.inline(F.array(*(_point(trait, metric) for trait, metric in product(TRAITS, METRICS)))))
         .where("x IS NOT NULL AND y IS NOT NULL")

@@ -111,7 +111,7 @@ def read_json_texts(spark, texts) -> list[dict]:
     """Each text as both readers see it."""
     parsed = json_values.with_json_object(frame(spark, "value string", zip(texts)), "value", "doc")
     parsed = json_values.with_json_record(parsed, "value", "a string, b struct<c string>, d variant", "record")
-    loose = {"is_object": F.isnotnull("doc"), "a": json_values.json_text("doc", "a")}
+    loose = {"is_object": F.isnotnull("doc"), "a": json_values.json_text("doc", "a", "value")}
     return records(parsed.withColumns({**loose, "record": F.col("record").dropFields("d")}).drop("doc"))
 
 
@@ -121,6 +121,7 @@ def test_only_one_whole_json_object_is_accepted(spark):
         '{"a": 1, "a": 2}': "2",
         '{"a": [1, false]}': "[1,false]",
         '{"b": [], "a": 3}': "3",
+        '{"a": 2.0}': "2.0",
     }
     expected |= dict.fromkeys(['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},2]', '[{"a": 1}]', "{'a': 1}", '{"a": NaN}'])
     expected |= dict.fromkeys(['{"a": 1},{"_end": 0}]}', '{"a": "x\\q}', None])
@@ -143,3 +144,15 @@ def test_damaged_json_is_judged_as_python_judges_it(spark):
     }
     for row in read_json_texts(spark, texts):
         assert row["is_object"] == (row["record"] is not None) == is_object(row["value"]), row["value"]
+
+
+def test_members_that_stay_are_not_rewritten(spark):
+    untouched = r'"n": 1234567890123456789012345678901234567890123, "e": 1e400, "cut": "\ud83d", "🎵": 12.0'
+    nested = r'"a": {"host": [1, {"b": "},\"host\": ["}]}, "b": "\\"'
+    expected = {
+        f'{{"host": 1,{untouched}}}': f"{{{untouched}}}",
+        f' {{{nested},"ho\\u0073t": {{"x": [[], {{}}]}},"host":null}}\n': f"{{{nested}}}",
+        '{"host": "a,b", "log": []}': "{}",
+        '{"log": 0,"long": "' + "\\n," * 50_000 + '"}': '{"long": "' + "\\n," * 50_000 + '"}',
+    }
+    assert evaluate(spark, json_values.without_members("value", ["host", "log"]), expected) == expected

@@ -6,7 +6,7 @@ would pass as good ones. It is therefore given only the lines that are spelled l
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelift.functions import computed_once
@@ -40,3 +40,22 @@ def with_csv_record(rows: DataFrame, line: str, fields: Mapping[str, str], name:
     in_range = F.when(F.isnull("_parsed._faulty"), F.col("_parsed").dropFields("_faulty"))
     spelled = rows.withColumn("_parsed", F.when(F.col(line).rlike(whole_record), parsed))
     return spelled.withColumn(name, computed_once(in_range)).drop("_parsed")
+
+
+def csv_fields(line: str) -> Column:
+    """The texts of a line's fields without their quotes; null unless the line closes its quotes."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    field, ended = _field_pattern("string"), F.concat(line, F.lit(","))
+    fields = F.transform(F.regexp_extract_all(ended, F.lit(rf"\G({field}),")), unquoted)
+    return F.when(ended.rlike(rf"\A(?:{field},)++\z"), fields)
+
+
+def typed_field(text: Column, sql_type: str) -> Column:
+    """One of ``csv_fields`` as a string, int, float or boolean; null if it is empty or does not fit."""
+    if sql_type == "string":
+        return F.nullif(text, F.lit(""))
+    return F.when(text.rlike(rf"\A(?:{_SPELLINGS[sql_type]})\z"), text.try_cast(sql_type))

@@ -5,12 +5,16 @@ inside an array, followed by its own hash, which comes second only if nothing el
 written twice the last value counts; parsing switches that on for the session.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelift.functions import ColumnOrName, computed_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
+# Text up to and including the next bracket or comma outside a string.
+_UP_TO_A_MARK = r'\G(?:[^"{}\[\],]++|"(?:[^"\\]++|\\.)*+")*+[{}\[\],]'
 
 
 def _with_document(rows: DataFrame, name: str, framed: Column, document: str) -> DataFrame:
@@ -44,9 +48,16 @@ def json_value(document: ColumnOrName, path: str) -> Column:
     return F.try_variant_get(document, f"$.{path}", "variant")
 
 
-def json_text(document: ColumnOrName, path: str) -> Column:
-    """The string at a dotted path; any other value but null reads as its JSON text."""
-    return F.try_variant_get(document, f"$.{path}", "string")
+def json_text(document: ColumnOrName, path: str, source: ColumnOrName, parent: str = "$") -> Column:
+    """The string at a dotted path; any other value but null reads as its JSON text.
+
+    The document was parsed from the place ``parent`` in the text ``source``. A variant writes 2.0 as 2,
+    so whatever may hold a number is read from the source again.
+    """
+    text, written = F.try_variant_get(document, f"$.{path}", "string"), F.get_json_object(source, f"{parent}.{path}")
+    # Of a key written twice the source gives the first value, which does not count.
+    is_respelled = text.rlike(r"\A[-\d\[{]") & (F.try_parse_json(written).try_cast("string") == text)
+    return F.when(is_respelled, written).otherwise(text)
 
 
 def json_members(value: ColumnOrName) -> Column:
@@ -61,17 +72,28 @@ def json_type(value: ColumnOrName) -> Column:
     return F.when(F.isnotnull(value), F.coalesce(F.try_element_at(names, sql_type), F.lit("number")))
 
 
-def object_text(members: ColumnOrName, source: ColumnOrName) -> Column:
-    """Some ``json_members`` of the JSON text ``source``, written as an object again.
+def without_members(text: ColumnOrName, keys: Collection[str]) -> Column:
+    """The text of a well-formed JSON object without some top-level keys. All else stays exactly as it was written."""
 
-    A variant writes 12.0 as 12, which would make a count of it. Values that hold a fraction are
-    therefore taken from the source.
-    """
+    def advance(state: Column, stretch: Column) -> Column:
+        mark, reached = F.right(stretch, F.lit(1)), state["reached"] + F.length(stretch)
+        depth = state["depth"] + F.when(mark.isin("{", "["), 1).when(mark == ",", 0).otherwise(-1)
+        is_outer = F.greatest(depth, state["depth"]) == 1
+        cuts = F.when(is_outer, F.array_append(state["cuts"], reached)).otherwise(state["cuts"])
+        return state_of(depth, reached, cuts)
+
+    def state_of(depth: Column, reached: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), reached.alias("reached"), cuts.alias("cuts"))
+
+    def between_cuts(state: Column) -> Column:
+        cuts = state["cuts"]
+        ends = F.slice(cuts, 2, F.size(cuts))
+        return F.transform(ends, lambda end, before: F.substring(text, cuts[before] + 1, end - cuts[before] - 1))
 
-    def member_text(key: Column, value: Column, spelling: Column) -> Column:
-        is_same = F.to_json(F.try_parse_json(spelling)) == F.to_json(value)
-        written = F.when(spelling.rlike(r"\d\.\d") & is_same, spelling).otherwise(F.to_json(value))
-        return F.concat(F.to_json(key.cast("variant")), F.lit(":"), written)
+    def braced(members: Column) -> Column:
+        return F.concat(F.lit("{"), members, F.lit("}"))
 
-    texts = F.map_zip_with(members, F.from_json(source, "map<string, string>"), member_text)
-    return F.concat(F.lit("{"), F.array_join(F.map_values(texts), ","), F.lit("}"))
+    start = state_of(F.lit(0), F.lit(0), F.array()).cast("struct<depth int, reached int, cuts array<int>>")
+    members = F.aggregate(F.regexp_extract_all(text, F.lit(_UP_TO_A_MARK), 0), start, advance, between_cuts)
+    kept = F.filter(members, lambda member: ~F.arrays_overlap(F.json_object_keys(braced(member)), F.lit(list(keys))))
+    return braced(F.array_join(kept, ","))

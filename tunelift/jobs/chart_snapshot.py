@@ -1,40 +1,74 @@
 """The chart job: publish the songs that chart now, for the scoring jobs to match against."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunelift.catalog import report
-from tunelift.records.charts import Markets, accepted_records, chart_snapshot, parse_chart_lines, rejected_lines
+from tunelift.functions.times import format_instant
+from tunelift.records.charts import (
+    Markets,
+    accepted_records,
+    chart_headers,
+    chart_snapshot,
+    parse_by_header,
+    rejected_lines,
+)
 from tunelift.sources.files import read_chart_lines
-from tunelift.sources.schemas import TABLES
+from tunelift.sources.schemas import CHART_FIELDS, TABLES
 from tunelift.sources.tables import read_tables
+from tunelift.storage import folders
 from tunelift.storage.versions import VersionedFolder, publish_table
-from tunelift.storage.workspace import materialized, output_path
+from tunelift.storage.workspace import Steps, output_path
 
 
-def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The current snapshot."""
-    return spark.read.schema(TABLES["chart_entries"]).json(VersionedFolder(spark, snapshot_dir).location())
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The snapshot that is current in a folder, or the one in a plain file of JSON lines."""
+    is_plain = folders.exists(spark, path) and not folders.is_folder(spark, path)
+    location = path if is_plain else VersionedFolder(spark, path).location()
+    return spark.read.schema(TABLES["chart_entries"]).json(location)
 
 
-def publish_snapshot(records: DataFrame, markets: Markets, snapshot_dir: str, today: date | None = None) -> DataFrame:
+def publish_snapshot(
+    records: DataFrame,
+    markets: Markets,
+    snapshot_dir: str,
+    today: date | None = None,
+    order: Sequence[str] = ("line_no",),
+) -> DataFrame:
     """Replace the snapshot, stored as JSON lines, and return it. A failure is raised and leaves the old one current."""
-    writer = chart_snapshot(records, markets, today).write.option("ignoreNullFields", False)
-    VersionedFolder(records.sparkSession, snapshot_dir).publish(writer.json)
+    snapshot = chart_snapshot(records, markets, today, order).select("line_no", *CHART_FIELDS)
+    VersionedFolder(records.sparkSession, snapshot_dir).publish(snapshot.write.option("ignoreNullFields", False).json)
     return read_snapshot(records.sparkSession, snapshot_dir)
 
 
+def describe_refusals(files: DataFrame, shown: int = 10) -> str:
+    """The latest files that have a ``problem``, with that problem, for a message. Empty if there are none."""
+    latest = files.where("problem IS NOT NULL").orderBy(F.desc("delivered_at"), "file_path").limit(shown)
+    described = latest.select("file_path", format_instant("delivered_at"), "problem").collect()
+    return " and ".join(f"{path} of {moment} ({problem})" for path, moment, problem in described)
+
+
 def refresh_from_csv(
     spark: SparkSession, csv_dir: str, markets: Markets, snapshot_dir: str, rejects_dir: str, today: date | None = None
 ) -> DataFrame:
-    """Publish the snapshot of the CSV files under a folder. A download without one good record is a failure."""
-    parsed = materialized(parse_chart_lines(read_chart_lines(spark, csv_dir)))
-    publish_table(rejected_lines(parsed), rejects_dir)
-    records = accepted_records(parsed)
-    if records.isEmpty():
-        raise ValueError(f"no chart records under {csv_dir}; the snapshot was not replaced")
-    return publish_snapshot(records, markets, snapshot_dir, today)
+    """Publish the snapshot of the CSV files under a folder, which are one download. Each is read by its header.
+
+    A download with a wrong header, or without one good record, is a failure.
+    """
+    lines = read_chart_lines(spark, csv_dir)
+    with Steps() as steps:
+        headers = steps.write(chart_headers(lines))
+        parsed = steps.write(parse_by_header(lines, headers))
+        publish_table(rejected_lines(parsed), rejects_dir)
+        if refusals := describe_refusals(headers):
+            raise ValueError(f"the snapshot was not replaced because of {refusals}")
+        records = accepted_records(parsed)
+        if records.isEmpty():
+            raise ValueError(f"no chart records under {csv_dir}; the snapshot was not replaced")
+        return publish_snapshot(records, markets, snapshot_dir, today)
 
 
 @report

@@ -1,15 +1,18 @@
 """Chart records: reading their CSV lines, their placings, and the snapshot of what charts now."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelift.functions import computed_once
-from tunelift.functions.csv_records import with_csv_record
+from tunelift.functions.csv_records import csv_fields, typed_field, with_csv_record
 from tunelift.functions.text import nfc
 from tunelift.functions.times import parse_date
+from tunelift.operators.joins import lookup
 from tunelift.operators.ranking import first_per_key
 from tunelift.sources.schemas import CHART_FIELDS
 
@@ -28,6 +31,9 @@ DEFAULT_MARKETS = """
     AU NZ
 """.split()
 
+# What tells delivered files apart, in the order in which they apply.
+FILE = ["delivered_at", "file_path"]
+
 _HEADER = r'\A(spotify_id|"spotify_id")(,|\z)'
 
 
@@ -43,6 +49,41 @@ def parse_chart_lines(lines: DataFrame) -> DataFrame:
     return parsed.selectExpr(*lines.columns, "record IS NOT NULL AS is_accepted", "record.*")
 
 
+def chart_headers(lines: DataFrame) -> DataFrame:
+    """Per file, the fields of its first non-empty line as ``header``, and its ``problem``.
+
+    That is null if the header names each chart field once, in any order; further columns do no harm.
+    """
+
+    def listing(kind: str, is_listed) -> Column:
+        def times_named(name: Column) -> Column:
+            return F.size(F.filter(F.coalesce("header", F.array()), lambda field: field == name))
+
+        names = F.filter(F.lit(list(CHART_FIELDS)), lambda name: is_listed(times_named(name)))
+        return F.when(F.size(names) > 0, F.concat(F.lit(f"{kind} columns: "), F.array_join(names, ", ")))
+
+    firsts = first_per_key(lines, FILE, [F.col("csv_line") == "", "line_no"])
+    problem = F.concat_ws("; ", listing("missing", lambda n: n == 0), listing("repeated", lambda n: n > 1))
+    headers = firsts.select(*FILE, csv_fields("csv_line").alias("header"))
+    return headers.withColumn("problem", problem).replace("", None, "problem")
+
+
+def parse_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Like ``parse_chart_lines``, with the columns and width of each file's own header, whose copies go.
+
+    Every line of a file whose header has a problem is rejected.
+    """
+    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in CHART_FIELDS))
+    placed = lookup(lines.where("csv_line != ''"), headers.withColumn("places", places), FILE)
+    split = placed.withColumn("fields", computed_once(csv_fields("csv_line"))).where("(fields = header) IS NOT TRUE")
+    texts = {name: F.get("fields", F.col("places")[number]) for number, name in enumerate(CHART_FIELDS)}
+    typed = split.withColumns({name: typed_field(texts[name], kind) for name, kind in CHART_FIELDS.items()})
+    fits = reduce(and_, (F.isnotnull(name) | (text == "") for name, text in texts.items()))
+    is_whole = F.expr("problem IS NULL AND fields IS NOT NULL AND size(fields) = size(header)")
+    fields = (F.when(F.col("is_accepted"), F.col(name)).alias(name) for name in CHART_FIELDS)
+    return typed.withColumn("is_accepted", is_whole & fits).select(*lines.columns, "is_accepted", *fields)
+
+
 def accepted_records(parsed_lines: DataFrame) -> DataFrame:
     """The accepted rows of ``parse_chart_lines``, without their text."""
     return parsed_lines.where("is_accepted").drop("is_accepted", "csv_line")
@@ -93,15 +134,17 @@ def latest_chart_day(records: DataFrame) -> date | None:
     return records.agg(F.max(parse_date("snapshot_date"))).first()[0]
 
 
-def chart_snapshot(records: DataFrame, markets: Markets, today: date | None = None) -> DataFrame:
-    """The first record of each song that charts in a market today or yesterday.
+def chart_snapshot(
+    records: DataFrame, markets: Markets, today: date | None = None, order: Sequence[str] = ("line_no",)
+) -> DataFrame:
+    """The first record, by ``order``, of each song that charts in a market today or yesterday.
 
     ``today`` defaults to the latest day in the records. All missing ids count as one song.
     """
     today = today or latest_chart_day(records)
     days = [day.isoformat() for day in (today, today - timedelta(days=1))] if today else []
     recent = records.where(F.col("snapshot_date").isin(days))
-    return first_per_key(in_markets(recent, markets), ["spotify_id"], ["line_no"])
+    return first_per_key(in_markets(recent, markets), ["spotify_id"], order)
 
 
 def distinct_titles(records: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelift.functions import computed_once
-from tunelift.functions.json_values import with_json_record
+from tunelift.functions.json_values import json_text, with_json_record
 from tunelift.functions.numbers import parse_count
 from tunelift.functions.text import nfc
 from tunelift.functions.times import parse_instant
@@ -34,17 +34,18 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``published_text`` is the instant as it was written. ``music_status`` tells a recognized track
     from ``false`` (none was found) and from anything else (recognition failed). Works on streams.
     """
+    track = {f"track_{name}": json_text("event.music_track", name, "payload", "$.music_track") for name in TRACK_FIELDS}
     return (
         with_json_record(messages, "payload", EVENT_RECORD, "event")
         .withColumn("published_at", computed_once(parse_instant("event.published_at")))
         .withColumn("total_subscribers", parse_count("event.channel_info.total_subscribers"))
         .withColumn("total_views", parse_count("event.channel_info.total_views"))
+        .withColumns(track)
         .selectExpr(
             "* EXCEPT (event)",
             *(f"event.{name}" for name in ("video_id", "title", "description")),
             "event.published_at AS published_text",
             *(f"event.channel_info.{name}" for name in ("channel_id", "channel_name")),
-            *(f"try_variant_get(event.music_track, '$.{name}', 'string') AS track_{name}" for name in TRACK_FIELDS),
             f"{_MUSIC_STATUS} AS music_status",
             f"{_REASON} AS reason",
         )

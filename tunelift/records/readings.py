@@ -1,6 +1,6 @@
 """Readings of a video's running view, like and comment totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tunelift.functions.times import HOUR_MICROS, micros_between
 from tunelift.operators.ranking import last_per_key
@@ -21,7 +21,11 @@ def latest_readings(video_stats: DataFrame) -> DataFrame:
     return latest.drop("channel_id", "reading_id")
 
 
+def is_settled(hours: int = SETTLED_HOURS) -> Column:
+    """Whether a reading came at least ``hours`` after publication."""
+    return micros_between("published_at", "read_at") >= hours * HOUR_MICROS
+
+
 def measured_after(uploads: DataFrame, video_stats: DataFrame, hours: int = SETTLED_HOURS) -> DataFrame:
     """The uploads whose latest reading came at least ``hours`` after publication, with that reading."""
-    measured = uploads.join(latest_readings(video_stats), "video_id")
-    return measured.where(micros_between("published_at", "read_at") >= hours * HOUR_MICROS)
+    return uploads.join(latest_readings(video_stats), "video_id").where(is_settled(hours))

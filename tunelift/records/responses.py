@@ -10,7 +10,7 @@ from tunelift.functions.json_values import json_members, json_text, with_json_re
 from tunelift.functions.numbers import parse_count
 from tunelift.functions.times import parse_duration, parse_instant
 from tunelift.operators.joins import lookup
-from tunelift.operators.ranking import last_per_key
+from tunelift.operators.ranking import first_per_key, last_per_key
 from tunelift.sources.schemas import RECOGNITION_RECORD, TRACK_FIELDS
 
 MAX_SHORT_SECONDS = 60
@@ -86,6 +86,12 @@ def distinct_sightings(polls: DataFrame) -> DataFrame:
     return _mark_sightings(firsts).where("is_sighting").select(*answer, "poll_id", "seen_at")
 
 
+def first_sightings(polls: DataFrame) -> DataFrame:
+    """From rows of ``first_listed``: the whole first poll of each video and instant that a run sighted."""
+    firsts = first_per_key(polls.where(succeeded()), ["run_id", "video_id", "published_at"], ["poll_id"])
+    return _mark_sightings(firsts).where("is_sighting").drop("is_sighting", "http_status")
+
+
 def sighted_videos(search_responses: DataFrame) -> DataFrame:
     """The ``distinct_sightings`` of the polls."""
     return distinct_sightings(first_listed(search_responses))
@@ -93,14 +99,16 @@ def sighted_videos(search_responses: DataFrame) -> DataFrame:
 
 def channel_lookups(channel_responses: DataFrame) -> DataFrame:
     """The good lookups, one per collector run: name and counts of its channel, null where unreadable."""
-    return channel_responses.where(is_good()).select(
-        "run_id",
-        "channel_id",
-        "started_at",
+    return channel_responses.where(is_good()).select("run_id", "channel_id", "started_at", *channel_facts())
+
+
+def channel_facts() -> list[Column]:
+    """The name and the two counts that a channel response states."""
+    return [
         _answer("snippet.title").alias("channel_name"),
         parse_count(_answer("statistics.subscriberCount")).alias("total_subscribers"),
         parse_count(_answer("statistics.viewCount")).alias("total_views"),
-    )
+    ]
 
 
 def run_starts(channel_responses: DataFrame) -> DataFrame:
@@ -139,7 +147,7 @@ def recognitions(recognition_responses: DataFrame) -> DataFrame:
     )
     answers = with_json_record(recognition_responses, "body", RECOGNITION_RECORD, "answer")
     result = F.expr("IF(music_status = 'recognized', answer.result, NULL)")
-    fields = {f"track_{name}": json_text(result, name) for name in TRACK_FIELDS}
+    fields = {f"track_{name}": json_text(result, name, "body", "$.result") for name in TRACK_FIELDS}
     fields["error_code"] = F.col("answer.error.error_code")
     return answers.withColumn("music_status", status).withColumns(fields).drop("answer", "body")
 

@@ -1,11 +1,14 @@
 """The smaller models, judged on held-out rows."""
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, defined, frame
+from tunelift.models.early_views import early_views_forecast
 from tunelift.models.new_videos import predict_virality, prediction_intervals, viral_probability
 from tunelift.models.recommendations import recommend_tracks, suggest_tracks
 from tunelift.models.songs import chart_survival_forecast, cluster_songs_by_sound, forecast_survival
@@ -116,3 +119,55 @@ def test_suggestions_follow_taste_and_run_out_gracefully(spark):
     found = suggest_tracks(uses.selectExpr("*", "'' AS track_artist", "timestamp_seconds(0) AS published_at"))
     for_newcomer = found.where("channel_id = 'new'").orderBy("position").collect()
     assert [row["track_title"] for row in for_newcomer] == ["bop", "hit"]
+
+
+def test_suggestions_are_the_best_of_all_tracks_by_all_votes(spark):
+    dice = random.Random(0)
+    sizes = dice.choices([3, 60], k=40)
+    tastes = {f"c{at}": set(dice.choices(range(90), range(90, 0, -1), k=size)) for at, size in enumerate(sizes)}
+    users = {track: sum(track in taste for taste in tastes.values()) for track in set().union(*tastes.values())}
+    numbers = {track: number for number, track in enumerate(sorted(users, key=lambda track: (-users[track], track)))}
+    hashes = spark.range(90).select(*(F.xxhash64(F.lit(hash_no), "id") for hash_no in range(16))).collect()
+    emblems = {name: np.min([hashes[numbers[track]] for track in taste], axis=0) for name, taste in tastes.items()}
+
+    def best_five(channel: str) -> list[str]:
+        circles = [[tastes[name] for name in tastes if emblems[name][at] == emblems[channel][at]] for at in range(16)]
+
+        def score(track: int) -> float:
+            votes = (10**6 * sum(track in taste for taste in circle) // (len(circle) + 5) for circle in circles)
+            return sum(votes) / 16 + 10**6 * users[track] / len(tastes)
+
+        unused = sorted(users.keys() - tastes[channel], key=lambda track: (-score(track), numbers[track]))
+        return [f"{track:02}" for track in unused[:5]]
+
+    rows = [(channel, f"{track:02}") for channel, taste in tastes.items() for track in taste]
+    uses = frame(spark, "channel_id string, track_title string", rows)
+    found = suggest_tracks(uses.selectExpr("*", "'' track_artist", "timestamp_seconds(0) published_at"), first_depth=8)
+    suggested = found.toPandas().sort_values("position").groupby("channel_id")["track_title"].agg(list)
+    assert suggested.to_dict() == {channel: best_five(channel) for channel in tastes}
+
+
+def test_early_views_forecast(spark, data_dir, sample_dir):
+    read = defined("readings", data_dir).to_pandas().merge(defined("uploads", data_dir).to_pandas(), on="video_id")
+    read = read.assign(hours=(read["read_at"] - read["published_at"]) / pd.Timedelta(hours=1)).sort_values("hours")
+    _, held_out = split_newest(read.query("0 < hours <= 24").groupby("video_id").tail(1).set_index("video_id"), 14)
+    settled = read.query("hours >= 168").groupby("video_id")["view_count"].first()
+    found = early_views_forecast(spark, data_dir).toPandas().set_index("video_id")
+    assert found["early_views"].to_dict() == held_out["view_count"].to_dict()
+    assert found["actual_views"].dropna().to_dict() == settled[settled.index.isin(held_out.index)].to_dict()
+    assert found.eval("early_views <= predicted_views < inf").all()
+    if data_dir == sample_dir:
+        logs = np.log1p(found.dropna())
+        error = np.sqrt(np.mean((logs["predicted_views"] - logs["actual_views"]) ** 2))
+        assert error <= 0.7 * (logs["early_views"] - logs["actual_views"]).std(ddof=0)
+
+
+def test_later_readings_of_recent_shorts_do_not_move_their_forecast(spark, sample_dir, tmp_path):
+    honest = early_views_forecast(spark, sample_dir)
+    is_later = F.col("view_count") == F.col("actual_views")
+    grown = honest.where("actual_views > early_views")
+    stats = read_table(spark, sample_dir, "video_stats").join(grown, "video_id", "left")
+    altered = stats.withColumn("view_count", F.when(is_later, 10**9).otherwise(F.col("view_count")))
+    altered.write.parquet(table_path(tmp_path, "video_stats"))
+    read_table(spark, sample_dir, "upload_events").write.parquet(table_path(tmp_path, "upload_events"))
+    assert_same_rows(early_views_forecast(spark, str(tmp_path)).drop("actual_views"), honest.drop("actual_views"))

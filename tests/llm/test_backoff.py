@@ -14,7 +14,8 @@ from tunelift.llm.queries import document_perplexity
 
 def plain_log_scores(texts: list, order: int, discount: float, counted: range) -> list[float]:
     def ngrams(words: list) -> Counter:
-        return Counter(tuple(words[end - n : end]) for end in range(1, len(words) + 1) for n in range(min(order, end) + 1))
+        ends = range(1, len(words) + 1)
+        return Counter(tuple(words[end - n : end]) for end in ends for n in range(min(order, end) + 1))
 
     def score(ngram: tuple, own: Counter) -> float:
         if not ngram:

@@ -56,7 +56,8 @@ def test_odd_vectors_link_with_nothing(spark, as_if_large):
     rows += [(None, [1.0, 1.0], 1), (30, [1e300, 1e300], 1), (31, [1e-300, 1.1e-300], 1), (31, [1e-300, 1.1e-300], 1)]
     vectors = with_clashing(frame(spark, "vec_id bigint, embedding array<double>, label int", rows), "digest", "kept")
     expected = [(number, 0, number, True) for number, *_ in rows[:-3]] + [(30, 2, 30, True)] + [(31, 2, 30, False)] * 2
-    assert sorted((tuple(row.values()) for row in records(embedding_groups(vectors))), key=str) == sorted(expected, key=str)
+    found = [tuple(row.values()) for row in records(embedding_groups(vectors))]
+    assert sorted(found, key=str) == sorted(expected, key=str)
 
 
 def test_no_vectors(spark):

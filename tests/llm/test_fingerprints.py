@@ -19,7 +19,7 @@ def plain_chunks(data: bytes, normal_size: int) -> list[bytes]:
 
 
 def contained(spark, pairs: list[tuple]) -> list[float]:
-    rows = frame(spark, "doc_id bigint, part string, whole string", [(number, *pair) for number, pair in enumerate(pairs)])
+    rows = frame(spark, "doc_id bigint, part string, whole string", [(at, *pair) for at, pair in enumerate(pairs)])
     shares = by_id(rows.select("doc_id", containment(fingerprint("part"), fingerprint("whole")).alias("share")))
     return [shares[number]["share"] for number in range(len(pairs))]
 
@@ -50,6 +50,7 @@ def test_null_and_empty_texts(spark):
 
 def test_equal_texts_and_only_those_have_equal_fingerprints(spark, as_if_large):
     docs = with_clashing(documents(spark, ODD_TEXTS + ODD_TEXTS[::-1]), "fingerprint")
-    pairs = {(row["text"] or "", row["fingerprint"]) for row in records(docs.withColumn("fingerprint", fingerprint("text")))}
+    rows = records(docs.withColumn("fingerprint", fingerprint("text")))
+    pairs = {(row["text"] or "", row["fingerprint"]) for row in rows}
     assert len(pairs) == len({text for text, _ in pairs}) == len({digest for _, digest in pairs})
     assert records(documents(spark, []).select(fingerprint("text"))) == []

@@ -16,7 +16,8 @@ from tunelift.llm.words import WordCache, split_words, word_count, word_hashes
 
 def test_pieces_cover_all_values_and_stay_small():
     texts = pa.array(["aaaa", None, "bb", "c" * 30, "", "dd", "ee"])
-    assert [texts[piece].to_pylist() for piece in pieces(texts, 5)] == [["aaaa", None, "bb"], ["c" * 30], ["", "dd", "ee"]]
+    cut = [texts[piece].to_pylist() for piece in pieces(texts, 5)]
+    assert cut == [["aaaa", None, "bb"], ["c" * 30], ["", "dd", "ee"]]
     assert pieces(texts[:0]) == []
 
 

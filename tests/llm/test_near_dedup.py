@@ -15,7 +15,8 @@ from tunelift.llm.queries import document_near_duplicates
 
 def plain_groups(texts: list, percent: int, width: int) -> list[tuple]:
     split = list(map(words_of, texts))
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in split]
+    starts = (range(max(len(words) - width + 1, bool(words))) for words in split)
+    sets = [{tuple(words[at : at + width]) for at in places} for words, places in zip(split, starts)]
     pairs = ((one, other) for one, other in combinations(range(len(sets)), 2) if sets[one] & sets[other])
     roots = least_reachable(
         len(sets), ((a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]))
@@ -62,7 +63,8 @@ def test_groups_equal_those_of_all_pairs(spark, percent, width, block_rows):
     texts = ODD_TEXTS + chain + [edited(base, chance.randint(1, 8), chance) for _ in range(150)]
     texts += [f"{boilerplate} {prose(seed, chance.randint(5, 40))}" for seed in range(100, 180)]
     # Exactly three quarters and just under; letters beyond A to Z keep their case.
-    texts += ["a b c d e f g", "A b c\td e f g h", "k l m n o p", "k l m n o p q", "é x", "É x", "X", base, base.upper()]
+    texts += ["a b c d e f g", "A b c\td e f g h", "k l m n o p", "k l m n o p q"]
+    texts += ["é x", "É x", "X", base, base.upper()]
     chance.shuffle(texts)
     docs = with_clashing(documents(spark, texts), "digest", "component", "kept")
     groups = near_duplicate_groups(docs, percent / 100, width, block_rows)

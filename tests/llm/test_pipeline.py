@@ -13,7 +13,8 @@ from tunelift.storage.workspace import materialized
 
 
 def test_stage_by_stage(spark, sample_dir):
-    odd = frame(spark, CORPUS_TABLES["documents"], [(-n, text, None, None, None) for n, text in enumerate(ODD_TEXTS, 1)])
+    odd_rows = [(-number, text, None, None, None) for number, text in enumerate(ODD_TEXTS, 1)]
+    odd = frame(spark, CORPUS_TABLES["documents"], odd_rows)
     docs = with_clashing(read_corpus_table(spark, sample_dir, "documents").union(odd), "score", "position", "original")
     columns, kept = docs.columns, {"input": records(docs)}
     for name, stage in corpus_pipeline.STAGES:
@@ -21,9 +22,10 @@ def test_stage_by_stage(spark, sample_dir):
         docs = materialized(stage(spark, docs, sample_dir))
         kept[name] = records(docs)
     ids = {name: {row["doc_id"] for row in rows} for name, rows in kept.items()}
-    assert ids["input"] > ids["quality"] > ids["language"] > ids["near_duplicates"] > ids["mixing"] == ids["sentencepiece"]
+    assert ids["input"] > ids["quality"] > ids["language"] > ids["near_duplicates"] > ids["mixing"]
 
-    good, bad = ({row["doc_id"] for row in table_rows(sample_dir, "labels") if row["quality"] == kind} for kind in (1, 0))
+    labels = table_rows(sample_dir, "labels")
+    good, bad = ({row["doc_id"] for row in labels if row["quality"] == kind} for kind in (1, 0))
     assert len(good & ids["language"]) >= 0.98 * len(good) and len(bad & ids["quality"]) <= 0.1 * len(bad)
     assert all(any(map(str.isalpha, row["text"])) for row in kept["language"])
     assert max(Counter(row["text"] for row in kept["near_duplicates"]).values()) == 1

@@ -34,7 +34,8 @@ def test_whole_texts_count_and_odd_rows_get_scores(spark, as_if_large):
     assert model.weights == pytest.approx(fit_quality_model(docs.union(docs), labels, sample_rows=100).weights)
 
     mixed = [f"{prose(-1, 500)} {spam(-1, 20_000)}", f"{spam(-2, 500)} {prose(-2, 20_000)}"]
-    assert [row["predicted"] for _, row in sorted(by_id(score_quality(documents(spark, mixed), model)).items())] == [0, 1]
+    judged = by_id(score_quality(documents(spark, mixed), model))
+    assert [judged[number]["predicted"] for number in range(2)] == [0, 1]
     scores = [row["score"] for _, row in sorted(by_id(score_quality(docs, model)).items())][160:]
     assert scores[:3] == [0, 0, 0] and scores[9] == scores[10] and all(0 <= score <= 1 for score in scores)
     assert records(score_quality(documents(spark, []), model)) == []

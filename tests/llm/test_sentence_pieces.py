@@ -30,7 +30,7 @@ def unigram_model_file(scores: dict[str, float]) -> bytes:
     """The protocol buffer of a made-up model: the unknown piece, the given ones, and default settings."""
 
     def piece(name: str, score: float, kind: int) -> bytes:
-        fields = struct.pack(f"<BB{len(name.encode())}sBfBB", 10, len(name.encode()), name.encode(), 21, score, 24, kind)
+        fields = bytes([10, len(name.encode())]) + name.encode() + struct.pack("<BfBB", 21, score, 24, kind)
         return bytes([10, len(fields)]) + fields
 
     return piece("<unk>", 0, 2) + b"".join(piece(name, score, 1) for name, score in scores.items())
@@ -44,7 +44,7 @@ def test_any_text_gets_the_ids_of_the_library(model, library, texts):
 
 def test_any_pieces_run_together(model, library):
     chance = random.Random(0)
-    texts = [library.decode(chance.choices(range(259, limit), k=4)) for limit in (600, 3000, 32_000) for _ in range(5000)]
+    texts = [library.decode(chance.choices(range(259, limit), k=4)) for limit in (600, 3000, 32_000) * 5000]
     texts += [mark * length + "x" for mark in " -=a" for length in range(70)]
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
@@ -66,7 +66,8 @@ def test_odd_texts_go_there_and_back(spark, model, library, as_if_large):
     rows = by_id(decode_pieces(encoded, model))
     for number, text in enumerate(text or "" for text in ODD_TEXTS):
         ids = library.encode(text)
-        assert [rows[number][name] for name in ("token_ids", "n_tokens", "lossless", "text")] == [ids, len(ids), True, text]
+        found = [rows[number][name] for name in ("token_ids", "n_tokens", "lossless", "text")]
+        assert found == [ids, len(ids), True, text]
 
 
 def test_a_literal_space_mark_is_reported_as_lost(spark, model):

@@ -61,7 +61,8 @@ def backoff_scores(
     blocks = dealt.repartition("block").groupBy("block")
     ngrams = blocks.applyInArrow(explode, "block bigint, shard bigint, gaps binary, counts binary")
     totals = ngrams.groupBy("shard").applyInArrow(_shard_totals, "block bigint, shard bigint, totals binary")
-    scores = blocks.cogroup(totals.groupBy("block")).applyInArrow(score, "doc_id bigint, n_words bigint, log_score double")
+    answered = blocks.cogroup(totals.groupBy("block"))
+    scores = answered.applyInArrow(score, "doc_id bigint, n_words bigint, log_score double")
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
@@ -107,7 +108,7 @@ def _shard_totals(shard: pa.Table) -> pa.Table:
     distinct, entries = np.unique(keys, return_inverse=True)
     count_table = np.zeros(len(distinct), np.int64)
     np.add.at(count_table, entries, varints.unpack(shard["counts"])[0])
-    return pa.table({"block": shard["block"], "shard": shard["shard"], "totals": varints.pack(count_table[entries], sizes)})
+    return shard.select(["block", "shard"]).append_column("totals", varints.pack(count_table[entries], sizes))
 
 
 def _block_scores(block: pa.Table, answers: pa.Table, order: int, discount: float, n_shards: int) -> pa.Table:

@@ -60,7 +60,7 @@ def place_documents(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> Data
     Documents are taken whole, and those without words never. After a source's full epochs come the
     first documents of its order that still fit, and then the one that best fills what is left.
     """
-    shuffled = sizes.where("size > 0").select("doc_id", "source", "size", F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
+    shuffled = sizes.where("size > 0").withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
     queued = with_running(shuffled, ["source"], ["draw", "doc_id"], before=sum_before("size"))
     wanted = targets.where("target > 0").withColumn("epochs", F.floor(F.col("target") / F.col("source_size")))
     room = F.col("target") - F.col("epochs") * F.col("source_size") - F.col("before")

@@ -134,9 +134,11 @@ def _meetings(points: DataFrame, part_rows: int) -> DataFrame:
     partners = F.flatten(F.map_values(F.map_filter("layout", is_partner))).alias("partners")
     plans = layouts.select(*cell, "layout", F.explode("layout").alias("ball", "parts"))
     plans = plans.select(*cell, "ball", F.size("parts").alias("n_parts"), partners)
-    seated = lookup(placed, plans, [*cell, "ball"]).withColumn("part", first_part + F.pmod(F.xxhash64("node"), "n_parts"))
+    own_part = first_part + F.pmod(F.xxhash64("node"), "n_parts")
+    seated = lookup(placed, plans, [*cell, "ball"]).withColumn("part", own_part)
     paired = seated.select("node", *cell, "part", F.explode("partners").alias("partner"))
-    return paired.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")}).drop("partner")
+    meeting = {"low": F.least("part", "partner"), "high": F.greatest("part", "partner")}
+    return paired.withColumns(meeting).drop("partner")
 
 
 def _meet(seats: pa.Table, search: CollisionSearch) -> pa.Table:

@@ -74,7 +74,8 @@ def fit_language_model(docs: DataFrame, sample_rows: int = 4000) -> LanguageMode
 
     Rows in which either is null are passed over. A few hundred rows per language are enough.
     """
-    sample, languages = balanced_sample(docs.select("doc_id", "text", "lang").dropna(subset="text"), "lang", sample_rows)
+    labelled = docs.select("doc_id", "text", "lang").dropna(subset="text")
+    sample, languages = balanced_sample(labelled, "lang", sample_rows)
     codes = codewords(len(languages))
     weights = np.zeros((2**FEATURE_BITS, codes.shape[1]), np.float32)
     if len(languages) < 2:

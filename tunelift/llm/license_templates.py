@@ -35,6 +35,8 @@ except in compliance with the License. You may obtain a copy of the License at""
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at"""
 
+_UNLICENSE = "This is free and unencumbered software released into the public domain."
+
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {name}
 as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
 version."""
@@ -86,7 +88,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = dict(
         _wordings("BSD-3-Clause", "the BSD 3-Clause License", _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT),
         _wordings("Apache-2.0", "the Apache License, Version 2.0", _APACHE, _APACHE_CONTRIBUTED),
         _wordings("MPL-2.0", "the Mozilla Public License 2.0", "Mozilla Public License Version 2.0", _MOZILLA),
-        _wordings("Unlicense", "the Unlicense", "This is free and unencumbered software released into the public domain"),
+        _wordings("Unlicense", "the Unlicense", _UNLICENSE),
         _wordings("CC0-1.0", "CC0 1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
         *(_gnu(identifier, *title) for identifier, title in _GNU_LICENSES.items()),
         *map(_creative_commons, _CREATIVE_COMMONS_KINDS),

@@ -85,7 +85,7 @@ class TemplateIndex:
 def scan_licenses(
     files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, threshold: float = 0.75
 ) -> DataFrame:
-    """Per row of ``doc_id``, ``path`` and ``text``: the first two, ``license``, ``similarity``, ``origin`` and ``found_in``.
+    """Per file with a ``text``: ``doc_id``, ``path``, ``license``, ``similarity``, ``origin`` and ``found_in``.
 
     ``origin`` is "notice" for a passage of the file itself, "license_file" for a file with a name such as
     LICENSE or COPYING, "inherited" from such a file above, or "none", with nulls beside it. ``found_in``

@@ -63,7 +63,8 @@ def near_duplicate_groups(
         rows = lookup(sketches, firsts, ["digest"], "left").withColumn("first", F.coalesce("first", "doc_id"))
         rows = _with_component(_with_component(rows, stars, "first"), connected_components(bridges), "component")
         kept = F.col("doc_id").eqNullSafe(F.col("component"))
-        return materialized(rows.select("doc_id", "n_shingles", F.col("component").alias("component_id"), kept.alias("kept")))
+        groups = rows.withColumns({"component_id": F.col("component"), "kept": kept})
+        return materialized(groups.select("doc_id", "n_shingles", "component_id", "kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
@@ -179,7 +180,8 @@ def _links_between_blocks(
     parts = steps.write(lookup(members, blocks, ["doc_id"]).groupBy("bucket", "block").agg(sole, guests))
     partners = parts.select("bucket", F.col("block").alias("partner"), F.col("sole").alias("partner_sole"))
     needed = lookup(parts, partners, ["bucket"]).where("(sole = partner_sole) IS NOT TRUE")
-    invited = needed.groupBy("block", "partner").agg(F.array_distinct(F.flatten(F.collect_list("guests"))).alias("guests"))
+    all_guests = F.array_distinct(F.flatten(F.collect_list("guests")))
+    invited = needed.groupBy("block", "partner").agg(all_guests.alias("guests"))
     meeting = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     seats = lookup(invited.select(*meeting, "block", F.inline("guests")), sets, ["doc_id"])
     return seats.groupBy("low", "high").applyInArrow(lambda rows: _meet(rows, threshold), "one bigint, other bigint")

@@ -72,7 +72,8 @@ def fit_quality_model(
         trained = sample.groupBy("half", "good").applyInArrow(train, "half int, good int, content binary").collect()
         contents = {(half, good): bytes(content) for half, good, content in trained}
         dictionaries = tuple(tuple(contents.get((half, good), b"") for good in (0, 1)) for half in (0, 1))
-        unseen = with_computed(sample, partial(_unseen_features, dictionaries), "features array<double>", "text", "half")
+        measure = partial(_unseen_features, dictionaries)
+        unseen = with_computed(sample, measure, "features array<double>", "text", "half")
         measured = unseen.select("good", "turn", "features").collect()
         return QualityModel(dictionaries, _calibrate(sorted(measured), dict(known.groupBy("good").count().collect())))
 

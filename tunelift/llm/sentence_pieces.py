@@ -39,7 +39,8 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """A list of ids per text; null counts as empty."""
-        ids = self._cache.encode(*_words([self._processor.normalize(text or "").encode() for text in texts.to_pylist()]))
+        normalized = [self._processor.normalize(text or "").encode() for text in texts.to_pylist()]
+        ids = self._cache.encode(*_words(normalized))
         if self._byte_ids is not None:
             return ids
         # Without byte pieces, a run of unknown characters is one id.

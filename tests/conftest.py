@@ -7,6 +7,7 @@ import pytest
 
 from tests.odd_tables import write_odd_tables
 from tunelift.session import build_session, session_settings
+from tunelift.storage.workspace import OUTPUT_FOLDER_SETTING
 
 # Nothing is broadcast for being small, and groups really are cut into slices.
 AS_IF_LARGE = {
@@ -54,6 +55,13 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def output_dir(spark, tmp_path):
+    """The folder in which reports keep what they store on the side."""
+    with session_settings(spark, {OUTPUT_FOLDER_SETTING: str(tmp_path / "output")}):
+        yield tmp_path / "output"
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request) -> str:
     """Each of the two folders of tables in turn."""

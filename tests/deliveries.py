@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,9 +34,13 @@ class Deliveries:
 
     def deliver(self, number: int) -> None:
         for name in self.names:
-            hidden = Path(table_path(self.data_dir, name), f".{number}.parquet")
-            pq.write_table(self.piece(name, number), hidden)
-            hidden.rename(hidden.with_name(f"{number}.parquet"))
+            self.land(name, self.piece(name, number))
+
+    def land(self, name: str, rows: pa.Table) -> None:
+        """Add a file to a table, whole and at once."""
+        folder = Path(table_path(self.data_dir, name))
+        pq.write_table(rows, folder / ".landing")
+        (folder / ".landing").rename(folder / f"{len(list(folder.glob('*.parquet')))}.parquet")
 
     def run_with_restarts(self, start: Callable[..., RunningJob], *arguments) -> None:
         """Run a job once per piece. The second run dies after writing its batch, but before noting so."""
@@ -43,7 +48,12 @@ class Deliveries:
             self.deliver(number)
             start(*arguments, self.job_dir, interval=None).wait()
             if number == 1:
-                notes = [path for name in ("1", ".1.crc") for path in Path(self.job_dir).glob(f"*/commits/{name}")]
-                assert notes
-                for note in notes:
-                    note.unlink()
+                forget_commit(Path(self.job_dir), 1)
+
+
+def forget_commit(job_dir: Path, batch_id: int) -> None:
+    """Make a job's queries forget that they finished a batch, as a crash just before the end would."""
+    notes = [path for name in (batch_id, f".{batch_id}.crc") for path in job_dir.glob(f"*/commits/{name}")]
+    assert notes
+    for note in notes:
+        note.unlink()

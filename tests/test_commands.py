@@ -21,8 +21,8 @@ from tunelift.sources.tables import table_path
 from tunelift.sources.topics import from_kafka_records, to_kafka_records
 from tunelift.storage.index import open_index
 from tunelift.storage.keyed_table import KeyedTable
-from tunelift.storage.versions import read_published_table
-from tunelift.streaming.collector import open_shorts
+from tunelift.storage.versions import VersionedFolder, read_published_table
+from tunelift.streaming.collector import read_shorts
 from tunelift.streaming.milestones import open_milestones
 from tunelift.streaming.relay import strip_envelope
 from tunelift.streaming.retraining import open_trials
@@ -87,9 +87,12 @@ def test_training_from_json_lines_sets_unusable_rows_aside(spark, odd_dir, site)
 
 
 def test_single_stages_and_the_whole_run_index_each_collected_short_once(spark, odd_dir, site, tmp_path):
+    landed = {"responses": site / "responses", "history": site / "history.json", "csv": site / "csv"}
+    countries = " ".join(row["country"] for row in table_rows(odd_dir, "markets"))
     for _ in range(2):
         run("collect", responses=site / "responses", events=tmp_path / "events", rejects=tmp_path / "rejects")
-        run("run-all", data=odd_dir, job=tmp_path / "whole", trees=2)
+        run("run-all", **landed, countries=countries, job=tmp_path / "whole", trees=2, every="once")
+    assert [VersionedFolder(spark, f"{tmp_path}/whole/{name}").version() for name in ("snapshot", "models")] == [1, 1]
     relay_and_score(site, tmp_path)
 
     shorts = defined("collect_new_shorts", odd_dir)
@@ -106,8 +109,7 @@ def test_single_stages_and_the_whole_run_index_each_collected_short_once(spark,
         "video_id", "channel_id", "title", "description", "published_at", "music_track_title AS track_title"
     )
     assert_same_rows(carried, shorts.select(carried.columns))
-    # In a CSV file an empty song name is a missing one, so only the table's chart can match an empty title.
-    assert_same_rows(*(rows.drop("event_no").where("NOT music_track_title <=> ''") for rows in (whole, index)))
+    assert_same_rows(whole.drop("event_no"), index.drop("event_no"))
 
 
 def test_a_failed_stage_stops_those_that_depend_on_it(spark, odd_dir, tmp_path):
@@ -142,7 +144,8 @@ def test_reclassifying_the_index_equals_scoring_again_with_the_new_snapshot(spar
         run("score", **inputs, index=tmp_path / name, job=tmp_path / f"{name}-job", every="once")
         return open_index(spark, str(tmp_path / name))
 
-    stale, fresh = scored_with(tmp_path / "earlier", "stale"), scored_with(site / "snapshot", "fresh")
+    write_lines(tmp_path / "plain.json", records(read_snapshot(spark, str(site / "snapshot")).drop("line_no")))
+    stale, fresh = scored_with(tmp_path / "earlier", "stale"), scored_with(tmp_path / "plain.json", "fresh")
     assert not stale.read().exceptAll(fresh.read()).isEmpty()
     run("reclassify", snapshot=site / "snapshot", index=stale.path)
     run("compact", index=stale.path)
@@ -166,7 +169,7 @@ def test_merging_charts_and_channels_twice(spark, odd_dir, tmp_path):
 
 def test_watching_landed_responses_and_monitoring_tables(spark, odd_dir, site, tmp_path):
     run("watch", responses=site / "responses", job=tmp_path / "watch", every="once")
-    assert_same_rows(open_shorts(spark, str(tmp_path / "watch")).read(), defined("collect_shorts_stream", odd_dir))
+    assert_same_rows(read_shorts(spark, str(tmp_path / "watch")), defined("collect_shorts_stream", odd_dir))
     run("monitor", table="milestones", data=odd_dir, job=tmp_path / "live", every="once")
     assert_same_rows(open_milestones(spark, str(tmp_path / "live")).read(), defined("stream_view_milestones", odd_dir))
 
@@ -223,7 +226,14 @@ def test_addresses_of_kafka_and_the_search_index(spark):
 
 def test_messages_survive_the_form_of_kafka_records(spark):
     payload = '{"video_id": "v1", "title": "é🎵"}'
-    sent = to_kafka_records(strip_envelope(frame(spark, "payload string", [(payload,)])))
-    stored = sent.selectExpr("binary(key) AS key", "binary(value) AS value", "7L AS offset", "now() AS timestamp")
+    sent = to_kafka_records(strip_envelope(frame(spark, "event_no bigint, payload string", [(41, payload)])))
+    stored = sent.selectExpr("binary(key) key", "binary(value) value", "headers", "7L AS offset", "now() AS timestamp")
     received = from_kafka_records(stored).first()
-    assert (received["event_no"], received["message_key"], received["payload"]) == (7, "v1", payload)
+    assert (received["event_no"], received["message_key"], received["payload"]) == (41, "v1", payload)
+
+
+def test_kafka_records_of_other_senders_are_ordered_across_partitions(spark):
+    stored = frame(spark, "millis bigint, offset bigint, value string", [(1, 900, "a"), (2, 3, "b"), (2, 4, "c")])
+    no_headers = "CAST(NULL AS array<struct<key string, value binary>>) AS headers"
+    received = from_kafka_records(stored.selectExpr("*", "'' AS key", "timestamp_millis(millis) timestamp", no_headers))
+    assert [row["payload"] for row in received.orderBy("event_no").collect()] == ["a", "b", "c"]

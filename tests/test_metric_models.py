@@ -5,7 +5,7 @@ The full-size models are trained once, on the sample tables. Tests of mechanics
 
 import json
 from datetime import timedelta
-from itertools import permutations
+from itertools import permutations, product
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, defined, frame, records
 from tunelift.cli import main
 from tunelift.jobs.backfill import backfill_scenario_scores
+from tunelift.jobs.end_to_end import landed_files_to_live_index, responses_to_index
 from tunelift.models import evaluation, planning, scenarios, tuning
 from tunelift.models.boosting import TrainingCells, TreeSettings
 from tunelift.models.metric_models import MetricModels, ModelStore, predicted_log
-from tunelift.models.training import predict_history, saved_models, train_metric_models, train_models
-from tunelift.plans.dashboards.predictions import ViewerFilter, fill_panels
+from tunelift.models.training import predict_history, saved_models, show_preview, train_metric_models, train_models
+from tunelift.plans.dashboards.predictions import ViewerFilter, fill_panels, saved_dashboard_panels
 from tunelift.records.history import FEATURES, METRICS, usable_rows
 from tunelift.records.music import SCENARIOS
 from tunelift.sources.tables import read_table
@@ -93,6 +94,28 @@ def test_trees_on_cells_equal_trees_on_rows(spark, sample_dir):
     assert on_rows.agg(F.expr("max(abs(prediction - plain))")).first()[0] < 1e-9
 
 
+def test_a_slowly_growing_channel_is_fitted_as_well_as_by_plain_trees(spark):
+    rows = spark.range(5000).selectExpr(
+        "1000000 + 2 * id AS total_subscribers", "2024 AS year", "1 AS month", "1 AS day_of_week", "0 AS music_track"
+    )
+    rows = rows.selectExpr("*", "bigint(exp((total_subscribers - 990000) / 1500)) AS views", "log1p(views) AS label")
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    plain = Pipeline(stages=[assembler, GBTRegressor(maxIter=FEW_TREES.n_trees)]).fit(rows)
+    error, plain_error = (
+        model.transform(rows).selectExpr("sqrt(avg(pow(prediction - label, 2))) / stddev(label)").first()[0]
+        for model in (TrainingCells(rows, ["views"]).fit("views", FEW_TREES), plain)
+    )
+    assert error <= min(0.7, 1.1 * plain_error)
+
+
+def test_the_preview_shows_the_first_twenty_rows(spark, sample_dir, trained, capsys):
+    show_preview(read_table(spark, sample_dir, "video_history"), saved_models(spark, sample_dir))
+    header, *lines = (line.split() for line in capsys.readouterr().err.splitlines())
+    assert header[-3:] == [f"predicted_{metric}" for metric in METRICS]
+    assert [int(line[0]) for line in lines] == list(trained.index[:20])
+    assert [float(line[-3]) for line in lines] == pytest.approx(list(trained["predicted_views"].iloc[:20]))
+
+
 def test_retraining_odd_rows_in_another_order_replaces_the_models_with_equal_ones(spark, odd_dir, tmp_path):
     history, store = read_table(spark, odd_dir, "video_history"), ModelStore(spark, str(tmp_path / "models"))
     versions = [
@@ -111,7 +134,8 @@ def test_training_without_rows_is_refused(spark, odd_dir):
 
 def test_adopted_pipelines_predict_as_they_do_on_their_own(spark, sample_dir, tmp_path):
     rows = usable_rows(read_table(spark, sample_dir, "video_history")).select("line_no", *FEATURES, *METRICS)
-    plain = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), GBTRegressor(maxIter=3)])
+    trees = GBTRegressor(maxIter=3, maxDepth=8, maxBins=512)
+    plain = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), trees])
     pipelines = {name: plain.fit(rows.select(*FEATURES, F.log1p(name).alias("label")).dropna()) for name in METRICS}
     for metric, pipeline in pipelines.items():
         pipeline.save(str(tmp_path / metric))
@@ -223,7 +247,7 @@ def test_explanations_equal_the_mean_gain_over_all_orders(spark, sample_dir, wal
         assert list(found[name]) == pytest.approx(values, abs=1e-9)
 
 
-def test_live_predictions_beat_guessing_the_mean(spark, sample_dir, index):
+def test_live_predictions_beat_guessing_the_mean(spark, sample_dir, index, output_dir):
     latest = by_video("readings", sample_dir).query("is_latest")
     measured = by_video("uploads", sample_dir).join(latest[["read_at", "view_count"]])
     settled = measured[measured["read_at"] - measured["published_at"] >= pd.Timedelta(days=7)]
@@ -232,14 +256,16 @@ def test_live_predictions_beat_guessing_the_mean(spark, sample_dir, index):
     indexed = index.toPandas().set_index("video_id").loc[found.index]
     assert list(found["predicted_views"]) == list(indexed["predicted_views_chosen"])
     assert rms(found["log_error"]) <= 0.85 * np.log1p(found["actual_views"]).std()
+    keys = ["week_start", "music_category"]
+    weekly = read_published_table(spark, f"{output_dir}/weekly-errors").toPandas().set_index(keys).sort_index()
+    assert weekly.to_numpy() == pytest.approx(found.groupby(keys)["log_error"].agg(["size", "mean", rms]).to_numpy())
 
 
-def test_holdout_and_its_report(spark, sample_dir, tmp_path):
+def test_holdout_and_its_report(spark, sample_dir, output_dir):
     videos = by_video("history_videos", sample_dir)
     is_new = videos["published_at"] > videos["published_at"].max() - pd.Timedelta(days=90)
-    history = read_table(spark, sample_dir, "video_history")
-    found = evaluation.evaluate_holdout(history, str(tmp_path), FEW_TREES).toPandas()
-    report = read_published_table(spark, str(tmp_path)).toPandas().set_index("metric")
+    found = evaluation.evaluate_models_holdout(spark, sample_dir).toPandas()
+    report = read_published_table(spark, f"{output_dir}/holdout-report").toPandas().set_index("metric")
     for metric in METRICS:
         rows, labels = found[found["metric"] == metric].set_index("video_id"), np.log1p(videos[metric])
         assert rows["actual_log"].to_dict() == pytest.approx(labels[is_new].dropna().to_dict())
@@ -273,3 +299,34 @@ def test_dashboard_panels_follow_the_viewers_filter(index):
         leaders = panels[panels["panel"] == panel].sort_values("position")
         most_viewed = chosen.groupby(column)["predicted_views_chosen"].sum().nlargest(10)
         assert list(leaders["bucket"]) == list(most_viewed.index)
+
+
+def test_the_saved_panels_cover_the_whole_index(spark, sample_dir, index):
+    panels = saved_dashboard_panels(spark, sample_dir).toPandas()
+    whole = panels[panels["position"].isna()].groupby("panel")["n_uploads"].sum()
+    assert list(whole) == [defined("uploads", sample_dir).num_rows] * 6
+
+
+def test_tuning_compares_every_setting_on_the_newest_videos(spark, sample_dir):
+    tried = records(tuning.tune_views_model(spark, sample_dir))
+    assert sorted((row["max_depth"], row["n_trees"]) for row in tried) == sorted(product(tuning.DEPTHS, tuning.SIZES))
+    (best,) = (row for row in tried if row["is_best"])
+    assert best["rmse"] == min(row["rmse"] for row in tried) <= 0.75 * best["baseline_rmse"]
+
+
+def test_the_batch_and_the_live_system_index_the_same_shorts(spark, sample_dir, walk_trees, output_dir):
+    # With models in place, both skip their training stage.
+    for folder in ("stages", "live-stages"):
+        ModelStore(spark, f"{output_dir}/{folder}/models").save(saved_models(spark, sample_dir))
+    batch, live = responses_to_index(spark, sample_dir), landed_files_to_live_index(spark, sample_dir)
+    assert_same_rows(live.where("state = 'indexed' AND n_events = 1").select(*batch.columns), batch)
+    assert_same_rows(live.where("n_events != 1").select("video_id", "state"), defined("waiting_videos", sample_dir))
+
+    carried = batch.select(*batch.columns[:5], F.col("music_track_title").alias("track_title"))
+    assert_same_rows(carried, defined("collect_new_shorts", sample_dir).select(carried.columns))
+    found = batch.toPandas()
+    days = pd.to_datetime(found["published_at"]).dt
+    features = found.assign(year=days.year, month=days.month, day_of_week=(days.weekday + 1) % 7 + 1)
+    assert set(found["music_track"]) == set(SCENARIOS)
+    for metric in METRICS:
+        assert list(found[f"predicted_{metric}_chosen"]) == as_counts(walk_trees(metric, features))

@@ -2,27 +2,26 @@
 
 import json
 from collections import Counter
-from functools import partial
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, defined, records
 from tests.deliveries import PIECES, Deliveries
 from tunelift.records.charts import current_titles
+from tunelift.records.responses import Responses
 from tunelift.session import session_settings
-from tunelift.sources.replay import Replay
-from tunelift.sources.tables import read_table, read_tables, table_path
+from tunelift.sources.tables import read_tables
 from tunelift.sources.topics import FolderTopic
 from tunelift.storage.versions import read_published_table
+from tunelift.storage.workspace import OUTPUT_FOLDER_SETTING
 from tunelift.streaming import collector, dedup, fresh_chart, quarantine, relay, sessions, trends, upload_index
 from tunelift.streaming.first_day import open_first_days, start_first_day_metrics
 from tunelift.streaming.milestones import open_milestones, start_milestones
 
 KEYED_JOBS = {
     "stream_latest_upload": (collector.start_latest_uploads, collector.open_latest_uploads, "search_responses"),
-    "stream_channel_trend": (trends.start_channel_trend, trends.open_channel_days, "upload_events"),
     "stream_trending_tracks": (trends.start_trending_tracks, trends.open_trending_tracks, "upload_events"),
     "stream_view_milestones": (start_milestones, open_milestones, "video_stats"),
     "stream_first_day_metrics": (start_first_day_metrics, open_first_days, "upload_events", "video_stats"),
@@ -42,23 +41,15 @@ def test_keyed_tables(spark, odd_dir, inbox, name):
     assert_same_rows(open_table(spark, inbox.job_dir).read(), defined(name, odd_dir))
 
 
-def test_collector_keeps_videos_that_wait_for_a_response(spark, odd_dir, inbox):
-    streams = map(inbox.stream, collector.STREAMED_RESPONSES)
-    read_lookups = partial(read_table, spark, odd_dir, "channel_responses")
-    inbox.run_with_restarts(collector.start_collector, *streams, read_lookups)
-    assert_same_rows(collector.open_shorts(spark, inbox.job_dir).read(), defined("collect_shorts_stream", odd_dir))
+def test_channel_days_count_no_video_twice(spark, odd_dir, inbox):
+    inbox.run_with_restarts(trends.start_channel_trend, inbox.stream("upload_events"))
+    assert_same_rows(trends.read_channel_days(spark, inbox.job_dir), defined("stream_channel_trend", odd_dir))
 
 
-def test_the_running_collector_follows_runs_that_start_after_it(spark, odd_dir, inbox):
-    lookups, landed = read_table(spark, odd_dir, "channel_responses"), table_path(inbox.data_dir, "channel_responses")
-    lookups.limit(0).write.parquet(landed)
-    streams = map(inbox.stream, collector.STREAMED_RESPONSES)
-    with collector.start_collector(*streams, lambda: spark.read.parquet(landed), inbox.job_dir, "0 seconds") as job:
-        lookups.write.mode("append").parquet(landed)
-        for number in range(PIECES):
-            inbox.deliver(number)
-        job.catch_up()
-    assert_same_rows(collector.open_shorts(spark, inbox.job_dir).read(), defined("collect_shorts_stream", odd_dir))
+def test_collector_keeps_videos_that_wait_for_any_response(spark, odd_dir, inbox):
+    inbox.run_with_restarts(collector.start_collector, Responses(*map(inbox.stream, Responses._fields)))
+    assert_same_rows(collector.read_shorts(spark, inbox.job_dir), defined("collect_shorts_stream", odd_dir))
+    assert_same_rows(collector.read_waiting(spark, inbox.job_dir), defined("waiting_videos", odd_dir))
 
 
 def test_late_polls_join_sessions(spark, odd_dir, inbox):
@@ -73,6 +64,20 @@ def test_upload_index_counts_no_event_twice(spark, odd_dir, inbox):
     assert_same_rows(index.read(), defined("resume_index_after_stop", odd_dir))
 
 
+def test_a_table_of_several_files_is_resumed_in_place(spark, odd_dir, inbox):
+    for name in ("upload_events", "chart_entries", "markets"):
+        inbox.stream(name)
+    for number in range(PIECES):
+        inbox.deliver(number)
+    with session_settings(spark, {OUTPUT_FOLDER_SETTING: inbox.job_dir}):
+        for _ in range(2):
+            index = upload_index.resume_index_after_stop(spark, str(inbox.data_dir))
+            assert_same_rows(index, defined("resume_index_after_stop", odd_dir))
+    kept = Path(inbox.job_dir, "upload-index")
+    assert sorted(path.name for path in kept.iterdir()) == ["checkpoint", "index"]
+    assert len(list(kept.glob("checkpoint/commits/[0-9]"))) == PIECES
+
+
 def test_every_message_is_either_valid_or_quarantined(spark, odd_dir, inbox):
     inbox.run_with_restarts(quarantine.start_screening, inbox.stream("upload_events"))
     assert_same_rows(spark.read.parquet(f"{inbox.job_dir}/quarantine"), defined("quarantine_bad_events", odd_dir))
@@ -115,22 +120,9 @@ def test_frequent_artists(spark, odd_dir, inbox):
     assert all((row["approx_count"], row["n_events"]) == (heard[row["artist"]], heard.total()) for row in found)
 
 
-def test_a_running_stream_picks_up_new_charts(spark, odd_dir, inbox, tmp_path):
-    messages, chart, updates, markets = read_tables(
-        spark, odd_dir, "upload_events", "chart_entries", "chart_updates", "markets"
-    )
-    versions = fresh_chart.open_title_versions(spark, str(tmp_path / "versions"))
-    events = Replay(messages, "received_at")
-    early, late = Replay(updates, "delivered_at").cut_points(3)
-    with fresh_chart.start_classifying(events.stream(), versions, inbox.job_dir, "0 seconds") as job:
-        for moment in (early, late):
-            fresh_chart.publish_title_versions(
-                versions, chart, updates.where(F.unix_micros("delivered_at") <= moment), markets
-            )
-            events.deliver(until=moment)
-            job.catch_up()
-    fresh_chart.publish_title_versions(versions, chart, updates, markets)
-    events.deliver()
-    fresh_chart.start_classifying(events.stream(), versions, inbox.job_dir).wait()
-    classified = fresh_chart.open_classified_events(spark, inbox.job_dir)
-    assert_same_rows(classified.read(), defined("stream_classify_with_fresh_chart", odd_dir))
+def test_deliveries_in_pieces_and_after_their_events_give_the_rows_of_one_pass(spark, odd_dir, inbox):
+    streams = map(inbox.stream, ("upload_events", "chart_updates"))
+    downloaded = read_tables(spark, odd_dir, "chart_entries", "markets")
+    inbox.run_with_restarts(fresh_chart.start_classifying, *streams, *downloaded)
+    classified = fresh_chart.read_classified_events(spark, inbox.job_dir)
+    assert_same_rows(classified, defined("stream_classify_with_fresh_chart", odd_dir))

@@ -3,14 +3,18 @@
 import pytest
 
 from tests.comparison import defined, records
+from tests.deliveries import PIECES, Deliveries, forget_commit
+from tunelift.jobs.chart_snapshot import publish_snapshot
 from tunelift.models.boosting import TreeSettings
-from tunelift.models.metric_models import MetricModels, ModelStore
+from tunelift.models.metric_models import MetricModels, ModelStore, predicted_count
 from tunelift.models.training import MODEL_DIR_SETTING
 from tunelift.records.history import usable_rows
 from tunelift.records.readings import READING_COUNTS
 from tunelift.session import session_settings
-from tunelift.sources.tables import read_table
-from tunelift.streaming.retraining import hold_trial, retrain_and_swap_models
+from tunelift.sources.tables import read_table, read_tables
+from tunelift.storage.index import open_index
+from tunelift.streaming.retraining import Trials, retrain_and_swap_models
+from tunelift.streaming.scoring import start_scoring
 
 FEW_TREES = TreeSettings(n_trees=2)
 
@@ -25,28 +29,50 @@ def poor(rows):
     return MetricModels.fit(rows, TreeSettings(n_trees=1, max_depth=1))
 
 
-def test_trials_promote_discard_and_roll_back(spark, rows, poor, tmp_path):
-    good, store = MetricModels.fit(rows, FEW_TREES), ModelStore(spark, str(tmp_path))
-
-    def winner_against(challenger: MetricModels) -> str:
-        trial = hold_trial(store, challenger, rows.withColumnsRenamed(READING_COUNTS), trial_no=1)
-        (chosen,) = trial.where("is_chosen").collect()
-        assert chosen["model_version"] == store.version()
-        return chosen["candidate"]
+def test_the_running_scorer_follows_a_promotion_and_a_rollback(spark, sample_dir, rows, poor, tmp_path):
+    good, store = MetricModels.fit(rows, FEW_TREES), ModelStore(spark, f"{tmp_path}/models")
+    trials, inbox = Trials(store, str(tmp_path)), Deliveries(spark, sample_dir, tmp_path)
+    real = rows.withColumnsRenamed(READING_COUNTS)
+    # Made-up counts that prove the poor models right.
+    as_poor_predicts = {count: predicted_count(metric) for metric, count in READING_COUNTS.items()}
+    flattering = poor.with_forecast(rows).withColumns(as_poor_predicts).drop("forecast")
+    contests = [(poor, real), (good, real), (None, flattering)]
 
     store.save(poor)
-    assert (winner_against(good), store.version()) == ("challenger", 2)
-    assert (winner_against(poor), store.version()) == ("serving", 2)
-    store.restore(1)
-    assert winner_against(poor) == "previous"
-    assert store.location() == store.location(2)
-
-
-def test_the_running_stream_switches_to_the_better_models(spark, sample_dir, poor, tmp_path):
-    ModelStore(spark, str(tmp_path)).save(poor)
-    with session_settings(spark, {MODEL_DIR_SETTING: str(tmp_path)}):
-        trial = records(retrain_and_swap_models(spark, sample_dir, settings=FEW_TREES).orderBy("model_version"))
-    serving, challenger = trial
-    assert challenger["is_chosen"] and challenger["rmse_views"] < serving["rmse_views"]
-    assert serving["n_scored"] > 0 and challenger["n_scored"] > 0
-    assert serving["n_scored"] + challenger["n_scored"] == defined("uploads", sample_dir).num_rows
+    publish_snapshot(*read_tables(spark, sample_dir, "chart_entries", "markets"), f"{tmp_path}/snapshot")
+    events, index, winners = inbox.stream("upload_events"), open_index(spark, f"{tmp_path}/index"), []
+    with start_scoring(events, f"{tmp_path}/snapshot", store, index, inbox.job_dir, "0 seconds") as scoring:
+        for number, (challenger, validation) in enumerate(contests):
+            trials.hold(number + 1, challenger, validation)
+            for _ in range(2):
+                trials.carry_out()
+            winners.append((trials.last_winner()["candidate"], store.version()))
+            inbox.deliver(number)
+            scoring.catch_up()
+    assert winners == [("serving", 1), ("challenger", 2), ("previous", 3)] and store.location() == store.location(1)
+    version_of = {row["event_no"]: at + 1 for at in range(PIECES) for row in records(inbox.piece("upload_events", at))}
+    assert all(row["model_version"] == version_of[row["event_no"]] for row in records(index.read()))
+
+
+def test_a_crash_after_a_trial_neither_promotes_twice_nor_loses_its_record(
+    spark, sample_dir, poor, tmp_path, output_dir, monkeypatch
+):
+    def crash(_):
+        raise RuntimeError("made-up crash")
+
+    ModelStore(spark, f"{tmp_path}/first").save(poor)
+    with session_settings(spark, {MODEL_DIR_SETTING: f"{tmp_path}/first"}):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+            patch.setattr(Trials, "carry_out", crash)
+            retrain_and_swap_models(spark, sample_dir, settings=FEW_TREES)
+        retrain_and_swap_models(spark, sample_dir, settings=FEW_TREES)
+        forget_commit(output_dir / "retraining", 1)
+        record = records(retrain_and_swap_models(spark, sample_dir, settings=FEW_TREES))
+    assert sorted((row["trial_no"], row["model_version"], row["candidate"], row["is_chosen"]) for row in record) == [
+        (1, 1, "serving", False),
+        (1, 2, "challenger", True),
+        (2, 1, "previous", False),
+        (2, 2, "serving", True),
+    ]
+    assert ModelStore(spark, f"{output_dir}/retraining/models").version() == 2
+    assert max(row["n_scored"] for row in record) == defined("uploads", sample_dir).num_rows

@@ -4,13 +4,14 @@ import json
 
 import pytest
 
+from tests.deliveries import forget_commit
 from tunelift.records.charts import DEFAULT_MARKETS
 from tunelift.session import session_settings
 from tunelift.sources.files import read_numbered_lines
 from tunelift.sources.growing_file import follow_file
 from tunelift.sources.tables import read_table, stream_table, table_path
-from tunelift.sources.topics import FolderTopic, follow_event_log
-from tunelift.streaming.relay import read_relayed, start_relay
+from tunelift.sources.topics import FolderTopic
+from tunelift.streaming.relay import read_relayed, start_log_relay
 from tunelift.streaming.running import start_appending
 
 
@@ -24,19 +25,6 @@ def append_messages(spark, path: str, start: int, end: int) -> None:
     messages.write.mode("append").parquet(path)
 
 
-def test_one_file_of_messages_is_parsed_by_several_tasks(spark, tmp_path):
-    append_messages(spark, table_path(tmp_path, "upload_events"), 0, 20_000)
-    tasks = read_table(spark, str(tmp_path), "upload_events").selectExpr("spark_partition_id()").distinct()
-    assert tasks.count() >= min(4, spark.sparkContext.defaultParallelism)
-
-
-def test_a_stream_that_starts_on_a_small_table_is_not_held_to_few_tasks(spark, tmp_path):
-    append_messages(spark, table_path(tmp_path, "upload_events"), 0, 5_000)
-    tasks = stream_table(spark, str(tmp_path), "upload_events").selectExpr("spark_partition_id() AS task")
-    start_appending(tasks, str(tmp_path), "tasks", None).wait()
-    assert spark.read.parquet(str(tmp_path / "tasks")).distinct().count() == spark.sparkContext.defaultParallelism
-
-
 def test_a_table_stands_in_for_a_topic_from_its_latest_message_on(spark, tmp_path):
     topic, job_dir = FolderTopic(table_path(tmp_path, "upload_events")), str(tmp_path / "job")
     append_messages(spark, topic.path, 0, 20_000)
@@ -56,7 +44,7 @@ def test_lines_are_numbered_across_files_and_their_blocks(spark, tmp_path):
     for name in "cab":
         (tmp_path / f"{name}.txt").write_text("\n".join(lines[name]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        numbered = sorted(map(tuple, read_numbered_lines(spark, str(tmp_path)).collect()))
+        numbered = sorted(map(tuple, read_numbered_lines(spark, str(tmp_path)).select("line_no", "line").collect()))
     assert numbered == list(enumerate(lines["a"] + lines["b"] + lines["c"], start=1))
 
 
@@ -80,10 +68,23 @@ def test_a_growing_file_gives_each_finished_line_once_across_restarts(spark, tmp
 
 def test_the_running_relay_follows_a_file_from_before_it_exists(spark, tmp_path):
     log, topic = tmp_path / "events.ndjson", FolderTopic(str(tmp_path / "topic"))
-    with start_relay(follow_event_log(spark, str(log)), topic, str(tmp_path / "job"), "0 seconds") as job:
+    with start_log_relay(spark, str(log), topic, str(tmp_path / "job"), "0 seconds") as job:
         for titles in ("cb", "a"):
             with log.open("a") as file:
                 file.writelines(json.dumps({"video_id": "v", "title": title, "host": "h"}) + "\n" for title in titles)
             job.catch_up()
     relayed = read_relayed(spark, topic).orderBy("event_no").collect()
     assert [json.loads(row["relayed"]) for row in relayed] == [{"video_id": "v", "title": title} for title in "cba"]
+
+
+def test_the_lines_of_a_log_folder_get_rising_numbers_that_survive_a_crash(spark, tmp_path):
+    log, topic, job = tmp_path / "log", FolderTopic(str(tmp_path / "topic")), tmp_path / "job"
+    log.mkdir()
+    for name, turns in (("b.json", range(20_000)), ("a.json", range(20_000, 20_010))):
+        (log / name).write_text("".join(f'{{"video_id": "v{turn % 10_000}", "turn": {turn}}}\n' for turn in turns))
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(100_000 + 7 * turns.start)}):
+            start_log_relay(spark, str(log), topic, str(job)).wait()
+        if not turns.start:
+            forget_commit(job, 0)
+    relayed = read_relayed(spark, topic).selectExpr("event_no", "int(get_json_object(relayed, '$.turn'))")
+    assert sorted(map(tuple, relayed.collect())) == list(enumerate(range(20_010), start=1))

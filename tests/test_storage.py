@@ -7,10 +7,12 @@ from types import SimpleNamespace
 import pytest
 
 from tests.comparison import frame
+from tunelift.storage import folders
+from tunelift.storage.batches import append_once
 from tunelift.storage.index import SearchIndex
 from tunelift.storage.keyed_table import KeyedTable
 from tunelift.storage.versions import CommitLog, VersionedFolder, publish_table, read_published_table
-from tunelift.storage.workspace import SHARED_FOLDER_SETTING, materialized, shared_folder
+from tunelift.storage.workspace import SHARED_FOLDER_SETTING, Steps, materialized, shared_folder
 from tunelift.streaming.running import start_batches
 
 CHANGE = "key string, value int, _deleted boolean"
@@ -97,7 +99,27 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
-def test_search_index_identifies_and_versions_its_documents(spark):
-    options = SearchIndex(spark, "shorts", "search.example").write_options()
+def test_the_search_index_passes_over_older_events_without_a_conflict(spark):
+    options = SearchIndex(spark, "shorts", "search.example").write_options(["video_id", "event_no"])
     assert options["es.resource"] == "shorts"
-    assert (options["es.mapping.id"], options["es.mapping.version"]) == ("video_id", "event_no")
+    assert (options["es.mapping.id"], options["es.write.operation"]) == ("video_id", "upsert")
+    assert "if (params.event_no < ctx._source.event_no) { ctx.op = 'noop'; }" in options["es.update.script.inline"]
+    assert options["es.update.script.params"] == "video_id:video_id,event_no:event_no"
+
+
+def test_a_loop_keeps_only_its_latest_steps(spark):
+    with Steps(keep=1) as steps:
+        (first,) = steps.write(spark.range(3).coalesce(1)).inputFiles()
+        (second,) = steps.write(spark.read.parquet(first)).inputFiles()
+        assert not folders.exists(spark, first) and spark.read.parquet(second).count() == 3
+    assert not folders.exists(spark, second)
+
+
+def test_a_batch_that_was_cut_off_while_moving_its_files_is_appended_once(spark, tmp_path):
+    append_once(spark.range(6, numPartitions=3), str(tmp_path), batch_id=0)
+    (staged,) = (path.parent for path in tmp_path.glob("_batches/*/_SUCCESS"))
+    unmoved = next(tmp_path.glob("part-*"))
+    unmoved.rename(staged / unmoved.name)
+    for batch_id, rows in enumerate([spark.range(6), spark.range(6, 8)]):
+        append_once(rows, str(tmp_path), batch_id)
+    assert sorted(row["id"] for row in spark.read.parquet(str(tmp_path)).collect()) == list(range(8))

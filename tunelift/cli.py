@@ -37,11 +37,12 @@ OPTIONS = {
     "music": {"help": "show no, other or chart music", "nargs": "+", "type": int, "choices": SCENARIOS},
     "name": {"help": "a report named by 'tunelift list'", "choices": all_reports(), "metavar": "NAME"},
     "output": {"help": "folder for the result"},
+    "patience": {"help": "seconds for which a short waits for its music to be recognized", "type": int},
     "rejects": {"help": "folder for the input that is set aside"},
     "responses": {"help": "folder with one folder of JSON lines per kind of response"},
     "since": {"help": "the first UTC day of publication to show", "type": date.fromisoformat},
     "sizes": {"help": "numbers of trees to try", "nargs": "+", "type": int},
-    "snapshot": {"help": "folder of the chart snapshot"},
+    "snapshot": {"help": "folder of the chart snapshot; to read, also a plain file of JSON lines"},
     "start": {"help": "where a new job starts reading", "choices": START_POSITIONS},
     "subscribers": {"help": "the fewest subscribers of the channels to show", "type": int},
     "table": {"help": "the live table to keep", "choices": upkeep.MONITORS},

@@ -4,9 +4,12 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelift.sources.files import read_training_lines
+from tunelift.records.responses import Responses
+from tunelift.sources.files import read_training_lines, stream_responses
 from tunelift.sources.schemas import TABLES
+from tunelift.sources.tables import stream_table, table_path
 from tunelift.sources.topics import FolderTopic, KafkaTopic, Topic
+from tunelift.storage import folders
 from tunelift.storage.index import Index, SearchIndex, open_index
 
 
@@ -29,3 +32,9 @@ def history_at(spark: SparkSession, address: str) -> DataFrame:
     if address.rstrip("/").endswith(".parquet"):
         return spark.read.schema(TABLES["video_history"]).parquet(address)
     return read_training_lines(spark, address)
+
+
+def response_streams_at(spark: SparkSession, address: str) -> Responses:
+    """The four streams of responses in a folder of tables, or in a folder with a folder of JSON lines for each."""
+    stream = stream_table if folders.exists(spark, table_path(address, "search_responses")) else stream_responses
+    return Responses(*(stream(spark, address, name) for name in Responses._fields))

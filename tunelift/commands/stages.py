@@ -2,28 +2,55 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tunelift.commands.addresses import history_at, index_at, topic_at
-from tunelift.jobs.chart_snapshot import refresh_from_csv
+from tunelift.commands.addresses import history_at, index_at, response_streams_at, topic_at
+from tunelift.jobs.chart_snapshot import publish_snapshot, refresh_from_csv
 from tunelift.jobs.collector import collect_shorts
-from tunelift.jobs.end_to_end import run_all_stages
+from tunelift.jobs.end_to_end import System
 from tunelift.models.boosting import TreeSettings
 from tunelift.models.metric_models import ModelStore
-from tunelift.models.training import log_preview, predict_history, train_models
+from tunelift.models.training import show_preview, train_models
 from tunelift.records.charts import DEFAULT_MARKETS
 from tunelift.records.responses import Responses
 from tunelift.sources.files import read_responses
-from tunelift.sources.topics import follow_event_log
-from tunelift.streaming.relay import start_relay
+from tunelift.sources.tables import read_tables, table_path
+from tunelift.streaming.collector import MUSIC_PATIENCE_SECONDS
+from tunelift.streaming.relay import start_log_relay
 from tunelift.streaming.running import DEFAULT_INTERVAL
 from tunelift.streaming.scoring import start_scoring
 
 
-def run_all(spark: SparkSession, data: str, job: str, trees: int = TreeSettings.n_trees) -> None:
-    """Prepare the chart, train, collect, relay and score, from the input tables to <job>/index."""
-    run_all_stages(spark, data, job, TreeSettings(trees))
+def run_all(
+    spark: SparkSession,
+    job: str,
+    data: str | None = None,
+    responses: str | None = None,
+    history: str | None = None,
+    csv: str | None = None,
+    snapshot: str | None = None,
+    countries: Collection[str] = DEFAULT_MARKETS,
+    trees: int = TreeSettings.n_trees,
+    patience: int = MUSIC_PATIENCE_SECONDS,
+    every: str | None = DEFAULT_INTERVAL,
+) -> None:
+    """Prepare the chart and train unless that is done, then keep collecting, relaying and scoring into <job>/index.
+
+    Each input that is not given as landed files is taken from the tables in ``data``.
+    """
+    if not data and not (responses and history and (csv or snapshot)):
+        raise ValueError("name --data, or else --responses, --history and one of --csv and --snapshot")
+    if snapshot:
+        current_chart = snapshot
+    elif csv:
+        current_chart = partial(refresh_from_csv, spark, csv, countries, rejects_dir=f"{job}/rejects/chart")
+    else:
+        current_chart = partial(publish_snapshot, *read_tables(spark, data, "chart_entries", "markets"))
+    read_history = partial(history_at, spark, history or table_path(data, "video_history"))
+    system = System(spark, current_chart, read_history, job, TreeSettings(trees))
+    system.start(response_streams_at(spark, responses or data), every, patience).wait()
 
 
 def chart(
@@ -41,8 +68,7 @@ def chart(
 def train(spark: SparkSession, history: str, models: str, rejects: str, trees: int = TreeSettings.n_trees) -> None:
     """Fit the views, likes and comments models, make them current and show some predictions."""
     rows, store = history_at(spark, history), ModelStore(spark, models)
-    version = train_models(rows, store, rejects, TreeSettings(trees))
-    log_preview(predict_history(rows, store.load(version)))
+    show_preview(rows, store.load(train_models(rows, store, rejects, TreeSettings(trees))))
 
 
 def collect(spark: SparkSession, responses: str, events: str, rejects: str) -> None:
@@ -54,7 +80,7 @@ def relay(
     spark: SparkSession, events: str, topic: str, job: str, every: str | None = DEFAULT_INTERVAL, echo: bool = False
 ) -> None:
     """Follow the event log and forward each event to the topic, without the shipper's envelope."""
-    start_relay(follow_event_log(spark, events), topic_at(topic), job, every, echo).wait()
+    start_log_relay(spark, events, topic_at(topic), job, every, echo).wait()
 
 
 def score(

@@ -1,21 +1,21 @@
 """Keeping stored tables up to date, in batch or live."""
 
-from functools import partial
-
 from pyspark.sql import SparkSession
 
-from tunelift.commands.addresses import index_at
+from tunelift.commands.addresses import index_at, response_streams_at
 from tunelift.jobs.channel_names import merge_lookups
 from tunelift.jobs.chart_history import merge_deliveries, open_chart_history, open_line_quarantine, start_history
-from tunelift.jobs.chart_snapshot import read_snapshot
+from tunelift.jobs.chart_refresh import refresh_by_header
+from tunelift.jobs.chart_snapshot import describe_refusals, read_snapshot
 from tunelift.jobs.reclassification import reclassify_scores
-from tunelift.records.charts import distinct_titles
-from tunelift.sources.files import read_responses, stream_responses
-from tunelift.sources.tables import read_table, stream_table
+from tunelift.records.charts import FILE, distinct_titles
+from tunelift.sources.files import read_chart_lines
+from tunelift.sources.tables import read_table, read_tables, stream_table
 from tunelift.storage.index import open_index
-from tunelift.streaming.collector import STREAMED_RESPONSES, start_collector, start_latest_uploads
+from tunelift.streaming.collector import MUSIC_PATIENCE_SECONDS, start_event_collector, start_latest_uploads
 from tunelift.streaming.dedup import start_upload_dedup
 from tunelift.streaming.first_day import start_first_day_metrics
+from tunelift.streaming.fresh_chart import start_classifying
 from tunelift.streaming.milestones import start_milestones
 from tunelift.streaming.quarantine import start_screening
 from tunelift.streaming.running import DEFAULT_INTERVAL
@@ -27,6 +27,7 @@ MONITORS = {
     "channel-trend": (start_channel_trend, "upload_events"),
     "first-day": (start_first_day_metrics, "upload_events", "video_stats"),
     "frequent-artists": (start_frequent_artists, "upload_events"),
+    "fresh-chart": (start_classifying, "upload_events", "chart_updates", "chart_entries", "markets"),
     "latest-uploads": (start_latest_uploads, "search_responses"),
     "milestones": (start_milestones, "video_stats"),
     "quarantine": (start_screening, "upload_events"),
@@ -34,6 +35,15 @@ MONITORS = {
     "trending-tracks": (start_trending_tracks, "upload_events"),
     "unique-uploads": (start_upload_dedup, "upload_events"),
 }
+_STATIC_TABLES = ("chart_entries", "markets")
+
+
+def refresh_chart(spark: SparkSession, csv: str, data: str, snapshot: str, job: str) -> None:
+    """Renew the snapshot from the downloaded chart and the delivered CSV files; fails if the latest is refused."""
+    downloaded, markets = read_tables(spark, data, "chart_entries", "markets")
+    files = refresh_by_header(read_chart_lines(spark, csv), downloaded, markets, snapshot, job)
+    if refusal := describe_refusals(files.orderBy(FILE, ascending=False).limit(1)):
+        raise ValueError(f"the snapshot was not renewed from {refusal}")
 
 
 def merge_charts(spark: SparkSession, data: str, job: str) -> None:
@@ -61,16 +71,23 @@ def compact(spark: SparkSession, index: str) -> None:
         print(folder)
 
 
-def watch(spark: SparkSession, responses: str, job: str, every: str | None = DEFAULT_INTERVAL) -> None:
-    """Keep <job>/shorts up to date as responses land."""
-    streams = (stream_responses(spark, responses, name) for name in STREAMED_RESPONSES)
-    start_collector(*streams, partial(read_responses, spark, responses, "channel_responses"), job, every).wait()
+def watch(
+    spark: SparkSession,
+    responses: str,
+    job: str,
+    events: str | None = None,
+    patience: int = MUSIC_PATIENCE_SECONDS,
+    every: str | None = DEFAULT_INTERVAL,
+) -> None:
+    """Follow the landed responses and append an event for each new short, by default to <job>/events."""
+    start_event_collector(response_streams_at(spark, responses), events or f"{job}/events", job, every, patience).wait()
 
 
 def monitor(spark: SparkSession, table: str, data: str, job: str, every: str | None = DEFAULT_INTERVAL) -> None:
     """Keep one of the live tables up to date as files are added to the input tables."""
-    start, *inputs = MONITORS[table]
-    start(*(stream_table(spark, data, name) for name in inputs), job, every).wait()
+    start, *names = MONITORS[table]
+    inputs = ((read_table if name in _STATIC_TABLES else stream_table)(spark, data, name) for name in names)
+    start(*inputs, job, every).wait()
 
 
-COMMANDS = (merge_charts, merge_channels, reclassify, compact, watch, monitor)
+COMMANDS = (refresh_chart, merge_charts, merge_channels, reclassify, compact, watch, monitor)

@@ -105,11 +105,16 @@ def unusable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_unusable(Responses(*read_tables(spark, data_dir, *Responses._fields)))
 
 
+def logged_videos(spark: SparkSession, event_dir: str) -> DataFrame:
+    """The ``video_id`` of each line in the event folder."""
+    folders.make_folder(spark, event_dir)
+    return spark.read.schema("video_id string").json(event_dir)
+
+
 def append_events(shorts: DataFrame, event_dir: str) -> None:
     """Append a JSON line for each short that the folder does not hold yet."""
-    folders.make_folder(shorts.sparkSession, event_dir)
-    logged = shorts.sparkSession.read.schema("video_id string").json(event_dir)
-    shorts.join(logged, "video_id", "left_anti").select(event_json()).write.mode("append").text(event_dir)
+    unlogged = shorts.join(logged_videos(shorts.sparkSession, event_dir), "video_id", "left_anti")
+    unlogged.select(event_json()).write.mode("append").text(event_dir)
 
 
 def collect_shorts(responses: Responses, event_dir: str, rejects_dir: str) -> DataFrame:

@@ -1,74 +1,123 @@
 """The whole system from one entry point, each stage reading what the one before wrote."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunelift.catalog import report
 from tunelift.jobs.chart_snapshot import publish_snapshot
-from tunelift.jobs.collector import collect_shorts
+from tunelift.jobs.collector import collect_shorts, logged_videos
 from tunelift.models.boosting import TreeSettings
 from tunelift.models.metric_models import ModelStore
 from tunelift.models.training import train_models
 from tunelift.records.history import METRICS
 from tunelift.records.responses import Responses
 from tunelift.session import run_together
-from tunelift.sources.tables import read_tables
-from tunelift.sources.topics import FolderTopic, follow_event_log
+from tunelift.sources.tables import read_table, read_tables, stream_table
+from tunelift.sources.topics import FolderTopic
 from tunelift.storage.index import open_index
+from tunelift.storage.versions import VersionedFolder
 from tunelift.storage.workspace import output_path
-from tunelift.streaming.relay import start_relay
+from tunelift.streaming.collector import MUSIC_PATIENCE_SECONDS, read_waiting, start_event_collector
+from tunelift.streaming.relay import start_log_relay
+from tunelift.streaming.running import DEFAULT_INTERVAL, RunningJob, start_chain
 from tunelift.streaming.scoring import start_scoring
 
+# A function that publishes a snapshot in the folder it is given, or the path of an existing snapshot.
+Chart = Callable[[str], object] | str
 
-class Outputs:
-    """Where the stages leave their results under one folder."""
+_SUMMARY = [
+    "channel_id",
+    "title",
+    "published_at",
+    "total_subscribers",
+    "music_track_title",
+    "music_track",
+    *(f"predicted_{metric}_chosen" for metric in METRICS),
+]
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self.snapshot_dir = f"{output_dir}/snapshot"
+
+class System:
+    """The stages, with their results under one folder. Given that folder again, each carries on where it was.
+
+    The chart and the models are made only if there are none yet; the ``chart`` and ``train`` jobs renew them.
+    A stage that fails is raised before those that depend on it start.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        chart: Chart,
+        read_history: Callable[[], DataFrame],
+        output_dir: str,
+        settings: TreeSettings = TreeSettings(),
+    ):
+        self._spark, self._chart, self._read_history, self._settings = spark, chart, read_history, settings
+        self._output_dir = output_dir
+        self.snapshot = chart if isinstance(chart, str) else f"{output_dir}/snapshot"
         self.models = ModelStore(spark, f"{output_dir}/models")
-        self.event_dir = f"{output_dir}/events"
+        self.collector_dir, self.event_dir = f"{output_dir}/collector", f"{output_dir}/events"
         self.topic = FolderTopic(f"{output_dir}/topic")
         self.index = open_index(spark, f"{output_dir}/index")
-        self.rejects_dir = f"{output_dir}/rejects"
-        self.relay_dir = f"{output_dir}/relay"
-        self.scoring_dir = f"{output_dir}/scoring"
 
+    @classmethod
+    def over_tables(cls, spark: SparkSession, data_dir: str, output_dir: str) -> "System":
+        """A system that takes its chart and its training data from the input tables."""
+        chart = partial(publish_snapshot, *read_tables(spark, data_dir, "chart_entries", "markets"))
+        return cls(spark, chart, partial(read_table, spark, data_dir, "video_history"), output_dir)
 
-def run_all_stages(
-    spark: SparkSession, data_dir: str, output_dir: str, settings: TreeSettings = TreeSettings()
-) -> DataFrame:
-    """Prepare the chart, train and collect side by side; then relay and score. Returns the index.
+    def run_batch(self, responses: Responses) -> None:
+        """Take stored responses to the index in one pass."""
+        self._prepare(partial(collect_shorts, responses, self.event_dir, f"{self._output_dir}/rejects/responses"))
+        start_chain(None, partial(self._start_relay, None), partial(self._start_scoring, None))
+        self.index.compact()
 
-    A stage that fails is raised before the relay and the scoring start. Running again with the
-    same ``output_dir`` finishes the work and indexes no video twice.
-    """
-    out = Outputs(spark, output_dir)
-    records, markets, video_history = read_tables(spark, data_dir, "chart_entries", "markets", "video_history")
-    responses = Responses(*read_tables(spark, data_dir, *Responses._fields))
-    run_together(
-        spark,
-        partial(publish_snapshot, records, markets, out.snapshot_dir),
-        partial(train_models, video_history, out.models, f"{out.rejects_dir}/training", settings),
-        partial(collect_shorts, responses, out.event_dir, f"{out.rejects_dir}/responses"),
-    )
-    start_relay(follow_event_log(spark, out.event_dir), out.topic, out.relay_dir).wait()
-    messages = out.topic.subscribe(spark, out.scoring_dir)
-    start_scoring(messages, out.snapshot_dir, out.models, out.index, out.scoring_dir).wait()
-    out.index.compact()
-    return out.index.read()
+    def start(
+        self, responses: Responses, interval: str | None = DEFAULT_INTERVAL, patience: int = MUSIC_PATIENCE_SECONDS
+    ) -> RunningJob:
+        """Keep collector, relay and scorer running on streams of responses; without an interval, until those end."""
+        self._prepare()
+        collect = partial(start_event_collector, responses, self.event_dir, self.collector_dir, interval, patience)
+        relay, score = partial(self._start_relay, interval), partial(self._start_scoring, interval)
+        return start_chain(interval, collect, relay, score)
+
+    def _prepare(self, *beside: Callable[[], object]) -> None:
+        run_together(self._spark, self._publish_chart, self._train, *beside)
+
+    def _publish_chart(self) -> None:
+        if callable(self._chart) and not VersionedFolder(self._spark, self.snapshot).version():
+            self._chart(self.snapshot)
+
+    def _train(self) -> None:
+        if not self.models.version():
+            train_models(self._read_history(), self.models, f"{self._output_dir}/rejects/training", self._settings)
+
+    def _start_relay(self, interval: str | None) -> RunningJob:
+        return start_log_relay(self._spark, self.event_dir, self.topic, f"{self._output_dir}/relay", interval)
+
+    def _start_scoring(self, interval: str | None) -> RunningJob:
+        job_dir = f"{self._output_dir}/scoring"
+        messages = self.topic.subscribe(self._spark, job_dir)
+        return start_scoring(messages, self.snapshot, self.models, self.index, job_dir, interval)
 
 
 @report
 def responses_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the landed responses to the index of scored shorts."""
-    return run_all_stages(spark, data_dir, output_path(spark, "stages")).select(
-        "video_id",
-        "channel_id",
-        "title",
-        "published_at",
-        "total_subscribers",
-        "music_track_title",
-        "music_track",
-        *(f"predicted_{metric}_chosen" for metric in METRICS),
-    )
+    system = System.over_tables(spark, data_dir, output_path(spark, "stages"))
+    system.run_batch(Responses(*read_tables(spark, data_dir, *Responses._fields)))
+    return system.index.read().select("video_id", *_SUMMARY)
+
+
+@report
+def landed_files_to_live_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed responses through every stage, and list the videos that are indexed or still waiting."""
+    system = System.over_tables(spark, data_dir, output_path(spark, "live-stages"))
+    system.start(Responses(*(stream_table(spark, data_dir, name) for name in Responses._fields)), None).wait()
+    indexed = system.index.read().select("video_id", F.lit("indexed").alias("state"), *_SUMMARY)
+    waiting = read_waiting(spark, system.collector_dir).join(indexed, "video_id", "left_anti")
+    logged = logged_videos(spark, system.event_dir).groupBy("video_id").agg(F.count("*").alias("n_events"))
+    videos = indexed.unionByName(waiting, allowMissingColumns=True).join(logged, "video_id", "left")
+    return videos.fillna(0, "n_events").select("video_id", "state", "n_events", *_SUMMARY)

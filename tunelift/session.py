@@ -14,11 +14,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Stored as plain integers, timestamps get the statistics that let a scan skip old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The streams accept rows however late they are, so their state has to live on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Some streams checkpoint in every batch; Spark then removes each checkpoint once nothing reads it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.

@@ -1,5 +1,7 @@
 """Inputs as they are landed: chart CSV files, and training data and responses as JSON lines."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,24 +11,39 @@ from tunelift.sources.schemas import TABLES, TRAINING_RECORD
 from tunelift.sources.tables import BATCH_BYTES
 from tunelift.storage.workspace import materialized
 
+FILES_BY_TIME = ("file_modification_time", "file_path")
 
-def read_numbered_lines(spark: SparkSession, path: str, file_pattern: str = "*") -> DataFrame:
-    """``line_no``, from 1, and ``line`` of all matching files under a path, taken in order of their names.
+
+def located_lines(texts: DataFrame) -> DataFrame:
+    """Each ``line`` of a batch or stream of text files, with its file's path and time and the start of its block."""
+    return texts.selectExpr(*(f"_metadata.{name}" for name in (*FILES_BY_TIME, "file_block_start")), "value AS line")
+
+
+def number_lines(
+    located: DataFrame, file_order: Sequence[str], store: Callable[[DataFrame], DataFrame] = materialized
+) -> DataFrame:
+    """Add ``line_no``, from 1, to ``located_lines`` that come straight from their files. ``store`` fixes their order.
 
     The lines are not sorted. Each block of a file is read in order, so it only needs to know how many came before it.
     """
-    block = ["file_path", "file_block_start"]
-    texts = spark.read.text(path, pathGlobFilter=file_pattern, recursiveFileLookup=True)
-    places = (f"_metadata.{name}" for name in block)
-    lines = materialized(texts.selectExpr(*places, "monotonically_increasing_id() AS serial", "value AS line"))
+    block = [*file_order, "file_block_start"]
+    lines = store(located.withColumn("serial", F.monotonically_increasing_id()))
     blocks = lines.groupBy(*block).agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
     offsets = with_running(blocks, [], block, n_before=sum_before("n_lines"))
-    return lookup(lines, offsets, block).selectExpr("n_before + (serial - first_serial) + 1 AS line_no", "line")
+    line_no = "n_before + (serial - first_serial) + 1 AS line_no"
+    return lookup(lines, offsets, block).selectExpr(line_no, *located.columns)
+
+
+def read_numbered_lines(spark: SparkSession, path: str, file_pattern: str = "*") -> DataFrame:
+    """The numbered lines of all matching files under a path, taken in order of their names."""
+    texts = spark.read.text(path, pathGlobFilter=file_pattern, recursiveFileLookup=True)
+    return number_lines(located_lines(texts), ["file_path"])
 
 
 def read_chart_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no`` and ``csv_line`` of every CSV file under a folder, headers included."""
-    return read_numbered_lines(spark, path, "*.csv").withColumnRenamed("line", "csv_line")
+    """Every line of the CSV files under a folder, headers included. A file is delivered when it was last written."""
+    lines = read_numbered_lines(spark, path, "*.csv")
+    return lines.selectExpr("line_no", "file_modification_time AS delivered_at", "file_path", "line AS csv_line")
 
 
 def read_training_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -6,11 +6,9 @@ delivered once its line break has been written.
 """
 
 import io
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -18,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from tunelift.storage import folders
+
 _BLOCK_BYTES = 2**20
 _LINES_PER_BATCH = 10_000
 
@@ -25,7 +25,7 @@ _LINES_PER_BATCH = 10_000
 def follow_file(spark: SparkSession, path: str, task_bytes: int = 128 * 2**20) -> DataFrame:
     """Stream each ``line`` of a file with the ``position`` of its first byte. The file may appear later."""
     spark.dataSource.register(GrowingFile)
-    uri = path if urlsplit(path).scheme else os.path.abspath(path)
+    uri = folders.full_address(spark, path)
     lines = spark.readStream.format(GrowingFile.name()).options(uri=uri, task_bytes=task_bytes).load()
     return lines.withColumn("line", F.make_valid_utf8(F.col("line").cast("string")))
 

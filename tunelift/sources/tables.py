@@ -1,20 +1,18 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
 import posixpath
-from itertools import islice
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelift.sources.schemas import TABLES
 from tunelift.storage import folders
+from tunelift.storage.versions import VersionedFolder
 
 # A backlog is worked off in batches of about this size, so that a failure repeats little.
 BATCH_BYTES = 64 * 2**30
 
-# The tables of raw JSON or CSV lines with their unique ids, and how many of their bytes are worth a task.
-_RAW_TEXT_IDS = {"upload_events": "event_no", "chart_updates": "line_no"}
-_LEAST_TASK_BYTES, _AMPLE_TASK_BYTES = 2**17, 2**22
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -23,8 +21,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table."""
-    path = table_path(data_dir, name)
-    return _spread_if_small(spark.read.schema(TABLES[name]).parquet(path), path, name)
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -44,20 +41,36 @@ def stream_parquet(spark: SparkSession, path: str, layout: str) -> DataFrame:
     # A file stream takes a folder or a pattern, so the name of a single file is put in braces.
     parent, name = posixpath.split(path)
     source = path if folders.is_folder(spark, path) else posixpath.join(parent, f"{{{name}}}")
-    reader = spark.readStream.schema(TABLES[layout]).option("maxBytesPerTrigger", BATCH_BYTES)
-    return _spread_if_small(reader.parquet(source), path, layout)
-
-
-def _spread_if_small(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Deal out raw text that is too little to give each core a split. Parsing it costs far more than moving it."""
-    if name not in _RAW_TEXT_IDS:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = list(islice(folders.file_sizes(rows.sparkSession, path), cores))
-    if len(sizes) == cores or sum(sizes) >= cores * _AMPLE_TASK_BYTES:
-        return rows
-    tasks = min(cores, sum(sizes) // _LEAST_TASK_BYTES)
-    if tasks <= len(sizes):
-        return rows
-    # A stream's table may grow after it has started, so a stream gets every core.
-    return rows.repartition(cores if rows.isStreaming else tasks, _RAW_TEXT_IDS[name])
+    return spark.readStream.schema(TABLES[layout]).option("maxBytesPerTrigger", BATCH_BYTES).parquet(source)
+
+
+class TableFiles:
+    """The files of a table, for a stream that is to read them in about ``n_batches`` batches.
+
+    A file stream cannot divide a file. So a table that is a single file, and no other, is first copied to
+    ``spare_dir`` in ranges of its first column, which rises with arrival.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, n_batches: int, spare_dir: str):
+        self._spark, self._layout, self.folder = spark, TABLES[name], table_path(data_dir, name)
+        table = read_table(spark, data_dir, name)
+        if not folders.is_folder(spark, self.folder):
+            copy = VersionedFolder(spark, spare_dir)
+            if not copy.version():
+                copy.publish(partial(_write_in_order, table.repartitionByRange(n_batches, table.columns[0])))
+            self.folder = copy.location()
+        self.names = sorted(map(posixpath.basename, spark.read.schema(self._layout).parquet(self.folder).inputFiles()))
+        self._files_per_batch = max(1, -(-len(self.names) // n_batches))
+
+    def stream(self, only: Sequence[str] | None = None) -> DataFrame:
+        """The stream of all files, later ones included, or of ``only`` those named."""
+        reader = self._spark.readStream.schema(self._layout).option("maxFilesPerTrigger", self._files_per_batch)
+        return reader.parquet(self.folder, pathGlobFilter=None if only is None else f"{{{','.join(only)}}}")
+
+
+def _write_in_order(rows: DataFrame, path: str) -> None:
+    """A file stream goes by the files' times, so these are made to rise with their names."""
+    rows.write.parquet(path)
+    written = folders.modified_millis(rows.sparkSession, path)
+    for earlier, name in enumerate(reversed(folders.child_names(rows.sparkSession, path))):
+        folders.set_modified_millis(rows.sparkSession, f"{path}/{name}", written - 1000 * earlier)

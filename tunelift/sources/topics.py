@@ -1,21 +1,19 @@
-"""Streams of event messages: a Kafka topic, a folder standing in for one, and the collector's log.
+"""Streams of event messages: a Kafka topic, and a folder standing in for one.
 
-All of them give the columns of ``upload_events``: event_no, message_key, received_at and payload.
+Both give the columns of ``upload_events``: event_no, message_key, received_at and payload.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tunelift.sources.growing_file import follow_file
 from tunelift.sources.schemas import TABLES
 from tunelift.sources.tables import BATCH_BYTES, stream_parquet
 from tunelift.storage import folders
+from tunelift.storage.batches import append_once
 
 START_POSITIONS = ("earliest", "latest")
-LOG_FILE_SUFFIXES = (".jsonl", ".ndjson")
 
 
 def _check_start(starting: str) -> None:
@@ -49,10 +47,9 @@ class FolderTopic:
         written = F.unix_millis("_metadata.file_modification_time")
         return messages.where(written >= folders.modified_millis(spark, first_start))
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that adds each message exactly once."""
-        options = {"path": self.path, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-        return messages.writeStream.format(self.file_format).options(**options)
+    def send(self, messages: DataFrame, batch_id: int) -> None:
+        """Add each message of a stream's batch exactly once."""
+        append_once(messages, self.path, batch_id, self.file_format, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
     def _all_messages(self, spark: SparkSession) -> DataFrame:
         if self.file_format == "parquet":
@@ -66,8 +63,9 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. Needs the spark-sql-kafka connector on the class path.
 
-    Messages are keyed by video. That spreads a busy channel over all partitions and keeps the
-    messages of a video in one, where their offsets order them and serve as ``event_no``.
+    Messages are sent keyed by video, which spreads a busy channel over all partitions, with their
+    ``event_no`` in a header. Those of other senders may lie in any partition, whose offsets do not
+    compare, so they are numbered by their time, and within a millisecond by their offset.
     """
 
     servers: str
@@ -81,6 +79,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": starting,
+            "includeHeaders": "true",
             "maxOffsetsPerTrigger": str(self.batch_messages),
         }
 
@@ -88,10 +87,10 @@ class KafkaTopic:
         """Stream the messages. The first offsets are kept in the query's own checkpoint."""
         return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options(starting)).load())
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that sends each message at least once."""
+    def send(self, messages: DataFrame, batch_id: int) -> None:
+        """Send each message of a stream's batch at least once; a copy has the same ``event_no``."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        return to_kafka_records(messages).writeStream.format("kafka").options(**options)
+        to_kafka_records(messages).write.format("kafka").options(**options).save()
 
 
 Topic = FolderTopic | KafkaTopic
@@ -99,31 +98,16 @@ Topic = FolderTopic | KafkaTopic
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka's binary records as messages."""
+    as_sent = "try_cast(string(get(filter(headers, header -> header.key = 'event_no'), 0).value) AS bigint)"
     return records.selectExpr(
-        "offset AS event_no", "string(key) AS message_key", "timestamp AS received_at", "string(value) AS payload"
+        f"coalesce({as_sent}, shiftleft(unix_millis(timestamp), 21) + pmod(offset, {2**21})) AS event_no",
+        "string(key) AS message_key",
+        "timestamp AS received_at",
+        "string(value) AS payload",
     )
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Relayed messages as Kafka's key and value."""
-    return messages.selectExpr("video_id AS key", "payload AS value")
-
-
-def follow_event_log(spark: SparkSession, path: str) -> DataFrame:
-    """Stream bare event lines from one growing ``.jsonl`` or ``.ndjson`` file, or from a folder of finished files."""
-    follow = _follow_log_file if path.endswith(LOG_FILE_SUFFIXES) else _follow_log_folder
-    return follow(spark, path).selectExpr("event_no", "string(NULL) AS message_key", "received_at", "payload")
-
-
-def _follow_log_file(spark: SparkSession, path: str) -> DataFrame:
-    """Events are numbered by their place in the file and received at the time of their batch."""
-    return follow_file(spark, path).toDF("event_no", "payload").withColumn("received_at", F.current_timestamp())
-
-
-def _follow_log_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Events are numbered by the time of their file and a hash, so those of a later file supersede earlier ones."""
-    folders.make_folder(spark, path)
-    lines = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(path)
-    written_at = F.col("_metadata.file_modification_time")
-    event_no = F.shiftleft(F.unix_millis(written_at), 20) + F.pmod(F.xxhash64("value"), F.lit(2**20))
-    return lines.select(event_no.alias("event_no"), written_at.alias("received_at"), F.col("value").alias("payload"))
+    """Relayed messages as Kafka's key, value and headers."""
+    headers = "array(struct('event_no' AS key, binary(string(event_no)) AS value)) AS headers"
+    return messages.selectExpr("video_id AS key", "payload AS value", headers)

@@ -64,21 +64,34 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
-    """The size of each file under a path that is not empty. Files are listed only as far as the caller reads."""
-    file_system, location = _locate(spark, path)
-    files = file_system.listFiles(location, True)
-    while files.hasNext():
-        if size := files.next().getLen():
-            yield size
-
-
 def modified_millis(spark: SparkSession, path: str) -> int:
     """When a file was last written, by the file system's own clock."""
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).getModificationTime()
 
 
+def set_modified_millis(spark: SparkSession, path: str, millis: int) -> None:
+    """Change a file's time, where the file system allows it."""
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, millis, -1)
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """The URI of a path; one without a scheme lies on Spark's default file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files that a Spark job wrote, unless they are empty, from one folder to another."""
+    file_system, location = _locate(spark, source)
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        if name.startswith("part-") and status.getLen():
+            if not file_system.rename(status.getPath(), _locate(spark, f"{target}/{name}")[1]):
+                raise OSError(f"{source}/{name} could not be moved to {target}")
+
+
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
     file_system, location = _locate(spark, path)

@@ -1,10 +1,11 @@
 """The index of scored uploads: an Elasticsearch index, or a keyed table standing in for one."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelift.storage.keyed_table import KeyedTable
+from tunelift.storage.keyed_table import KeyedTable, Narrowing
 
 _FORMAT = "org.elasticsearch.spark.sql"
 
@@ -13,8 +14,8 @@ _FORMAT = "org.elasticsearch.spark.sql"
 class SearchIndex:
     """Takes the place of a ``KeyedTable``. Needs the elasticsearch-spark connector on the class path.
 
-    Documents are identified by ``key`` and versioned by ``newest_by``, so a replayed or older row
-    never replaces a newer one.
+    Documents are identified by ``key``. A row that is older by ``newest_by`` than its document is passed
+    over by a script; a version check would report a conflict instead, and fail the batch.
     """
 
     spark: SparkSession
@@ -28,27 +29,32 @@ class SearchIndex:
         """Where the index is."""
         return {"es.nodes": self.nodes, "es.port": str(self.port), "es.resource": self.name}
 
-    def write_options(self) -> dict[str, str]:
-        """How rows become documents."""
+    def write_options(self, columns: Sequence[str]) -> dict[str, str]:
+        """How rows with these columns become documents."""
+        replace = " ".join(f"ctx._source.{name} = params.{name};" for name in columns)
+        is_older = f"params.{self.newest_by} < ctx._source.{self.newest_by}"
         return {
             **self.connection_options(),
             "es.mapping.id": self.key,
-            "es.mapping.version": self.newest_by,
-            "es.mapping.version.type": "external_gte",
+            "es.write.operation": "upsert",
+            "es.update.script.inline": f"if ({is_older}) {{ ctx.op = 'noop'; }} else {{ {replace} }}",
+            "es.update.script.params": ",".join(f"{name}:{name}" for name in columns),
+            "es.update.retry.on.conflict": "5",
         }
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace one document per row; writing a batch again is harmless."""
-        rows.write.format(_FORMAT).options(**self.write_options()).mode("append").save()
+        rows.write.format(_FORMAT).options(**self.write_options(rows.columns)).mode("append").save()
 
     def exists(self) -> bool:
         """Whether the index holds any document."""
         return not self.read().isEmpty()
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: Narrowing | None = None) -> DataFrame:
         """The documents as rows; none before the first is written."""
         options = {**self.connection_options(), "es.index.read.missing.as.empty": "true"}
-        return self.spark.read.format(_FORMAT).options(**options).load()
+        rows = self.spark.read.format(_FORMAT).options(**options).load()
+        return narrow(rows) if narrow else rows
 
 
 Index = KeyedTable | SearchIndex

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,13 @@ from pyspark.sql.types import StructType
 
 from tunelift.operators.ranking import last_per_key
 from tunelift.storage import folders
+from tunelift.storage.batches import batch_name, discard_batch
 from tunelift.storage.versions import CommitLog
 
 DELETED = "_deleted"
 _COMMIT = "_commit"
-# Set by Spark while a stream handles a batch. The id stays the same when the stream restarts from its checkpoint.
-_STREAM_ID = "sql.streaming.queryId"
+
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable:
@@ -42,10 +43,13 @@ class KeyedTable:
         """Whether anything has been upserted yet."""
         return self._log.last_number() > 0
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later upserts do not change the returned frame."""
+    def read(self, narrow: Narrowing | None = None) -> DataFrame:
+        """The rows as of now; later upserts do not change the returned frame.
+
+        ``narrow`` drops unwanted keys before the shuffle that picks the winners. It may look only at key columns.
+        """
         state = self._log.read()
-        return self._winners(state["schema"], state["parts"]).where(~F.col(DELETED)).drop(DELETED, _COMMIT)
+        return self._winners(state["schema"], state["parts"], narrow).where(~F.col(DELETED)).drop(DELETED, _COMMIT)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace rows, at most one per key. A row with a true ``_deleted`` removes its key.
@@ -54,10 +58,9 @@ class KeyedTable:
         """
         number = self._log.last_number()
         state = self._log.read(number) if number else {"parts": [], "last_batch": None}
-        batch = None if batch_id is None else f"{self.spark.sparkContext.getLocalProperty(_STREAM_ID)}/{batch_id}"
+        batch = None if batch_id is None else batch_name(self.spark, batch_id)
         if batch and batch == state["last_batch"]:
-            # A stateful stream saves its state only while the batch is being read.
-            rows.write.format("noop").mode("append").save()
+            discard_batch(rows)
             return
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         rows = rows.withColumns({DELETED: deleted, _COMMIT: F.lit(number + 1).cast("bigint")})
@@ -80,9 +83,10 @@ class KeyedTable:
         names = folders.child_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("part-") and name not in used]
 
-    def _winners(self, schema: str, parts: list[dict]) -> DataFrame:
+    def _winners(self, schema: str, parts: list[dict], narrow: Narrowing | None = None) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(json.loads(schema)))
         rows = reader.parquet(*(f"{self.path}/{part['folder']}" for part in parts))
+        rows = narrow(rows) if narrow else rows
         return rows if len(parts) == 1 else last_per_key(rows, self.key, [*self.newest_by, _COMMIT])
 
     def _merge_from(self, start: int, schema: str, parts: list[dict]) -> list[dict]:

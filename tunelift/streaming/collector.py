@@ -1,105 +1,211 @@
-"""The collector as a stream, and each channel's newest video."""
+"""The collector as a stream, and each channel's newest video.
 
-from collections.abc import Callable
-from functools import partial
+The four kinds of responses may land in any order. Three queries hand their results on through folders,
+and none is harmed by getting a row twice:
+
+1. Sifting finds the new videos in the polls. Sightings by a run without a lookup are kept until it lands.
+2. Completing keeps a state row per video, with the best answer of each kind so far.
+3. Logging appends one event for each short, when it is first complete.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tunelift.catalog import report
+from tunelift.functions.times import format_instant
+from tunelift.jobs.collector import event_json
+from tunelift.operators.joins import lookup
+from tunelift.operators.ranking import first_per_key
 from tunelift.records.responses import (
     MAX_SHORT_SECONDS,
-    distinct_sightings,
+    Responses,
+    channel_facts,
     first_listed,
+    first_sightings,
+    is_good,
     lengths,
-    published_during_run,
     recognitions,
     sightings,
 )
-from tunelift.sources.tables import read_table, stream_table
+from tunelift.sources.schemas import TRACK_FIELDS
+from tunelift.sources.tables import stream_table
 from tunelift.storage import folders
+from tunelift.storage.batches import append_once
 from tunelift.storage.keyed_table import DELETED, KeyedTable
 from tunelift.storage.workspace import cached, output_path
-from tunelift.streaming.running import DEFAULT_INTERVAL, RunningJob, start_batches
+from tunelift.streaming.running import DEFAULT_INTERVAL, RunningJob, start_batches, start_chain, start_timer
+from tunelift.streaming.touched import read_touched
+
+# How long a short's event waits for the answer of the music recognition.
+MUSIC_PATIENCE_SECONDS = 600
+
+_SIGHTING = ["run_id", "video_id", "published_at", "poll_id", "polled_channel_id", "title", "description"]
+_IS_SHORT = f"duration_seconds <= {MAX_SHORT_SECONDS}"
+_SEEN = """
+    poll_id bigint, published_at timestamp, polled_channel_id string, title string, description string,
+    channel_id string, channel_name string, total_subscribers bigint, total_views bigint
+"""
+# The folders between the queries, with their columns.
+_HANDOVERS = {
+    "sightings": f"video_id string, seen struct<{_SEEN}>",
+    "overdue": "video_id string, is_overdue boolean",
+    "complete": "video_id string, event string",
+}
+
+
+def _open_videos(spark: SparkSession, job_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{job_dir}/videos", ["video_id"])
+
+
+def _open_pending(spark: SparkSession, job_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{job_dir}/pending", _SIGHTING[:3], newest_by=["earliness"])
 
-STREAMED_RESPONSES = ("search_responses", "video_responses", "recognition_responses")
 
-_NEW_SIGHTING = "video_id string, seen struct<poll_id bigint, channel_id string, published_at timestamp>"
+def read_shorts(spark: SparkSession, job_dir: str) -> DataFrame:
+    """The new shorts found so far. Their ``music_status`` is ``pending`` until a recognition response lands."""
+    return _open_videos(spark, job_dir).read().where(_IS_SHORT).drop("waiting_since")
 
 
-def open_shorts(spark: SparkSession, job_dir: str) -> KeyedTable:
-    """The table that ``start_collector`` keeps."""
-    return KeyedTable(spark, f"{job_dir}/shorts", ["video_id"])
+def read_waiting(spark: SparkSession, job_dir: str) -> DataFrame:
+    """The videos that may yet turn out to be new shorts, in the ``state`` awaiting_length or awaiting_lookup."""
+    new = _open_videos(spark, job_dir).read()
+    unplaced = _open_pending(spark, job_dir).read().select("video_id").distinct().join(new, "video_id", "left_anti")
+    unmeasured = new.where("duration_seconds IS NULL").select("video_id", F.lit("awaiting_length").alias("state"))
+    return unmeasured.union(unplaced.withColumn("state", F.lit("awaiting_lookup")))
 
 
-def start_collector(
-    search_responses: DataFrame,
-    video_responses: DataFrame,
-    recognition_responses: DataFrame,
-    read_lookups: Callable[[], DataFrame],
+def start_collector(responses: Responses, job_dir: str, interval: str | None = DEFAULT_INTERVAL) -> RunningJob:
+    """Keep the tables behind ``read_shorts`` and ``read_waiting`` from four streams of responses."""
+    steps = (partial(start, responses, job_dir, interval) for start in (_start_sifting, _start_completing))
+    return start_chain(interval, *steps)
+
+
+def start_event_collector(
+    responses: Responses,
+    event_dir: str,
     job_dir: str,
     interval: str | None = DEFAULT_INTERVAL,
+    patience: int = MUSIC_PATIENCE_SECONDS,
 ) -> RunningJob:
-    """Keep a table of new shorts from three streams of responses and the stored channel lookups.
+    """Like ``start_collector``, and append one JSON line per short to the event folder, never to be revised.
 
-    A first query sifts the new videos out of the polls. It reads the lookups anew for every batch,
-    and only for the batch's span of runs, so a run counts as long as its lookup lands before its
-    polls. A second query completes those videos; getting one of them twice does it no harm.
+    A short waits for its music for about ``patience`` seconds, or without an ``interval`` until the input is used up.
     """
-    spark, sightings_dir = search_responses.sparkSession, f"{job_dir}/sightings"
-
-    def keep_new_sightings(polls: DataFrame, _: int) -> None:
-        with cached(distinct_sightings(polls)) as sighted:
-            in_span = F.col("run_id").between(*sighted.agg(F.min("run_id"), F.max("run_id")).first())
-            new = published_during_run(sighted, read_lookups().where(in_span))
-            rows = new.selectExpr("video_id", "struct(poll_id, channel_id, published_at) AS seen")
-            rows.hint("rebalance").write.mode("append").parquet(sightings_dir)
-
-    folders.make_folder(spark, sightings_dir)
-    listed = first_listed(search_responses).drop("items", "title", "description")
-    sifting = start_batches(listed, keep_new_sightings, job_dir, interval, checkpoint="checkpoint-sightings")
-    if interval is None:
-        sifting.wait()
-    seen = spark.readStream.schema(_NEW_SIGHTING).parquet(sightings_dir)
-    shorts = _complete_videos(seen, video_responses, recognition_responses)
-    return sifting + start_batches(shorts, open_shorts(spark, job_dir).upsert, job_dir, interval)
-
-
-def _complete_videos(seen: DataFrame, video_responses: DataFrame, recognition_responses: DataFrame) -> DataFrame:
-    """The changes to the table of shorts.
-
-    The three streams are not joined but merged into one state row per video, which holds the best
-    answer of each kind so far. So they may arrive in any order, and a retry that finds a video too
-    long takes it out of the table again.
-    """
-    measured = lengths(video_responses).selectExpr("video_id", "struct(response_id, duration_seconds) AS measured")
-    heard = recognitions(recognition_responses).selectExpr(
-        "video_id", "struct(response_id, music_status, track_title) AS heard"
-    )
-    videos = (
-        seen.unionByName(measured, allowMissingColumns=True)
-        .unionByName(heard, allowMissingColumns=True)
-        .groupBy("video_id")
-        .agg(F.min("seen").alias("seen"), F.max("measured").alias("measured"), F.max("heard").alias("heard"))
+    spark = responses.search_responses.sparkSession
+
+    def end_waits() -> RunningJob:
+        if interval is None:
+            _mark_overdue(spark, job_dir, 0)
+            return _start_completing(responses, job_dir, None)
+        check = partial(_mark_overdue, spark, job_dir, patience)
+        return start_timer(spark, check, f"{job_dir}/checkpoint-overdue", f"{max(patience // 4, 1)} seconds")
+
+    def log(batch: DataFrame, batch_id: int) -> None:
+        append_once(batch.select("event"), event_dir, batch_id, "text")
+
+    firsts = _handed_over(spark, job_dir, "complete").dropDuplicates(["video_id"])
+    start_logging = partial(start_batches, firsts, log, job_dir, interval, "checkpoint-events")
+    return start_chain(interval, partial(start_collector, responses, job_dir, interval), end_waits, start_logging)
+
+
+def _hand_over(rows: DataFrame, job_dir: str, name: str) -> None:
+    rows.write.mode("append").parquet(f"{job_dir}/{name}")
+
+
+def _handed_over(spark: SparkSession, job_dir: str, name: str) -> DataFrame:
+    folders.make_folder(spark, f"{job_dir}/{name}")
+    return spark.readStream.schema(_HANDOVERS[name]).parquet(f"{job_dir}/{name}")
+
+
+def _start_sifting(responses: Responses, job_dir: str, interval: str | None) -> RunningJob:
+    spark = responses.search_responses.sparkSession
+    runs, pending = KeyedTable(spark, f"{job_dir}/runs", ["run_id"]), _open_pending(spark, job_dir)
+    listed = first_listed(responses.search_responses).withColumnRenamed("channel_id", "polled_channel_id")
+    polls = listed.select(*_SIGHTING, "http_status")
+    run = F.struct(is_good().alias("is_good"), "started_at", "channel_id", *channel_facts())
+    lookups = responses.channel_responses.select("run_id", run.alias("run"))
+
+    def sift(batch: DataFrame, batch_id: int) -> None:
+        landed = batch.where("run IS NOT NULL").select("run_id", "run").dropDuplicates(["run_id"])
+        sighted = first_sightings(batch.select(*polls.columns))
+        with cached(sighted.unionByName(landed, allowMissingColumns=True)) as arrived:
+            landed, sighted = arrived.where("run IS NOT NULL"), arrived.where("run IS NULL").select(*_SIGHTING)
+            runs.upsert(landed.select("run_id", "run.*"), batch_id)
+            in_span = F.col("run_id").between(*arrived.agg(F.min("run_id"), F.max("run_id")).first())
+            released = read_touched(pending, in_span, landed, ["run_id"]) if pending.exists() else sighted.limit(0)
+            candidates = sighted.union(released.select(*_SIGHTING))
+            placed = lookup(candidates, read_touched(runs, in_span, arrived, ["run_id"]), ["run_id"], "left")
+
+            new = first_per_key(placed.where("is_good AND published_at > started_at"), ["video_id"], ["poll_id"])
+            seen = F.struct(*StructType.fromDDL(_SEEN).names)
+            _hand_over(new.fillna(0).select("video_id", seen.alias("seen")), job_dir, "sightings")
+
+            unplaced = first_per_key(placed.where("is_good IS NULL"), pending.key, ["poll_id"])
+            changes = (
+                rows.select(*_SIGHTING, (-F.col("poll_id")).alias("earliness"), F.lit(is_done).alias(DELETED))
+                for rows, is_done in ((unplaced, False), (released, True))
+            )
+            pending.upsert(reduce(DataFrame.union, changes), batch_id)
+
+    arrivals = polls.unionByName(lookups, allowMissingColumns=True)
+    return start_batches(arrivals, sift, job_dir, interval, "checkpoint-sightings")
+
+
+def _start_completing(responses: Responses, job_dir: str, interval: str | None) -> RunningJob:
+    """The streams are not joined but merged by video, so a retry can overrule an earlier answer at any time."""
+    spark = responses.search_responses.sparkSession
+    track = (f"track_{name}" for name in TRACK_FIELDS)
+    measured = F.struct("response_id", "duration_seconds").alias("measured")
+    heard = F.struct("response_id", "music_status", *track).alias("heard")
+    answers = (
+        _handed_over(spark, job_dir, "sightings"),
+        _handed_over(spark, job_dir, "overdue"),
+        lengths(responses.video_responses).select("video_id", measured),
+        recognitions(responses.recognition_responses).select("video_id", heard),
     )
-    return videos.where("seen IS NOT NULL AND measured IS NOT NULL").selectExpr(
-        "video_id",
-        "seen.channel_id AS channel_id",
-        "seen.published_at AS published_at",
-        "measured.duration_seconds AS duration_seconds",
-        "coalesce(heard.music_status, 'pending') AS music_status",
-        "heard.track_title AS track_title",
-        f"coalesce(measured.duration_seconds > {MAX_SHORT_SECONDS}, true) AS {DELETED}",
+    merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers).withColumn("now", F.now())
+    videos = merged.groupBy("video_id").agg(
+        F.min("seen").alias("seen"),
+        *(F.max(name).alias(name) for name in ("measured", "heard", "is_overdue")),
+        F.greatest(*(F.min(F.when(F.isnotnull(name), F.col("now"))) for name in ("seen", "measured"))).alias("since"),
     )
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        waiting_since = "IF(heard IS NULL AND is_overdue IS NULL, since, NULL) AS waiting_since"
+        flat = batch.selectExpr("video_id", "seen.*", "measured.duration_seconds", "heard.*", waiting_since)
+        with cached(flat.fillna("pending", "music_status")) as changed:
+            complete = changed.where(f"{_IS_SHORT} AND waiting_since IS NULL")
+            described = complete.withColumn("published_at", format_instant("published_at"))
+            _hand_over(described.select("video_id", event_json().alias("event")), job_dir, "complete")
+            facts = "published_at", "duration_seconds", "music_status", "track_title", "waiting_since"
+            rows = changed.selectExpr("video_id", "polled_channel_id AS channel_id", *facts)
+            _open_videos(spark, job_dir).upsert(rows, batch_id)
+
+    return start_batches(videos.where("seen IS NOT NULL"), store, job_dir, interval)
+
+
+def _mark_overdue(spark: SparkSession, job_dir: str, patience: int) -> None:
+    """Tell the completing query which shorts have waited long enough for their music."""
+    videos = _open_videos(spark, job_dir)
+    if not videos.exists():
+        return
+    is_overdue = F.expr(f"{_IS_SHORT} AND waiting_since <= now() - INTERVAL {patience} SECONDS")
+    suspects = videos.read(lambda rows: rows.join(rows.where(is_overdue).select("video_id"), "video_id", "left_semi"))
+    with cached(suspects.where(is_overdue).select("video_id", F.lit(True).alias("is_overdue"))) as overdue:
+        if not overdue.isEmpty():
+            _hand_over(overdue, job_dir, "overdue")
+
 
 @report
 def collect_shorts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match polls with length and music responses as they arrive, and keep a table of new shorts."""
-    streams = (stream_table(spark, data_dir, name) for name in STREAMED_RESPONSES)
     job_dir = output_path(spark, "collector")
-    start_collector(*streams, partial(read_table, spark, data_dir, "channel_responses"), job_dir, interval=None).wait()
-    return open_shorts(spark, job_dir).read()
+    streams = Responses(*(stream_table(spark, data_dir, name) for name in Responses._fields))
+    start_collector(streams, job_dir, interval=None).wait()
+    return read_shorts(spark, job_dir)
 
 
 def open_latest_uploads(spark: SparkSession, job_dir: str) -> KeyedTable:

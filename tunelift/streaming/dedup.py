@@ -13,14 +13,11 @@ from tunelift.storage.workspace import output_path
 from tunelift.streaming.running import RunningJob, start_appending
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], forget_after: tuple[str, str] | None = None) -> DataFrame:
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row of each key, from the first batch that holds it.
 
     Spark's streaming deduplication shuffles every copy to the task that owns the key. Copies are
     therefore dropped within each Arrow batch first, which thins a hot key out a thousandfold.
-
-    ``forget_after``, a time column and a delay such as "30 days", bounds the state at the price
-    of passing copies that come later than that and dropping rows older than that.
     """
     keys = list(keys)
 
@@ -29,19 +26,13 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], forget_after: tuple[s
             numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
             yield batch.take(numbered.group_by(keys).aggregate([("_row", "min")])["_row_min"].combine_chunks())
 
-    thinned = stream.mapInArrow(drop_local_copies, stream.schema)
-    if forget_after is None:
-        return thinned.dropDuplicates(keys)
-    return thinned.withWatermark(*forget_after).dropDuplicatesWithinWatermark(keys)
+    return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates(keys)
 
 
-def start_upload_dedup(
-    messages: DataFrame, job_dir: str, interval: str | None = None, remember_for: str | None = None
-) -> RunningJob:
-    """Append the first valid event of each video to ``<job_dir>/uploads``. Videos are remembered forever by default."""
-    events = valid_events(messages).select("video_id", "event_no", "channel_id", "published_at", "title", "received_at")
-    passed = first_arrivals(events, ["video_id"], ("received_at", remember_for) if remember_for else None)
-    return start_appending(passed.drop("received_at"), job_dir, "uploads", interval)
+def start_upload_dedup(messages: DataFrame, job_dir: str, interval: str | None = None) -> RunningJob:
+    """Append the first valid event of each video to ``<job_dir>/uploads``. Videos are remembered forever."""
+    events = valid_events(messages).select("video_id", "event_no", "channel_id", "published_at", "title")
+    return start_appending(first_arrivals(events, ["video_id"]), job_dir, "uploads", interval)
 
 
 @report

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
-from tunelift.functions.times import DAY_MICROS, DAY_SECONDS, floor_instant, instant_at, micros_between
+from tunelift.functions.times import DAY_MICROS, DAY_SECONDS, floor_instant, micros_between
 from tunelift.operators.joins import crowded_keys, lookup
 from tunelift.operators.ordered import max_before, sum_before, with_running
 from tunelift.records.events import valid_events
@@ -12,6 +12,7 @@ from tunelift.sources.tables import stream_table
 from tunelift.storage.keyed_table import KeyedTable
 from tunelift.storage.workspace import cached, output_path
 from tunelift.streaming.running import RunningJob, start_batches
+from tunelift.streaming.touched import on_days, read_touched
 
 _PUBLICATION = ["video_id", "published_at"]
 _MAXIMA = {"max_views": "view_count", "max_likes": "like_count", "last_read_at": "read_at"}
@@ -85,7 +86,7 @@ def start_first_day_metrics(
     """Keep the first 24 hours of each publication, whichever of event and readings arrives first.
 
     A stream-stream join would have to forget rows or keep both streams in its state. Both are kept
-    in tables instead, of which a batch rereads only what lies within a day of the times it mentions.
+    in tables instead, of which a batch rereads only its own videos, around the days that it mentions.
     """
     results = open_first_days(messages.sparkSession, job_dir)
     readings = KeyedTable(messages.sparkSession, f"{job_dir}/readings", ["read_at", "video_id", "reading_id"])
@@ -95,15 +96,13 @@ def start_first_day_metrics(
     def update_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrived:
             readings.upsert(arrived.where("read_at IS NOT NULL").drop("published_at"), batch_id)
-            published, read = F.unix_micros("published_at"), F.unix_micros("read_at")
-            earliest, latest = F.min(F.coalesce(published, read - DAY_MICROS)), F.max(F.coalesce(published, read))
-            first, last, last_read = map(instant_at, arrived.agg(earliest, latest, latest + DAY_MICROS).first())
             affected = arrived.select(*_PUBLICATION).dropna()
             if results.exists():
-                stored = results.read().where(F.col("published_at").between(first, last)).select(*_PUBLICATION)
-                mentioned = lookup(stored, arrived.select("video_id").distinct(), ["video_id"])
-                affected = affected.union(mentioned).distinct()
-            nearby = readings.read().where(F.col("read_at").between(first, last_read))
+                within_a_day = on_days("published_at", arrived, "read_at", before=1)
+                mentioned = read_touched(results, within_a_day, arrived, ["video_id"])
+                affected = affected.union(mentioned.select(*_PUBLICATION)).distinct()
+            in_first_days = on_days("read_at", affected, "published_at", after=1)
+            nearby = read_touched(readings, in_first_days, affected, ["video_id"])
             results.upsert(summarize_first_day(affected, nearby), batch_id)
 
     return start_batches(arrivals, update_batch, job_dir, interval)

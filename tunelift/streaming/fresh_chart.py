@@ -19,85 +19,97 @@ from tunelift.streaming.running import RunningJob, start_batches
 _DOWNLOAD_VERSION = -(2**63)
 
 
-def open_title_versions(spark: SparkSession, path: str) -> KeyedTable:
-    """The chart titles of each ``version``. Every version also has one row without a title, which announces it."""
-    return KeyedTable(spark, path, ["version", "track_title"])
+class TitleVersions:
+    """The chart titles of the download and of each delivery, kept as the deliveries' lines arrive in any order.
 
+    A delivery's titles are those placed in a market on its UTC day or the day before, in the download or
+    in any line delivered up to then. Every version also has one row without a title, which announces it.
+    """
 
-def publish_title_versions(
-    versions: KeyedTable, records: DataFrame, chart_updates: DataFrame, markets: Markets
-) -> None:
-    """Add a version for the download and for each delivery that has none yet, all in one commit.
+    def __init__(self, records: DataFrame, markets: Markets, job_dir: str):
+        spark, self._records, self._markets = records.sparkSession, records, markets
+        self.titles = KeyedTable(spark, f"{job_dir}/title-versions", ["version", "track_title"])
+        self._delivered = KeyedTable(spark, f"{job_dir}/delivered-titles", ["snapshot_date", "name", "since"])
+        if not self.titles.exists():
+            first_titles = current_titles(records, markets).union(spark.range(1).select(F.lit(None)))
+            self.titles.upsert(first_titles.select(F.lit(_DOWNLOAD_VERSION).alias("version"), "track_title"))
+
+    def announced(self) -> DataFrame:
+        """Every ``version`` so far."""
+        return self.titles.read().where("track_title IS NULL").select("version")
+
+    def add(self, lines: DataFrame, earliest: int, batch_id: int) -> None:
+        """Take in ``csv_line`` rows delivered ``since`` ``earliest`` or later, and renew the versions from then on."""
+        placed = self._named_placings(accepted_records(parse_chart_lines(lines)))
+        self._delivered.upsert(placed.distinct(), batch_id)
+
+        versions = self.announced().where(F.col("version") >= earliest).union(lines.select("since")).distinct()
+        renewed = versions.withColumn("day", utc_date(F.timestamp_micros("version")))
+        first_day, last_day = renewed.selectExpr("string(date_sub(min(day), 1))", "string(max(day))").first()
+        downloaded = self._named_placings(self._records.withColumn("since", F.lit(_DOWNLOAD_VERSION)))
+        charted_on = parse_date("snapshot_date")
+        title_days = (
+            downloaded.unionByName(self._delivered.read())
+            .where(F.col("snapshot_date").between(first_day, last_day))
+            .withColumn("day", F.explode(F.array(charted_on, F.date_add(charted_on, 1))))
+            .groupBy("day", nfc("name").alias("track_title"))
+            .agg(F.min("since").alias("since"))
+        )
+        titles = lookup(title_days, renewed, ["day"]).where("since <= version").select(*self.titles.key)
+        self.titles.upsert(titles.union(versions.select("version", F.lit(None))), batch_id)
 
-    A delivery's titles are those placed in a market on its UTC day or the day before, in the
-    download or in any line delivered up to then. Of the download, only those days are read.
-    """
-    version = F.unix_micros("delivered_at")
-    deliveries = chart_updates.select(version.alias("version"), utc_date("delivered_at").alias("day")).distinct()
-    if versions.exists():
-        deliveries = deliveries.join(versions.read().where("track_title IS NULL"), "version", "left_anti")
-
-    fields = ["name", "country", "snapshot_date"]
-    delivered = accepted_records(parse_chart_lines(chart_updates)).select(*fields, version.alias("since"))
-    downloaded = records.select(*fields, F.lit(_DOWNLOAD_VERSION))
-    first_day, last_day = deliveries.selectExpr("string(date_sub(min(day), 1))", "string(max(day))").first()
-    is_relevant = F.isnotnull("name") & F.col("snapshot_date").between(first_day, last_day)
-    known = in_markets(delivered.union(downloaded), markets).where(is_relevant)
-    charted_on = parse_date("snapshot_date")
-    title_days = (
-        known.withColumn("track_title", nfc("name"))
-        .withColumn("day", F.explode(F.array(charted_on, F.date_add(charted_on, 1))))
-        .groupBy("day", "track_title")
-        .agg(F.min("since").alias("since"))
-    )
-    titles = lookup(title_days, deliveries, ["day"]).where("since <= version").select(*versions.key)
-    added = titles.union(deliveries.select("version", F.lit(None)))
-    if not versions.exists():
-        first_titles = current_titles(records, markets).union(records.sparkSession.range(1).select(F.lit(None)))
-        added = added.union(first_titles.select(F.lit(_DOWNLOAD_VERSION), "track_title"))
-    versions.upsert(added)
+    def _named_placings(self, records: DataFrame) -> DataFrame:
+        return in_markets(records, self._markets).select(*self._delivered.key).dropna()
 
 
-def open_classified_events(spark: SparkSession, job_dir: str) -> KeyedTable:
-    """The table that ``start_classifying`` keeps."""
-    return KeyedTable(spark, f"{job_dir}/events", ["event_no", "video_id"])
+def _open_events(spark: SparkSession, job_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{job_dir}/events", ["at", "event_no", "video_id"])
+
+
+def read_classified_events(spark: SparkSession, job_dir: str) -> DataFrame:
+    """Each event so far with the ``chart_version`` that it was classified by, null for the download."""
+    delivered_at = F.timestamp_micros(F.nullif("version", F.lit(_DOWNLOAD_VERSION))).alias("chart_version")
+    return _open_events(spark, job_dir).read().select("event_no", "video_id", delivered_at, "music_category")
 
 
 def start_classifying(
-    messages: DataFrame, versions: KeyedTable, job_dir: str, interval: str | None = None
+    messages: DataFrame,
+    chart_updates: DataFrame,
+    records: DataFrame,
+    markets: Markets,
+    job_dir: str,
+    interval: str | None = None,
 ) -> RunningJob:
-    """Classify each valid event by the last version delivered up to its ``received_at``.
+    """Follow the events and the chart's deliveries, and classify each event by the last delivery up to its arrival.
 
-    The versions are read anew for every batch, so one that is published while the stream runs is
-    picked up. Only the titles of the versions that the batch can need are read.
+    Lines that land late, or in pieces, correct the events received since their delivery.
     """
-    table = open_classified_events(messages.sparkSession, job_dir)
+    table, versions = _open_events(messages.sparkSession, job_dir), TitleVersions(records, markets, job_dir)
     events = valid_events(messages).selectExpr(
-        "event_no", "video_id", "track_title", "has_track", "unix_micros(received_at) AS at"
+        "unix_micros(received_at) AS at", "event_no", "video_id", "track_title", "has_track"
     )
+    lines = chart_updates.selectExpr("unix_micros(delivered_at) AS since", "csv_line")
 
     def classify_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = versions.read()
-        announced = stored.where("track_title IS NULL").select("version")
         with cached(batch):
-            first, last = batch.agg(F.min("at"), F.max("at")).first()
-            oldest = announced.where(F.col("version") <= F.lit(first)).agg(F.max("version")).first()[0]
-            versioned = asof_join(batch, announced, [], at="at", since="version")
-        titles = stored.where(F.col("version").between(oldest, last))
-        delivered_at = F.timestamp_micros(F.nullif("version", F.lit(_DOWNLOAD_VERSION)))
-        classified = with_music_category(versioned, titles, also_on=("version",))
-        table.upsert(
-            classified.select("event_no", "video_id", delivered_at.alias("chart_version"), "music_category"), batch_id
-        )
+            earliest = batch.agg(F.min("since")).first()[0]
+            due = batch.where("since IS NULL").select(*events.columns)
+            if earliest is not None:
+                versions.add(batch.where("since IS NOT NULL").select(*lines.columns), earliest, batch_id)
+                if table.exists():
+                    due = due.union(table.read().where(F.col("at") >= earliest).select(*events.columns)).distinct()
+            versioned = asof_join(due, versions.announced(), [], at="at", since="version")
+            is_needed = F.col("version").between(*versioned.agg(F.min("version"), F.max("version")).first())
+            classified = with_music_category(versioned, versions.titles.read().where(is_needed), also_on=("version",))
+            table.upsert(classified.drop("title_normalized"), batch_id)
 
-    return start_batches(events, classify_batch, job_dir, interval)
+    return start_batches(events.unionByName(lines, allowMissingColumns=True), classify_batch, job_dir, interval)
 
 
 @report
 def stream_classify_with_fresh_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify streaming events against the newest chart delivered by then."""
-    versions = open_title_versions(spark, output_path(spark, "title-versions"))
-    publish_title_versions(versions, *read_tables(spark, data_dir, "chart_entries", "chart_updates", "markets"))
     job_dir = output_path(spark, "classifying")
-    start_classifying(stream_table(spark, data_dir, "upload_events"), versions, job_dir).wait()
-    return open_classified_events(spark, job_dir).read()
+    streams = (stream_table(spark, data_dir, name) for name in ("upload_events", "chart_updates"))
+    start_classifying(*streams, *read_tables(spark, data_dir, "chart_entries", "markets"), job_dir).wait()
+    return read_classified_events(spark, job_dir)

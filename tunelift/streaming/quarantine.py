@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelift.catalog import report
-from tunelift.records.events import decode_messages, valid_events
+from tunelift.records.events import decode_messages
 from tunelift.sources.tables import stream_table
-from tunelift.storage.workspace import output_path
-from tunelift.streaming.running import RunningJob, start_appending
+from tunelift.storage.batches import append_once
+from tunelift.storage.workspace import cached, output_path
+from tunelift.streaming.running import RunningJob, start_batches
 
 
 def invalid_messages(decoded: DataFrame) -> DataFrame:
@@ -16,8 +17,13 @@ def invalid_messages(decoded: DataFrame) -> DataFrame:
 
 def start_screening(messages: DataFrame, job_dir: str, interval: str | None = None) -> RunningJob:
     """Append every message to either ``<job_dir>/valid`` or ``<job_dir>/quarantine``."""
-    passing = start_appending(valid_events(messages), job_dir, "valid", interval)
-    return passing + start_appending(invalid_messages(decode_messages(messages)), job_dir, "quarantine", interval)
+
+    def screen(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            append_once(batch.where("reason IS NULL").drop("payload", "reason"), f"{job_dir}/valid", batch_id)
+            append_once(invalid_messages(batch), f"{job_dir}/quarantine", batch_id)
+
+    return start_batches(decode_messages(messages), screen, job_dir, interval)
 
 
 @report

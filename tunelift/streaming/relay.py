@@ -1,36 +1,42 @@
 """The relay between the event log and the topic that the scoring stream reads."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
-from tunelift.functions.json_values import json_members, json_text, object_text, with_json_object
-from tunelift.sources.tables import stream_table
+from tunelift.functions.json_values import json_text, with_json_object, without_members
+from tunelift.sources.files import FILES_BY_TIME, located_lines, number_lines
+from tunelift.sources.growing_file import follow_file
+from tunelift.sources.tables import BATCH_BYTES, stream_table
 from tunelift.sources.topics import FolderTopic, Topic
-from tunelift.storage.workspace import output_path
-from tunelift.streaming.running import RunningJob, start_appending, start_writer
+from tunelift.storage import folders
+from tunelift.storage.batches import append_once
+from tunelift.storage.versions import CommitLog
+from tunelift.storage.workspace import Steps, cached, output_path
+from tunelift.streaming.running import RunningJob, start_batches
+
+LOG_FILE_SUFFIXES = (".jsonl", ".ndjson")
 
 # Top-level keys that log shippers add to an event.
 ENVELOPE_KEYS = ("@version", "event", "file", "host", "http", "log", "path", "url", "user_agent")
 
 
 def strip_envelope(messages: DataFrame, envelope_keys: Collection[str] = ENVELOPE_KEYS) -> DataFrame:
-    """The messages that are JSON objects, without the envelope keys; all other values keep their JSON type.
+    """Add ``is_object``, and take the envelope keys out of the payloads that are JSON objects.
 
-    Each also gets its ``video_id``, its ``kept_keys`` and ``n_dropped``. A payload without an
-    envelope is forwarded as it came.
+    All else is forwarded as it was written. Each object also gets its ``video_id``, ``kept_keys`` and ``n_dropped``.
     """
-    objects = with_json_object(messages, "payload", "event").where("event IS NOT NULL")
-    listed = objects.withColumn("keys", F.array_distinct(F.json_object_keys("payload")))
+    parsed = with_json_object(messages, "payload", "event").withColumn("is_object", F.isnotnull("event"))
+    listed = parsed.withColumn("keys", F.when(F.col("is_object"), F.array_distinct(F.json_object_keys("payload"))))
     kept_keys = F.array_except("keys", F.lit(list(envelope_keys)))
     n_dropped = F.size("keys") - F.size(kept_keys)
-    kept = F.map_filter(json_members("event"), lambda key, _: ~key.isin(*envelope_keys))
     stripped = listed.withColumns(
         {
-            "payload": F.when(n_dropped > 0, object_text(kept, "payload")).otherwise(F.col("payload")),
-            "video_id": json_text("event", "video_id"),
+            "payload": F.when(n_dropped > 0, without_members("payload", envelope_keys)).otherwise(F.col("payload")),
+            "video_id": json_text("event", "video_id", "payload"),
             "kept_keys": F.array_join(F.sort_array(kept_keys), ","),
             "n_dropped": n_dropped,
         }
@@ -45,14 +51,49 @@ def start_relay(
 
     With ``echo`` the first events of each batch are printed too.
     """
-    stripped = strip_envelope(messages)
-    rejected = with_json_object(messages, "payload", "event").where("event IS NULL").drop("event")
-    job = start_writer(topic.writer(stripped), f"{job_dir}/checkpoint-topic", interval)
-    job += start_appending(rejected, job_dir, "rejected", interval)
-    if echo:
-        printer = stripped.select("payload").writeStream.foreachBatch(lambda batch, _: batch.show(truncate=False))
-        job += start_writer(printer, f"{job_dir}/checkpoint-echo", interval)
-    return job
+    return start_batches(messages, partial(_forward, topic, job_dir, echo), job_dir, interval)
+
+
+def start_log_relay(
+    spark: SparkSession, path: str, topic: Topic, job_dir: str, interval: str | None = None, echo: bool = False
+) -> RunningJob:
+    """Like ``start_relay``, for bare event lines, which get numbers that rise in the order of the log.
+
+    The log is one growing ``.jsonl`` or ``.ndjson`` file, whose lines are numbered by their first byte, or
+    a folder of finished files. There, each batch counts on from the one before, by file and position.
+    """
+    as_message = ["string(NULL) AS message_key", "received_at", "line AS payload"]
+    if path.endswith(LOG_FILE_SUFFIXES):
+        lines = follow_file(spark, path).withColumn("received_at", F.current_timestamp())
+        return start_relay(lines.selectExpr("position AS event_no", *as_message), topic, job_dir, interval, echo)
+
+    counts = CommitLog(spark, f"{job_dir}/line-counts")
+
+    def number_and_forward(batch: DataFrame, batch_id: int) -> None:
+        n_before = counts.read(batch_id)["n_lines"] if batch_id else 0
+        with Steps() as steps:
+            lines = number_lines(batch, FILES_BY_TIME, steps.write).withColumnRenamed(FILES_BY_TIME[0], "received_at")
+            messages = lines.selectExpr(f"line_no + {n_before} AS event_no", *as_message)
+            n_lines = _forward(topic, job_dir, echo, messages, batch_id)
+        if counts.last_number() == batch_id:
+            counts.write(batch_id + 1, {"n_lines": n_before + n_lines})
+
+    folders.make_folder(spark, path)
+    texts = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(path)
+    return start_batches(located_lines(texts), number_and_forward, job_dir, interval)
+
+
+def _forward(topic: Topic, job_dir: str, echo: bool, messages: DataFrame, batch_id: int) -> int:
+    """Read and parse a batch once for all outputs. Returns its number of messages."""
+    with cached(strip_envelope(messages)) as stripped:
+        objects = stripped.where("is_object").drop("is_object")
+        topic.send(objects, batch_id)
+        n_messages, n_objects = stripped.selectExpr("count(*)", "count_if(is_object)").first()
+        if n_objects < n_messages:
+            append_once(stripped.where("NOT is_object").select(*messages.columns), f"{job_dir}/rejected", batch_id)
+        if echo:
+            objects.select("payload").show(truncate=False)
+    return n_messages
 
 
 def read_relayed(spark: SparkSession, topic: FolderTopic) -> DataFrame:

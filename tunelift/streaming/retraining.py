@@ -3,12 +3,12 @@
 from functools import partial
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
 from tunelift.functions.numbers import known
-from tunelift.functions.times import parse_instant
+from tunelift.functions.times import HOUR_MICROS, instant_at, parse_instant
 from tunelift.jobs.chart_snapshot import publish_snapshot
 from tunelift.jobs.training_table import merge_measured_uploads, open_training_table, start_training_table
 from tunelift.models.boosting import TreeSettings
@@ -16,52 +16,79 @@ from tunelift.models.metric_models import MetricModels, ModelStore, predicted_lo
 from tunelift.models.training import saved_models
 from tunelift.operators.joins import lookup
 from tunelift.operators.ranking import last_per_key
-from tunelift.records.history import split_newest, usable_rows
-from tunelift.records.readings import READING_COUNTS, measured_after
+from tunelift.records.history import usable_rows
+from tunelift.records.readings import READING_COUNTS, is_settled
 from tunelift.session import run_together
-from tunelift.sources.replay import Replay
-from tunelift.sources.tables import read_table, read_tables
+from tunelift.sources.tables import TableFiles, read_table, read_tables, stream_table
 from tunelift.storage.index import Index, open_index
-from tunelift.storage.keyed_table import KeyedTable
-from tunelift.storage.workspace import cached, scratch_path
+from tunelift.storage.keyed_table import DELETED, KeyedTable
+from tunelift.storage.workspace import Steps, output_path
 from tunelift.streaming.running import RunningJob, start_batches
 from tunelift.streaming.scoring import start_scoring
 
 VALIDATION_HOURS = 7 * 24
 
+_LATEST = ["read_at", "reading_id"]
 _TRIAL = """
     trial_no bigint, candidate string, n_validation bigint, is_chosen boolean, model_version int,
     rmse_views double, rmse_likes double, rmse_comments double
 """
 
 
-def _errors(models: MetricModels, validation: DataFrame) -> list[float | None]:
-    misses = (predicted_log(metric) - F.log1p(known(count)) for metric, count in READING_COUNTS.items())
-    return list(models.with_forecast(validation).agg(*(F.sqrt(F.avg(miss * miss)) for miss in misses)).first())
+class Trials:
+    """Contests between models, and their record. A result is recorded first and carried out afterwards."""
+
+    def __init__(self, store: ModelStore, job_dir: str):
+        self._store, self._challengers = store, ModelStore(store.spark, f"{job_dir}/challengers")
+        self.record = open_trials(store.spark, job_dir)
+        if not self.record.exists():
+            self.record.upsert(self._as_rows([], None).limit(0))
+
+    def last_winner(self) -> Row | None:
+        """The chosen candidate of the latest trial, with ``learned_until`` in epoch microseconds."""
+        chosen = self.record.read().where("is_chosen").withColumn("learned_until", F.unix_micros("learned_until"))
+        return chosen.orderBy(F.desc("trial_no")).first()
+
+    def hold(
+        self, trial_no: int, challenger: MetricModels | None, validation: DataFrame, learned_until: int | None = None
+    ) -> None:
+        """Record which errs least: the serving models, their predecessors or the challenger. Ties change nothing."""
+        serving = self._store.version()
+        versions = {"serving": serving} | ({"previous": serving - 1} if serving > 1 else {})
+        candidates = {name: self._store.load(version) for name, version in versions.items()}
+        candidates |= {"challenger": challenger} if challenger else {}
+        errors = {name: _errors(models, validation) for name, models in candidates.items()}
+        best = min(errors, key=lambda name: fmean(error for error in errors[name] if error is not None))
+        if best != "serving":
+            versions[best] = serving + 1
+        if best == "challenger":
+            self._challengers.save(challenger)
+        n_validation = validation.count()
+        rows = [(trial_no, name, n_validation, name == best, versions.get(name), *errors[name]) for name in candidates]
+        self.record.upsert(self._as_rows(rows, learned_until))
+
+    def carry_out(self) -> None:
+        """Promote or roll back as the latest trial says, unless that has been done."""
+        winner = self.last_winner()
+        if winner is None or winner["model_version"] <= self._store.version():
+            return
+        if winner["candidate"] == "challenger":
+            self._store.save(self._challengers.load())
+        else:
+            self._store.restore(winner["model_version"] - 2)
 
+    def _as_rows(self, rows: list[tuple], learned_until: int | None) -> DataFrame:
+        table = self._store.spark.createDataFrame(rows, _TRIAL).coalesce(1)
+        return table.withColumn("learned_until", instant_at(learned_until))
 
-def hold_trial(store: ModelStore, challenger: MetricModels, validation: DataFrame, trial_no: int) -> DataFrame:
-    """Make current whichever of the serving models, their predecessors and the challenger errs least.
 
-    So a worse challenger is discarded, and models that disappoint after promotion are rolled back.
-    Returns one row per candidate with its errors and, if it is stored, its version.
-    """
-    serving = store.version()
-    versions = {"serving": serving} | ({"previous": serving - 1} if serving > 1 else {})
-    candidates = {name: store.load(version) for name, version in versions.items()} | {"challenger": challenger}
-    errors = {name: _errors(models, validation) for name, models in candidates.items()}
-    best = min(errors, key=lambda name: fmean(error for error in errors[name] if error is not None))
-    if best == "challenger":
-        versions[best] = store.save(challenger)
-    elif best == "previous":
-        versions[best] = store.restore(serving - 1)
-    n_validation = validation.count()
-    rows = [(trial_no, name, n_validation, name == best, versions.get(name), *errors[name]) for name in candidates]
-    return store.spark.createDataFrame(rows, _TRIAL)
+def _errors(models: MetricModels, validation: DataFrame) -> list[float | None]:
+    misses = (predicted_log(metric) - F.log1p(known(count)) for metric, count in READING_COUNTS.items())
+    return list(models.with_forecast(validation).agg(*(F.sqrt(F.avg(miss * miss)) for miss in misses)).first())
 
 
 def open_trials(spark: SparkSession, job_dir: str) -> KeyedTable:
-    """The record of every trial that ``start_retraining`` has held."""
+    """One row per trial and candidate, with its errors and, if it is stored, its version."""
     return KeyedTable(spark, f"{job_dir}/trials", ["trial_no", "candidate"])
 
 
@@ -74,63 +101,85 @@ def start_retraining(
     interval: str | None = None,
     settings: TreeSettings = TreeSettings(),
 ) -> RunningJob:
-    """With each batch of readings, add the settled uploads of the index to the training table and hold a trial.
+    """With each batch of readings, add the uploads that they settle to the training table and hold a trial.
 
-    The last week of settled uploads is kept out of training and judges the candidates. A scoring
-    stream that reads ``store`` uses the winner from its next batch on.
+    The last week of settled uploads is kept out of training and judges the candidates. Models that have
+    just been promoted are on probation: the next trial has no challenger, and confirms them or rolls
+    them back. A scoring stream that reads ``store`` uses the winner from its next batch on.
     """
-    spark = video_stats.sparkSession
-    totals = KeyedTable(spark, f"{job_dir}/totals", ["video_id"], newest_by=["read_at", "reading_id"])
-    trials = open_trials(spark, job_dir)
-    if not trials.exists():
-        trials.upsert(spark.createDataFrame([], _TRIAL).limit(0))
+    spark, trials = video_stats.sparkSession, Trials(store, job_dir)
+    settled = KeyedTable(spark, f"{job_dir}/settled", ["published_at", "video_id"], newest_by=_LATEST)
+    unindexed = KeyedTable(spark, f"{job_dir}/unindexed", ["video_id"])
 
     def retrain(batch: DataFrame, batch_id: int) -> None:
-        totals.upsert(last_per_key(batch, totals.key, totals.newest_by), batch_id)
-        if not index.exists():
-            return
-        indexed = index.read().withColumnRenamed("published_at", "published_text")
-        videos = indexed.withColumns(
-            {"published_at": parse_instant("published_text"), "music_category": F.col("music_track")}
-        )
-        with cached(measured_after(videos, totals.read())) as settled:
-            if settled.isEmpty():
-                return
-            learnable, validation = split_newest(settled, VALIDATION_HOURS)
-            merge_measured_uploads(training_table, learnable)
-            training = usable_rows(training_table.read()).join(validation, "video_id", "left_anti")
-            trials.upsert(hold_trial(store, MetricModels.fit(training, settings), validation, batch_id + 1), batch_id)
-
-    return start_batches(video_stats.where("view_count >= 0"), retrain, job_dir, interval)
+        winner = trials.last_winner()
+        with Steps() as steps:
+            # Readings that come before their video is indexed wait for it.
+            waiting = unindexed.read() if unindexed.exists() else batch.limit(0)
+            totals = steps.write(last_per_key(batch.unionByName(waiting), ["video_id"], _LATEST))
+            videos = totals.limit(0)
+            if index.exists():
+                videos = steps.write(_indexed_videos(index, totals))
+                changed = videos.join(totals, "video_id").where(is_settled())
+                if not (winner and winner["trial_no"] > batch_id) and not changed.isEmpty():
+                    settled.upsert(changed, batch_id)
+                    learn_and_judge(changed, winner, batch_id + 1)
+            trials.carry_out()
+            found = waiting.join(videos, "video_id", "left_semi").withColumn(DELETED, F.lit(True))
+            missing = totals.join(videos, "video_id", "left_anti").subtract(waiting).withColumn(DELETED, F.lit(False))
+            unindexed.upsert(missing.unionByName(found), batch_id)
+
+    def learn_and_judge(changed: DataFrame, winner: Row | None, trial_no: int) -> None:
+        published = F.col("published_at")
+        cutoff = changed.agg(F.max(F.unix_micros(published))).first()[0] - VALIDATION_HOURS * HOUR_MICROS
+        earlier_cutoff = winner["learned_until"] if winner else cutoff
+        cutoff = max(cutoff, earlier_cutoff)
+        recent = settled.read().where(published > instant_at(earlier_cutoff))
+        renewed = settled.read(lambda rows: rows.join(changed, settled.key, "left_semi"))
+        learnable = recent.unionByName(renewed).where(published <= instant_at(cutoff))
+        merge_measured_uploads(training_table, last_per_key(learnable, ["video_id"], _LATEST))
+
+        validation = recent.where(published > instant_at(cutoff))
+        training = usable_rows(training_table.read()).join(validation, "video_id", "left_anti")
+        on_probation = winner and winner["candidate"] == "challenger"
+        trials.hold(trial_no, None if on_probation else MetricModels.fit(training, settings), validation, cutoff)
+
+    readings = video_stats.where("view_count >= 0").select("video_id", *_LATEST, *READING_COUNTS.values())
+    return start_batches(readings, retrain, job_dir, interval)
+
+
+def _indexed_videos(index: Index, wanted: DataFrame) -> DataFrame:
+    """The wanted videos' rows of the index as classified uploads, without their predictions."""
+    rows = index.read(lambda rows: rows.join(wanted, "video_id", "left_semi"))
+    described = rows.drop(*(name for name in rows.columns if name.startswith("predicted_")))
+    return described.withColumnRenamed("published_at", "published_text").withColumns(
+        {"published_at": parse_instant("published_text"), "music_category": F.col("music_track")}
+    )
 
 
 @report
 def retrain_and_swap_models(
-    spark: SparkSession, data_dir: str, periods: int = 2, settings: TreeSettings = TreeSettings()
+    spark: SparkSession, data_dir: str, n_batches: int = 2, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
-    """Replay the event log through a running scoring stream, retraining between its periods on the counts read by then.
+    """Retrain beside a running scoring stream as counts arrive, and promote or roll back the models that it uses.
 
     Returns the candidates of each trial, with the number of indexed videos that each one's version scored.
     """
-    events = Replay(read_table(spark, data_dir, "upload_events"), "received_at")
-    counts = Replay(read_table(spark, data_dir, "video_stats"), "read_at")
-    job_dir = scratch_path(spark, "retraining")
+    job_dir = output_path(spark, "retraining")
     snapshot_dir, index = f"{job_dir}/snapshot", open_index(spark, f"{job_dir}/index")
     store, training_table = ModelStore(spark, f"{job_dir}/models"), open_training_table(spark, f"{job_dir}/training")
     run_together(
         spark,
         partial(publish_snapshot, *read_tables(spark, data_dir, "chart_entries", "markets"), snapshot_dir),
         partial(start_training_table, training_table, read_table(spark, data_dir, "video_history")),
-        lambda: store.save(saved_models(spark, data_dir)),
+        lambda: store.version() or store.save(saved_models(spark, data_dir)),
     )
 
-    with start_scoring(events.stream(), snapshot_dir, store, index, f"{job_dir}/scoring", "1 second") as scoring:
-        for moment in events.cut_points(periods):
-            events.deliver(until=moment)
-            counts.deliver(until=moment)
-            scoring.catch_up()
-            start_retraining(counts.stream(), index, training_table, store, job_dir, settings=settings).wait()
-        events.deliver()
+    events = stream_table(spark, data_dir, "upload_events")
+    counts = TableFiles(spark, data_dir, "video_stats", n_batches, f"{job_dir}/counts").stream()
+    with start_scoring(events, snapshot_dir, store, index, f"{job_dir}/scoring", "1 second") as scoring:
+        scoring.catch_up()
+        start_retraining(counts, index, training_table, store, job_dir, settings=settings).wait()
         scoring.catch_up()
 
     scored = index.read().groupBy("model_version").agg(F.count("*").alias("n_scored"))

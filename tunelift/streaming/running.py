@@ -2,20 +2,34 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tunelift.session import session_settings
+
 DEFAULT_INTERVAL = "30 seconds"
 
+# The streams accept rows however late they are, so their state has to live on disk.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class RunningJob:
-    """Streaming queries that live and fail together. As a context manager it stops them on the way out."""
+    """Streaming queries that live and fail together. As a context manager it stops them on the way out.
+
+    A query comes after those that feed it. ``timers`` are queries that follow the clock and not an input.
+    """
 
-    def __init__(self, *queries: StreamingQuery):
+    def __init__(self, *queries: StreamingQuery, timers: tuple[StreamingQuery, ...] = ()):
         self.queries = queries
+        self.timers = timers
 
     def __add__(self, other: "RunningJob") -> "RunningJob":
-        return RunningJob(*self.queries, *other.queries)
+        return RunningJob(*self.queries, *other.queries, timers=self.timers + other.timers)
 
     def __enter__(self) -> "RunningJob":
         return self
@@ -26,7 +40,7 @@ class RunningJob:
     def wait(self) -> None:
         """Block until all queries end. If one fails, the others are stopped and its error is raised."""
         with self:
-            running = self.queries
+            running = self.queries + self.timers
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
 
@@ -37,25 +51,39 @@ class RunningJob:
 
     def stop(self) -> None:
         """Stop all queries; their checkpoints stay."""
-        for query in self.queries:
+        for query in self.timers + self.queries:
             query.stop()
 
 
-def start_writer(writer: DataStreamWriter, checkpoint_dir: str, interval: str | None) -> RunningJob:
-    """Start one query: every ``interval``, or without one until the input is used up."""
-    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    return RunningJob(writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start())
+def start_chain(interval: str | None, *starts: Callable[[], RunningJob]) -> RunningJob:
+    """Start jobs of which each feeds the next. Without an ``interval``, each ends before the next starts."""
+    chain = RunningJob()
+    try:
+        for start in starts:
+            chain += start()
+            if interval is None:
+                chain.wait()
+    except BaseException:
+        chain.stop()
+        raise
+    return chain
+
+
+def start_timer(spark: SparkSession, action: Callable[[], None], checkpoint_dir: str, interval: str) -> RunningJob:
+    """Call ``action`` every ``interval``, whether or not any input arrives."""
+    ticks = spark.readStream.format("rate").load().writeStream.foreachBatch(lambda *_: action())
+    return RunningJob(timers=_start(spark, ticks, checkpoint_dir, interval).queries)
 
 
 def start_appending(stream: DataFrame, job_dir: str, table: str, interval: str | None) -> RunningJob:
     """Append a stream, exactly once, to the Parquet table ``<job_dir>/<table>``."""
     writer = stream.writeStream.format("parquet").option("path", f"{job_dir}/{table}")
-    return start_writer(writer, f"{job_dir}/checkpoint-{table}", interval)
+    return _start(stream.sparkSession, writer, f"{job_dir}/checkpoint-{table}", interval)
 
 
 def start_batches(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, int], object],
     job_dir: str,
     interval: str | None,
     checkpoint: str = "checkpoint",
@@ -69,4 +97,11 @@ def start_batches(
     writer = stream.writeStream.outputMode("update").foreachBatch(
         lambda batch, number: handle(empty.union(batch), number)
     )
-    return start_writer(writer, f"{job_dir}/{checkpoint}", interval)
+    return _start(stream.sparkSession, writer, f"{job_dir}/{checkpoint}", interval)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, interval: str | None) -> RunningJob:
+    """Start one query: every ``interval``, or without one until the input is used up."""
+    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+    with session_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}):
+        return RunningJob(writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start())

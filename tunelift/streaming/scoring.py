@@ -23,7 +23,7 @@ BOOKKEEPING = ("channel_id", "channel_name", "event_no", "model_version")
 
 
 def open_scoring_quarantine(spark: SparkSession, job_dir: str) -> KeyedTable:
-    """The messages that the scoring stream set aside. Kafka's offsets repeat across partitions, hence the wide key."""
+    """The messages that the scoring stream set aside. Numbers from Kafka may repeat, hence the wide key."""
     return KeyedTable(spark, f"{job_dir}/quarantine", ["event_no", "received_at", "payload"])
 
 
@@ -43,9 +43,10 @@ def start_scoring(
         version = models.version()
         titles = distinct_titles(read_snapshot(spark, snapshot_dir))
         with cached(batch):
-            quarantine.upsert(invalid_messages(batch), batch_id)
             scored = score_uploads(latest_events(batch.where("reason IS NULL")), titles, models.load(version))
             index.upsert(scored.withColumn("model_version", F.lit(version)), batch_id)
+            if not quarantine.exists() or not invalid_messages(batch).isEmpty():
+                quarantine.upsert(invalid_messages(batch), batch_id)
 
     # Each batch is cached, so it carries only what is used: the payload is needed for the quarantine alone.
     decoded = decode_messages(messages).drop("message_key", "music_status", "track_album", "track_release_date")

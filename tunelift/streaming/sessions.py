@@ -2,7 +2,8 @@
 
 Spark's ``session_window`` either drops late rows or emits every session again with each batch.
 Here the sessions are stored, one row per session and run, and each batch is merged into those it
-can touch. A late poll can then extend a session or join two, however old they are.
+can touch. A late poll can then extend a session or join two, however old they are. The ids of the
+polls are stored by time, so a batch finds its repeats among those of its own days.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,8 +17,8 @@ from tunelift.records.responses import succeeded
 from tunelift.sources.tables import stream_table
 from tunelift.storage.keyed_table import DELETED, KeyedTable
 from tunelift.storage.workspace import cached, output_path
-from tunelift.streaming.dedup import first_arrivals
 from tunelift.streaming.running import RunningJob, start_batches
+from tunelift.streaming.touched import on_days, read_touched
 
 GAP_SECONDS = 300
 
@@ -57,26 +58,48 @@ def merge_stretches(stretches: DataFrame) -> DataFrame:
 def start_sessions(search_responses: DataFrame, job_dir: str, interval: str | None = None) -> RunningJob:
     """Keep the sessions of each channel: its polls, of any run, with no gap of more than five minutes."""
     table = _open_session_runs(search_responses.sparkSession, job_dir)
+    seen = KeyedTable(search_responses.sparkSession, f"{job_dir}/polls", ["polled_at", "poll_id"])
     polls = search_responses.select("poll_id", "channel_id", "run_id", "polled_at", succeeded().alias("succeeded"))
 
-    def merge_batch(new_polls: DataFrame, batch_id: int) -> None:
-        slot = floor_instant("polled_at", GAP_SECONDS).alias("slot")
-        stretches = new_polls.groupBy("channel_id", "run_id", slot).agg(
-            F.min("polled_at").alias("session_start"),
-            F.max("polled_at").alias("session_end"),
-            F.count("*").alias("n_polls"),
-            F.count_if(~F.col("succeeded")).alias("n_failed"),
-        )
-        with cached(stretches.drop("slot")) as fresh:
-            reach = fresh.agg(F.min(F.unix_micros("session_start")) - GAP_SECONDS * SECOND_MICROS).first()[0]
-            stored = table.read() if table.exists() else fresh.limit(0)
-            recent = stored.where(F.col("session_end") >= instant_at(reach))
-            touched = lookup(recent, fresh.select("channel_id").distinct(), ["channel_id"])
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        new_polls = batch.distinct()
+        if seen.exists():
+            repeats = read_touched(seen, on_days("polled_at", batch, "polled_at"), batch, ["poll_id"])
+            new_polls = new_polls.join(repeats, "poll_id", "left_anti")
+        with cached(new_polls), cached(_stretches(new_polls)) as fresh:
+            touched = _sessions_near(table, fresh) if table.exists() else fresh.limit(0)
             merged = merge_stretches(fresh.unionByName(touched)).withColumn(DELETED, F.lit(False))
             replaced = touched.withColumn(DELETED, F.lit(True))
+            # The sessions go first: a batch that comes again finds them done, or else its polls still new.
             table.upsert(first_per_key(merged.unionByName(replaced), table.key, [DELETED]), batch_id)
+            seen.upsert(new_polls.select(*seen.key), batch_id)
 
-    return start_batches(first_arrivals(polls, ["poll_id"]), merge_batch, job_dir, interval)
+    return start_batches(polls, merge_batch, job_dir, interval)
+
+
+def _stretches(polls: DataFrame) -> DataFrame:
+    """Each run's polls, summed up per five minutes."""
+    stretches = polls.groupBy("channel_id", "run_id", floor_instant("polled_at", GAP_SECONDS).alias("slot")).agg(
+        F.min("polled_at").alias("session_start"),
+        F.max("polled_at").alias("session_end"),
+        F.count("*").alias("n_polls"),
+        F.count_if(~F.col("succeeded")).alias("n_failed"),
+    )
+    return stretches.drop("slot")
+
+
+def _sessions_near(table: KeyedTable, stretches: DataFrame) -> DataFrame:
+    """The stored sessions that come within five minutes of the span of their own channel's new stretches."""
+    gap = GAP_SECONDS * SECOND_MICROS
+    spans = stretches.groupBy("channel_id").agg(
+        (F.min(F.unix_micros("session_start")) - gap).alias("since"),
+        (F.max(F.unix_micros("session_end")) + gap).alias("until"),
+    )
+    may_reach = F.col("session_end") >= instant_at(spans.agg(F.min("since")).first()[0])
+    ending_since = table.read(
+        lambda rows: lookup(rows.where(may_reach), spans, ["channel_id"]).where("unix_micros(session_end) >= since")
+    )
+    return ending_since.where("unix_micros(session_start) <= until").drop("since", "until")
 
 
 def read_sessions(spark: SparkSession, job_dir: str) -> DataFrame:

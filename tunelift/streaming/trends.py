@@ -1,53 +1,64 @@
 """Live trends of channels, tracks and artists.
 
-A stream cannot count distinct values directly. Each event is therefore restated as the facts it
-proves ("this video belongs to that day"), only the first arrival of a fact is let through, and
-those are counted.
+Counting distinct videos without ever dropping a late event takes a memory of all of them. That is kept
+in tables sorted by time, a row per video, of which a batch reads only the days that it mentions.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
-from tunelift.functions.times import utc_date
+from tunelift.functions.times import DAY_SECONDS, HOUR_SECONDS, floor_instant, utc_date
+from tunelift.operators.joins import lookup
 from tunelift.operators.ranking import last_per_key, top_per_key
 from tunelift.records.events import TRACK, valid_events, with_tracks
 from tunelift.sources.tables import stream_table
 from tunelift.storage.keyed_table import KeyedTable
 from tunelift.storage.versions import publish_table, read_published_table
 from tunelift.storage.workspace import cached, output_path
-from tunelift.streaming.dedup import first_arrivals
 from tunelift.streaming.running import RunningJob, start_batches
+from tunelift.streaming.touched import on_days, read_touched
 
+_DAILY_COUNTS = ("n_videos", "n_with_track")
+_DAILY_PEAKS = {"max_subscribers": "total_subscribers", "last_published_at": "published_at"}
+_SLOT_HOURS = 6
 
-def open_channel_days(spark: SparkSession, job_dir: str) -> KeyedTable:
-    """The table that ``start_channel_trend`` keeps."""
-    return KeyedTable(spark, f"{job_dir}/days", ["channel_id", "day"])
+
+def _open_channel_days(spark: SparkSession, job_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{job_dir}/days", ["midnight", "channel_id"])
+
+
+def read_channel_days(spark: SparkSession, job_dir: str) -> DataFrame:
+    """The rows that ``start_channel_trend`` keeps."""
+    days = _open_channel_days(spark, job_dir).read()
+    return days.select("channel_id", utc_date("midnight").alias("day"), *_DAILY_COUNTS, *_DAILY_PEAKS)
 
 
 def start_channel_trend(messages: DataFrame, job_dir: str, interval: str | None = None) -> RunningJob:
     """Keep per channel and UTC day of publication its videos, those with a track, and its most subscribers."""
-    events = valid_events(messages).where("channel_id IS NOT NULL").withColumn("day", utc_date("published_at"))
-    facts = events.selectExpr(
-        "channel_id",
-        "day",
-        """stack(3,
-            'video', video_id, NULL, NULL,
-            IF(has_track, 'track', NULL), video_id, NULL, NULL,
-            'peak', NULL, total_subscribers, published_at
-        ) AS (kind, video_id, subscribers, published_at)""",
-    ).where("kind IS NOT NULL")
-    days = (
-        first_arrivals(facts, facts.columns)
-        .groupBy("channel_id", "day")
-        .agg(
-            F.expr("count_if(kind = 'video') AS n_videos"),
-            F.expr("count_if(kind = 'track') AS n_with_track"),
-            F.max("subscribers").alias("max_subscribers"),
-            F.max("published_at").alias("last_published_at"),
-        )
-    )
-    return start_batches(days, open_channel_days(messages.sparkSession, job_dir).upsert, job_dir, interval)
+    days = _open_channel_days(messages.sparkSession, job_dir)
+    videos = KeyedTable(messages.sparkSession, f"{job_dir}/videos", [*days.key, "video_id"], newest_by=["has_track"])
+    peaks = [F.max(name).alias(name) for name in _DAILY_PEAKS]
+    sums = [F.sum(name).alias(name) for name in _DAILY_COUNTS]
+    as_counts = dict(zip(_DAILY_COUNTS, (F.lit(1), F.col("has_track").cast("int"))))
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.groupBy(*videos.key).agg(F.max("has_track").alias("has_track"), *peaks)) as arrived:
+            terms = arrived.withColumns(as_counts)
+            if videos.exists():
+                within = on_days("midnight", arrived, "midnight")
+                counted = read_touched(videos, within, arrived, videos.key).withColumnRenamed("has_track", "had_track")
+                gains = F.expr("int(had_track IS NULL)"), F.expr("int(has_track AND had_track IS NOT TRUE)")
+                terms = arrived.join(counted, videos.key, "left").withColumns(dict(zip(_DAILY_COUNTS, gains)))
+                terms = terms.unionByName(read_touched(days, within, arrived, days.key), allowMissingColumns=True)
+            # The totals go first: a batch that comes again finds them done, or else its videos still new.
+            days.upsert(terms.groupBy(*days.key).agg(*sums, *peaks), batch_id)
+            videos.upsert(arrived.drop(*_DAILY_PEAKS), batch_id)
+
+    events = valid_events(messages).where("channel_id IS NOT NULL")
+    dated = events.withColumn("midnight", floor_instant("published_at", DAY_SECONDS))
+    facts = dated.selectExpr(*videos.key, "has_track", *(f"{raw} AS {name}" for name, raw in _DAILY_PEAKS.items()))
+    return start_batches(facts, count_batch, job_dir, interval)
 
 
 @report
@@ -55,7 +66,7 @@ def stream_channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor channels live: uploads, use of music and subscribers per day."""
     job_dir = output_path(spark, "channel-trend")
     start_channel_trend(stream_table(spark, data_dir, "upload_events"), job_dir).wait()
-    return open_channel_days(spark, job_dir).read()
+    return read_channel_days(spark, job_dir)
 
 
 def open_trending_tracks(spark: SparkSession, job_dir: str) -> KeyedTable:
@@ -69,31 +80,36 @@ def start_trending_tracks(messages: DataFrame, job_dir: str, interval: str | Non
     Counts only grow, so a window's new leaders are among its old ones and the tracks that just changed.
     """
     table = open_trending_tracks(messages.sparkSession, job_dir)
-    windowed = with_tracks(valid_events(messages)).withColumn("window", F.window("published_at", "24 hours", "6 hours"))
-    facts = windowed.selectExpr(
-        "window.start AS window_start", *TRACK, "stack(2, 'video', video_id, 'channel', channel_id) AS (kind, id)"
-    ).where("id IS NOT NULL")
-    counts = (
-        first_arrivals(facts, facts.columns)
-        .groupBy("window_start", *TRACK)
-        .agg(F.expr("count_if(kind = 'video') AS n_videos"), F.expr("count_if(kind = 'channel') AS n_channels"))
-    )
+    uses = KeyedTable(messages.sparkSession, f"{job_dir}/uses", ["slot", *TRACK, "video_id", "channel_id"])
+    counted = ["window_start", *TRACK]
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("window_start", F.window("slot", "24 hours", f"{_SLOT_HOURS} hours")["start"])
+
+    def recount(arrived: DataFrame) -> DataFrame:
+        nearby = read_touched(uses, on_days("slot", arrived, "slot", before=1, after=1), arrived, TRACK)
+        touched = lookup(in_windows(nearby), in_windows(arrived).select(*counted).distinct(), counted, "left_semi")
+        return touched.groupBy(*counted).agg(
+            F.count_distinct("video_id").alias("n_videos"), F.count_distinct("channel_id").alias("n_channels")
+        )
 
     def leaders(tracks: DataFrame) -> DataFrame:
         ranked = top_per_key(tracks, ["window_start"], [F.desc("n_videos"), *TRACK], n)
         return ranked.select("window_start", "position", *TRACK, "n_videos", "n_channels")
 
-    def update_leaders(changed: DataFrame, batch_id: int) -> None:
-        with cached(leaders(changed)) as contenders:
+    def update_leaders(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct()) as arrived:
+            uses.upsert(arrived, batch_id)
+            contenders = leaders(recount(arrived))
             if table.exists():
-                holders = table.read().join(contenders, "window_start", "left_semi")
-                latest = last_per_key(
-                    contenders.unionByName(holders), ["window_start", *TRACK], ["n_videos", "n_channels"]
-                )
-                contenders = leaders(latest)
+                within = on_days("window_start", arrived, "slot", before=1)
+                holders = read_touched(table, within, in_windows(arrived), ["window_start"])
+                contenders = leaders(last_per_key(contenders.unionByName(holders), counted, ["n_videos", "n_channels"]))
             table.upsert(contenders, batch_id)
 
-    return start_batches(counts, update_leaders, job_dir, interval)
+    slot = floor_instant("published_at", _SLOT_HOURS * HOUR_SECONDS)
+    facts = with_tracks(valid_events(messages)).withColumn("slot", slot).select(*uses.key)
+    return start_batches(facts, update_leaders, job_dir, interval)
 
 
 @report

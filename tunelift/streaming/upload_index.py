@@ -7,10 +7,9 @@ from tunelift.catalog import report
 from tunelift.records.charts import current_titles
 from tunelift.records.events import valid_events
 from tunelift.records.music import with_music_category
-from tunelift.sources.replay import Replay
-from tunelift.sources.tables import read_tables
+from tunelift.sources.tables import TableFiles, read_tables
 from tunelift.storage.keyed_table import KeyedTable
-from tunelift.storage.workspace import materialized, scratch_path
+from tunelift.storage.workspace import materialized, output_path
 from tunelift.streaming.running import RunningJob, start_batches
 
 
@@ -46,16 +45,10 @@ def start_upload_index(messages: DataFrame, titles: DataFrame, job_dir: str, int
 
 @report
 def resume_index_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the index from the event log in three deliveries, with a stop and a restart before the last."""
-    messages, records, markets = read_tables(spark, data_dir, "upload_events", "chart_entries", "markets")
-    titles = materialized(current_titles(records, markets))
-    replay = Replay(messages, "received_at")
-    first, second = replay.cut_points(3)
-    job_dir = scratch_path(spark, "upload-index")
-    with start_upload_index(replay.stream(), titles, job_dir, interval="0 seconds") as job:
-        for moment in (first, second):
-            replay.deliver(until=moment)
-            job.catch_up()
-    replay.deliver()
-    start_upload_index(replay.stream(), titles, job_dir).wait()
+    """Build the index from the event log in several batches, with a stop and a restart after its first file."""
+    titles = materialized(current_titles(*read_tables(spark, data_dir, "chart_entries", "markets")))
+    job_dir = output_path(spark, "upload-index")
+    log = TableFiles(spark, data_dir, "upload_events", 3, f"{job_dir}/log")
+    for messages in (log.stream(only=log.names[:1]), log.stream()):
+        start_upload_index(messages, titles, job_dir).wait()
     return open_upload_index(spark, job_dir).read()

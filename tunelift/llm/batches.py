@@ -61,15 +61,14 @@ def with_computed(rows: DataFrame, compute: Callable[..., Sequence], returns: st
     fields = list(to_arrow_schema(declared))
     shared = rows.sparkSession.sparkContext.broadcast(compute)
 
-    def run(*columns: pa.Array) -> pa.Array:
-        results = [pa.array([], pa.struct(fields))]
-        for piece in pieces(columns[0]):
-            computed = shared.value(*(column[piece] for column in columns))
-            arrays = [pa.array(values, field.type) for values, field in zip(computed, fields, strict=True)]
-            results.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.concat_arrays(results)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for columns in map(pa.StructArray.flatten, batches):
+            for piece in pieces(columns[0]):
+                computed = shared.value(*(column[piece] for column in columns))
+                arrays = [pa.array(values, field.type) for values, field in zip(computed, fields, strict=True)]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Spark would otherwise copy the call into a later filter and run it twice.
-    result = F.arrow_udf(run, declared).asNondeterministic()(*inputs)
+    result = F.arrow_udf(run, declared).asNondeterministic()(F.struct(*inputs))
     holder = declared.names[0]
     return rows.withColumn(holder, result).withColumns({name: F.col(holder)[name] for name in declared.names})

@@ -15,7 +15,7 @@ from tunelift.jobs.end_to_end import System
 from tunelift.models.boosting import TreeSettings
 from tunelift.records.responses import Responses
 from tunelift.session import session_settings
-from tunelift.sources.tables import read_table, read_tables, table_path
+from tunelift.sources.tables import read_table, read_tables, stream_table, table_path
 from tunelift.streaming.collector import read_shorts, read_waiting
 
 
@@ -51,3 +51,13 @@ def test_late_lookups_and_missing_music_across_a_restart(spark, sample_dir, tmp_
     assert shorts - heard and indexed() == shorts
     assert Counter(row["video_id"] for row in records(logged_videos(spark, system.event_dir))) == Counter(shorts)
     assert_same_rows(read_shorts(spark, system.collector_dir), defined("collect_shorts_stream", sample_dir))
+
+
+def test_without_any_short_the_index_is_empty(spark, odd_dir, tmp_path):
+    chart = partial(publish_snapshot, *read_tables(spark, odd_dir, "chart_entries", "markets"))
+    read_history = partial(read_table, spark, odd_dir, "video_history")
+    system = System(spark, chart, read_history, str(tmp_path), TreeSettings(n_trees=1))
+    streams = Responses(*(stream_table(spark, odd_dir, name) for name in Responses._fields))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        system.start(streams._replace(video_responses=streams.video_responses.where("http_status = 500")), None).wait()
+    assert system.index.read().isEmpty() and not read_waiting(spark, system.collector_dir).isEmpty()

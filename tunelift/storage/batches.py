@@ -34,4 +34,6 @@ def append_once(rows: DataFrame, folder: str, batch_id: int, file_format: str =
         staged = f"_batches/{uuid.uuid4().hex}"
         rows.write.options(**options).save(f"{folder}/{staged}", file_format)
         folders.create_note(spark, note, {"staged": staged})
-    folders.move_data_files(spark, f"{folder}/{folders.read_note(spark, note)['staged']}", folder)
+    # A first batch always leaves a file, so that the streams which follow the folder create their outputs too.
+    source = f"{folder}/{folders.read_note(spark, note)['staged']}"
+    folders.move_data_files(spark, source, folder, even_empty=batch_id == 0)

@@ -82,12 +82,12 @@ def full_address(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
-def move_data_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the files that a Spark job wrote, unless they are empty, from one folder to another."""
+def move_data_files(spark: SparkSession, source: str, target: str, even_empty: bool) -> None:
+    """Move the files that a Spark job wrote from one folder to another."""
     file_system, location = _locate(spark, source)
     for status in file_system.listStatus(location):
         name = status.getPath().getName()
-        if name.startswith("part-") and status.getLen():
+        if name.startswith("part-") and (even_empty or status.getLen()):
             if not file_system.rename(status.getPath(), _locate(spark, f"{target}/{name}")[1]):
                 raise OSError(f"{source}/{name} could not be moved to {target}")
 

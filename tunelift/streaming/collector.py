@@ -112,7 +112,7 @@ def start_event_collector(
 
 
 def _hand_over(rows: DataFrame, job_dir: str, name: str) -> None:
-    rows.write.mode("append").parquet(f"{job_dir}/{name}")
+    rows.hint("rebalance").write.mode("append").parquet(f"{job_dir}/{name}")
 
 
 def _handed_over(spark: SparkSession, job_dir: str, name: str) -> DataFrame:

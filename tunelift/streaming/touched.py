@@ -18,7 +18,10 @@ _MOST_SPANS = 32
 
 
 def on_days(column: str, batch: DataFrame, instant: ColumnOrName, before: int = 0, after: int = 0) -> Column:
-    """A filter for the scan: whether ``column`` lies on a UTC day of the batch's instants, or so many days around."""
+    """A filter for the scan: whether ``column`` lies on a UTC day of the batch's instants, or so many days around.
+
+    Only the distinct days are collected, of which the calendar has a bounded number.
+    """
     numbers = batch.select(F.unix_date(utc_date(instant)).alias("day")).dropna().distinct()
     days = sorted(row["day"] for row in numbers.collect())
     if not days:

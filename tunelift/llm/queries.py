@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tunelift.llm import curriculum
 from tunelift.llm.backoff import backoff_scores
+from tunelift.llm.batches import lengths_of
 from tunelift.llm.embedding_dedup import embedding_groups
 from tunelift.llm.language import fit_language_model, identify_languages
 from tunelift.llm.near_dedup import near_duplicate_groups
@@ -75,15 +76,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as compressed token ids, read them back, and give each one's place and checksum."""
 
-    @F.arrow_udf("bigint")
-    def checksum(lists: pa.Array) -> pa.Array:
-        return pa.array((zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists), pa.int64())
+    def digests(lists: pa.ListArray) -> list:
+        return [lengths_of(lists), [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists]]
 
     path = scratch_path(spark, "tokens")
     encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), word_by_word=True)
     write_token_files(read_corpus_table(spark, data_dir, "documents"), path, encoder, END_OF_DOCUMENT)
-    digests = F.size("token_ids").cast("bigint").alias("n_tokens"), checksum("token_ids").alias("ids_crc32")
-    return read_token_files(spark, path).select("doc_id", "start", *digests)
+    return read_token_files(spark, path, "n_tokens bigint, ids_crc32 bigint", digests)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ block of whole documents, which can be checked and decoded without any other:
     payload   the ids, as laid out in ``range_coder``
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tunelift.llm.batches import as_lists, lengths_of, offsets_of, pieces, small_batches
@@ -103,11 +104,19 @@ def write_token_files(docs: DataFrame, path: str, encoder: TextEncoder, end_id:
     ordered.mapInArrow(compress, BLOCK_COLUMNS).write.options(**_FILE_OPTIONS).parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per document: ``doc_id``, ``start`` (the ids of all documents before it) and ``token_ids``.
+def read_token_files(
+    spark: SparkSession,
+    path: str,
+    returns: str = "token_ids array<int>",
+    describe: Callable[[pa.ListArray], Sequence[pa.Array]] = lambda ids: [ids],
+) -> DataFrame:
+    """Per document: ``doc_id``, ``start`` (the ids of all documents before it) and, by default, ``token_ids``.
 
-    Nothing is shuffled but one total per file. A damaged block fails the read.
+    ``describe`` may turn a block's lists of ids into other columns, declared in ``returns``; the ids then
+    never leave the worker that decodes them. Nothing is shuffled but one total per file. A damaged block
+    fails the read.
     """
+    columns = StructType.fromDDL(f"doc_id bigint, start bigint, {returns}")
     blocks = spark.read.schema(BLOCK_COLUMNS).parquet(path)
     totals = dict(sorted(blocks.groupBy("part").sum("n_ids").collect()))
     part_starts = dict(zip(totals, offsets_of(list(totals.values())).tolist()))
@@ -117,9 +126,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             lengths = block["lengths"].values.to_numpy()
             starts = part_starts[block["part"].as_py()] + block["offset"].as_py() + offsets_of(lengths)[:-1]
             ids = as_lists(decode_block(block["payload"].as_py()), lengths)
-            yield pa.record_batch({"doc_id": block["doc_ids"].values, "start": starts, "token_ids": ids})
+            yield pa.record_batch([block["doc_ids"].values, starts, *describe(ids)], columns.names)
 
-    return blocks.mapInArrow(expand, "doc_id bigint, start bigint, token_ids array<int>")
+    return blocks.mapInArrow(expand, columns)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], block_ids: int) -> Iterator[pa.Table]:

@@ -1,10 +1,12 @@
 """Exact round trips through the range coder and the token files."""
 
+import random
 import struct
 import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +18,8 @@ from tests.comparison import frame, records
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows, with_clashing
 from tunelift.llm.queries import WORD_TOKENIZER, token_file_digests, tokenizer_file
 from tunelift.llm.range_coder import ID_LIMIT, decode_block, encode_block
-from tunelift.llm.token_files import TextEncoder, read_token_files, write_token_files
+from tunelift.llm.text_encoder import TextEncoder
+from tunelift.llm.token_files import read_token_files, write_token_files
 
 
 def library_ids(name: str, texts: list) -> list[list[int]]:
@@ -78,7 +81,7 @@ def test_odd_rows_come_back_in_order(spark, tmp_path, as_if_large, name, word_by
 
 
 def test_a_damaged_block_fails_the_read(spark, tmp_path):
-    write_token_files(documents(spark, ["some text"]), f"{tmp_path}/ids", TextEncoder(tokenizer_file(WORD_TOKENIZER)), 2)
+    write_token_files(documents(spark, ["a text"]), f"{tmp_path}/ids", TextEncoder(tokenizer_file(WORD_TOKENIZER)), 2)
     # Cut short on purpose.
     cut = spark.read.parquet(f"{tmp_path}/ids").withColumn("payload", F.substring("payload", 1, 20))
     cut.write.parquet(f"{tmp_path}/cut")
@@ -91,6 +94,14 @@ def test_no_documents(spark, tmp_path):
     assert read_token_files(spark, f"{tmp_path}/ids").isEmpty()
 
 
+def test_word_by_word_gives_the_ids_of_whole_texts():
+    chance = random.Random(0)
+    parts = [*map(chr, range(0x180)), *"aeiouSTéÉß .,!'" * 30, "'s", "'LL", "\u0301", "\u2003", "Σ", "<|endoftext|>"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(20_000)]
+    encoded = TextEncoder(tokenizer_file(WORD_TOKENIZER), word_by_word=True).encode(pa.array(texts))
+    assert [[*ids, 2] for ids in encoded.to_pylist()] == library_ids(WORD_TOKENIZER, texts)
+
+
 def test_a_tokenizer_that_keeps_spaces_is_not_used_word_by_word():
     with pytest.raises(ValueError, match="white space"):
         TextEncoder(tokenizer_file("byte_bpe_50k.json"), word_by_word=True)

@@ -20,7 +20,8 @@ from tunelift.llm.quality import fit_quality_model, score_quality
 from tunelift.llm.sampling import fold_of_id
 from tunelift.llm.sentence_pieces import PieceModel, encode_pieces
 from tunelift.llm.tables import read_corpus_table
-from tunelift.llm.token_files import TextEncoder, read_token_files, write_token_files
+from tunelift.llm.text_encoder import TextEncoder
+from tunelift.llm.token_files import read_token_files, write_token_files
 from tunelift.storage.workspace import scratch_path
 
 WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"

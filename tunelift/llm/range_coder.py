@@ -27,7 +27,8 @@ _LANE_IDS = 512
 _LONGEST_STRIDE = 32
 _WEIGHT_BITS = 8
 _PAIR_SLOT_BITS = 16
-_TRUST_LEVELS = 8
+_TRUST_BITS = 3
+_MOST_TRUST = 2**_TRUST_BITS - 1
 # A coder's interval lies in a window of 62 bits, and gives up a word when it is narrower than 30.
 _WORD_BITS, _NARROW_BITS = 32, 30
 _NARROW, _FULL_RANGE = 1 << _NARROW_BITS, (1 << _WORD_BITS + _NARROW_BITS) - 1
@@ -66,39 +67,42 @@ def decode_block(block: bytes) -> np.ndarray:
 
 
 class _Successors:
-    """For each context, the symbol that has followed it most reliably, and a level of trust in it."""
+    """``advice`` holds each context's most reliable successor, with a level of trust in it as the lowest bits."""
 
     def __init__(self, n_contexts: int):
-        self.guesses, self.trust = np.zeros(n_contexts, np.int32), np.zeros(n_contexts, np.uint8)
+        self.advice = np.zeros(n_contexts, np.int32)
         self._hits, self._trials = np.zeros(n_contexts, np.float32), np.zeros(n_contexts, np.float32)
 
     def learn(self, contexts: np.ndarray, symbols: np.ndarray, was_right: np.ndarray) -> None:
         """Each context's latest successor challenges the guess, and takes over if it would have done better."""
-        latest = np.zeros(len(self.guesses), np.intp)
+        guesses, latest = self.advice >> _TRUST_BITS, np.zeros(len(self.advice), np.intp)
         np.maximum.at(latest, contexts, np.arange(len(contexts)))
         challengers = symbols.take(latest)
+        would_be_right = challengers.take(contexts) == symbols
         trials, hits, challenger_hits = (
             np.bincount(chosen, minlength=len(latest)).astype(np.float32)
-            for chosen in (contexts, contexts.compress(was_right), contexts.compress(challengers.take(contexts) == symbols))
+            for chosen in (contexts, contexts.compress(was_right), contexts.compress(would_be_right))
         )
         self._trials += trials
         self._hits += hits
         # The challenger was picked for being right once, which is no merit.
         challenger_hits -= 1
-        beaten = (trials > 0) & (challenger_hits * self._trials >= self._hits * trials) & (challengers != self.guesses)
-        for state, fresh in ((self.guesses, challengers), (self._hits, challenger_hits), (self._trials, trials)):
-            np.copyto(state, fresh, where=beaten)
-        self.trust = (np.sqrt(self._hits / (self._trials + 1)) * (_TRUST_LEVELS - 0.5)).astype(np.uint8)
+        is_better = (challenger_hits * self._trials >= self._hits * trials) & (trials > 0)
+        beaten = np.flatnonzero(is_better & (challengers != guesses))
+        for state, fresh in ((guesses, challengers), (self._hits, challenger_hits), (self._trials, trials)):
+            state[beaten] = fresh[beaten]
+        trust = (np.sqrt(self._hits / (self._trials + 1)) * (_MOST_TRUST + 0.5)).astype(np.int32)
+        self.advice = guesses << _TRUST_BITS | trust
 
 
-class _Mixture(NamedTuple):
-    """What the model expects at some places. ``contexts``, ``guesses`` and ``masses`` are for orders 1 and 2."""
+class _Prediction(NamedTuple):
+    """What orders 1 and 2 expect at some places, and the situation there, by which their weights are chosen."""
 
-    contexts: tuple[np.ndarray, np.ndarray]
-    guesses: tuple[np.ndarray, np.ndarray]
+    first_context: np.ndarray
+    second_context: np.ndarray
+    first_guess: np.ndarray
+    second_guess: np.ndarray
     situations: np.ndarray
-    scale: np.ndarray
-    masses: tuple[np.ndarray, np.ndarray]
 
 
 class _Model:
@@ -110,47 +114,56 @@ class _Model:
         self._counts = np.zeros(n_symbols, np.int64)
         self._orders = _Successors(n_symbols), _Successors(2**_PAIR_SLOT_BITS)
         # Per situation, how often neither guess was right, that of order 1 alone, and that of order 2.
-        self._outcomes = np.tile([8, 0, 0], (2 * _TRUST_LEVELS**2, 1))
+        self._outcomes = np.tile([8, 0, 0], (2 << 2 * _TRUST_BITS, 1))
         self._quantize()
 
-    def predict(self, before_last: np.ndarray, last: np.ndarray) -> _Mixture:
-        """The mixture after each pair of symbols."""
+    def predict(self, before_last: np.ndarray, last: np.ndarray) -> _Prediction:
+        """What to expect after each pair of symbols."""
         pair = (before_last.view(np.uint32) * np.uint32(0x2F0B4C47) + last.view(np.uint32)) * np.uint32(0x9E3779B1)
         contexts = last.astype(np.intp), (pair >> 32 - _PAIR_SLOT_BITS).astype(np.intp)
-        first, second = (order.guesses.take(context) for order, context in zip(self._orders, contexts))
-        trust, more_trust = (order.trust.take(context) for order, context in zip(self._orders, contexts))
-        situations = ((trust * _TRUST_LEVELS + more_trust) * 2 + (first == second)).astype(np.intp)
-        scale, *masses = (weights.take(situations) for weights in self._weights)
-        return _Mixture(contexts, (first, second), situations, scale, tuple(masses))
+        first, second = (order.advice.take(context) for order, context in zip(self._orders, contexts))
+        guesses = first >> _TRUST_BITS, second >> _TRUST_BITS
+        situations = ((first & _MOST_TRUST) << _TRUST_BITS | second & _MOST_TRUST) << 1 | (guesses[0] == guesses[1])
+        return _Prediction(*contexts, *guesses, situations.astype(np.intp))
 
-    def intervals(self, mixture: _Mixture, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def intervals(self, expected: _Prediction, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first point of each symbol, and its number of points."""
-        starts, sizes = mixture.scale * self._starts.take(symbols), mixture.scale * self._sizes.take(symbols)
-        for guess, mass in zip(mixture.guesses, mixture.masses):
-            starts += mass * (guess < symbols)
-            sizes += mass * (guess == symbols)
-        return starts, sizes
+        return self._intervals(expected, symbols, *self._weights.take(expected.situations, axis=1))
 
-    def symbols_at(self, mixture: _Mixture, points: np.ndarray) -> np.ndarray:
-        """The symbols that own the points: without the masses below it, a point lies in the table of order 0."""
+    def symbols_at(self, expected: _Prediction, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The symbols that own the points, and their ``intervals``.
+
+        Without the masses below it, a point lies in the scaled table of order 0.
+        """
         if self._owners is None:
             self._owners = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
-        (first, second), (first_mass, second_mass) = mixture.guesses, mixture.masses
-        past_first = points - mixture.scale * self._starts.take(first) - second_mass * (second < first)
-        past_second = points - mixture.scale * self._starts.take(second) - first_mass * (first <= second)
+        first, second = expected.first_guess, expected.second_guess
+        scale, first_mass, second_mass = weights = self._weights.take(expected.situations, axis=1)
+        past_first = points - scale * self._starts.take(first) - second_mass * (second < first)
+        past_second = points - scale * self._starts.take(second) - first_mass * (first <= second)
         below = np.minimum(np.maximum(past_first, 0), first_mass) + np.minimum(np.maximum(past_second, 0), second_mass)
-        return self._owners.take((points - below) // mixture.scale)
+        symbols = self._owners.take((points - below) // scale)
+        return symbols, *self._intervals(expected, symbols, *weights)
 
-    def learn(self, mixture: _Mixture, symbols: np.ndarray) -> None:
+    def learn(self, expected: _Prediction, symbols: np.ndarray) -> None:
         """Update the three orders and their weights with the symbols that came."""
-        first_right, second_right = rights = [guess == symbols for guess in mixture.guesses]
+        first_right, second_right = expected.first_guess == symbols, expected.second_guess == symbols
         outcomes = np.maximum(first_right.view(np.uint8), second_right.view(np.uint8) * 2)
-        self._outcomes += np.bincount(mixture.situations * 3 + outcomes, minlength=self._outcomes.size).reshape(-1, 3)
+        self._outcomes += np.bincount(expected.situations * 3 + outcomes, minlength=self._outcomes.size).reshape(-1, 3)
         self._counts += np.bincount(symbols, minlength=len(self._counts))
-        for order, contexts, was_right in zip(self._orders, mixture.contexts, rights):
-            order.learn(contexts, symbols, was_right)
+        self._orders[0].learn(expected.first_context, symbols, first_right)
+        self._orders[1].learn(expected.second_context, symbols, second_right)
         self._quantize()
 
+    def _intervals(
+        self, expected: _Prediction, symbols: np.ndarray, scale: np.ndarray, *masses: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        starts, sizes = scale * self._starts.take(symbols), scale * self._sizes.take(symbols)
+        for guess, mass in zip((expected.first_guess, expected.second_guess), masses):
+            starts += mass * (guess < symbols)
+            sizes += mass * (guess == symbols)
+        return starts, sizes
+
     def _quantize(self) -> None:
         """Turn counts into whole numbers of points. Every symbol keeps one, and order 0 keeps some weight."""
         seen = np.cumsum(2 * self._counts + 1)
@@ -189,8 +202,8 @@ def _encode_lanes(symbols: np.ndarray, model: _Model) -> tuple[np.ndarray, np.nd
     words, cursors = np.zeros((n_steps + 1, n_lanes), np.int64), np.arange(n_lanes)
     for stride in _strides(n_steps):
         before_last, last, current = _history(symbols, stride)
-        mixture = model.predict(before_last, last)
-        for starts, sizes in zip(*(part.reshape(-1, n_lanes) for part in model.intervals(mixture, current))):
+        expected = model.predict(before_last, last)
+        for starts, sizes in zip(*(part.reshape(-1, n_lanes) for part in model.intervals(expected, current))):
             point = width >> model.total_bits
             low += point * starts
             width = point * sizes
@@ -199,7 +212,7 @@ def _encode_lanes(symbols: np.ndarray, model: _Model) -> tuple[np.ndarray, np.nd
             words.put(places, settled >> _NARROW_BITS)
             cursors[narrow], low[narrow] = places + n_lanes, (settled & _NARROW - 1) << _WORD_BITS
             width[narrow] <<= _WORD_BITS
-        model.learn(mixture, current)
+        model.learn(expected, current)
 
     # One more word, followed by zeros, lies in the last interval. Words still hold their carries.
     words.put(cursors, low + _NARROW - 1 >> _NARROW_BITS)
@@ -220,17 +233,16 @@ def _decode_lanes(lengths: np.ndarray, stored: np.ndarray, n_steps: int, model:
 
     width, symbols = np.full(n_lanes, _FULL_RANGE), np.zeros((n_steps + 2, n_lanes), np.int32)
     for stride in _strides(n_steps):
+        expected = []
         for step in stride:
-            mixture = model.predict(symbols[step], symbols[step + 1])
+            expected.append(model.predict(symbols[step], symbols[step + 1]))
             point = width >> model.total_bits
-            symbols[step + 2] = model.symbols_at(mixture, (code // point).astype(np.int32))
-            starts, sizes = model.intervals(mixture, symbols[step + 2])
+            symbols[step + 2], starts, sizes = model.symbols_at(expected[-1], (code // point).astype(np.int32))
             code -= point * starts
             width = point * sizes
             narrow = np.flatnonzero(width < _NARROW)
             places = cursors.take(narrow)
             cursors[narrow], code[narrow] = places + n_lanes, code.take(narrow) << _WORD_BITS | refills.take(places)
             width[narrow] <<= _WORD_BITS
-        before_last, last, current = _history(symbols, stride)
-        model.learn(model.predict(before_last, last), current)
+        model.learn(_Prediction(*map(np.concatenate, zip(*expected))), _history(symbols, stride)[-1])
     return symbols[2:]

@@ -12,8 +12,6 @@ block of whole documents, which can be checked and decoded without any other:
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,56 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from tunelift.llm.batches import as_lists, lengths_of, offsets_of, pieces, small_batches
+from tunelift.llm.batches import as_lists, lengths_of, offsets_of, small_batches
 from tunelift.llm.range_coder import decode_block, encode_block
-from tunelift.llm.words import WordCache, split_words
+from tunelift.llm.text_encoder import TextEncoder
 
 BLOCK_COLUMNS = "part int, offset bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, payload binary"
 
 # Rows are megabytes long, so Parquet has to look at the size of a row group after each of them.
 _FILE_OPTIONS = {"parquet.block.size": 32 * 2**20, "parquet.page.size.row.check.min": 1, "compression": "none"}
-# The tokenizer needs a few hundred bytes of memory per byte of the text in one call.
-_CALL_BYTES = 2**16
-
-
-class TextEncoder:
-    """The ids of texts under a ``tokenizers`` file, without special tokens added.
-
-    With ``word_by_word``, each distinct word is encoded once, which is many times faster. That gives the same
-    ids only if the tokenizer splits at white space and drops it; one that plainly does not is refused.
-    """
-
-    def __init__(self, path: str, word_by_word: bool = False):
-        self._definition, self._word_by_word = Path(path).read_text(encoding="utf-8"), word_by_word
-        if word_by_word:
-            text = " It's a test,\n\nof  2 lines.\t"
-            whole, *words = Tokenizer.from_str(self._definition).encode_batch([text, *text.split()], False, False)
-            if whole.ids != [token for word in words for token in word.ids]:
-                raise ValueError(f"{path} does not encode words independently of the white space around them")
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """A list of ids per text; null counts as empty."""
-        if self._word_by_word:
-            return self._cache.encode(*split_words(texts))
-        return self._encode_each(texts.fill_null(""))
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._encode_each)
-
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        calls = (texts[piece].to_numpy(zero_copy_only=False).tolist() for piece in pieces(texts, _CALL_BYTES))
-        ids = [found.ids for call in calls for found in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)]
-        return pa.array(ids, pa.list_(pa.int32()))
 
 
 def write_token_files(docs: DataFrame, path: str, encoder: TextEncoder, end_id: int, block_ids: int = 2**21) -> None:

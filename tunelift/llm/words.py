@@ -15,6 +15,7 @@ from tunelift.llm.batches import lengths_of, offsets_of
 # The golden-ratio increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_SLOT_BITS = 23
 
 
 def word_count(text: ColumnOrName) -> Column:
@@ -33,9 +34,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Like ``split_words``, with A to Z in lower case and a 64-bit hash in place of each word."""
     words, counts = split_words(pc.ascii_lower(texts))
     coded = words.dictionary_encode()
-    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[coded.indices.to_numpy()], counts
+    return _hashes(coded.dictionary)[coded.indices.to_numpy()], counts
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    as_bytes = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64, len(words))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -55,6 +59,8 @@ class WordCache:
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int = 64 * 2**20):
         self._encode_words, self._capacity = encode_words, capacity
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        # By hash, where a word may be found. One whose slot has been taken since is simply encoded again.
+        self._slots = np.full(2**_SLOT_BITS, -1, np.int32)
 
     def encode(self, words: pa.Array, counts: np.ndarray) -> pa.ListArray:
         """The ids of each text, from the words of all texts and their number in each."""
@@ -63,16 +69,17 @@ class WordCache:
         return pa.ListArray.from_arrays(by_word.offsets.take(offsets_of(counts)), by_word.values)
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        # The few wanted words make the hash table, and the many remembered ones probe it.
-        wanted_as = pc.index_in(self._words, value_set=distinct)
-        places = np.full(len(distinct), -1)
-        places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
-        unseen = distinct.filter(places < 0)
+        slots = (_hashes(distinct) >> 64 - _SLOT_BITS).view(np.int64)
+        places = self._slots.take(slots)
+        found = self._words.take(pa.array(places, mask=places < 0))
+        unseen = pc.indices_nonzero(pc.not_equal(found, distinct).fill_null(True)).to_numpy()
         if len(unseen):
-            places[places < 0] = len(self._words) + np.arange(len(unseen))
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(unseen)])
-            self._words = pa.concat_arrays([self._words, unseen])
+            self._ids = pa.concat_arrays([self._ids, self._encode_words(distinct.take(unseen))])
+            self._words = pa.concat_arrays([self._words, distinct.take(unseen)])
+            self._slots[slots[unseen]] = places[unseen] = np.arange(len(self._words) - len(unseen), len(self._words))
         ids = self._ids.take(places)
         if self._words.nbytes + self._ids.nbytes > self._capacity:
             self._words, self._ids = distinct, ids
+            self._slots.fill(-1)
+            self._slots[slots] = np.arange(len(distinct))
         return ids

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, frame, records
 from tests.llm.corpus import ODD_TEXTS, by_id, defined, documents, prose, with_clashing, words_of
+from tests.test_plans import plan_of
 from tunelift.llm.backoff import backoff_scores
 from tunelift.llm.queries import document_perplexity
 
@@ -60,5 +61,12 @@ def test_no_words_at_all(spark, texts):
     assert [row["n_words"] for row in records(backoff_scores(documents(spark, texts)))] == [0] * len(texts)
 
 
+def test_texts_counts_and_totals_are_each_shuffled_once(spark, as_if_large):
+    scores = backoff_scores(documents(spark, ["a b", "a c"]))
+    scores.collect()
+    final_plan = plan_of(scores).split("== Initial Plan ==")[0]
+    assert (final_plan.count(" Exchange ("), final_plan.count("ReusedExchange (")) == (3, 1)
+
+
 def test_the_sample_table(spark, sample_dir):
     assert_same_rows(document_perplexity(spark, sample_dir), defined("document_perplexity", sample_dir))

@@ -17,7 +17,7 @@ See Brants et al., "Large Language Models in Machine Translation" (2007).
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tunelift.llm import varints
@@ -57,11 +57,15 @@ def backoff_scores(
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
         return _block_scores(block, totals, order, discount, n_shards)
 
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
-    blocks = dealt.repartition("block").groupBy("block")
-    ngrams = blocks.applyInArrow(explode, "block bigint, shard bigint, gaps binary, counts binary")
-    totals = ngrams.groupBy("shard").applyInArrow(_shard_totals, "block bigint, shard bigint, totals binary")
-    answered = blocks.cogroup(totals.groupBy("block"))
+    def dealt_by(key: str, rows: DataFrame) -> GroupedData:
+        """Blocks and shards are even in size, so they go to the partitions in turn and not by hash."""
+        return rows.repartitionById(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), key).groupBy(key)
+
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int"))
+    blocks = dealt_by("block", dealt)
+    ngrams = blocks.applyInArrow(explode, "block int, shard int, gaps binary, counts binary")
+    totals = dealt_by("shard", ngrams).applyInArrow(_shard_totals, "block int, shard int, totals binary")
+    answered = blocks.cogroup(dealt_by("block", totals))
     scores = answered.applyInArrow(score, "doc_id bigint, n_words bigint, log_score double")
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
@@ -93,10 +97,11 @@ def _block_counts(block: pa.Table, order: int, n_shards: int) -> pa.Table:
     keys = np.append(_EMPTY_NGRAM, (marked[firsts] >> 1).view(np.int64))
     counts = np.append(ngrams.n_words[ngrams.counted].sum(), np.add.reduceat((marked & 1).view(np.int64), firsts))
 
-    starts = np.flatnonzero(run_starts(keys >> _KEY_BITS))
+    shards = (keys >> _KEY_BITS).astype(np.int32)
+    starts = np.flatnonzero(run_starts(shards))
     gaps, sizes = np.diff(keys, prepend=0), np.diff(starts, append=len(keys))
     gaps[starts] = keys[starts] % 2**_KEY_BITS
-    columns = {"block": pa.repeat(block["block"][0], len(starts)), "shard": keys[starts] >> _KEY_BITS}
+    columns = {"block": pa.repeat(block["block"][0], len(starts)), "shard": shards[starts]}
     return pa.table(columns | {"gaps": varints.pack(gaps, sizes), "counts": varints.pack(counts, sizes)})
 
 

@@ -17,6 +17,7 @@ See Brants et al., "Large Language Models in Machine Translation" (2007).
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ def backoff_scores(
         return rows.repartitionById(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), key).groupBy(key)
 
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int"))
-    blocks = dealt_by("block", dealt)
+    blocks = dealt_by("block", dealt.withColumn("text", F.arrow_udf(_compressed, "binary")("text")))
     ngrams = blocks.applyInArrow(explode, "block int, shard int, gaps binary, counts binary")
     totals = dealt_by("shard", ngrams).applyInArrow(_shard_totals, "block int, shard int, totals binary")
     answered = blocks.cogroup(dealt_by("block", totals))
@@ -70,11 +71,21 @@ def backoff_scores(
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
+def _compressed(texts: pa.Array) -> pa.Array:
+    """Texts as they cross the shuffle, whose own codec leaves them half as large again."""
+    compress = zstandard.ZstdCompressor().compress
+    return pa.array((compress(text.as_py() or b"") for text in texts.cast(pa.binary())), pa.binary())
+
+
+def _expanded(compressed: pa.ChunkedArray) -> pa.Array:
+    return pa.array(map(zstandard.ZstdDecompressor().decompress, compressed.to_pylist()), pa.string())
+
+
 class _Ngrams:
     """The n-grams of a block, shortest first. For each length, ``ends`` marks the words that end one."""
 
     def __init__(self, block: pa.Table, order: int, n_shards: int):
-        words, self.n_words = word_hashes(block["text"].combine_chunks())
+        words, self.n_words = word_hashes(_expanded(block["text"]))
         self.row_of_word = np.repeat(np.arange(block.num_rows, dtype=np.int32), self.n_words)
         place = np.arange(len(words)) - offsets_of(self.n_words)[self.row_of_word]
         self.ends = [place >= context for context in range(order)]

@@ -88,7 +88,8 @@ def fit_language_model(docs: DataFrame, sample_rows: int = 4000) -> LanguageMode
         return pa.table({"values": [_bit_accuracy(_examples(shard, languages), codes, weights).tobytes()]})
 
     def averaged(shards: DataFrame, work, default: np.ndarray) -> np.ndarray:
-        results = sorted(shards.groupBy("shard").applyInArrow(work, "values binary").collect())
+        one_per_task = shards.repartitionById(_SHARDS, "shard").groupBy("shard")
+        results = sorted(one_per_task.applyInArrow(work, "values binary").collect())
         arrays = [np.frombuffer(row["values"], np.float32).reshape(default.shape) for row in results]
         return np.mean(arrays or [default], axis=0)
 

@@ -6,8 +6,8 @@ moment. A document is placed at the moment when that demand reaches it in the so
 repeated stream, so sorting by position follows all schedules at once.
 
 Everything here is DataFrame code on one narrow row per document; texts move only in the last step.
-Sources may be as many or as large as they like: running totals are cut into ranges, and the driver
-sees only a few sums.
+Sources may be as many or as large as they like: running totals are cut into ranges, and only a
+few sums are collected.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -27,8 +27,8 @@ from tunelift.storage.workspace import materialized
 
 UNRECOGNIZED = "NOASSERTION"
 
-# A passage speaks of licensing if it holds one of these, in any case.
-CUES = ("licen", "permission", "distribut", "rights reserved", "released under", "public domain", "creative commons")
+# A passage may speak of licensing if it holds one of these, in any case. No line break can split them.
+CUES = ("licen", "permission", "distribut", "reserved", "released", "commons")
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][a-z0-9-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W_]+")

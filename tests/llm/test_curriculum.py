@@ -4,8 +4,8 @@ from collections import Counter
 
 import pytest
 
-from tests.comparison import frame, records
-from tests.llm.corpus import ODD_TEXTS, table_rows, with_clashing, words_of
+from tests.comparison import assert_same_rows, frame, records
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows, with_clashing, words_of
 from tunelift.llm import curriculum
 from tunelift.llm.queries import curriculum_mix
 
@@ -81,6 +81,23 @@ def test_odd_rows_and_clashing_columns(spark):
     assert [row["position"] for row in mix] == sorted(row["position"] for row in mix)
 
 
+@pytest.mark.parametrize("broadcast_files", [0, 1000])
+def test_the_order_is_recovered_from_files_of_any_size(spark, tmp_path, as_if_large, broadcast_files):
+    growing = frame(spark, "doc_id bigint, text string", [(number, prose(number, number)) for number in range(300)])
+    docs = with_clashing(growing, "training_index", "_metadata", "row", "path", "start")
+    docs.orderBy("doc_id").write.option("maxRecordsPerFile", 16).parquet(path := f"{tmp_path}/sorted")
+    stored = spark.read.parquet(path)
+    assert [row["doc_id"] for row in records(stored)] != list(range(300))
+    indexed = curriculum.with_training_index(stored, broadcast_files)
+    assert_same_rows(indexed, docs.withColumn("training_index", docs["doc_id"]))
+
+
+@pytest.mark.parametrize("texts", [ODD_TEXTS, []])
+def test_rows_from_no_file_are_numbered_as_they_come(spark, texts):
+    indexed = records(curriculum.with_training_index(documents(spark, texts)))
+    assert sorted((row["training_index"], row["text"]) for row in indexed) == list(enumerate(texts))
+
+
 def test_no_documents(spark, tmp_path):
     frame(spark, "doc_id bigint, source string, text string", []).write.parquet(f"{tmp_path}/documents.parquet")
     assert curriculum_mix(spark, str(tmp_path)).isEmpty()

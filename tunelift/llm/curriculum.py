@@ -10,6 +10,7 @@ Sources may be as many or as large as they like: running totals are cut into ran
 few sums are collected.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,6 +82,30 @@ def in_training_order(docs: DataFrame, placements: DataFrame) -> DataFrame:
     return rows.join(placed, same).select("rows.*", "epoch", "position").orderBy("position", "doc_id", "epoch")
 
 
+def with_training_index(stored: DataFrame, broadcast_files: int = 2**21) -> DataFrame:
+    """Add, or replace, ``training_index``: the place from 0 of each row of a sorted table that was read back.
+
+    Spark reads the largest files first, so the order survives only in the numbers of the files and the places
+    of the rows in them. Rows that come from no Parquet table are first written to one, in the order they have.
+    The files' first indexes are broadcast if there are at most ``broadcast_files``; beyond that, rows are shuffled.
+    """
+    try:
+        stored.select(stored.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        stored = materialized(stored)
+    origin = stored.metadataColumn("_metadata")
+    rows = stored.select(F.struct("*"), origin["file_path"], origin["row_index"]).toDF("row", "path", "place")
+
+    part = F.regexp_extract("path", r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
+    files = materialized(rows.groupBy("path").count()).withColumns({"part": part, "length": F.length("path")})
+    lined_up = with_running(files, [], ["part", "length", "path"], start=sum_before("count"))
+    starts = lined_up.select(F.xxhash64("path").alias("file"), "start")
+    if files.count() <= broadcast_files:
+        starts = F.broadcast(starts)
+    indexed = F.col("row").withField("training_index", F.col("start") + F.col("place"))
+    return rows.join(starts, F.xxhash64("path") == F.col("file")).select(indexed.alias("row")).select("row.*")
+
+
 def _by_source(rows: DataFrame, per_source: DataFrame, how: str = "left") -> DataFrame:
     """Join on the source, null included. Adaptive execution splits a hot source over many tasks."""
     other = per_source.withColumnRenamed("source", "_source")

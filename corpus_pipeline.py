@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put each row's SentencePiece ids in place of its text."""
-    return encode_pieces(docs, PieceModel(tokenizer_file(PIECE_MODEL))).drop("text")
+    """Put each row's SentencePiece ids in place of its text, and keep its place in the mix as ``training_index``."""
+    return encode_pieces(curriculum.with_training_index(docs), PieceModel(tokenizer_file(PIECE_MODEL))).drop("text")
 
 
 STAGES = [

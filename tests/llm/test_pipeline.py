@@ -37,6 +37,13 @@ def test_stage_by_stage(spark, sample_dir):
     assert all(library.decode(row["token_ids"]) == texts[row["doc_id"]] for row in kept["sentencepiece"])
 
 
+def test_the_order_of_the_mix_reaches_the_token_ids(spark, sample_dir, as_if_large):
+    mixed = corpus_pipeline.mix_sources(spark, read_corpus_table(spark, sample_dir, "documents"), sample_dir)
+    encoded = materialized(corpus_pipeline.encode(spark, materialized(mixed), sample_dir))
+    found = sorted(map(tuple, encoded.select("training_index", "doc_id").collect()))
+    assert found == list(enumerate(row["doc_id"] for row in mixed.select("doc_id").collect()))
+
+
 def test_empty_tables(spark, tmp_path):
     for name in ("documents", "labels"):
         frame(spark, CORPUS_TABLES[name], []).write.parquet(f"{tmp_path}/{name}.parquet")

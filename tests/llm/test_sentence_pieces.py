@@ -2,6 +2,7 @@
 
 import random
 import struct
+from collections.abc import Sequence
 from itertools import product
 
 import pyarrow as pa
@@ -26,14 +27,16 @@ def library() -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
 
 
-def unigram_model_file(scores: dict[str, float]) -> bytes:
-    """The protocol buffer of a made-up model: the unknown piece, the given ones, and default settings."""
+def model_file(scores: dict[str, float], symbols: Sequence[str] = (), merging: bool = False) -> bytes:
+    """The protocol buffer of a made-up unigram or BPE model: the unknown piece, the given ones, default settings."""
 
     def piece(name: str, score: float, kind: int) -> bytes:
         fields = bytes([10, len(name.encode())]) + name.encode() + struct.pack("<BfBB", 21, score, 24, kind)
         return bytes([10, len(fields)]) + fields
 
-    return piece("<unk>", 0, 2) + b"".join(piece(name, score, 1) for name, score in scores.items())
+    special = piece("<unk>", 0, 2) + b"".join(piece(name, 0, 4) for name in symbols)
+    model_type = bytes([18, 2, 24, 2 if merging else 1])
+    return special + b"".join(piece(name, score, 1) for name, score in scores.items()) + model_type
 
 
 @settings(database=None, deadline=None)
@@ -53,7 +56,7 @@ def test_a_unigram_model_without_byte_pieces(tmp_path):
     chance = random.Random(0)
     names = [mark + "".join(letters) for mark in ("", "▁") for n in range(5) for letters in product("abc", repeat=n)]
     scores = {name: -chance.randint(2, 12) for name in names if len(name) == 1 or name and chance.random() < 0.5}
-    (path := tmp_path / "made-up.model").write_bytes(unigram_model_file(scores))
+    (path := tmp_path / "made-up.model").write_bytes(model_file(scores))
     model, library = PieceModel(str(path)), SentencePieceProcessor(model_file=str(path))
     texts = ["".join(chance.choices("aaabbbccc ?é", k=length)) for length in range(200)]
     ids = model.encode(pa.array(texts))
@@ -61,6 +64,21 @@ def test_a_unigram_model_without_byte_pieces(tmp_path):
     assert model.decode(ids) == [library.decode(one) for one in ids.to_pylist()]
 
 
+@pytest.mark.parametrize(
+    "merging, symbols", [(False, ["<turn>", "<turn>>", "[é]"]), (True, ["<turn>", "<turn>>", "[é]", "▁▁", "a▁b", "c"])]
+)
+def test_user_defined_symbols_stay_whole(tmp_path, merging, symbols):
+    chance = random.Random(0)
+    names = [mark + "".join(letters) for mark in ("", "▁") for n in range(4) for letters in product("abc", repeat=n)]
+    scores = {name: -chance.uniform(2, 12) for name in names if name and name not in symbols}
+    (path := tmp_path / "made-up.model").write_bytes(model_file(scores, symbols, merging))
+    model, library = PieceModel(str(path)), SentencePieceProcessor(model_file=str(path))
+    texts = ["".join(chance.choices([*"aaabbbc  <>", "<turn>", "[é]"], k=length)) for length in range(200)]
+    ids = model.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts) and {1, 2, 3} < set(ids.flatten().to_pylist())
+    assert model.decode(ids) == [library.decode(one) for one in ids.to_pylist()]
+
+
 def test_odd_texts_go_there_and_back(spark, model, library, as_if_large):
     encoded = encode_pieces(with_clashing(documents(spark, ODD_TEXTS), "token_ids", "lossless"), model)
     rows = by_id(decode_pieces(encoded, model))

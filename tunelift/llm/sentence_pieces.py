@@ -1,7 +1,7 @@
 """Encoding texts to SentencePiece ids and decoding them, with the batched search of ``viterbi``.
 
 The SentencePiece library reads the model and normalizes texts. Unigram and BPE models give the ids
-that it would give, as long as they have no user-defined symbols and no piece spans two words.
+that it would give. A user-defined symbol is always one piece; no other piece may span two words.
 """
 
 from functools import cached_property
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from tunelift.llm.batches import as_lists, lengths_of, offsets_of, run_starts, with_computed
+from tunelift.llm.user_symbols import UserSymbols
 from tunelift.llm.viterbi import NO_PIECE, UNKNOWN, MergeSegmenter, UnigramSegmenter
 from tunelift.llm.words import WordCache
 
@@ -27,6 +28,8 @@ class PieceModel:
         names = processor.id_to_piece(list(range(processor.vocab_size())))
         special = processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused
         ids = {name: number for number, name in enumerate(names) if not any(test(number) for test in special)}
+        self._symbols = UserSymbols(processor)
+        ids = {name: number for name, number in ids.items() if not self._symbols.spans(name.encode())}
         if any(SPACE_MARK in name.lstrip(SPACE_MARK) for name in ids):
             raise ValueError(f"{path} has pieces that span several words")
 
@@ -40,7 +43,7 @@ class PieceModel:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """A list of ids per text; null counts as empty."""
         normalized = [self._processor.normalize(text or "").encode() for text in texts.to_pylist()]
-        ids = self._cache.encode(*_words(normalized))
+        ids = self._cache.encode(*_words(normalized, self._symbols))
         if self._byte_ids is not None:
             return ids
         # Without byte pieces, a run of unknown characters is one id.
@@ -72,6 +75,10 @@ class PieceModel:
         text, lengths = "".join(words.to_numpy(zero_copy_only=False)), pc.utf8_length(words).to_numpy()
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         ending = self._segmenter.segment(points, lengths)
+        is_symbol, symbol_ids = self._symbols.among(words)
+        ending[np.repeat(is_symbol, lengths)] = NO_PIECE
+        ending[np.cumsum(lengths)[is_symbol] - 1] = symbol_ids
+
         n_ids, is_unknown = (ending != NO_PIECE).astype(np.intp), ending == UNKNOWN
         substitutes = self._processor.unk_id()
         if self._byte_ids is not None:
@@ -118,8 +125,8 @@ def _surface(processor: SentencePieceProcessor, number: int) -> bytes:
     return name.replace(SPACE_MARK, " ").encode()
 
 
-def _words(normalized: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, each with the space marks before it, and how many each text has."""
+def _words(normalized: list[bytes], symbols: UserSymbols) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the space marks before it, and how many each text has. A symbol is a word."""
     content, text_starts = b"".join(normalized), offsets_of(list(map(len, normalized)))
     data, (first, second, third) = np.frombuffer(content, np.uint8), SPACE_MARK.encode()
     marks = np.zeros(len(data) + 1, bool)
@@ -127,6 +134,10 @@ def _words(normalized: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     is_start = marks.copy()
     is_start[3:] &= ~marks[:-3]
     is_start[text_starts] = True
+    for text, offset in zip(normalized, text_starts.tolist()):
+        for start, end in symbols.spans(text):
+            is_start[offset + start : offset + end] = False
+            is_start[offset + start] = is_start[offset + end] = True
     starts = np.flatnonzero(is_start).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content))
     return words, np.diff(starts.searchsorted(text_starts))

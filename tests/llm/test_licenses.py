@@ -38,6 +38,11 @@ def test_a_whole_licence_beats_its_parts(name):
     [
         ("This project is released under the MIT licence.", "MIT"),
         ("licensed under the GNU General Public License version 2", "GPL-2.0"),
+        ("Licensed under the GNU General Public License v3.0", "GPL-3.0"),
+        ("Licensed under the Apache License v2", "Apache-2.0"),
+        ("Licensed under the Apache License", "Apache-2.0"),
+        ("GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991", "LGPL-2.0"),
+        ("This work is licensed under CC BY-NC-SA 2.5", UNRECOGNIZED),
         ("Copyright 2020 Example Works. All rights reserved.", ALL_RIGHTS_RESERVED),
         ("You need a driving licence and the owner's permission.", None),
         ("Licensed under the Example Works Proprietary Agreement.", None),
@@ -47,6 +52,12 @@ def test_reworded_notices_and_mere_mentions(line, name):
     assert INDEX.identify(f"{prose(1, 30)}\n{line}\n{prose(2, 30)}")[0] == name
 
 
+def test_the_apache_licence_is_known_without_its_appendix():
+    title = "  Apache License\n  Version 2.0, January 2004\n  https://www.apache.org/licenses/"
+    heading = "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"
+    assert INDEX.identify(f"{title}\n\n{heading}\n\n1. Definitions.\n\n{prose(1, 1400)}")[0] == "Apache-2.0"
+
+
 def test_files_take_the_nearest_licence_above_them(spark, as_if_large):
     tree = {
         "one/LICENSE": (in_full("MIT"), "MIT", "license_file", "one/LICENSE"),

@@ -32,6 +32,9 @@ CUES = ("licen", "permission", "distribut", "reserved", "released", "commons")
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][a-z0-9-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W_]+")
+_NUMBER = re.compile(r"\b\d")
+_SHORT_FOR_VERSION = re.compile(r"\bv\.? ?(?=\d)")
+_VERSION = re.compile(r"(?i)(?:\bv(?:ersion|\.)?\s*|\b(?=\d\.\d))(\d+(?:\.\d+)*)")
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 _MOST_PARAGRAPHS = 6
 
@@ -42,6 +45,7 @@ class TemplateIndex:
     def __init__(self, templates: Mapping[str, Sequence[str]], threshold: float):
         self._threshold = threshold
         self._licenses = [name for name, texts in templates.items() for _ in texts]
+        self._versions = {name: set().union(*map(_versions, texts)) for name, texts in templates.items()}
         users = Counter(term for texts in templates.values() for term in set().union(*map(_terms, texts)))
         self._rarity = {term: math.log((1 + len(templates)) / (1 + n)) + 1 for term, n in users.items()}
         self._rarest = max(self._rarity.values(), default=1.0)
@@ -51,8 +55,12 @@ class TemplateIndex:
                 self._postings.setdefault(term, []).append((number, weight))
 
     def vector(self, text: str) -> dict[str, float]:
-        """The TF-IDF weights of a text's terms, at unit length. A term of no template is as rare as any."""
-        weights = {term: (1 + math.log(n)) * self._rarity.get(term, self._rarest) for term, n in _terms(text).items()}
+        """The TF-IDF weights of a text's terms, at unit length.
+
+        A term of no template is as rare as any, unless it holds a number, such as a year, and is left out.
+        """
+        counts = {term: n for term, n in _terms(text).items() if term in self._rarity or not _NUMBER.search(term)}
+        weights = {term: (1 + math.log(n)) * self._rarity.get(term, self._rarest) for term, n in counts.items()}
         length = math.hypot(*weights.values())
         return {term: weight / length for term, weight in weights.items()}
 
@@ -69,13 +77,18 @@ class TemplateIndex:
 
         Each passage votes for its closest template. The vote with the most matching terms, less those
         that a lower cosine suggests are foreign, wins; so a whole licence beats a part of it or a mention.
+        A passage that names only other versions than those of its closest licence is NOASSERTION. That counts
+        where no known licence is found, and "all rights reserved" only where nothing else is.
         """
         votes = []
         for passage in _passages(text or ""):
             name, cosine, n_terms = min(self.matches(passage), key=lambda match: (-match[1], match), default=("", 0, 0))
-            if cosine >= self._threshold:
-                votes.append((name == ALL_RIGHTS_RESERVED, -n_terms * cosine**2, name, cosine))
-        return min(votes)[2:] if votes else (None, None)
+            if name and cosine >= self._threshold:
+                known, named = self._versions[name], _versions(passage)
+                if known and named and known.isdisjoint(named):
+                    name = UNRECOGNIZED
+                votes.append((name == ALL_RIGHTS_RESERVED, name == UNRECOGNIZED, -n_terms * cosine**2, name, cosine))
+        return min(votes)[-2:] if votes else (None, None)
 
     def columns(self, texts: pa.Array) -> list[tuple]:
         """Two columns: what ``identify`` gives for each text."""
@@ -90,7 +103,8 @@ def scan_licenses(
     ``origin`` is "notice" for a passage of the file itself, "license_file" for a file with a name such as
     LICENSE or COPYING, "inherited" from such a file above, or "none", with nulls beside it. ``found_in``
     is the path of the file that states the licence. A licence file that matches no template is NOASSERTION
-    and hides those further up. Of several in one directory, the closest match counts, then the first path.
+    and hides those further up, as does a notice of an unknown version. Of several licence files in one
+    directory, the closest match counts, then the first path.
 
     Paths are separated by slashes and should start with their repository. A null or empty text states
     nothing, and a null path inherits nothing. Repeated rows agree. Other columns are not read.
@@ -136,10 +150,15 @@ def _directory_licenses(scanned: DataFrame) -> DataFrame:
 
 
 def _terms(text: str) -> Counter:
-    words = _WORD.findall(text.lower().replace("licence", "license"))
+    spelled_out = _SHORT_FOR_VERSION.sub("version ", text.lower().replace("licence", "license"))
+    words = [word.removesuffix(".0") for word in _WORD.findall(spelled_out)]
     return Counter([*words, *map(" ".join, pairwise(words))])
 
 
+def _versions(text: str) -> set[str]:
+    return {number.removesuffix(".0") for number in _VERSION.findall(text)}
+
+
 def _passages(text: str) -> set[str]:
     """Where a notice may stand: the whole text, and each sentence, line and run of paragraphs that starts with a cue.
 

@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of co
 all that the stage before it kept. All but the last return the columns of their input.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from tunelift.llm.quality import fit_quality_model, score_quality
 from tunelift.llm.queries import PIECE_MODEL, held_out_for_language, held_out_for_quality, tokenizer_file
 from tunelift.llm.sentence_pieces import PieceModel, encode_pieces
 from tunelift.llm.tables import read_corpus_table
-from tunelift.storage.workspace import Steps, materialized
+from tunelift.session import build_session
+from tunelift.storage.workspace import Steps, scratch_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,16 +59,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written as Parquet to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents. Each result is written as Parquet to the shared folder and read back.
+
+    The last goes to the new folder ``output`` instead, if it is to outlast the application.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
     with Steps(keep=1) as steps:
         for stage in earlier:
             docs = steps.write(stage(spark, docs, sf_dir))
-        return materialized(last(spark, docs, sf_dir))
+        output = output or scratch_path(spark, "corpus")
+        last(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(output)
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, and the whole row as ``original``, safe from the columns it adds."""
     return docs.select(*needed, F.struct("*").alias("original"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.tables, arguments.output)

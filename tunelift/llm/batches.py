@@ -63,9 +63,11 @@ def with_computed(rows: DataFrame, compute: Callable[..., Sequence], returns: st
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for columns in map(pa.StructArray.flatten, batches):
-            for piece in pieces(columns[0]):
+            for piece in pieces(columns[0], PIECE_SIZE // 4):
                 computed = shared.value(*(column[piece] for column in columns))
                 arrays = [pa.array(values, field.type) for values, field in zip(computed, fields, strict=True)]
+                # Arrow would otherwise hold on to the memory of every intermediate array.
+                pa.default_memory_pool().release_unused()
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Spark would otherwise copy the call into a later filter and run it twice.

@@ -4,6 +4,7 @@ The SentencePiece library reads the model and normalizes texts. Unigram and BPE
 that it would give. A user-defined symbol is always one piece; no other piece may span two words.
 """
 
+from copy import copy
 from functools import cached_property
 
 import numpy as np
@@ -69,7 +70,8 @@ class PieceModel:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_words)
+        # With no reference back to this object, the cache is freed as soon as a worker drops the model.
+        return WordCache(copy(self)._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         text, lengths = "".join(words.to_numpy(zero_copy_only=False)), pc.utf8_length(words).to_numpy()

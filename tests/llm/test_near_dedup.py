@@ -9,7 +9,7 @@ import pytest
 from tests.comparison import assert_same_rows, frame, records
 from tests.llm.corpus import ODD_TEXTS, defined, documents, least_reachable, prose, with_clashing, words_of
 from tunelift.llm import hyperminhash
-from tunelift.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from tunelift.llm.near_dedup import drop_near_duplicates, invitations, near_duplicate_groups
 from tunelift.llm.queries import document_near_duplicates
 
 
@@ -71,6 +71,24 @@ def test_groups_equal_those_of_all_pairs(spark, percent, width, block_rows):
     assert sorted(map(tuple, groups.collect())) == plain_groups(texts, percent, width)
 
 
+def test_the_blocks_of_a_huge_group_meet_only_its_outsider(spark, as_if_large):
+    # Pairing all blocks of this bucket would take 90 billion comparisons. The last block holds the outsider.
+    last = 300_000
+    member, outsider = "struct(id AS doc_id, 0L AS component)", "struct(-1L AS doc_id, -1L AS component)"
+    parts = spark.range(last + 1).selectExpr(
+        "7L AS bucket",
+        "id AS block",
+        f"IF(id < {last}, 0L, NULL) AS sole",
+        f"IF(id < {last}, array({member}), array({member}, {outsider})) AS guests",
+    )
+    seats = invitations(parts).selectExpr(f"block = {last}", f"partner = {last}", "guests.component")
+    assert sorted(map(tuple, seats.groupBy(*seats.columns).count().collect())) == [
+        (False, True, [0], last),
+        (True, False, [-1], last),
+        (True, True, [0, -1], 1),
+    ]
+
+
 def test_one_row_of_each_group_stays(spark, as_if_large):
     text = prose(4, 100)
     rows = [(3, text), (3, text), (5, f"{text} more"), (7, None), (8, None), (None, text)]

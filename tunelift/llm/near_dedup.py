@@ -178,15 +178,30 @@ def _links_between_blocks(
     sole = F.when(F.min("component") == F.max("component"), F.min("component")).alias("sole")
     guests = F.collect_list(F.struct("doc_id", "component")).alias("guests")
     parts = steps.write(lookup(members, blocks, ["doc_id"]).groupBy("bucket", "block").agg(sole, guests))
-    partners = parts.select("bucket", F.col("block").alias("partner"), F.col("sole").alias("partner_sole"))
-    needed = lookup(parts, partners, ["bucket"]).where("(sole = partner_sole) IS NOT TRUE")
     all_guests = F.array_distinct(F.flatten(F.collect_list("guests")))
-    invited = needed.groupBy("block", "partner").agg(all_guests.alias("guests"))
+    invited = invitations(parts).groupBy("block", "partner").agg(all_guests.alias("guests"))
     meeting = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     seats = lookup(invited.select(*meeting, "block", F.inline("guests")), sets, ["doc_id"])
     return seats.groupBy("low", "high").applyInArrow(lambda rows: _meet(rows, threshold), "one bigint, other bigint")
 
 
+def invitations(parts: DataFrame) -> DataFrame:
+    """Which ``guests`` of a ``block`` have to meet which ``partner`` block: those that find another component there.
+
+    ``parts`` has a row per ``bucket`` and ``block``, with its ``guests`` and their ``sole`` component, if any.
+    The parts that a bucket's largest component fills alone are joined only to the others, so an outsider
+    beside a huge group of near copies costs two rows per block, and nothing per pair of blocks.
+    """
+    filled = parts.dropna(subset="sole").groupBy("bucket", "sole").count()
+    largest = first_per_key(filled, ["bucket"], [F.desc("count"), "sole"])
+    sided = lookup(parts, largest, ["bucket", "sole"], "left").withColumn("outside", F.isnull("count"))
+    partners = sided.selectExpr("bucket", "outside", "block AS partner", "sole AS partner_sole")
+    asking = sided.withColumn("outside", F.expr("explode(IF(outside, array(true, false), array(true)))"))
+    concerned = F.expr("filter(guests, guest -> NOT guest.component <=> partner_sole)").alias("guests")
+    paired = lookup(asking, partners, ["bucket", "outside"]).where("(sole = partner_sole) IS NOT TRUE")
+    return paired.select("block", "partner", concerned)
+
+
 def _meet(seats: pa.Table, threshold: float) -> pa.Table:
     """Band, estimate and verify within one meeting, skipping the pairs that its links already connect."""
     sets = [shingles.values.to_numpy().view(np.uint64) for shingles in seats["shingles"]]

@@ -139,6 +139,55 @@ ANSWERS = {
     "music_category_impact": """
         views|0|1|9|9|9|1; views|2|1|39|39|39|4; likes|0|1|1|1|1|1; comments|0|1|2|2|2|1; comments|2|1|5|5|5|2
     """,
+    "chart_quality_report": """
+        IT|06|2|0|0|0|0|True; IT|07|1|0|0|0|0|True; IT|08|0|0|0|0|0|False; IT|09|0|0|0|0|0|False; IT|10|1|0|0|0|1|False;
+        US|06|0|0|0|0|0|False; US|07|2|0|0|1|2|False; US|08|0|0|0|0|0|False; US|09|0|0|0|0|0|False;
+        US|10|0|0|0|0|0|False; JP|06|0|0|0|0|0|False; JP|07|0|0|0|0|0|False; JP|08|0|0|0|0|0|False;
+        JP|09|0|0|0|0|0|False; JP|10|1|0|0|0|0|True
+    """,
+    "training_features": """
+        1|h1|-|100|2025|1|4|0|2.30259|0.693147|1.09861; 2|h2|-|100|2025|1|5|2|3.68888|-|1.79176
+    """,
+    "dashboard_top_terms": """
+        channel_name|11|other|-|0; channel_name|12|missing|-|3;
+        track_title|1|top|Café del Mar|1; track_title|2|top|cafe del mar|1;
+        track_title|11|other|-|0; track_title|12|missing|-|1;
+        track_artist|1|top|Ann|1; track_artist|2|top|Zed|1; track_artist|11|other|-|0; track_artist|12|missing|-|1
+    """,
+    "dashboard_metric_cube": ";".join(
+        f"{year}|{music}|{size}|{cards}"
+        for music, cards in [("no_music", "1|1|9|1|2|9"), ("music_top", "1|1|39|0|5|39"), ("all", "2|1|48|1|7|39")]
+        for year in ("2025", "all")
+        for size in ("small", "all")
+    ),
+    "event_field_census": """
+        video_id|string|4|1|True; published_at|string|4|1|True; channel_info|object|4|1|True;
+        channel_info.channel_id|string|4|1|True; channel_info.total_subscribers|number|4|1|True;
+        music_track|object|3|1|True; music_track|boolean|1|4|True;
+        music_track.title|string|3|1|True; music_track.artist|string|3|1|True
+    """,
+    "parse_upload_events": """
+        1|v1|-|-|07 00:00|c|-|100|-|recognized|Rain|Bob|-|-|2025|1|3|0|0|0;
+        2|v1|-|-|07 00:00|c|-|100|-|recognized|Cafe\N{COMBINING ACUTE ACCENT} del Mar|Zed|-|-|2025|1|3|0|0|0;
+        3|v2|-|-|07 12:00|c|-|100|-|recognized|cafe del mar|Ann|-|-|2025|1|3|12|0|0;
+        4|v3|-|-|10 00:00|c|-|100|-|none|-|-|-|-|2025|1|6|0|0|0
+    """,
+    "collect_new_shorts": """
+        A|A|-|2025-01-06T10:01:00+00:00|c|Old|100|1000|recognized|2.0|-|-|-|https://video.example/watch?v=A
+    """,
+    "collect_shorts_stream": "A|c|06 10:01|60|recognized|2.0",
+    "unusable_responses": """
+        search_responses|5|403|failed; search_responses|6|-|failed; search_responses|7|500|failed;
+        channel_responses|3|500|failed; video_responses|4|200|unreadable; recognition_responses|3|200|unreadable
+    """,
+    "stream_monitoring_sessions": "c|06 10:01|06 10:08|8|3|1",
+    "stream_trending_tracks": """
+        06 06:00|1|Café del Mar|Zed|1|1; 06 06:00|2|Rain|Bob|1|1;
+        06 12:00|1|Café del Mar|Zed|1|1; 06 12:00|2|Rain|Bob|1|1;
+        06 18:00|1|Café del Mar|Zed|1|1; 06 18:00|2|Rain|Bob|1|1; 06 18:00|3|cafe del mar|Ann|1|1;
+        07 00:00|1|Café del Mar|Zed|1|1; 07 00:00|2|Rain|Bob|1|1; 07 00:00|3|cafe del mar|Ann|1|1;
+        07 06:00|1|cafe del mar|Ann|1|1; 07 12:00|1|cafe del mar|Ann|1|1
+    """,
 }
 
 

@@ -39,11 +39,12 @@ def backoff_scores(
     A word scores count(n-gram) / count(its context) for the longest n-gram ending in it, of up to
     ``order`` words, that occurs in *another* row; a document never vouches for itself. Each word of
     context given up costs a factor ``discount``. A word that no other row has costs one more, and scores
-    1 / (1 + the words in other rows). Case is ignored for A to Z.
+    1 / (1 + the words in other rows). Words are compared as bytes, valid UTF-8 or not, ignoring case for A to Z.
 
     With ``counted``, only the rows for which it is true make the model, such as those of a trusted source.
     A null or blank text has no words, a log score of 0 and a null perplexity. Repeated rows count for each
     other, as copies do. Other columns are not read. A task holds about ``block_bytes`` of text at a time.
+    Copies of a text are spread by their ids; rows equal in id too stay in one block.
     """
     if order < 1 or not 0 < discount <= 1:
         raise ValueError("order must be at least 1, and discount above 0 and not above 1")
@@ -78,7 +79,7 @@ def _compressed(texts: pa.Array) -> pa.Array:
 
 
 def _expanded(compressed: pa.ChunkedArray) -> pa.Array:
-    return pa.array(map(zstandard.ZstdDecompressor().decompress, compressed.to_pylist()), pa.string())
+    return pa.array(map(zstandard.ZstdDecompressor().decompress, compressed.to_pylist()), pa.binary()).view(pa.string())
 
 
 class _Ngrams:

@@ -94,7 +94,8 @@ def fit_language_model(docs: DataFrame, sample_rows: int = 4000) -> LanguageMode
         return np.mean(arrays or [default], axis=0)
 
     with Steps() as steps:
-        dealt = steps.write(sample.withColumn("shard", (F.col("turn") - 1) % _SHARDS))
+        readable = sample.withColumn("text", F.make_valid_utf8("text"))
+        dealt = steps.write(readable.withColumn("shard", (F.col("turn") - 1) % _SHARDS))
         held_out = F.col("shard") == _SHARDS - 1
         weights = averaged(dealt.where(~held_out), fit, weights)
         accuracy = averaged(dealt.where(held_out), judge, np.ones(codes.shape))
@@ -106,9 +107,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, least_margin: floa
 
     Every row is judged on its whole text alone, so repeated rows agree. A text that is null or has no
     letter is ``und`` with score 0, as is any text under a model without languages. A tie goes to the
-    first language by name. A margin under ``least_margin`` is ambiguous. Columns of these names are replaced.
+    first language by name. A margin under ``least_margin`` is ambiguous. Invalid UTF-8 reads as U+FFFD.
+    Columns of these names are replaced.
     """
-    predicted = with_computed(docs, model.predictions, "lang_pred string, score double, margin double", "text")
+    text = F.make_valid_utf8("text")
+    predicted = with_computed(docs, model.predictions, "lang_pred string, score double, margin double", text)
     return predicted.withColumn("ambiguous", F.col("margin") < least_margin)
 
 

@@ -107,7 +107,8 @@ def scan_licenses(
     directory, the closest match counts, then the first path.
 
     Paths are separated by slashes and should start with their repository. A null or empty text states
-    nothing, and a null path inherits nothing. Repeated rows agree. Other columns are not read.
+    nothing, and a null path inherits nothing. Invalid UTF-8 reads as U+FFFD. Repeated rows agree.
+    Other columns are not read.
     """
     parts = F.array_remove(F.split("path", "/"), "")
     # Only texts with a cue are handed to Python.
@@ -117,7 +118,7 @@ def scan_licenses(
         "path",
         F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/").alias("directory"),
         F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
-        F.when(has_cue, F.col("text")).alias("text"),
+        F.when(has_cue, F.make_valid_utf8("text")).alias("text"),
     )
     index = TemplateIndex(templates, threshold)
     scanned = with_computed(described, index.columns, "license string, similarity double", "text").drop("text")

@@ -63,7 +63,8 @@ def fit_quality_model(
         known = steps.write(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
         chosen, _ = balanced_sample(known, "good", sample_rows)
         sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-        sample = steps.write(sample.select("text", "good", "turn", (F.col("turn") % 2).alias("half")))
+        text = F.make_valid_utf8("text").alias("text")
+        sample = steps.write(sample.select(text, "good", "turn", (F.col("turn") % 2).alias("half")))
 
         def train(group: pa.Table) -> pa.Table:
             content = _train_dictionary(group.sort_by("turn")["text"].combine_chunks(), passages_per_row)
@@ -82,9 +83,9 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     """Add ``score``, from 0 to 1, and ``predicted``, 1 if it reaches the threshold and else 0.
 
     Every row is scored on its whole text alone, so repeated rows agree. Null, empty and blank texts
-    score 0. Existing columns of the two names are replaced.
+    score 0, and invalid UTF-8 reads as U+FFFD. Existing columns of the two names are replaced.
     """
-    scored = with_computed(docs, model.scores, "score double", "text")
+    scored = with_computed(docs, model.scores, "score double", F.make_valid_utf8("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

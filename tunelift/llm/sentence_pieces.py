@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tunelift.llm.batches import as_lists, lengths_of, offsets_of, run_starts, with_computed
@@ -97,8 +98,10 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     They do not where the model normalizes the text, or lacks a character and has no byte pieces. Null and
     empty texts have no ids. Rows keep their order, repeated rows agree, and columns of these names are replaced.
+    Invalid UTF-8 reads as U+FFFD, also for ``lossless``.
     """
-    return with_computed(docs, model.encoded_columns, "token_ids array<int>, n_tokens bigint, lossless boolean", "text")
+    text = F.make_valid_utf8("text")
+    return with_computed(docs, model.encoded_columns, "token_ids array<int>, n_tokens bigint, lossless boolean", text)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:

@@ -34,8 +34,8 @@ def write_token_files(docs: DataFrame, path: str, encoder: TextEncoder, end_id:
     """Write the ids of every whole text, each followed by ``end_id``, by ascending ``doc_id`` to a new folder.
 
     A null or empty text is the end id alone. Rows that share an id are all written, in the order of their
-    texts, and null ids come first. A block ends with the document that brings it to ``block_ids``. Other
-    columns are not read.
+    texts, and null ids come first. A block ends with the document that brings it to ``block_ids``. Invalid
+    UTF-8 reads as U+FFFD. Other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
@@ -58,7 +58,8 @@ def write_token_files(docs: DataFrame, path: str, encoder: TextEncoder, end_id:
 
     ranged = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id")
     ordered = ranged.sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
-    ordered.mapInArrow(compress, BLOCK_COLUMNS).write.options(**_FILE_OPTIONS).parquet(path)
+    readable = ordered.withColumn("text", F.make_valid_utf8("text"))
+    readable.mapInArrow(compress, BLOCK_COLUMNS).write.options(**_FILE_OPTIONS).parquet(path)
 
 
 def read_token_files(

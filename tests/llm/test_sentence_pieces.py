@@ -13,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.comparison import frame, records
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, table_rows, with_clashing
+from tunelift.llm import viterbi
 from tunelift.llm.queries import PIECE_MODEL, document_pieces, tokenizer_file
 from tunelift.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 
@@ -52,6 +53,42 @@ def test_any_pieces_run_together(model, library):
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_long_words_get_the_ids_of_the_library(model, library):
+    chance = random.Random(0)
+    syllables = [piece for piece in library.id_to_piece(list(range(259, 3000))) if piece.isalpha()]
+    texts = ["".join(chance.choices(syllables, k=count)) for count in (80, 300, 5000)]
+    texts += [start + unit * count for start in ("", "st") for unit in ("x", "= ", "=", " ") for count in (240, 1201)]
+    texts += ["station" * 900, "".join(letter * chance.randint(1, 900) for letter in "aeao" * 4)]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_seams_are_mended_however_short_the_windows(tmp_path, monkeypatch, seed):
+    monkeypatch.setattr(viterbi, "_WINDOW", 2 + seed)
+    monkeypatch.setattr(viterbi, "_RETRIES", ((1, 1, 100), (2, 100, 12), *viterbi._RETRIES[-1:]))
+    chance = random.Random(seed)
+    names = [mark + "".join(letters) for mark in ("", "▁") for n in range(6) for letters in product("ab", repeat=n)]
+    scores = {name: -chance.randint(2, 30) for name in names if len(name) == 1 or name and chance.random() < 0.7}
+    (path := tmp_path / "made-up.model").write_bytes(model_file(scores, merging=True))
+    texts = ["".join(chance.choices("ab ", [20, 4 * seed, 1], k=length)) for length in range(120)]
+    expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert PieceModel(str(path)).encode(pa.array(texts)).to_pylist() == expected
+
+
+@pytest.mark.parametrize("letters", ["x", "aeinrst"])
+def test_a_huge_word_takes_far_fewer_steps_than_it_has_characters(model, library, monkeypatch, letters):
+    steps, search = [], viterbi.MergeSegmenter._best_paths
+
+    def counted(segmenter, points):
+        steps.append(len(points))
+        return search(segmenter, points)
+
+    monkeypatch.setattr(viterbi.MergeSegmenter, "_best_paths", counted)
+    word = "".join(random.Random(0).choices(letters, k=300_000))
+    assert model.encode(pa.array([word])).to_pylist() == library.encode([word])
+    assert sum(steps) < len(word) / 20
+
+
 def test_a_unigram_model_without_byte_pieces(tmp_path):
     chance = random.Random(0)
     names = [mark + "".join(letters) for mark in ("", "▁") for n in range(5) for letters in product("abc", repeat=n)]

@@ -6,7 +6,8 @@ word's best last piece as a backpointer.
 
 A unigram model scores the pieces of a path. A BPE model scores its junctions instead: a sequence of
 pieces is the result of BPE exactly if every two neighbours, merged on their own, stay apart. So only
-one path has no forbidden junction, and it is the one that merging would give.
+one path has no forbidden junction, and it is the one that merging would give. That also lets a very
+long word advance as many short windows: their paths are right wherever the seams between them hold.
 """
 
 import math
@@ -26,6 +27,22 @@ _UNKNOWN_PENALTY = 10
 _MEMO_BITS = 22
 _CODE_POINT_BITS = 21
 
+_WINDOW = 240
+_WHOLE_WORD = 2**31
+# How far before and after a forbidden seam to search again, and in windows of what length. A repeating text
+# needs its windows in step with its pieces, so their lengths have many divisors. The last retry leaves no seam.
+_RETRIES = (
+    (16, 16, _WHOLE_WORD),
+    (96, 96, _WHOLE_WORD),
+    (32, _WHOLE_WORD, 5040),
+    (96, 96, _WHOLE_WORD),
+    (2000, 2000, _WHOLE_WORD),
+    (_WHOLE_WORD, _WHOLE_WORD, _WHOLE_WORD),
+)
+
+# Where some stretches of characters start, and where they end.
+Stretches = tuple[np.ndarray, np.ndarray]
+
 
 class UnigramSegmenter:
     """Finds the pieces with the highest sum of scores. ``scores`` is by id, and ties go to the longer last piece."""
@@ -48,14 +65,20 @@ class UnigramSegmenter:
         pairs = np.roll(points, 1) << _CODE_POINT_BITS | points
         is_start = self._neighbours.take(self._neighbours.searchsorted(pairs), mode="clip") != pairs
         is_start[offsets_of(word_lengths)[:-1]] = True
-        starts = np.flatnonzero(is_start)
-        lengths = np.diff(starts, append=len(points))
-
         ending = np.empty(len(points), np.int32)
+        self._search_words(points, np.append(np.flatnonzero(is_start), len(points)), ending)
+        return ending
+
+    def _search_words(self, points: np.ndarray, word_bounds: np.ndarray, ending: np.ndarray) -> None:
+        self._search(points, (word_bounds[:-1], word_bounds[1:]), ending)
+
+    def _search(self, points: np.ndarray, stretches: Stretches, ending: np.ndarray) -> None:
+        """Write the pieces of each stretch, taken as a word of its own, into ``ending``."""
+        starts, ends = stretches
+        lengths = ends - starts
         for length in np.unique(lengths):
             places = starts[lengths == length] + np.arange(length)[:, None]
             ending[places] = self._best_paths(points[places])
-        return ending
 
     def _best_paths(self, points: np.ndarray) -> np.ndarray:
         """Like ``segment``, for a matrix with a word in each column."""
@@ -116,6 +139,21 @@ class MergeSegmenter(UnigramSegmenter):
         """Recent junctions by hash: the pair of ids, and in the lowest bit whether it is allowed."""
         return np.full(2**_MEMO_BITS, -1)
 
+    def _search_words(self, points: np.ndarray, word_bounds: np.ndarray, ending: np.ndarray) -> None:
+        """Search in windows, and then again around each seam between them that is a forbidden junction."""
+        stretches = _windows((word_bounds[:-1], word_bounds[1:]), _WINDOW)
+        self._search(points, stretches, ending)
+        for before, after, window in _RETRIES:
+            edges = np.concatenate(stretches)
+            seams = np.unique(edges[np.isin(edges, word_bounds, invert=True, kind="table")])
+            piece_bounds = np.append(0, np.flatnonzero(ending != NO_PIECE) + 1)
+            next_bounds = piece_bounds[piece_bounds.searchsorted(seams, "right")]
+            forbidden = seams[self._gains(ending[seams - 1], ending[next_bounds - 1]) < 0]
+            if not len(forbidden):
+                return
+            stretches = _windows(_surroundings(forbidden, before, after, word_bounds, piece_bounds), window)
+            self._search(points, stretches, ending)
+
     def _gains(self, previous: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         gains = np.where(candidates == NO_PIECE, -math.inf, 0.0)
         is_junction = (previous >= 0) & (candidates >= 0)
@@ -145,6 +183,25 @@ class MergeSegmenter(UnigramSegmenter):
         return apart
 
 
+def _windows(stretches: Stretches, length: int) -> Stretches:
+    """Each stretch, cut after every ``length`` characters."""
+    starts, ends = stretches
+    counts = -((starts - ends) // length)
+    firsts = np.repeat(starts - length * offsets_of(counts)[:-1], counts) + length * np.arange(counts.sum())
+    return firsts, np.minimum(firsts + length, np.repeat(ends, counts))
+
+
+def _surroundings(
+    seams: np.ndarray, before: int, after: int, word_bounds: np.ndarray, piece_bounds: np.ndarray
+) -> Stretches:
+    """The whole pieces of its word that lie within reach of each seam. Stretches that overlap become one."""
+    words = word_bounds.searchsorted(seams)
+    starts = piece_bounds[piece_bounds.searchsorted(np.maximum(seams - before, word_bounds[words - 1]), "right") - 1]
+    ends = piece_bounds[piece_bounds.searchsorted(np.minimum(seams + after, word_bounds[words]))]
+    is_apart = starts[1:] >= ends[:-1]
+    return starts[np.append(True, is_apart)], ends[np.append(is_apart, True)]
+
+
 def _hash(piece: str) -> int:
     value = 0
     for character in piece:

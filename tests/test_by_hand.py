@@ -29,10 +29,11 @@ def poll(minute: int, *videos: str, status: int | None = 200) -> tuple:
     return minute, 1, "c", at(f"06 10:{minute:02}"), status, items
 
 
-def event(number: int, video: str, published: str, *track: str) -> tuple:
-    channel, music = {"channel_id": "c", "total_subscribers": 100}, dict(zip(("title", "artist"), track)) or False
+def event(number: int, video: str, published: str, *track: str, subscribers: int = 100, received: str = "") -> tuple:
+    channel = {"channel_id": "c", "total_subscribers": subscribers}
+    music = dict(zip(("title", "artist"), track)) or False
     payload = {"video_id": video, "published_at": written(published), "channel_info": channel, "music_track": music}
-    return number, None, at(published), json.dumps(payload)
+    return number, None, at(received or published), json.dumps(payload)
 
 
 def placing(line: int, song: str, rank: int, country: str, day: str) -> tuple:
@@ -196,15 +197,22 @@ def spelled(value) -> str:
     return "-" if value is None else format(value, formats.get(type(value), ""))
 
 
-@pytest.fixture(scope="module")
-def world_dir(spark, tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("world"))
-    for name, rows in WORLD.items():
+def write_world(spark, world: dict[str, list], folder: str) -> str:
+    for name, rows in world.items():
         frame(spark, TABLES[name], rows).coalesce(1).write.parquet(table_path(folder, name))
     return folder
 
 
+def assert_answer(result, answer: str) -> None:
+    found = ["|".join(map(spelled, row.values())) for row in records(result)]
+    assert sorted(found) == sorted(row.strip() for row in answer.split(";"))
+
+
+@pytest.fixture(scope="module")
+def world_dir(spark, tmp_path_factory) -> str:
+    return write_world(spark, WORLD, str(tmp_path_factory.mktemp("world")))
+
+
 @pytest.mark.parametrize("name", ANSWERS)
 def test_the_answer_worked_out_by_hand(spark, world_dir, name):
-    found = ["|".join(map(spelled, row.values())) for row in records(all_reports()[name](spark, world_dir))]
-    assert sorted(found) == sorted(row.strip() for row in ANSWERS[name].split(";"))
+    assert_answer(all_reports()[name](spark, world_dir), ANSWERS[name])

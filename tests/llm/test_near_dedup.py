@@ -1,6 +1,7 @@
 """HyperMinHash estimates, and groups against comparing all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, defined, documents, least_reachable, pro
 from tunelift.llm import hyperminhash
 from tunelift.llm.near_dedup import drop_near_duplicates, invitations, near_duplicate_groups
 from tunelift.llm.queries import document_near_duplicates
+from tunelift.storage.workspace import Steps
 
 
 def plain_groups(texts: list, percent: int, width: int) -> list[tuple]:
@@ -98,6 +100,16 @@ def test_one_row_of_each_group_stays(spark, as_if_large):
     assert sorted(str(row["doc_id"]) for row in records(kept)) == ["3", "7", "8", "None"]
 
 
+def test_bands_and_shingles_are_not_broadcast_however_small_their_files(spark, monkeypatch, capsys):
+    write = Steps.write
+    monkeypatch.setattr(Steps, "write", lambda steps, rows: rows.explain() or write(steps, rows))
+    text = prose(4, 100)
+    assert drop_near_duplicates(documents(spark, [text, f"{text} more"])).count() == 1
+    joins = set(re.findall(r"(\w+)Join \[coalesce\((\w+)#", capsys.readouterr().out))
+    assert {key for _, key in joins} >= {"bucket", "shingle", "pivot", "doc_id"}
+    assert {kind for kind, _ in joins} == {"SortMerge"}
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 

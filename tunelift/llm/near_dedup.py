@@ -12,6 +12,7 @@ Documents that share a band lie in one bucket. The pairs of a bucket are never l
    in one bucket, and each meeting reports just enough links to connect what it found.
 
 Steps 2 and 3 only spare work: the result is that of checking every pair in every bucket.
+Bands, sketches and shingles are far larger in memory than on disk, so they are never broadcast.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tunelift.llm import hyperminhash
 from tunelift.llm.batches import as_lists, small_batches
 from tunelift.operators.components import connected_components
-from tunelift.operators.joins import lookup
+from tunelift.operators.joins import shuffled_lookup
 from tunelift.operators.ordered import sum_before, with_running
 from tunelift.operators.ranking import first_per_key
 from tunelift.storage.workspace import Steps, materialized
@@ -56,11 +57,11 @@ def near_duplicate_groups(
 
         stars = connected_components(_links_to_pivots(members, originals, sets, threshold))
         unsettled = steps.write(_unsettled(steps.write(_with_component(members, stars, "doc_id"))))
-        hopeful = steps.write(lookup(unsettled, _able_to_link(unsettled, sets, threshold), ["doc_id"]))
+        hopeful = steps.write(shuffled_lookup(unsettled, _able_to_link(unsettled, sets, threshold), ["doc_id"]))
         bridges = _links_between_blocks(steps.write(_unsettled(hopeful)), sets, threshold, block_rows, steps)
 
         firsts = originals.select("digest", F.col("doc_id").alias("first"))
-        rows = lookup(sketches, firsts, ["digest"], "left").withColumn("first", F.coalesce("first", "doc_id"))
+        rows = shuffled_lookup(sketches, firsts, ["digest"], "left").withColumn("first", F.coalesce("first", "doc_id"))
         rows = _with_component(_with_component(rows, stars, "first"), connected_components(bridges), "component")
         kept = F.col("doc_id").eqNullSafe(F.col("component"))
         groups = rows.withColumns({"component_id": F.col("component"), "kept": kept})
@@ -70,7 +71,8 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
     """One row of each group, that with the least id, with all its columns. Rows without an id all stay."""
     groups = near_duplicate_groups(docs, threshold, shingle_words)
-    kept = docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept_ids = groups.where("kept").select("doc_id").hint("merge")
+    kept = docs.join(kept_ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return docs.where(F.isnull("doc_id")).unionByName(kept)
 
 
@@ -104,7 +106,7 @@ def _bucket_members(originals: DataFrame, threshold: float) -> DataFrame:
     large_enough = originals.where(F.col("n_shingles") / (F.col("n_shingles") + 1) >= threshold)
     banded = large_enough.select("doc_id", "n_shingles", F.explode_outer(buckets_of("registers")).alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n_members"))
-    return lookup(banded, buckets.where("n_members > 1").drop("n_members"), ["bucket"])
+    return shuffled_lookup(banded, buckets.where("n_members > 1").drop("n_members"), ["bucket"])
 
 
 def _shingle_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -131,7 +133,7 @@ def _links_to_pivots(members: DataFrame, originals: DataFrame, sets: DataFrame,
 
     def with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
         of_pivot = facts.toDF("pivot", *(f"pivot_{name}" for name in facts.columns[1:]))
-        return lookup(lookup(pairs, facts, ["doc_id"]), of_pivot, ["pivot"])
+        return shuffled_lookup(shuffled_lookup(pairs, facts, ["doc_id"]), of_pivot, ["pivot"])
 
     pairs = members.where("doc_id != pivot").select("doc_id", "pivot").distinct()
     sketched = with_both(pairs, originals.select("doc_id", "registers", "n_shingles"))
@@ -144,7 +146,7 @@ def _links_to_pivots(members: DataFrame, originals: DataFrame, sets: DataFrame,
 
 
 def _with_component(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
-    found = lookup(rows, roots.withColumnRenamed("node", node), [node], "left")
+    found = shuffled_lookup(rows, roots.withColumnRenamed("node", node), [node], "left")
     return found.withColumn("component", F.coalesce("root", node)).drop("root")
 
 
@@ -152,17 +154,19 @@ def _unsettled(members: DataFrame) -> DataFrame:
     """The members of the buckets that hold several components, with the bucket's ``least_size``."""
     mixed = (F.min("component") != F.max("component")).alias("mixed")
     buckets = members.groupBy("bucket").agg(mixed, F.min("n_shingles").alias("least_size"))
-    return lookup(members.drop("least_size"), buckets.where("mixed").drop("mixed"), ["bucket"])
+    return shuffled_lookup(members.drop("least_size"), buckets.where("mixed").drop("mixed"), ["bucket"])
 
 
 def _able_to_link(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The documents that would reach the threshold if one partner had all they share with other components."""
     documents = members.groupBy("doc_id", "component", "n_shingles").agg(F.min("least_size").alias("least_size"))
-    held = lookup(documents, sets, ["doc_id"]).select("doc_id", "component", F.explode("shingles").alias("shingle"))
+    with_sets = shuffled_lookup(documents, sets, ["doc_id"])
+    held = with_sets.select("doc_id", "component", F.explode("shingles").alias("shingle"))
     owners = held.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("mixed"))
-    shared = lookup(held, owners.where("mixed"), ["shingle"]).groupBy("doc_id").agg(F.count("*").alias("shared"))
+    common = shuffled_lookup(held, owners.where("mixed"), ["shingle"])
+    sharing = shuffled_lookup(documents, common.groupBy("doc_id").agg(F.count("*").alias("shared")), ["doc_id"])
     least_union = F.col("n_shingles") + F.greatest(F.col("least_size") - F.col("shared"), F.lit(0))
-    return lookup(documents, shared, ["doc_id"]).where(F.col("shared") / least_union >= threshold).select("doc_id")
+    return sharing.where(F.col("shared") / least_union >= threshold).select("doc_id")
 
 
 def _links_between_blocks(
@@ -177,11 +181,11 @@ def _links_between_blocks(
 
     sole = F.when(F.min("component") == F.max("component"), F.min("component")).alias("sole")
     guests = F.collect_list(F.struct("doc_id", "component")).alias("guests")
-    parts = steps.write(lookup(members, blocks, ["doc_id"]).groupBy("bucket", "block").agg(sole, guests))
+    parts = steps.write(shuffled_lookup(members, blocks, ["doc_id"]).groupBy("bucket", "block").agg(sole, guests))
     all_guests = F.array_distinct(F.flatten(F.collect_list("guests")))
     invited = invitations(parts).groupBy("block", "partner").agg(all_guests.alias("guests"))
     meeting = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    seats = lookup(invited.select(*meeting, "block", F.inline("guests")), sets, ["doc_id"])
+    seats = shuffled_lookup(invited.select(*meeting, "block", F.inline("guests")), sets, ["doc_id"])
     return seats.groupBy("low", "high").applyInArrow(lambda rows: _meet(rows, threshold), "one bigint, other bigint")
 
 
@@ -194,11 +198,11 @@ def invitations(parts: DataFrame) -> DataFrame:
     """
     filled = parts.dropna(subset="sole").groupBy("bucket", "sole").count()
     largest = first_per_key(filled, ["bucket"], [F.desc("count"), "sole"])
-    sided = lookup(parts, largest, ["bucket", "sole"], "left").withColumn("outside", F.isnull("count"))
+    sided = shuffled_lookup(parts, largest, ["bucket", "sole"], "left").withColumn("outside", F.isnull("count"))
     partners = sided.selectExpr("bucket", "outside", "block AS partner", "sole AS partner_sole")
     asking = sided.withColumn("outside", F.expr("explode(IF(outside, array(true, false), array(true)))"))
     concerned = F.expr("filter(guests, guest -> NOT guest.component <=> partner_sole)").alias("guests")
-    paired = lookup(asking, partners, ["bucket", "outside"]).where("(sole = partner_sole) IS NOT TRUE")
+    paired = shuffled_lookup(asking, partners, ["bucket", "outside"]).where("(sole = partner_sole) IS NOT TRUE")
     return paired.select("block", "partner", concerned)
 
 

@@ -21,6 +21,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return facts.join(renamed, same_key, how).drop(*(f"_{key}" for key in keys))
 
 
+def shuffled_lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``lookup``, but neither side is ever broadcast. Hot keys are still split.
+
+    Spark judges a side that it has not shuffled by the size of its files. Exploded rows and well compressed
+    arrays are many times larger than that, and a broadcast would gather them all in one JVM.
+    """
+    return lookup(facts, dimension.hint("merge"), keys, how)
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """The keys of more than ``limit`` rows, for a ``lookup`` that sends their rows another way."""
     return rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)

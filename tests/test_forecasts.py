@@ -13,6 +13,7 @@ from tunelift.models.new_videos import predict_virality, prediction_intervals, v
 from tunelift.models.recommendations import recommend_tracks, suggest_tracks
 from tunelift.models.songs import chart_survival_forecast, cluster_songs_by_sound, forecast_survival
 from tunelift.records.events import TRACK
+from tunelift.session import session_settings
 from tunelift.sources.schemas import AUDIO_FEATURES
 from tunelift.sources.tables import read_table, table_path
 
@@ -147,6 +148,32 @@ def test_suggestions_are_the_best_of_all_tracks_by_all_votes(spark):
     assert suggested.to_dict() == {channel: best_five(channel) for channel in tastes}
 
 
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_large_circles_shuffle_little_for_each_use_of_a_track(spark):
+    # Each channel draws 12 of 3,000 tracks, the popular ones far more often, over 100 days.
+    uses = spark.range(24_000).selectExpr(
+        "string(id DIV 12) AS channel_id",
+        "string(int(pow(3000, pmod(xxhash64(id, 1), 10000) / 10000))) AS track_title",
+        "'' AS track_artist",
+        "timestamp_seconds(pmod(xxhash64(id, 2), 100 * 86400)) AS published_at",
+    )
+    before = shuffled_bytes(spark)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert suggest_tracks(uses).count() == 5 * 2000
+    assert (shuffled_bytes(spark) - before) / 24_000 < 1500
+
+
+def test_a_channel_that_has_used_every_track_gets_no_suggestion(spark):
+    uses = frame(spark, "channel_id string, track_title string", [("all", "a"), ("all", "b"), ("one", "a")])
+    found = suggest_tracks(uses.selectExpr("*", "'' AS track_artist", "timestamp_seconds(0) AS published_at"))
+    assert list(map(tuple, found.select("channel_id", "track_title").collect())) == [("one", "b")]
+
+
 def test_early_views_forecast(spark, data_dir, sample_dir):
     read = defined("readings", data_dir).to_pandas().merge(defined("uploads", data_dir).to_pandas(), on="video_id")
     read = read.assign(hours=(read["read_at"] - read["published_at"]) / pd.Timedelta(hours=1)).sort_values("hours")

@@ -7,22 +7,26 @@ the channel's circles plus the track's overall popularity.
 
 The suggestions are the exact best of all tracks by that score, yet only the heads of the circles' lists
 are read (Fagin's threshold algorithm). A channel reads deeper only while an unread track could still win.
+A head travels to its channels as one packed row, and only the few tracks that can win become rows again.
 """
 
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
 from tunelift.functions.numbers import or_zero
 from tunelift.functions.times import DAY_MICROS
-from tunelift.operators.joins import lookup
+from tunelift.operators.joins import shuffled_lookup
 from tunelift.operators.ordered import with_row_index
 from tunelift.operators.ranking import top_per_key
 from tunelift.records.events import TRACK, uploads, with_tracks
 from tunelift.records.history import split_newest
+from tunelift.shipping import ship_package
 from tunelift.sources.tables import read_table
 from tunelift.storage.workspace import Steps, materialized
 
@@ -34,6 +38,11 @@ _FULL_INTEREST = 1_000_000
 # A circle counts as if it had this many more members who use nothing, which damps the votes of small ones.
 _SILENT_MEMBERS = 5
 _CIRCLE = ["hash_no", "emblem"]
+# Every task knows the popularity of this many tracks, and so a bound for all others. It affects only the cost.
+_LEADING_TRACKS = 4096
+# With more unread votes to look up than this many times its depth, it is cheaper for a channel to read deeper.
+_LOOKUPS_PER_PLACE = 4
+_CONTENDERS = "track_no bigint, seen bigint, unread array<struct<hash_no int, emblem bigint>>"
 
 
 def suggest_tracks(uses: DataFrame, n: int = 5, first_depth: int = 24) -> DataFrame:
@@ -51,22 +60,32 @@ def suggest_tracks(uses: DataFrame, n: int = 5, first_depth: int = 24) -> DataFr
         F.sum("interest").alias("popularity"), (-F.sum("interest")).alias("obscurity")
     )
 
-    def score(votes: Column, popularity: Column | int) -> Column:
-        return (votes / CIRCLES_PER_CHANNEL + F.lit(popularity) / max(n_channels, 1)) / _FULL_INTEREST
+    def score(votes, popularity):
+        return (votes / CIRCLES_PER_CHANNEL + popularity / max(n_channels, 1)) / _FULL_INTEREST
 
+    ship_package(uses.sparkSession)
     with Steps() as steps:
         tracks = steps.write(with_row_index(totals, [], ["obscurity", *TRACK], "track_no").drop("obscurity"))
-        used = steps.write(lookup(interests, tracks, TRACK).select("channel_id", "track_no", "interest"))
+        used = steps.write(shuffled_lookup(interests, tracks, TRACK).select("channel_id", "track_no", "interest"))
         emblems = (F.min(F.xxhash64(F.lit(hash_no), "track_no")) for hash_no in range(CIRCLES_PER_CHANNEL))
-        unsure = steps.write(used.groupBy("channel_id").agg(F.array(*emblems).alias("emblems")))
+        channels = used.dropna(subset="channel_id").groupBy("channel_id")
+        unsure = steps.write(channels.agg(F.array(*emblems).alias("emblems")))
         votes = steps.write(_circle_votes(used, unsure))
+        leading = tracks.where(F.col("track_no") <= _LEADING_TRACKS).select(or_zero("popularity")).collect()
+        popularity = np.array(sorted([0, *(row[0] for row in leading)], reverse=True)[: _LEADING_TRACKS + 1])
 
-        settled, depth = [], first_depth
+        settled, depth, lists = [], first_depth, votes
         while not settled or not unsure.isEmpty():
-            settled.append(steps.write(_sure_suggestions(unsure, used, votes, tracks, score, depth, n)))
-            unsure, depth = unsure.join(settled[-1], "channel_id", "left_anti"), 8 * depth
-        named = lookup(reduce(DataFrame.union, settled), tracks, ["track_no"])
-        return materialized(named.select("channel_id", "position", *TRACK, "score"))
+            if settled:
+                lists = votes.join(steps.write(_in_circles(unsure).select(_CIRCLE).distinct()), _CIRCLE, "left_semi")
+            settled.append(steps.write(_contenders(unsure, used, lists, popularity, score, depth, n)))
+            unsure, depth = steps.write(unsure.join(settled[-1].hint("merge"), "channel_id", "left_anti")), 8 * depth
+
+        exact = _all_votes(reduce(DataFrame.union, settled), votes.where(F.col("place") >= first_depth))
+        named = shuffled_lookup(exact, tracks, ["track_no"])
+        scored = named.withColumn("score", score(F.col("votes"), F.col("popularity")))
+        best = top_per_key(scored, ["channel_id"], [F.desc("score"), "track_no"], n)
+        return materialized(best.select("channel_id", "position", *TRACK, "score"))
 
 
 def _in_circles(rows: DataFrame) -> DataFrame:
@@ -75,61 +94,77 @@ def _in_circles(rows: DataFrame) -> DataFrame:
 
 def _circle_votes(used: DataFrame, channels: DataFrame) -> DataFrame:
     """Each circle's ``vote`` for each of its tracks, its mean interest, with the track's ``place`` in its list."""
-    interests = _in_circles(lookup(used, channels, ["channel_id"]))
+    interests = _in_circles(shuffled_lookup(used, channels, ["channel_id"]))
     pooled = interests.groupBy(*_CIRCLE, "track_no").agg(F.sum("interest").alias("pooled"))
-    votes = lookup(pooled, _in_circles(channels).groupBy(*_CIRCLE).count(), _CIRCLE).selectExpr(
+    votes = shuffled_lookup(pooled, _in_circles(channels).groupBy(*_CIRCLE).count(), _CIRCLE).selectExpr(
         *_CIRCLE, "track_no", f"pooled DIV (count + {_SILENT_MEMBERS}) AS vote", "-pooled AS obscurity"
     )
     return with_row_index(votes, _CIRCLE, ["obscurity", "track_no"], "place").drop("obscurity")
 
 
-def _sure_suggestions(
-    channels: DataFrame, used: DataFrame, votes: DataFrame, tracks: DataFrame, score: Callable, depth: int, n: int
+def _contenders(
+    channels: DataFrame, used: DataFrame, votes: DataFrame, popularity: np.ndarray, score: Callable, depth: int, n: int
 ) -> DataFrame:
-    """The suggestions of those channels for which the first ``depth`` places of each list leave no doubt."""
-    # No track further down a list has more than the vote at which reading stopped.
-    stops = votes.where(F.col("place") == depth).select(*_CIRCLE, F.col("vote").alias("stop"))
-    members = lookup(_in_circles(channels), stops, _CIRCLE, "left")
-    slack = members.groupBy("channel_id").agg(or_zero(F.sum("stop")).alias("slack"))
-    next_popularity = tracks.where(F.col("track_no") == depth).agg(or_zero(F.max("popularity"))).first()[0]
-
-    own = used.join(channels, "channel_id", "left_semi")
-    popular = channels.select("channel_id", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("track_no"))
-    read = (
-        lookup(members, votes.where(F.col("place") < depth), _CIRCLE)
-        .unionByName(popular.union(_most_popular_unused(own, n)), allowMissingColumns=True)
-        .unionByName(own, allowMissingColumns=True)
-        .groupBy("channel_id", "track_no")
-        .agg(F.sum("vote").alias("seen"), F.sum("stop").alias("known"), F.max("interest").alias("own"))
-        .fillna(0, ["seen", "known"])
-        .where("own IS NULL")
-    )
-    read = lookup(lookup(read, tracks.drop(*TRACK), ["track_no"]), channels.join(slack, "channel_id"), ["channel_id"])
-    at_least, at_most = (score(F.expr(bound), F.col("popularity")) for bound in ("seen", "seen + slack - known"))
-    contenders = _with_nth(read.withColumn("score", at_least), n).where(F.isnull("nth") | (at_most >= F.col("nth")))
+    """The tracks that can be among a channel's best ``n``, if the first ``depth`` places of its lists narrow them down.
 
-    counted = lookup(_in_circles(contenders), votes, [*_CIRCLE, "track_no"], "left")
-    exact = counted.groupBy("channel_id", "track_no", "popularity", "slack").agg(F.sum("vote").alias("votes"))
-    exact = exact.withColumn("score", score(or_zero("votes"), F.col("popularity")))
-    best = _with_nth(top_per_key(exact, ["channel_id"], [F.desc("score"), "track_no"], n), n)
-    is_sure = (F.col("slack") == 0) | (F.col("nth") > score(F.col("slack"), next_popularity))
-    return best.where(is_sure).select("channel_id", "position", "track_no", "score")
+    Each has the sum of the votes ``seen`` there, and the circles in which its vote is still ``unread``.
+    """
+    entry = F.when(F.col("place") < depth, F.struct("track_no", F.col("vote").cast("int").alias("vote")))
+    # No track further down a list has more than the vote at which reading stopped.
+    stop = F.max(F.when(F.col("place") == depth, F.col("vote"))).alias("stop")
+    heads = votes.where(F.col("place") <= depth).groupBy(*_CIRCLE).agg(F.collect_list(entry).alias("head"), stop)
+    heads = heads.selectExpr(*_CIRCLE, "stop", "head.track_no AS tracks", "head.vote AS votes")
+    read = shuffled_lookup(_in_circles(channels), heads, _CIRCLE)
+    own = used.join(channels, "channel_id", "left_semi").groupBy("channel_id")
+    lists = read.unionByName(own.agg(F.collect_list("track_no").alias("own")), allowMissingColumns=True)
 
+    def narrow(rows: pa.Table) -> pa.Table:
+        found = _narrow_down(rows, popularity, score, depth, n)
+        return found.append_column("channel_id", pa.repeat(rows["channel_id"][0], len(found)))
 
-def _with_nth(rows: DataFrame, n: int) -> DataFrame:
-    """Add ``nth``: the channel's n-th highest score, null if it has fewer."""
-    by_score = Window.partitionBy("channel_id").orderBy(F.desc("score"))
-    whole = by_score.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumn("nth", F.nth_value("score", n).over(whole))
+    id_type = dict(channels.dtypes)["channel_id"]
+    return lists.groupBy("channel_id").applyInArrow(narrow, f"{_CONTENDERS}, channel_id {id_type}")
 
 
-def _most_popular_unused(used: DataFrame, n: int) -> DataFrame:
-    """Candidates that include each channel's ``n`` most popular unused tracks, the best of those without votes.
+def _narrow_down(lists: pa.Table, popularity: np.ndarray, score: Callable, depth: int, n: int) -> pa.Table:
+    """One channel's contenders, from a row per head and one with its own tracks. Empty if it must read deeper.
 
-    Tracks are numbered by popularity, so these lie among the first ``n`` or within ``n`` after a used one.
+    ``popularity`` is that of the leading tracks. Its last value is only an upper bound for all the rest.
     """
-    anchors = used.select("channel_id", "track_no").union(used.select("channel_id", F.lit(-1)).distinct())
-    return anchors.selectExpr("channel_id", f"explode(sequence(track_no + 1, track_no + {n})) AS track_no")
+    own, read, votes = (lists[name].combine_chunks().flatten().to_numpy() for name in ("own", "tracks", "votes"))
+    source = lists["tracks"].combine_chunks().value_parent_indices().to_numpy()
+    stops = lists["stop"].fill_null(0).to_numpy()
+    slack = stops.sum()
+
+    # Tracks are numbered by popularity, so the lowest unused numbers are the best of those without votes.
+    n_popular = max(n, min(depth, len(popularity)))
+    unused = np.setdiff1d(np.arange(len(own) + n_popular + 1), own, assume_unique=True)
+    tracks, at = np.unique(np.concatenate([unused[:n_popular], read]), return_inverse=True)
+    at, is_new = at[n_popular:], ~np.isin(tracks, own)
+    seen, known = (np.bincount(at, amounts, len(tracks)) for amounts in (votes, stops[source]))
+    bound = popularity.take(tracks, mode="clip")
+    at_least, at_most = score(seen, bound * (tracks < len(popularity) - 1)), score(seen + slack - known, bound)
+    nth = np.partition(at_least[is_new], -n)[-n]
+    chosen = np.flatnonzero(is_new & (at_most >= nth))
+
+    is_unread = np.tile(stops > 0, (len(tracks), 1))
+    is_unread[at, source] = False
+    is_sure = slack == 0 or nth > score(slack, popularity.take(unused[n_popular], mode="clip"))
+    if not is_sure or is_unread[chosen].sum() > _LOOKUPS_PER_PLACE * depth:
+        chosen = chosen[:0]
+    contender, circle = np.nonzero(is_unread[chosen])
+    offsets = np.searchsorted(contender, np.arange(len(chosen) + 1))
+    circles = pa.StructArray.from_arrays([lists[name].combine_chunks() for name in _CIRCLE], _CIRCLE)
+    unread = pa.ListArray.from_arrays(offsets, circles.take(circle))
+    return pa.table({"track_no": tracks[chosen], "seen": seen[chosen].astype(np.int64), "unread": unread})
+
+
+def _all_votes(contenders: DataFrame, votes: DataFrame) -> DataFrame:
+    """Each contender's ``votes``: those that were seen, and those further down its channel's lists."""
+    asked = contenders.select("channel_id", "track_no", F.inline("unread"))
+    found = shuffled_lookup(asked, votes, [*_CIRCLE, "track_no"]).select("channel_id", "track_no", "vote")
+    parts = found.union(contenders.select("channel_id", "track_no", "seen"))
+    return parts.groupBy("channel_id", "track_no").agg(F.sum("vote").alias("votes"))
 
 
 @report

@@ -7,13 +7,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import defined, records
 from tests.deliveries import Deliveries
 from tunelift.sources.tables import table_path
 from tunelift.storage.keyed_table import KeyedTable
 from tunelift.storage.versions import read_published_table
+from tunelift.streaming import scoring
 from tunelift.streaming.first_day import start_first_day_metrics
+from tunelift.streaming.running import start_batches
 from tunelift.streaming.sessions import start_sessions
 from tunelift.streaming.touched import on_days
 from tunelift.streaming.trends import start_channel_trend, start_frequent_artists, start_trending_tracks
@@ -46,6 +49,20 @@ def test_a_very_late_row_beside_a_new_one_rereads_little(spark, sample_dir, tmp_
     assert 0 < sum(reread) <= sum(rows.num_rows for rows in tables) / 25
 
 
+def test_one_file_of_messages_is_decoded_for_scoring_by_many_tasks(spark, tmp_path, monkeypatch, as_if_large):
+    per_task = []
+
+    def count_rows(decoded, _):
+        per_task.extend(row["count"] for row in decoded.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(scoring, "start_batches", lambda decoded, _, *rest: start_batches(decoded, count_rows, *rest))
+    inbox = Deliveries(spark, "", tmp_path)
+    messages = inbox.stream("upload_events")
+    inbox.land("upload_events", pa.table({"event_no": range(800), "payload": ["{}"] * 800}))
+    scoring.start_scoring(messages, snapshot_dir="", models=None, index=None, job_dir=inbox.job_dir).wait()
+    assert sum(per_task) == 800 and max(per_task) <= 200
+
+
 def test_the_filter_on_days_covers_them_and_skips_the_long_gaps(spark):
     days = spark.range(-5, 3000).selectExpr("id", "timestamp_seconds(id * 86400 + 86399) AS moment")
     for wanted, most in (([-2, 0, 2000], 8), ([*range(0, 400, 5), 2000], 400), ([], 0)):

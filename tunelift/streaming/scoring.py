@@ -1,5 +1,7 @@
 """The scoring stream: classify each upload's music, predict its metrics and index the result."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tunelift.models.scores import score_uploads
 from tunelift.models.training import trained_model_store
 from tunelift.records.charts import distinct_titles
 from tunelift.records.events import decode_messages, latest_events
+from tunelift.session import run_together
 from tunelift.sources.tables import read_tables, table_path
 from tunelift.sources.topics import FolderTopic
 from tunelift.storage.index import Index, open_index
@@ -48,8 +51,10 @@ def start_scoring(
             if not quarantine.exists() or not invalid_messages(batch).isEmpty():
                 quarantine.upsert(invalid_messages(batch), batch_id)
 
+    # Decoding is most of the work. Left in the scan, it would get only one task per row group or Kafka partition.
+    spread = messages.repartition("event_no", "payload")
     # Each batch is cached, so it carries only what is used: the payload is needed for the quarantine alone.
-    decoded = decode_messages(messages).drop("message_key", "music_status", "track_album", "track_release_date")
+    decoded = decode_messages(spread).drop("message_key", "music_status", "track_album", "track_release_date")
     slim = decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
     return start_batches(slim, score_batch, job_dir, interval)
 
@@ -57,10 +62,11 @@ def start_scoring(
 def index_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole event log, as a topic, into an index, with the current chart and the saved models."""
     snapshot_dir, job_dir = output_path(spark, "snapshot"), output_path(spark, "scoring")
-    publish_snapshot(*read_tables(spark, data_dir, "chart_entries", "markets"), snapshot_dir)
+    chart_job = partial(publish_snapshot, *read_tables(spark, data_dir, "chart_entries", "markets"), snapshot_dir)
+    _, models = run_together(spark, chart_job, partial(trained_model_store, spark, data_dir))
     index = open_index(spark, output_path(spark, "index"))
     messages = FolderTopic(table_path(data_dir, "upload_events")).subscribe(spark, job_dir, "earliest")
-    start_scoring(messages, snapshot_dir, trained_model_store(spark, data_dir), index, job_dir).wait()
+    start_scoring(messages, snapshot_dir, models, index, job_dir).wait()
     return index.read()
 
 

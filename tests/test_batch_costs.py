@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -43,12 +44,35 @@ def test_a_very_late_row_beside_a_new_one_rereads_little(spark, sample_dir, tmp_
     for name, rows in zip(names, tables):
         rows = rows.filter(pc.field("event_no").isin(with_track)) if name == "upload_events" else rows
         inbox.land(name, rows.sort_by(rows.column_names[0]).take([0, rows.num_rows - 1]))
-    read, reread = KeyedTable.read, []
-    monkeypatch.setattr(KeyedTable, "read", lambda *given: reread.append(read(*given).count()) or read(*given))
+    reread = []
+
+    def counting(read):
+        return lambda *given: reread.append(read(*given).count()) or read(*given)
+
+    for method in ("read", "read_with"):
+        monkeypatch.setattr(KeyedTable, method, counting(getattr(KeyedTable, method)))
     start(*streams, inbox.job_dir).wait()
     assert 0 < sum(reread) <= sum(rows.num_rows for rows in tables) / 25
 
 
+def test_first_days_are_summed_up_from_no_files_but_the_readings_of_earlier_batches(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    inbox, upsert, scanned = Deliveries(spark, sample_dir, tmp_path), KeyedTable.upsert, {}
+
+    def note_files(table, rows, batch_id):
+        scanned[Path(table.path).name] = {Path(file).parent.name for file in rows.inputFiles()}
+        upsert(table, rows, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "upsert", note_files)
+    streams = list(map(inbox.stream, ("upload_events", "video_stats")))
+    for number in range(2):
+        earlier = {part.name for part in Path(inbox.job_dir).glob("readings/part-*")}
+        inbox.deliver(number)
+        start_first_day_metrics(*streams, inbox.job_dir).wait()
+        assert scanned.pop("first-days") == earlier
+
+
 def test_one_file_of_messages_is_decoded_for_scoring_by_many_tasks(spark, tmp_path, monkeypatch, as_if_large):
     per_task = []
 

@@ -51,6 +51,14 @@ class KeyedTable:
         state = self._log.read()
         return self._winners(state["schema"], state["parts"], narrow).where(~F.col(DELETED)).drop(DELETED, _COMMIT)
 
+    def read_with(self, pending: DataFrame, narrow: Narrowing) -> DataFrame:
+        """What ``read`` will give once ``pending`` has inserted or replaced its rows, without reading them back."""
+        number = self._log.last_number()
+        newest = pending.withColumns({DELETED: F.lit(False), _COMMIT: F.lit(number + 1).cast("bigint")})
+        paths = [f"{self.path}/{part['folder']}" for part in self._log.read(number)["parts"]]
+        rows = narrow(self.spark.read.schema(newest.schema).parquet(*paths).unionByName(newest))
+        return last_per_key(rows, self.key, [*self.newest_by, _COMMIT]).where(~F.col(DELETED)).drop(DELETED, _COMMIT)
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace rows, at most one per key. A row with a true ``_deleted`` removes its key.
 

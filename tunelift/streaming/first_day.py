@@ -1,5 +1,7 @@
 """How each short does in its first 24 hours, from the event stream and the stream of counts together."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,15 +96,16 @@ def start_first_day_metrics(
     arrivals = valid_events(messages).select(*_PUBLICATION).unionByName(counted, allowMissingColumns=True)
 
     def update_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            readings.upsert(arrived.where("read_at IS NOT NULL").drop("published_at"), batch_id)
+        with cached(batch.distinct()) as arrived, ExitStack() as caches:
+            new_readings = arrived.where("read_at IS NOT NULL").drop("published_at")
             affected = arrived.select(*_PUBLICATION).dropna()
             if results.exists():
                 within_a_day = on_days("published_at", arrived, "read_at", before=1)
                 mentioned = read_touched(results, within_a_day, arrived, ["video_id"])
-                affected = affected.union(mentioned.select(*_PUBLICATION)).distinct()
+                affected = caches.enter_context(cached(affected.union(mentioned.select(*_PUBLICATION)).distinct()))
             in_first_days = on_days("read_at", affected, "published_at", after=1)
-            nearby = read_touched(readings, in_first_days, affected, ["video_id"])
+            nearby = read_touched(readings, in_first_days, affected, ["video_id"], pending=new_readings)
+            readings.upsert(new_readings, batch_id)
             results.upsert(summarize_first_day(affected, nearby), batch_id)
 
     return start_batches(arrivals, update_batch, job_dir, interval)

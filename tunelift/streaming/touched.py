@@ -33,7 +33,19 @@ def on_days(column: str, batch: DataFrame, instant: ColumnOrName, before: int =
     return reduce(or_, (F.col(column).between(instant_at(start), instant_at(end)) for start, end in bounds))
 
 
-def read_touched(table: KeyedTable, within: Column, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that pass the filter and agree with a row of the batch in ``keys``. No others are shuffled."""
+def read_touched(
+    table: KeyedTable, within: Column, batch: DataFrame, keys: Sequence[str], pending: DataFrame | None = None
+) -> DataFrame:
+    """The stored rows that pass the filter and agree with a row of the batch in ``keys``. No others are shuffled.
+
+    ``pending`` rows, which the batch is about to upsert, count as stored. If they are the table's first,
+    there is no shuffle to spare them, and all that pass the filter are returned.
+    """
     wanted = batch.select(*keys).distinct()
-    return table.read(lambda rows: lookup(rows.where(within), wanted, keys, "left_semi"))
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        return lookup(rows.where(within), wanted, keys, "left_semi")
+
+    if pending is None:
+        return table.read(narrow)
+    return table.read_with(pending, narrow) if table.exists() else pending.where(within)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import defined, records
 from tests.deliveries import Deliveries
-from tunelift.sources.tables import table_path
+from tunelift.sources.tables import stream_table, table_path
 from tunelift.storage.keyed_table import KeyedTable
 from tunelift.storage.versions import read_published_table
 from tunelift.streaming import scoring
@@ -73,6 +73,30 @@ def test_first_days_are_summed_up_from_no_files_but_the_readings_of_earlier_batc
         assert scanned.pop("first-days") == earlier
 
 
+def shuffled_rows(plan) -> int:
+    """The rows that the shuffles of a finished physical plan wrote."""
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(at)) for at in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_the_uses_of_tracks_are_not_shuffled_once_per_window(spark, sample_dir, tmp_path, monkeypatch, as_if_large):
+    upsert, n_rows, n_shuffled = KeyedTable.upsert, {}, {}
+
+    def note_shuffles(table, rows, batch_id):
+        name = Path(table.path).name
+        n_rows[name] = len(rows.collect())
+        n_shuffled[name] = shuffled_rows(rows._jdf.queryExecution().executedPlan().executedPlan())
+        upsert(table, rows, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "upsert", note_shuffles)
+    start_trending_tracks(stream_table(spark, sample_dir, "upload_events"), str(tmp_path), n=1).wait()
+    # A single shuffle of each use's video and channel for each of its four windows would make eight rows.
+    assert 0 < n_shuffled["leaders"] < 8 * n_rows["uses"]
+
+
 def test_one_file_of_messages_is_decoded_for_scoring_by_many_tasks(spark, tmp_path, monkeypatch, as_if_large):
     per_task = []
 

@@ -1,6 +1,9 @@
 """Live tables under batches with nulls, copies or nothing of use. All events and readings are made up for the tests."""
 
 import json
+import random
+from collections import defaultdict
+from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -9,6 +12,7 @@ from tests.comparison import frame, records
 from tests.deliveries import Deliveries
 from tunelift.storage.keyed_table import KeyedTable
 from tunelift.streaming.first_day import open_first_days, start_first_day_metrics
+from tunelift.streaming.trends import open_trending_tracks, start_trending_tracks
 
 READING = "reading_id bigint, video_id string, read_at timestamp, view_count bigint, like_count bigint"
 
@@ -17,8 +21,9 @@ def at(hours: int) -> datetime:
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(hours=hours)
 
 
-def event(video_id: str | None, hours: int) -> tuple[str]:
-    facts = {"video_id": video_id, "published_at": at(hours).isoformat(), "channel_info": {"total_subscribers": 1}}
+def event(video_id: str | None, hours: int, channel_id: str | None = None, title: str | None = None) -> tuple[str]:
+    channel, track = {"channel_id": channel_id, "total_subscribers": 1}, {"title": title, "artist": ""}
+    facts = {"video_id": video_id, "published_at": at(hours).isoformat(), "channel_info": channel, "music_track": track}
     return (json.dumps(facts),)
 
 
@@ -52,3 +57,28 @@ def test_first_days_count_a_reading_once_whether_it_is_stored_or_in_the_batch(sp
     unread = ("c", at(30), 0, None, None, None)
     assert after([], []) == [first, ("b", at(30), 2, 10, 1, at(32)), unread]
     assert after([], [(7, "b", at(32), 3, 2)]) == [first, ("b", at(30), 2, 9, 2, at(32)), unread]
+
+
+def test_a_video_or_channel_counts_once_in_a_window_however_its_uses_are_spaced(spark, tmp_path, as_if_large):
+    def top_two(uses: list[tuple]) -> Iterator[tuple]:
+        for start in {hours - hours % 6 - back for _, hours, _, _ in uses for back in range(0, 24, 6)}:
+            videos, channels = defaultdict(set), defaultdict(set)
+            for video_id, hours, channel_id, title in uses:
+                if start <= hours < start + 24 and None not in (video_id, title):
+                    videos[title].add(video_id)
+                    channels[title].add(channel_id)
+            for position, title in enumerate(sorted(videos, key=lambda title: (-len(videos[title]), title))[:2], 1):
+                yield at(start), position, title, "", len(videos[title]), len(channels[title] - {None})
+
+    # Ten days each around the epoch and around a change of the session's clocks. Videos and channels share their ids.
+    dice, ids = random.Random(0), [None, "a", "b", "c", "d"]
+    moments = [*range(-482_256, -482_016), *range(1500, 1740)]
+    uses = [tuple(map(dice.choice, (ids, moments, ids, [None, "", "x", "y"]))) for _ in range(300)]
+    late = [uses[0], ("e", 1613, None, "y"), ("a", 1656, "e", "x")]
+    inbox, delivered = Deliveries(spark, "", tmp_path), []
+    messages = inbox.stream("upload_events")
+    for batch in (uses * 2, [], late):
+        delivered += batch
+        inbox.land("upload_events", frame(spark, "payload string", [event(*use) for use in batch]).toArrow())
+        start_trending_tracks(messages, inbox.job_dir, n=2).wait()
+        assert rows_of(open_trending_tracks(spark, inbox.job_dir)) == sorted(top_two(delivered))

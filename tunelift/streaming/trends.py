stream_trending_tracks: cut uses into windows after the shuffles

Symptom: Ranking the tracks of 0.03 GB of events shuffled 223 MB.
Evidence: Each of 142,585 uses was copied to its four windows for a semi-join and doubled again for the two distinct counts, so single shuffles carried up to 1,126,357 rows with title and artist.
Fix: A use now counts only in the windows that the same video's or channel's previous use is not in. These counts add up, so they travel as one row per span of windows, and untouched windows are dropped after ranking. The batch's own uses come from its cache.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 655 -> 504 s, shuffle 2.65 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.70 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 327 -> 105 MB; at 6 GB of input CPU 1803 -> 1182 s, shuffle 15.89 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 4.59 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 403 -> 134 MB; with hot keys, at 1 GB of input CPU 634 -> 495 s, shuffle 2.65 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.70 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 327 -> 105 MB.

@@ -4,7 +4,7 @@ Counting distinct videos without ever dropping a late event takes a memory of al
 in tables sorted by time, a row per video, of which a batch reads only the days that it mentions.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
@@ -21,7 +21,9 @@ from tunelift.streaming.touched import on_days, read_touched
 
 _DAILY_COUNTS = ("n_videos", "n_with_track")
 _DAILY_PEAKS = {"max_subscribers": "total_subscribers", "last_published_at": "published_at"}
+_TRACK_COUNTS = {"n_videos": "video_id", "n_channels": "channel_id"}
 _SLOT_HOURS = 6
+_SLOT_SECONDS = _SLOT_HOURS * HOUR_SECONDS
 
 
 def _open_channel_days(spark: SparkSession, job_dir: str) -> KeyedTable:
@@ -69,6 +71,43 @@ def stream_channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_channel_days(spark, job_dir)
 
 
+def _count_per_span(uses: DataFrame) -> DataFrame:
+    """The videos and channels that a track gains in all windows starting from ``first`` to ``last``, in epoch seconds.
+
+    A use counts only in the windows that do not hold the same video's, or channel's, previous use of the
+    track. These counts therefore add up to the distinct ones, and no use is copied to its four windows.
+    """
+    ids = uses.unpivot(["slot", *TRACK], list(_TRACK_COUNTS.values()), "kind", "id").dropna(subset="id")
+    previous = F.get("slots", F.col("turn") - 1)
+    return (
+        ids.groupBy(*TRACK, "kind", "id")
+        .agg(F.sort_array(F.collect_set(F.unix_seconds("slot"))).alias("slots"))
+        .select("*", F.posexplode("slots").alias("turn", "last"))
+        .withColumn("first", F.greatest(previous, F.col("last") - DAY_SECONDS) + _SLOT_SECONDS)
+        .groupBy(*TRACK, "first", "last")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for name, kind in _TRACK_COUNTS.items()))
+    )
+
+
+def _sum_per_window(spans: DataFrame) -> DataFrame:
+    """Each track's counts per ``window_start``. Spans are shuffled whole, by week, and only then cut into windows."""
+
+    def week(start: str) -> Column:
+        return F.floor(F.col(start) / (7 * DAY_SECONDS))
+
+    # Without a number Spark would merge partitions by their size before the rows multiply.
+    n_partitions = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        spans.withColumn("week", F.explode(F.sequence(week("first"), week("last"))))
+        .repartition(n_partitions, *TRACK, "week")
+        .withColumn("start", F.explode(F.sequence("first", "last", F.lit(_SLOT_SECONDS))))
+        .where(week("start") == F.col("week"))
+        .groupBy(*TRACK, "week", F.timestamp_seconds("start").alias("window_start"))
+        .agg(*(F.sum(name).alias(name) for name in _TRACK_COUNTS))
+        .drop("week")
+    )
+
+
 def open_trending_tracks(spark: SparkSession, job_dir: str) -> KeyedTable:
     """The table that ``start_trending_tracks`` keeps."""
     return KeyedTable(spark, f"{job_dir}/leaders", ["window_start", "position"])
@@ -86,21 +125,20 @@ def start_trending_tracks(messages: DataFrame, job_dir: str, interval: str | Non
     def in_windows(rows: DataFrame) -> DataFrame:
         return rows.withColumn("window_start", F.window("slot", "24 hours", f"{_SLOT_HOURS} hours")["start"])
 
-    def recount(arrived: DataFrame) -> DataFrame:
-        nearby = read_touched(uses, on_days("slot", arrived, "slot", before=1, after=1), arrived, TRACK)
-        touched = lookup(in_windows(nearby), in_windows(arrived).select(*counted).distinct(), counted, "left_semi")
-        return touched.groupBy(*counted).agg(
-            F.count_distinct("video_id").alias("n_videos"), F.count_distinct("channel_id").alias("n_channels")
-        )
-
     def leaders(tracks: DataFrame) -> DataFrame:
         ranked = top_per_key(tracks, ["window_start"], [F.desc("n_videos"), *TRACK], n)
         return ranked.select("window_start", "position", *TRACK, "n_videos", "n_channels")
 
+    def recount(arrived: DataFrame) -> DataFrame:
+        within = on_days("slot", arrived, "slot", before=1, after=1)
+        counts = _sum_per_window(_count_per_span(read_touched(uses, within, arrived, TRACK, pending=arrived)))
+        # Windows that the batch does not touch may have been read only in part.
+        return lookup(leaders(counts), in_windows(arrived).select("window_start").distinct(), ["window_start"])
+
     def update_leaders(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrived:
+            contenders = recount(arrived)
             uses.upsert(arrived, batch_id)
-            contenders = leaders(recount(arrived))
             if table.exists():
                 within = on_days("window_start", arrived, "slot", before=1)
                 holders = read_touched(table, within, in_windows(arrived), ["window_start"])

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from tests.comparison import defined, records
 from tests.deliveries import Deliveries
 from tunelift.sources.tables import stream_table, table_path
+from tunelift.sources.topics import FolderTopic
 from tunelift.storage.keyed_table import KeyedTable
 from tunelift.storage.versions import read_published_table
 from tunelift.streaming import scoring
 from tunelift.streaming.first_day import start_first_day_metrics
+from tunelift.streaming.relay import start_relay
 from tunelift.streaming.running import start_batches
 from tunelift.streaming.sessions import start_sessions
 from tunelift.streaming.touched import on_days
@@ -97,6 +99,16 @@ def test_the_uses_of_tracks_are_not_shuffled_once_per_window(spark, sample_dir,
     assert 0 < n_shuffled["leaders"] < 8 * n_rows["uses"]
 
 
+def test_the_relay_passes_over_a_batch_once_per_output(spark, tmp_path):
+    inbox, topic = Deliveries(spark, "", tmp_path), FolderTopic(str(tmp_path / "topic"))
+    messages = inbox.stream("upload_events")
+    # The cut-off message is made up for the test.
+    for payloads, n_outputs in ((["{}"], 1), (["{}", "{"], 2)):
+        inbox.land("upload_events", pa.table({"payload": payloads}))
+        (job := start_relay(messages, topic, inbox.job_dir)).wait()
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(job.queries[0].runId)) == n_outputs
+
+
 def test_one_file_of_messages_is_decoded_for_scoring_by_many_tasks(spark, tmp_path, monkeypatch, as_if_large):
     per_task = []
 

@@ -1,17 +1,21 @@
-"""Live tables under batches with nulls, copies or nothing of use. All events and readings are made up for the tests."""
+"""Streams under batches with nulls, copies or nothing of use. All messages and readings are made up for the tests."""
 
 import json
 import random
 from collections import defaultdict
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tests.comparison import frame, records
 from tests.deliveries import Deliveries
+from tunelift.sources.topics import FolderTopic
 from tunelift.storage.keyed_table import KeyedTable
 from tunelift.streaming.first_day import open_first_days, start_first_day_metrics
+from tunelift.streaming.relay import read_relayed, start_log_relay, start_relay
 from tunelift.streaming.trends import open_trending_tracks, start_trending_tracks
 
 READING = "reading_id bigint, video_id string, read_at timestamp, view_count bigint, like_count bigint"
@@ -82,3 +86,30 @@ def test_a_video_or_channel_counts_once_in_a_window_however_its_uses_are_spaced(
         inbox.land("upload_events", frame(spark, "payload string", [event(*use) for use in batch]).toArrow())
         start_trending_tracks(messages, inbox.job_dir, n=2).wait()
         assert rows_of(open_trending_tracks(spark, inbox.job_dir)) == sorted(top_two(delivered))
+
+
+@pytest.mark.parametrize("is_folder", [True, False])
+def test_the_relay_sends_or_sets_aside_every_message_of_any_batch(spark, tmp_path, is_folder):
+    inbox, folder = Deliveries(spark, "", tmp_path), FolderTopic(str(tmp_path / "topic"))
+    messages, rejected = inbox.stream("upload_events"), Path(inbox.job_dir, "rejected")
+
+    def after(rows: list[tuple]) -> list[tuple]:
+        inbox.land("upload_events", frame(spark, "event_no bigint, payload string", rows).toArrow())
+        start_relay(messages, folder if is_folder else SimpleNamespace(send=folder.send), inbox.job_dir).wait()
+        return sorted(map(tuple, read_relayed(spark, folder).collect()))
+
+    relayed = [(1, None, "video_id", 1, '{"video_id":null}')] * 2
+    assert after([]) == []
+    assert after([(1, '{"video_id":null,"host":"h"}')] * 2) == relayed and not rejected.exists()
+    unusable = [(2, None), (3, ""), (3, "[]"), (4, "{")]
+    assert after(unusable) == relayed
+    assert sorted(map(tuple, spark.read.parquet(str(rejected)).select("event_no", "payload").collect())) == unusable
+
+
+def test_rejected_lines_take_up_event_numbers_and_an_empty_log_file_none(spark, tmp_path):
+    log, topic = tmp_path / "log", FolderTopic(str(tmp_path / "topic"))
+    log.mkdir()
+    for number, text in enumerate(["", "{\n\n", "{}\n"]):
+        (log / f"{number}.json").write_text(text)
+        start_log_relay(spark, str(log), topic, str(tmp_path / "job")).wait()
+    assert [row["event_no"] for row in read_relayed(spark, topic).collect()] == [3]

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tunelift.catalog import report
@@ -86,14 +86,28 @@ def start_log_relay(
 def _forward(topic: Topic, job_dir: str, echo: bool, messages: DataFrame, batch_id: int) -> int:
     """Read and parse a batch once for all outputs. Returns its number of messages."""
     with cached(strip_envelope(messages)) as stripped:
-        objects = stripped.where("is_object").drop("is_object")
-        topic.send(objects, batch_id)
-        n_messages, n_objects = stripped.selectExpr("count(*)", "count_if(is_object)").first()
-        if n_objects < n_messages:
+        counted = _send_objects(topic, stripped, batch_id)
+        if counted["n_objects"] < counted["n_messages"]:
             append_once(stripped.where("NOT is_object").select(*messages.columns), f"{job_dir}/rejected", batch_id)
         if echo:
-            objects.select("payload").show(truncate=False)
-    return n_messages
+            _objects(stripped).select("payload").show(truncate=False)
+    return counted["n_messages"]
+
+
+def _objects(stripped: DataFrame) -> DataFrame:
+    return stripped.where("is_object").drop("is_object")
+
+
+def _send_objects(topic: Topic, stripped: DataFrame, batch_id: int) -> dict[str, int]:
+    """Send a batch's objects and return its ``n_messages`` and ``n_objects``, counted on the way where possible."""
+    counts = F.count("*").alias("n_messages"), F.count_if("is_object").alias("n_objects")
+    if isinstance(topic, FolderTopic):
+        passing = Observation()
+        topic.send(_objects(stripped.observe(passing, *counts)), batch_id)
+        return passing.get
+    # A connector that runs its own plan may never complete an observation, and waiting for it would hang the stream.
+    topic.send(_objects(stripped), batch_id)
+    return stripped.select(*counts).first().asDict()
 
 
 def read_relayed(spark: SparkSession, topic: FolderTopic) -> DataFrame:
